@@ -37,12 +37,6 @@ def labels(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[
     return spark.sql(f"SELECT * FROM VALUES {values} AS labels({', '.join(columns)})")
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Use all cores for a step that multiplies rows, even if the input is one or two splits."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_column) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:

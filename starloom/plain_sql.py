@@ -9,8 +9,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def read_sql(path: Path) -> str:
+    """The text of a SQL file with the files it names filled in."""
+    text = path.read_text(encoding="utf-8").rstrip()
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: plain_sql(part[1]), text)
+
+
 def plain_sql(name: str) -> str:
     """The statement of that name, over views called like the tables."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    text = path.read_text(encoding="utf-8").rstrip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: plain_sql(part[1]), text)
+    return read_sql(path)

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.model import CELL, CUSTOMER, ITEM, LOOKUPS, PRODUCT, REQUIRED_CELLS, SALE, TABLES, Entity
+from starloom.model import CELL, CUSTOMER, ITEM, LOOKUPS, PRODUCT, REQUIRED_CELLS, SALE, Entity
 from starloom.operators.constraints import RULES, violations
 from starloom.operators.integrity import absent_sales, email_clashes
 from starloom.operators.lookups import add_members, as_stored, names_seen
@@ -80,7 +80,8 @@ def load_lines(
         if strict and report.bad_lines:
             raise LoadRefusedError(report)
 
-        draft = begin_load(warehouse)
+        draft = warehouse.begin()
+        draft.create_tables()
         sound = lines.where("status = 'sound'")
         (items, orphans, orphan_count), clash_count = in_parallel(
             draft.spark, [partial(_split_items, sound, draft), partial(_count_clashes, sound, draft)]
@@ -101,14 +102,6 @@ def load_lines(
     return report
 
 
-def begin_load(warehouse: Warehouse) -> Draft:
-    """The next version, in which all eleven tables exist."""
-    draft = warehouse.begin()
-    for table in TABLES:
-        draft.create(table.name, table.schema)
-    return draft
-
-
 def write_entities(
     draft: Draft, lines: DataFrame, rows: Mapping[Entity, DataFrame], *alongside: Callable
 ) -> None:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from starloom.functions import cells
 from starloom.functions.amounts import ratio
 from starloom.model import CELL_NAMES, ID_CELLS, NUMERIC_CELLS, REQUIRED_CELLS
-from starloom.operators.frames import spread, stacked, under_headings
+from starloom.operators.frames import stacked, under_headings
 from starloom.operators.ordering import exact_quantiles, top_rows, value_positions
-from starloom.sources.feed import DELAY_DAYS, is_refused, open_feed, raw_text, sound_lines, typed_lines
+from starloom.sources.feed import DELAY_DAYS, is_refused, open_feed, raw_text, sound_lines, spread, typed_lines
 from starloom.sources.scratch import materialize
 
 # Holds every amount, quantity and discount exactly.
@@ -33,7 +33,7 @@ def _text_counts(feed: DataFrame) -> DataFrame:
     """Lines per column and raw text; missing cells share the text null."""
     texts = stacked({name: raw_text(name) for name in CELL_NAMES}, "column_name", "raw_value")
     return (
-        spread(feed, "line_no")
+        spread(feed)
         .selectExpr(texts)
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("lines"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import CELL_NAMES, ENTITIES, ID_CELLS
-from starloom.operators.frames import spread, under_headings
+from starloom.operators.frames import under_headings
 from starloom.operators.versions import column_names_of, versions_of
-from starloom.sources.feed import open_feed, sound_lines
+from starloom.sources.feed import open_feed, sound_lines, spread
 
 DETERMINANTS = (*ID_CELLS, "email", "product_name", "brand", "channel_campaigns")
 NEAR_PERCENT = 5
@@ -18,7 +18,7 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that have several values in a column which the model lets them determine."""
     subjects = {entity.key: (entity.key, entity.cells) for entity in ENTITIES}
     return (
-        versions_of(sound_lines(spread(open_feed(spark, data_dir), "line_no")), subjects)
+        versions_of(sound_lines(spread(open_feed(spark, data_dir))), subjects)
         .selectExpr("entity", "entity_id", "lines", "posexplode(cells) AS (position, value)")
         .groupBy("entity", "position", "entity_id", "value")
         .agg(F.sum("lines").alias("value_lines"))
@@ -78,7 +78,7 @@ def dependency_strengths(
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns determine which others exactly, nearly (up to 5% exceptions) or not at all."""
-    lines = sound_lines(spread(open_feed(spark, data_dir), "line_no"))
+    lines = sound_lines(spread(open_feed(spark, data_dir)))
     verdict = f"""CASE
         WHEN exceptions = 0 THEN 'exact'
         WHEN exceptions * 100 <= lines * {NEAR_PERCENT} THEN 'near'

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio
 from starloom.model import CELL_NAMES, ENTITIES, ID_CELLS, REFERENCES, TABLES, Entity
-from starloom.operators.frames import spread, under_headings, union_all
+from starloom.operators.frames import under_headings, union_all
 from starloom.operators.versions import versions_of
 from starloom.operators.winners import having_ids, latest_winners
 from starloom.session import in_parallel
-from starloom.sources.feed import open_feed, sound_lines, typed_lines
+from starloom.sources.feed import open_feed, sound_lines, spread, typed_lines
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import open_tables
 
@@ -26,7 +26,7 @@ def profile_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = {entity.name: (entity.key, entity.cells) for entity in ENTITIES}
     subjects["line"] = ("item_id", CELL_NAMES[1:])
     profile = (
-        versions_of(typed_lines(spread(open_feed(spark, data_dir), "line_no")), subjects)
+        versions_of(typed_lines(spread(open_feed(spark, data_dir))), subjects)
         .groupBy("entity", "entity_id")
         .agg(F.sum("lines").alias("id_lines"), F.count("*").alias("id_versions"))
         .groupBy("entity")
@@ -45,7 +45,7 @@ def profile_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of up to three columns identify a distinct line, nearly do, and are minimal."""
     sets = [s for n in range(1, MAX_KEY_COLUMNS + 1) for s in combinations(KEY_CANDIDATES, n)]
-    lines = typed_lines(spread(open_feed(spark, data_dir), "line_no"))
+    lines = typed_lines(spread(open_feed(spark, data_dir)))
     names = ", ".join(f"if(grouping({c}) = 0, '{c}', NULL)" for c in KEY_CANDIDATES)
     has_null = " OR ".join(f"(grouping({c}) = 0 AND {c} IS NULL)" for c in KEY_CANDIDATES)
     counts = (
@@ -127,7 +127,7 @@ def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, the lines that splitting into entities and joining again does not give back."""
-    lines = having_ids(sound_lines(spread(open_feed(spark, data_dir), "line_no")), *ID_CELLS)
+    lines = having_ids(sound_lines(spread(open_feed(spark, data_dir))), *ID_CELLS)
     lines = materialize(lines.select("line_no", *CELL_NAMES))
     columns = CELL_NAMES[1:]
 

@@ -27,6 +27,15 @@ def open_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_feed(spark, feed_path(data_dir))
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Let a feed of only a few splits use all cores, for work that multiplies its rows.
+
+    The lines of a sale stay together, which keeps partial aggregation effective.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(cores, "sale_id") if 2 * feed.rdd.getNumPartitions() < cores else feed
+
+
 def value_of(name: str) -> str:
     """SQL for the typed value of a raw cell."""
     reader = CELL[name].reader

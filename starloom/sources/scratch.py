@@ -50,15 +50,15 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write a new Parquet table and read it back. An existing path is an error, never replaced."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table."""
-    return save(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, into a scratch table. ``reader`` hands them to another session."""
+    return save(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", reader)
 
 
 def save_result(rows: DataFrame, target: str | None) -> DataFrame:

@@ -87,6 +87,10 @@ class Draft(Snapshot):
         """Add an empty table unless it exists."""
         self.tables.setdefault(name, StoredTable(schema, []))
 
+    def create_tables(self) -> None:
+        for table in TABLES:
+            self.create(table.name, table.schema)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         self.tables[name] = StoredTable(rows.schema.toDDL(), self.warehouse.write_files(name, rows))
 
@@ -169,8 +173,7 @@ class Warehouse:
         draft = self.begin()
         if all(table.name in draft for table in TABLES):
             return self.current()
-        for table in TABLES:
-            draft.create(table.name, table.schema)
+        draft.create_tables()
         return draft.publish()
 
     def fork(self, root: str | None = None) -> "Warehouse":
