@@ -7,7 +7,3 @@ def differing_columns(left: str, right: str, columns: Iterable[str]) -> str:
     """The names of the columns that differ, joined by commas; null equals only null."""
     names = (f"if({left}.{c} <=> {right}.{c}, NULL, '{c}')" for c in columns)
     return f"concat_ws(',', {', '.join(names)})"
-
-
-def all_equal(left: str, right: str, columns: Iterable[str]) -> str:
-    return "(" + " AND ".join(f"{left}.{c} <=> {right}.{c}" for c in columns) + ")"

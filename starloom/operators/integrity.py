@@ -1,4 +1,4 @@
-"""The two rules that a batch of sound lines can still break: items need a sale, emails are unique."""
+"""The two rules that sound lines can still break: items need a sale, and emails are unique."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.winners import having_ids
-from starloom.sources.warehouse import Snapshot
+from starloom.sources.warehouse import Snapshot, keyed
 
 
 def absent_sales(lines: DataFrame, tables: Snapshot, days_add_up: bool) -> DataFrame:
@@ -27,9 +27,9 @@ def absent_sales(lines: DataFrame, tables: Snapshot, days_add_up: bool) -> DataF
     if days_add_up:
         days_so_far = Window.partitionBy("sale_id").orderBy("sale_date")
         sales = sales.withColumn("loaded", F.max("loaded").over(days_so_far))
-    skipped = sales.where("NOT loaded").drop("loaded")
-    skipped, stored = tables.match("fact_sale", skipped, ["sale_id"], "sale_id")
-    return skipped.join(stored, "sale_id", "left_anti")
+    skipped = keyed(sales.where("NOT loaded").drop("loaded"), ["sale_id"])
+    stored = tables.matching("fact_sale", skipped, "sale_id")
+    return skipped.rows.join(stored, "sale_id", "left_anti")
 
 
 def email_clashes(customers: DataFrame, tables: Snapshot, per: Sequence[str] = ()) -> DataFrame:

@@ -1,20 +1,21 @@
 """Surrogate ids: adding members to the lookups, and translating between names and ids."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import CAMPAIGN, CHANNEL, REFERENCES, Entity, Lookup
-from starloom.operators.frames import union_all
-from starloom.operators.ordering import running_totals
+from starloom.model import CAMPAIGN, CHANNEL, NAME_LOOKUPS, TABLES, Entity, Lookup
+from starloom.operators.frames import stacked, union_all
+from starloom.operators.ordering import numbered
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize_measured
 from starloom.sources.warehouse import Draft, Snapshot
 
-# More new members than this are numbered across the cluster rather than in one task.
-MAX_MEMBERS_IN_ONE_TASK = 200_000
+MEMBER = ["dimension", "scope", "name"]
+LAST_IDS = "last_ids"
 
 
 def members(tables: Snapshot, lookup: Lookup) -> DataFrame:
@@ -30,16 +31,21 @@ def with_ids(rows: DataFrame, tables: Snapshot, lookups: Sequence[Lookup]) -> Da
     return rows
 
 
+def with_names(rows: DataFrame, tables: Snapshot, lookups: Sequence[Lookup]) -> DataFrame:
+    """The reverse of ``with_ids``: add the name of each id, null if its member is absent."""
+    for lookup in reversed(lookups):
+        rows = rows.join(members(tables, lookup), lookup.id, "left")
+    return rows
+
+
 def as_stored(rows: DataFrame, tables: Snapshot, entity: Entity) -> DataFrame:
     """Turn an entity's rows from the feed's columns into those of its table."""
     return with_ids(rows, tables, entity.lookups).select(entity.table.columns)
 
 
 def as_named(tables: Snapshot, entity: Entity) -> DataFrame:
-    """An entity's table in the feed's columns. The name of an absent member is null."""
-    rows = tables[entity.table.name]
-    for lookup in reversed(entity.lookups):
-        rows = rows.join(members(tables, lookup), lookup.id, "left")
+    """An entity's table in the feed's columns."""
+    rows = with_names(tables[entity.table.name], tables, entity.lookups)
     return rows.select(entity.key, *entity.cells)
 
 
@@ -64,7 +70,7 @@ def names_seen(lines: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 def all_members(tables: Snapshot, lookups: Sequence[Lookup]) -> DataFrame:
     """The stored members identified as in ``names_seen``, with their ``member_id``."""
 
-    def stacked(lookup: Lookup) -> DataFrame:
+    def identified(lookup: Lookup) -> DataFrame:
         rows = members(tables, lookup)
         if lookup is CAMPAIGN:
             rows = rows.join(members(tables, CHANNEL), CHANNEL.id, "left")
@@ -75,56 +81,80 @@ def all_members(tables: Snapshot, lookups: Sequence[Lookup]) -> DataFrame:
             f"{lookup.id} AS member_id",
         )
 
-    return union_all(map(stacked, lookups))
+    return union_all(map(identified, lookups))
 
 
 def _scope(lookup: Lookup) -> str:
     return CHANNEL.cell if lookup is CAMPAIGN else "''"
 
 
-def add_members(
-    draft: Draft, seen: DataFrame, lookups: Sequence[Lookup], day_by_day: bool = True
-) -> None:
-    """Append those of ``names_seen`` that the lookups lack. Stored members keep their ids.
+@dataclass(frozen=True)
+class NewNames:
+    """The names that lookups lack; per lookup cell, how many there are and the last id in use."""
+
+    rows: DataFrame
+    counts: dict[str, int]
+    last_ids: dict[str, int]
+
+
+def new_names(tables: Snapshot, seen: DataFrame, lookups: Sequence[Lookup]) -> NewNames:
+    """Find those of ``names_seen`` that are not stored, without changing a table."""
+    unknown = seen.join(all_members(tables, lookups), MEMBER, "left_anti")
+    per_lookup = {lookup.cell: f"count_if(dimension = '{lookup.cell}')" for lookup in lookups}
+    (rows, counts), last_ids = in_parallel(
+        tables.spark,
+        [partial(materialize_measured, unknown, **per_lookup), partial(_last_ids, tables, lookups)],
+    )
+    return NewNames(rows, counts, last_ids)
+
+
+def add_members(draft: Draft, new: NewNames, day_by_day: bool = True) -> None:
+    """Append the new names to their lookups. Stored members keep their ids.
 
     New ids ascend by name. With ``day_by_day`` they first ascend by the date on which the name
     appears, which gives the ids that one load per day would give.
     """
-    if not day_by_day:
-        seen = seen.withColumn("first_day", F.lit(0))
-    unknown, counts = materialize_measured(
-        seen.join(all_members(draft, lookups), ["dimension", "scope", "name"], "left_anti"),
-        **{lookup.cell: f"count_if(dimension = '{lookup.cell}')" for lookup in lookups},
-    )
 
     def append(*in_turn: Lookup) -> None:
         for lookup in in_turn:
-            if counts.get(lookup.cell):
-                _append_members(draft, lookup, unknown, counts[lookup.cell])
+            if new.counts.get(lookup.cell):
+                draft.append(lookup.table.name, _numbered(draft, lookup, new, day_by_day))
 
-    independent = [lookup for lookup in lookups if lookup not in (CHANNEL, CAMPAIGN)]
+    independent = [lookup for lookup in NAME_LOOKUPS if lookup is not CHANNEL]
     in_parallel(
         draft.spark,
         [partial(append, CHANNEL, CAMPAIGN), *(partial(append, lookup) for lookup in independent)],
     )
+    draft.notes[LAST_IDS] = {
+        cell: last_id + new.counts.get(cell, 0) for cell, last_id in new.last_ids.items()
+    }
 
 
-def _append_members(draft: Draft, lookup: Lookup, unknown: DataFrame, count: int) -> None:
-    new = unknown.where(F.col("dimension") == lookup.cell)
-    new = new.withColumnsRenamed({"name": lookup.label, "scope": CHANNEL.cell})
+def _numbered(tables: Snapshot, lookup: Lookup, new: NewNames, day_by_day: bool) -> DataFrame:
+    rows = new.rows.where(f"dimension = '{lookup.cell}'")
+    rows = rows.withColumnsRenamed({"name": lookup.label, "scope": CHANNEL.cell})
     if lookup is CAMPAIGN:
-        new = with_ids(new, draft, [CHANNEL])
-    order = ["first_day", *lookup.table.unique]
-    if count <= MAX_MEMBERS_IN_ONE_TASK:
-        new = new.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    else:
-        new = running_totals(new, [], order, place="1")
-    new = new.withColumn(lookup.id, _highest_id(draft, lookup) + F.col("place"))
-    draft.append(lookup.table.name, new.select(lookup.table.columns))
-
-
-def _highest_id(tables: Snapshot, lookup: Lookup) -> Column:
-    """Ids that rows refer to count too, or a new member could adopt a dangling reference."""
-    users = [lookup.table, *(ref.child for ref in REFERENCES if ref.parent is lookup.table)]
-    ids = union_all(tables[table.name].select(lookup.id) for table in users)
-    return ids.selectExpr(f"greatest(max({lookup.id}), 0)").scalar()
+        rows = with_ids(rows, tables, [CHANNEL])
+    order = ("first_day", *lookup.table.unique) if day_by_day else lookup.table.unique
+    rows = numbered(rows, order, new.counts[lookup.cell])
+    new_id = f"{new.last_ids[lookup.cell]}L + place AS {lookup.id}"
+    return rows.selectExpr(new_id, *lookup.table.unique)
+
+
+def _last_ids(tables: Snapshot, lookups: Sequence[Lookup]) -> dict[str, int]:
+    """The highest id of each lookup, searched once and from then on noted with every version.
+
+    Ids that rows refer to count too, or a new member could adopt a dangling reference.
+    """
+    noted = tables.notes.get(LAST_IDS, {})
+    wanted = [lookup for lookup in lookups if lookup.cell not in noted]
+    uses = [
+        tables[table.name].selectExpr(stacked(ids, "dimension", "id"))
+        for table in TABLES
+        if (ids := {lookup.cell: lookup.id for lookup in wanted if lookup.id in table.columns})
+        and tables.has_files(table.name)
+    ]
+    found = {lookup.cell: 0 for lookup in wanted}
+    if uses:
+        found.update(union_all(uses).where("id > 0").groupBy("dimension").max("id").collect())
+    return noted | found

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.sources.scratch import materialize
 
 SLICE = "slice_no"
+MAX_ROWS_IN_ONE_TASK = 200_000
 Order = Sequence[Column | str]
 
 
@@ -59,6 +60,13 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Order, **amount
     return totals_across_slices(in_slices(rows, [*group, *order]), group, order, **amounts)
 
 
+def numbered(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """Add ``place``, from 1 along ``order``, to ``count`` rows. A few of them need no slices."""
+    if count > MAX_ROWS_IN_ONE_TASK:
+        return running_totals(rows, [], order, place="1")
+    return rows.coalesce(1).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -10,17 +10,18 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.model import CELL, CUSTOMER, ITEM, LOOKUPS, PRODUCT, REQUIRED_CELLS, SALE, Entity
 from starloom.operators.constraints import RULES, violations
 from starloom.operators.integrity import absent_sales, email_clashes
-from starloom.operators.lookups import add_members, as_stored, names_seen
+from starloom.operators.lookups import NewNames, add_members, as_stored, names_seen, new_names
 from starloom.operators.quarantine import QUARANTINE, add_once, raw_with_reasons
 from starloom.operators.winners import final_rows, latest_winners, loadable_by_day
 from starloom.session import in_parallel
 from starloom.sources.feed import without_sound_raw
 from starloom.sources.scratch import materialize_measured, scratch_scope
-from starloom.sources.warehouse import Draft, Warehouse
+from starloom.sources.warehouse import Draft, Snapshot, Warehouse, keyed
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,10 @@ class LoadReport:
     broken_constraints: int = 0
     version: int | None = None
 
+    @property
+    def has_problems(self) -> bool:
+        return any((self.bad_lines, self.orphan_items, self.email_clashes, self.broken_constraints))
+
     @property
     def outcome(self) -> str:
         if not self.lines:
@@ -71,10 +76,8 @@ def load_lines(
     """
     strict = ErrorMode(mode) is ErrorMode.STRICT
     with scratch_scope():
-        lines, counts = materialize_measured(
-            without_sound_raw(lines), lines="count(*)", bad_lines="count_if(status <> 'sound')"
-        )
-        report = LoadReport(**counts)
+        batch = _read_batch(lines)
+        report = batch.report
         if not report.lines:
             return report
         if strict and report.bad_lines:
@@ -82,74 +85,98 @@ def load_lines(
 
         draft = warehouse.begin()
         draft.create_tables()
-        sound = lines.where("status = 'sound'")
-        (items, orphans, orphan_count), clash_count = in_parallel(
-            draft.spark, [partial(_split_items, sound, draft), partial(_count_clashes, sound, draft)]
+        (items, orphan_count), clash_count, names = in_parallel(
+            draft.spark,
+            [
+                partial(_daily_items, batch, draft),
+                partial(_count_clashes, batch, draft),
+                partial(new_names, draft, names_seen(batch.sound, LOOKUPS), LOOKUPS),
+            ],
         )
         report = replace(report, orphan_items=orphan_count, email_clashes=clash_count)
-        if strict and (orphan_count or clash_count):
+        if strict and report.has_problems:
             raise LoadRefusedError(report)
 
-        rows = {entity: final_rows(sound, entity) for entity in (CUSTOMER, PRODUCT, SALE)}
-        rows[ITEM] = latest_winners(items, ITEM)
-        write_entities(draft, sound, rows, partial(_set_aside, draft, lines, orphans, report))
+        rows = {entity: final_rows(batch.sound, entity) for entity in (CUSTOMER, PRODUCT, SALE)}
+        rows[ITEM] = latest_winners(items.where("NOT orphan"), ITEM)
+        write_entities(draft, names, rows, partial(_set_aside, draft, batch, items, report))
         if audit:
             _audit(draft, report)
 
         report = replace(report, version=draft.version)
         draft.publish(last_load=asdict(report))
-    log.info("Published %s", report)
+    log.log(logging.WARNING if report.has_problems else logging.INFO, "Published %s", report)
     return report
 
 
 def write_entities(
-    draft: Draft, lines: DataFrame, rows: Mapping[Entity, DataFrame], *alongside: Callable
+    draft: Draft, names: NewNames, rows: Mapping[Entity, DataFrame], *alongside: Callable
 ) -> None:
-    """Add the lines' new names to the lookups, then upsert each entity's rows.
+    """Add the new names to the lookups, then upsert each entity's rows.
 
     The tasks in ``alongside``, which write other tables of the draft, run at the same time.
     """
 
     def upsert(entity: Entity) -> None:
-        draft.upsert(entity.table.name, as_stored(rows[entity], draft, entity), [entity.key])
+        draft.upsert(entity.table.name, keyed(as_stored(rows[entity], draft, entity), [entity.key]))
 
     def lookups_then_their_users() -> None:
-        add_members(draft, names_seen(lines, LOOKUPS), LOOKUPS)
+        add_members(draft, names)
         in_parallel(draft.spark, [partial(upsert, entity) for entity in rows if entity.lookups])
 
     independent = [partial(upsert, entity) for entity in rows if not entity.lookups]
     in_parallel(draft.spark, [lookups_then_their_users, *independent, *alongside])
 
 
-def _split_items(sound: DataFrame, draft: Draft) -> tuple[DataFrame, DataFrame, int]:
-    """Each day's items that have their sale by the end of that day; the others; their number."""
-    items = loadable_by_day(sound, ITEM)
-    absent, found = materialize_measured(absent_sales(sound, draft, days_add_up=True), n="count(*)")
-    if not found["n"]:
-        return items, items.where("false"), 0
-    sale_on_day = ["sale_id", "sale_date"]
-    orphans, found = materialize_measured(items.join(absent, sale_on_day, "left_semi"), n="count(*)")
-    return items.join(absent, sale_on_day, "left_anti"), orphans, found["n"]
-
-
-def _count_clashes(sound: DataFrame, draft: Draft) -> int:
-    return email_clashes(latest_winners(sound, CUSTOMER, ["email"]), draft).first()[0]
-
-
-def _set_aside(draft: Draft, lines: DataFrame, orphans: DataFrame, report: LoadReport) -> None:
-    bad = raw_with_reasons(lines.where("status <> 'sound'"), (CELL["sale_date"], *REQUIRED_CELLS))
+@dataclass(frozen=True)
+class _Batch:
+    sound: DataFrame
+    bad: DataFrame
+    report: LoadReport
+    lacks_customers: bool
+
+
+def _read_batch(lines: DataFrame) -> _Batch:
+    """Read and parse the source once, noting on the way which steps the batch can do without."""
+    lines, found = materialize_measured(
+        without_sound_raw(lines),
+        lines="count(*)",
+        bad_lines="count_if(status <> 'sound')",
+        anonymous="count_if(status = 'sound' AND sale_id IS NOT NULL AND customer_id IS NULL)",
+        only_day="if(min(sale_date) = max(sale_date), string(min(sale_date)), NULL)",
+    )
+    sound = lines.where("status = 'sound'")
+    if found["only_day"]:
+        # With a constant date, the steps per id and day share a shuffle with those per id.
+        sound = sound.withColumn("sale_date", F.lit(found["only_day"]).cast("date"))
+    report = LoadReport(found["lines"], found["bad_lines"])
+    return _Batch(sound, lines.where("status <> 'sound'"), report, found["anonymous"] > 0)
+
+
+def _daily_items(batch: _Batch, tables: Snapshot) -> tuple[DataFrame, int]:
+    """Each day's items, marked ``orphan`` if that day ends without their sale; how many are."""
+    items = loadable_by_day(batch.sound, ITEM)
+    if not batch.lacks_customers:
+        return items.withColumn("orphan", F.lit(False)), 0
+    absent = absent_sales(batch.sound, tables, days_add_up=True)
+    marked = items.join(absent, ["sale_id", "sale_date"], "left").selectExpr(
+        *items.columns, "sale_line_no IS NOT NULL AS orphan"
+    )
+    marked, found = materialize_measured(marked, orphans="count_if(orphan)")
+    return marked, found["orphans"]
+
+
+def _count_clashes(batch: _Batch, tables: Snapshot) -> int:
+    return email_clashes(latest_winners(batch.sound, CUSTOMER, ["email"]), tables).first()[0]
+
+
+def _set_aside(draft: Draft, batch: _Batch, items: DataFrame, report: LoadReport) -> None:
+    bad = raw_with_reasons(batch.bad, (CELL["sale_date"], *REQUIRED_CELLS))
     draft.create(QUARANTINE, bad.schema.toDDL())
     if report.bad_lines:
         add_once(draft, QUARANTINE, bad)
     if report.orphan_items:
-        add_once(draft, SKIPPED_ITEMS, orphans)
-    if report.bad_lines or report.orphan_items or report.email_clashes:
-        log.warning(
-            "%d lines quarantined, %d items skipped for want of a sale, %d customers share an email",
-            report.bad_lines,
-            report.orphan_items,
-            report.email_clashes,
-        )
+        add_once(draft, SKIPPED_ITEMS, items.where("orphan").drop("orphan"))
 
 
 def _audit(draft: Draft, report: LoadReport) -> None:

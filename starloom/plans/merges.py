@@ -4,20 +4,27 @@ Every job here writes a fork of the warehouse: at ``target`` if given, else in a
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.compare import all_equal
-from starloom.model import CAMPAIGN, CHANNEL, CUSTOMER, ITEM, NAME_LOOKUPS, PRODUCT, SALE, Entity, Lookup
+from starloom.model import (
+    CAMPAIGN,
+    CHANNEL,
+    CUSTOMER,
+    ITEM,
+    NAME_LOOKUPS,
+    PRODUCT,
+    SALE,
+    Entity,
+    Lookup,
+)
 from starloom.operators import lookups
 from starloom.operators.ordering import running_totals
 from starloom.operators.winners import LAST_LINE, best_rows, final_rows, having_ids
-from starloom.session import in_parallel
 from starloom.sources.feed import open_feed, sound_lines
 from starloom.sources.scratch import materialize, save_result
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, keyed
 
 
 def merge_names(warehouse: Warehouse, lines: DataFrame, wanted: Sequence[Lookup]) -> DataFrame:
@@ -25,18 +32,19 @@ def merge_names(warehouse: Warehouse, lines: DataFrame, wanted: Sequence[Lookup]
 
     Returns all members with their ``id_rank``, whether each ``is_new`` and its number of ``lines``.
     """
-    member = ["dimension", "scope", "name"]
     before, draft = warehouse.current(), warehouse.begin()
     seen = materialize(lookups.names_seen(lines, wanted))
-    lookups.add_members(draft, seen, wanted, day_by_day=False)
+    lookups.add_members(draft, lookups.new_names(draft, seen, wanted), day_by_day=False)
     members = lookups.all_members(draft.publish(), wanted)
     stored = lookups.all_members(before, wanted).selectExpr("dimension", "member_id", "true AS old")
     return (
         running_totals(members, ["dimension"], ["member_id"], id_rank="1")
         .join(stored, ["dimension", "member_id"], "left")
-        .join(seen, member, "left")
+        .join(seen, lookups.MEMBER, "left")
         .selectExpr(
-            *member, "member_id", "id_rank", "old IS NULL AS is_new", "coalesce(lines, 0) AS lines"
+            *(*lookups.MEMBER, "member_id", "id_rank"),
+            "old IS NULL AS is_new",
+            "coalesce(lines, 0) AS lines",
         )
     )
 
@@ -47,33 +55,26 @@ def merge_entity(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> Data
     Returns the published table with names for lookup ids, the ``action`` on each row (insert,
     update, unchanged or kept) and, for a row that was replaced, the struct ``old``.
     """
-    key, values = entity.key, f"struct({', '.join(entity.cells)})"
+    table, key = entity.table.name, entity.key
     before, draft = warehouse.current(), warehouse.begin()
     if entity.lookups:
         needed = dict.fromkeys([key, "line_no", "sale_date", *entity.cells])
         lines = materialize(lines.select(*needed))
-    steps = [partial(materialize, final_rows(lines, entity))]
-    if entity.lookups:
         seen = lookups.names_seen(lines, entity.lookups)
-        steps.append(partial(lookups.add_members, draft, seen, entity.lookups))
-    winners, *_ = in_parallel(warehouse.spark, steps)
-    draft.upsert(entity.table.name, lookups.as_stored(winners, draft, entity), [key])
-
-    replaced = lookups.as_named(before, entity).join(winners, key, "left_semi")
-    action = f"""CASE
-        WHEN old IS NULL THEN 'insert'
-        WHEN {all_equal("old", "new", entity.cells)} THEN 'unchanged'
-        ELSE 'update'
-    END"""
+        lookups.add_members(draft, lookups.new_names(draft, seen, entity.lookups))
+    batch = keyed(lookups.as_stored(final_rows(lines, entity), draft, entity), [key])
+    draft.upsert(table, batch)
+
+    action = "CASE WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'unchanged' ELSE 'update' END"
     actions = (
-        winners.selectExpr(key, f"{values} AS new")
-        .join(replaced.selectExpr(key, f"{values} AS old"), key, "left")
+        batch.rows.selectExpr(key, "struct(*) AS new")
+        .join(before.matching(table, batch).selectExpr(key, "struct(*) AS old"), key, "left")
         .selectExpr(key, "old", f"{action} AS action")
     )
+    published = draft.publish()
     return (
-        lookups.as_named(draft.publish(), entity)
-        .join(actions, key, "left")
-        .fillna({"action": "kept"})
+        lookups.with_names(published[table].join(actions, key, "left"), published, entity.lookups)
+        .selectExpr(key, *entity.cells, "old", "coalesce(action, 'kept') AS action")
         .withColumnsRenamed({lookup.cell: lookup.label for lookup in entity.lookups})
     )
 

@@ -129,10 +129,10 @@ class _OutageError(RuntimeError):
 
 
 class _StopsBeforeFacts(Warehouse):
-    def write_files(self, name: str, rows: DataFrame) -> list[str]:
+    def write_rows(self, name: str, rows: DataFrame) -> str:
         if any(entity.is_fact and entity.table.name == name for entity in ENTITIES):
             raise _OutageError(name)
-        return super().write_files(name, rows)
+        return super().write_rows(name, rows)
 
 
 def ingest_restart_after_stop(

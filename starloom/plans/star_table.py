@@ -10,7 +10,7 @@ from starloom.operators.changes import changed_rows, row_changes
 from starloom.operators.star import STAR_COLUMNS, star
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.sources.warehouse import Snapshot, Warehouse, keyed
 
 STAR_TABLE = "star_rows"
 STAR_CHANGES = "star_changes"
@@ -34,7 +34,7 @@ def refresh_star(warehouse: Warehouse) -> Snapshot:
             *(name if name == "item_id" else f"after.{name}" for name in STAR_COLUMNS),
             "change = 'delete' AS gone",
         )
-        draft.upsert(STAR_TABLE, updates, ["item_id"], deleted="gone")
+        draft.upsert(STAR_TABLE, keyed(updates, ["item_id"]), deleted="gone")
     return draft.publish(star_version=draft.version)
 
 

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterable
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -17,7 +19,7 @@ def literal_path(path: str) -> str:
 
 
 def scanned_path(uri: str) -> str:
-    """Turn a scan's ``_metadata.file_path`` into the form that ``Files.data_files`` returns."""
+    """Turn the URI under which a scan reports a file into a plain path."""
     return unquote(uri).replace(":///", ":/", 1)
 
 
@@ -25,13 +27,30 @@ class Files:
     """Paths are strings in any form Hadoop accepts, such as ``/data/x`` or ``s3a://bucket/x``."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
+    def absolute(self, path: str) -> str:
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def exceeds(self, paths: Iterable[str], limit: int) -> bool:
+        """Whether the paths together hold more bytes. It stops looking as soon as they do."""
+        return any(total > limit for total in accumulate(map(self.size, paths)))
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder; none if it does not exist."""
         system, location = self._locate(folder)

@@ -1,16 +1,16 @@
 """A folder of Parquet tables that change together or not at all.
 
-Data files are never changed or removed. A version is one small JSON file that lists the files of
+Data files are never changed or removed. A version is one small JSON file that lists the paths of
 every table, so publishing is the creation of that file and whatever an unfinished load wrote stays
 invisible. A folder of plain ``<table>.parquet`` files is a warehouse at version 0.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import TABLES
@@ -18,6 +18,10 @@ from starloom.sources.files import Files, literal_path, scanned_path
 from starloom.sources.scratch import materialize_measured, scratch_folder
 
 ROWS_PER_FILE = 20_000_000
+# Up to these sizes, rewriting a table costs less than finding the files that a batch touches.
+SMALL_TABLE_BYTES = 16 * 2**20
+SMALL_BATCH_ROWS = 1_000_000
+SMALL_TABLE_FILES = 4
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -26,8 +30,38 @@ class ConcurrentLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
+    """``paths`` are Parquet files, or folders of them."""
+
     schema: str
-    files: list[str]
+    paths: list[str]
+
+
+@dataclass(frozen=True)
+class KeyedRows:
+    """Written rows, how many they are and the bounds of their ``key``, which is never null."""
+
+    rows: DataFrame
+    key: list[str]
+    count: int
+    low: str | None
+    high: str | None
+
+    @property
+    def span(self) -> Column:
+        """The range of the first key column as a filter, which lets a scan skip other row groups."""
+        lead = self.rows.schema[self.key[0]]
+        low, high = (F.lit(bound).cast(lead.dataType) for bound in (self.low, self.high))
+        return F.col(lead.name).between(low, high)
+
+
+def keyed(rows: DataFrame, key: Sequence[str]) -> KeyedRows:
+    """Compute rows once, ready to be matched with a stored table or merged into it."""
+    lead = key[0]
+    # The bounds travel as text, which no time zone or calendar conversion can shift.
+    rows, found = materialize_measured(
+        rows, count="count(*)", low=f"string(min({lead}))", high=f"string(max({lead}))"
+    )
+    return KeyedRows(rows, list(key), **found)
 
 
 class Snapshot:
@@ -47,30 +81,28 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"Version {self.version} of the warehouse has no table {name}.")
-        return self._scan(name, self.tables[name].files)
+        return self._scan(name, self.tables[name].paths)
 
     def has_files(self, name: str) -> bool:
-        return name in self and bool(self.tables[name].files)
-
-    def _scan(self, name: str, files: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.tables[name].schema).parquet(*map(literal_path, files))
+        return name in self and bool(self.tables[name].paths)
 
-    def match(
-        self, name: str, rows: DataFrame, key: Sequence[str], *columns: str
-    ) -> tuple[DataFrame, DataFrame]:
-        """Materialize ``rows``; return them and ``columns`` of the stored rows with their keys.
+    def files(self, name: str) -> set[str]:
+        return set(map(scanned_path, self[name].inputFiles()))
 
-        The span of the first key column is pushed to the scan, which skips older row groups.
-        """
-        rows, span = materialize_measured(rows, low=f"min({key[0]})", high=f"max({key[0]})")
-        nearby = self[name].where(F.col(key[0]).between(span["low"], span["high"]))
-        wanted = nearby.select(*key, F.struct(*columns).alias("wanted"))
-        return rows, wanted.join(rows, list(key), "left_semi").select("wanted.*")
+    def matching(self, name: str, batch: KeyedRows, column: str = "*") -> DataFrame:
+        """The stored rows that have one of the batch's keys, or one column of them."""
+        nearby = self[name].where(batch.span).select(*batch.key, F.struct(column).alias("wanted"))
+        return nearby.join(batch.rows, batch.key, "left_semi").select("wanted.*")
 
     def unshared(self, other: "Snapshot", name: str) -> DataFrame:
-        """The rows in those files of a table that the other version does not list."""
-        shared = set(other.tables[name].files)
-        return self._scan(name, [file for file in self.tables[name].files if file not in shared])
+        """The rows in those files of a table that the other version does not have."""
+        return self._scan(name, self.files(name) - other.files(name))
+
+    def _scan(self, name: str, paths: Iterable[str]) -> DataFrame:
+        paths = sorted(map(literal_path, paths))
+        rows = self.spark.read.schema(self.tables[name].schema).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so joins with them fall away.
+        return rows if paths else rows.limit(0)
 
 
 class Draft(Snapshot):
@@ -92,38 +124,32 @@ class Draft(Snapshot):
             self.create(table.name, table.schema)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.tables[name] = StoredTable(rows.schema.toDDL(), self.warehouse.write_files(name, rows))
+        self._write(name, rows, beside=[])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._swap_files(name, set(), rows)
+        self._write(name, rows, beside=self.tables[name].paths if name in self else [])
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], deleted: str | None = None
-    ) -> None:
-        """Insert rows, or replace whole the stored rows that have their key.
+    def upsert(self, name: str, batch: KeyedRows, deleted: str | None = None) -> None:
+        """Insert the batch's rows, or replace whole the stored rows that have their key.
 
-        ``rows`` holds each key once, without nulls. A row whose boolean column ``deleted`` is true
-        only removes its key. Just the files that hold one of the keys are rewritten, and they are
-        clustered by key so that later changes to recent keys leave old files alone.
+        The batch holds each key once. A row whose boolean column ``deleted`` is true only removes
+        its key. Of a large table, just the files that hold one of the keys are rewritten.
         """
-        touched: set[str] = set()
-        if self.has_files(name):
-            rows, matches = self.match(name, rows, key, "_metadata.file_path")
-            touched = {scanned_path(row.file_path) for row in matches.distinct().collect()}
-        merged = rows.where(~F.col(deleted)).drop(deleted) if deleted else rows
-        if touched:
-            kept = self._scan(name, sorted(touched)).join(rows, list(key), "left_anti")
-            merged = merged.unionByName(kept)
-        self._swap_files(name, touched, merged.repartitionByRange(*key).sortWithinPartitions(*key))
-
-    def _swap_files(self, name: str, old: set[str], rows: DataFrame) -> None:
-        self.create(name, rows.schema.toDDL())
-        stored = self.tables[name]
-        if not old <= set(stored.files):
-            raise RuntimeError(f"The scan of {name} reported files that the table does not list.")
-        new = self.warehouse.write_files(name, rows)
-        files = [file for file in stored.files if file not in old] + new
-        self.tables[name] = StoredTable(stored.schema, files)
+        incoming = batch.rows.where(~F.col(deleted)).drop(deleted) if deleted else batch.rows
+        self.create(name, incoming.schema.toDDL())
+        if not batch.count:
+            return
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return incoming.unionByName(stored.join(batch.rows, batch.key, "left_anti"))
+
+        is_large = self.warehouse.storage.exceeds(self.tables[name].paths, SMALL_TABLE_BYTES)
+        if is_large or batch.count > SMALL_BATCH_ROWS:
+            touched, untouched = self._split_files(name, batch)
+            rows = clustered(merged(self._scan(name, touched)), batch.key)
+            self._write(name, rows, beside=sorted(untouched))
+        else:
+            self.replace(name, merged(self[name]).coalesce(SMALL_TABLE_FILES))
 
     def publish(self, **notes) -> Snapshot:
         """Make all changes visible at once. Notes carry over to later versions until replaced."""
@@ -131,37 +157,46 @@ class Draft(Snapshot):
         self.warehouse.record(published)
         return published
 
+    def _split_files(self, name: str, batch: KeyedRows) -> tuple[set[str], set[str]]:
+        """The files of a table that hold one of the batch's keys, and the others."""
+        if not self.has_files(name):
+            return set(), set()
+        holding = self.matching(name, batch, "_metadata.file_path").distinct().collect()
+        touched, listed = {scanned_path(row.file_path) for row in holding}, self.files(name)
+        if not touched <= listed:
+            raise RuntimeError(f"The scan of {name} reported files that the table does not list.")
+        return touched, listed - touched
+
+    def _write(self, name: str, rows: DataFrame, beside: list[str]) -> None:
+        self.create(name, rows.schema.toDDL())
+        paths = [*beside, self.warehouse.write_rows(name, rows)]
+        self.tables[name] = StoredTable(self.tables[name].schema, paths)
+
+
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each file a range of keys, so that later changes to recent keys leave old files alone."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
 
 class Warehouse:
     """The tables under ``root``. Readers may be many; writers take turns."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = Files(spark)
+        self.storage = Files(spark)
+        self.root = self.storage.absolute(root)
 
     def versions(self) -> list[int]:
-        names = self._files.names(f"{self.root}/versions")
+        names = self.storage.names(f"{self.root}/versions")
         return [int(name.removesuffix(".json")) for name in names]
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/{version:010d}.json"
-
     def at(self, version: int) -> Snapshot:
         if version == 0:
             return Snapshot(self.spark, 0, self._plain_tables(), {})
-        listing = json.loads(self._files.read(self._version_path(version)))
+        listing = json.loads(self.storage.read(self._version_path(version)))
         tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
         return Snapshot(self.spark, version, tables, listing["notes"])
 
-    def _plain_tables(self) -> dict[str, StoredTable]:
-        present = self._files.names(self.root)
-        return {
-            table.name: StoredTable(table.schema, self._files.data_files(f"{self.root}/{entry}"))
-            for table in TABLES
-            if (entry := f"{table.name}.parquet") in present
-        }
-
     def current(self) -> Snapshot:
         return self.at(max(self.versions(), default=0))
 
@@ -182,24 +217,35 @@ class Warehouse:
         It lives in a scratch folder unless ``root`` is given.
         """
         copy = Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"))
-        if copy.current().tables:
+        if root and copy.current().tables:
             raise FileExistsError(f"{copy.root} already holds a warehouse.")
         copy.record(Snapshot(self.spark, 1, self.current().tables, {}))
         return copy
 
-    def write_files(self, name: str, rows: DataFrame) -> list[str]:
+    def write_rows(self, name: str, rows: DataFrame) -> str:
+        """Write rows of a table to a new folder, which no version lists yet."""
         folder = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
-        return self._files.data_files(folder)
+        return folder
 
     def record(self, snapshot: Snapshot) -> None:
         tables = {name: asdict(table) for name, table in snapshot.tables.items()}
         listing = json.dumps({"notes": snapshot.notes, "tables": tables}, indent=1)
         try:
-            self._files.create(self._version_path(snapshot.version), listing.encode())
+            self.storage.create(self._version_path(snapshot.version), listing.encode())
         except FileExistsError as error:
             raise ConcurrentLoadError(f"Version {snapshot.version} already exists.") from error
 
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/versions/{version:010d}.json"
+
+    def _plain_tables(self) -> dict[str, StoredTable]:
+        return {
+            table.name: StoredTable(table.schema, [path])
+            for table in TABLES
+            if self.storage.exists(path := f"{self.root}/{table.name}.parquet")
+        }
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """The current tables of a warehouse or of a folder of plain Parquet files."""

@@ -6,7 +6,7 @@ published in the same version as the results and the number of the batch.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starloom.model import FEED_SCHEMA
 from starloom.operators.winners import best_rows
 from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.warehouse import Draft, Warehouse
+from starloom.sources.warehouse import Draft, Warehouse, keyed
 
 BatchStep = Callable[[Draft, DataFrame], None]
 
@@ -73,11 +73,12 @@ def keep_best(
 
     Returns the rows that entered it, each with the struct ``replaced``, null for a new key.
     """
-    rows = best_rows(rows, key, ranking, rows.columns)
-    draft.create(name, rows.schema.toDDL())
-    rows, stored = draft.match(name, rows, key, *rows.columns)
-    holders = stored.selectExpr(*key, f"{ranking} AS to_beat", "struct(*) AS replaced")
-    better = rows.join(holders, list(key), "left").where(f"to_beat IS NULL OR {ranking} > to_beat")
-    better = materialize(better.drop("to_beat"))
-    draft.upsert(name, better.drop("replaced"), key)
-    return better
+    best = keyed(best_rows(rows, key, ranking, rows.columns), key)
+    draft.create(name, best.rows.schema.toDDL())
+    holders = draft.matching(name, best).selectExpr(
+        *key, f"{ranking} AS to_beat", "struct(*) AS replaced"
+    )
+    contests = best.rows.join(holders, best.key, "left")
+    better = keyed(contests.where(f"to_beat IS NULL OR {ranking} > to_beat").drop("to_beat"), key)
+    draft.upsert(name, replace(better, rows=better.rows.drop("replaced")))
+    return better.rows

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model import CELL, ENTITIES, ID_CELLS, REQUIRED_CELLS, Entity
-from starloom.operators.quarantine import QUARANTINE, add_once, raw_with_reasons
+from starloom.model import CELL, ENTITIES, ID_CELLS, LOOKUPS, REQUIRED_CELLS, Entity
+from starloom.operators.lookups import names_seen, new_names
+from starloom.operators.quarantine import QUARANTINE, raw_with_reasons
 from starloom.operators.winners import latest_winners, precedence
 from starloom.plans.load import write_entities
 from starloom.reports.revenue import daily_channel_summary
+from starloom.session import in_parallel
 from starloom.sources.feed import typed_lines
 from starloom.sources.warehouse import Draft
 from starloom.streaming.feed_stream import FeedStream, keep_best
@@ -39,15 +41,21 @@ def load_batch(draft: Draft, lines: DataFrame) -> None:
         for e in ENTITIES
     )
     claims = loadable.selectExpr(f"inline(array({claims}))")
-    advanced = keep_best(draft, LOADED_LINES, claims, ["entity_id", "entity"], "precedence")
+    advanced, names = in_parallel(
+        draft.spark,
+        [
+            partial(keep_best, draft, LOADED_LINES, claims, ["entity_id", "entity"], "precedence"),
+            partial(new_names, draft, names_seen(loadable, LOOKUPS), LOOKUPS),
+        ],
+    )
 
     def rows_of(entity: Entity) -> DataFrame:
-        ids = advanced.where(F.col("entity") == entity.name).selectExpr(f"entity_id AS {entity.key}")
+        ids = advanced.where(f"entity = '{entity.name}'").selectExpr(f"entity_id AS {entity.key}")
         return latest_winners(loadable, entity).join(ids, entity.key, "left_semi")
 
     rejects = raw_with_reasons(lines.where(f"NOT ({_LOADS})"), _NEEDED_CELLS)
     rows = {entity: rows_of(entity) for entity in ENTITIES}
-    write_entities(draft, loadable, rows, partial(add_once, draft, QUARANTINE, rejects))
+    write_entities(draft, names, rows, partial(draft.append, QUARANTINE, rejects))
 
 
 def stream_ingest_warehouse(

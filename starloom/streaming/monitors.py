@@ -10,7 +10,7 @@ from starloom.operators.ordering import with_previous
 from starloom.operators.winners import LAST_LINE, best_rows, having_ids
 from starloom.session import in_parallel
 from starloom.sources.feed import IS_FAULTY, IS_LATE, sound_lines, typed_lines
-from starloom.sources.warehouse import Draft
+from starloom.sources.warehouse import Draft, keyed
 from starloom.streaming.feed_stream import FeedStream
 from starloom.streaming.replay import DELIVERIES, replay
 
@@ -40,7 +40,7 @@ def start_feed_health(stream: FeedStream) -> StreamingQuery:
     )
 
     def record(draft: Draft, updated: DataFrame) -> None:
-        draft.upsert(FEED_HEALTH, updated, ["period_start"])
+        draft.upsert(FEED_HEALTH, keyed(updated, ["period_start"]))
 
     return stream.start(FEED_HEALTH, periods, record, output_mode="update")
 
@@ -87,7 +87,8 @@ def _log_changes(draft: Draft, lines: DataFrame) -> None:
     key, details = ["customer_id"], ["email", "country"]
     if CUSTOMER_DETAILS not in draft:
         draft.replace(CUSTOMER_DETAILS, as_named(draft, CUSTOMER).select(*key, *details))
-    latest, known = draft.match(CUSTOMER_DETAILS, best_rows(lines, key, LAST_LINE, details), key, "*")
+    latest = keyed(best_rows(lines, key, LAST_LINE, details), key)
+    known = draft.matching(CUSTOMER_DETAILS, latest)
     # A customer's known details enter as a line without a number, which sorts before their lines.
     history = lines.unionByName(known, allowMissingColumns=True)
     changes = (
@@ -103,7 +104,7 @@ def _log_changes(draft: Draft, lines: DataFrame) -> None:
         draft.spark,
         [
             lambda: draft.append(CUSTOMER_CHANGES, changes),
-            lambda: draft.upsert(CUSTOMER_DETAILS, latest, key),
+            lambda: draft.upsert(CUSTOMER_DETAILS, latest),
         ],
     )
 

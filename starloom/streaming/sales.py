@@ -11,7 +11,7 @@ from starloom.operators.ordering import running_totals
 from starloom.operators.winners import FIRST_LINE, having_ids, precedence
 from starloom.sources.feed import sound_lines
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import Draft
+from starloom.sources.warehouse import Draft, keyed
 from starloom.streaming.feed_stream import FeedStream, keep_best
 from starloom.streaming.replay import DELIVERIES, replay
 
@@ -96,9 +96,9 @@ def _update_completion(draft: Draft, items: DataFrame) -> None:
         F.count("*").alias("new_items"),
         F.sum("net").alias("new_net"),
     )
-    arrived, known = draft.match(SALE_COMPLETION, arrived, sale, "*")
+    arrived = keyed(arrived, sale)
     sales = materialize(
-        arrived.join(known, sale, "left").selectExpr(
+        arrived.rows.join(draft.matching(SALE_COMPLETION, arrived), sale, "left").selectExpr(
             *sale,
             "coalesce(total_amount, stated) AS total_amount",
             "coalesce(items, 0) + new_items AS items",
@@ -125,7 +125,7 @@ def _update_completion(draft: Draft, items: DataFrame) -> None:
         .withColumn("status", F.expr(status))
         .drop("net_before", "reached_at")
     )
-    draft.upsert(SALE_COMPLETION, states, sale)
+    draft.upsert(SALE_COMPLETION, keyed(states, sale))
 
 
 def stream_first_items(
