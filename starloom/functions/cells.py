@@ -50,7 +50,7 @@ def trimmed(cell: str) -> str:
 
 def is_missing(cell: str) -> str:
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return f"coalesce({cell} IN ({tokens}), true)"
+    return f"({cell} IS NULL OR {cell} IN ({tokens}))"
 
 
 def is_number(cell: str) -> str:
@@ -96,7 +96,12 @@ def as_text(cell: str) -> str:
 
 def as_name(cell: str) -> str:
     """The trimmed cell, null if missing or blank."""
-    return f"nullif({trimmed(as_text(cell))}, '')"
+    # Trimming is slow, and needless unless the first or last character sorts before "!".
+    return f"""CASE
+        WHEN {is_missing(cell)} THEN NULL
+        WHEN {cell} >= '!' AND substring({cell}, -1) >= '!' THEN {cell}
+        ELSE nullif({trimmed(cell)}, '')
+    END"""
 
 
 def as_date(cell: str) -> str:

@@ -1,10 +1,19 @@
-"""The jobs that ``starloom run`` offers. Each takes a session and a data folder."""
+"""What the command line offers by name: jobs on a session and a data folder, and streams."""
 
 from starloom.learning import buyers, categories, demand, recommend
 from starloom.operators import star
-from starloom.plans import merges, rehearsals
-from starloom.profiling import columns, dependencies, schema_design, sketches, structure
-from starloom.quality import cell_audits, name_variants, prechecks, reconcile, repeats, stored_checks
+from starloom.plans import history, merges, rehearsals
+from starloom.profiling import columns, dependencies, schema_design, sketches, stored, structure
+from starloom.quality import (
+    cell_audits,
+    completeness,
+    name_variants,
+    prechecks,
+    reconcile,
+    repairs,
+    repeats,
+    stored_checks,
+)
 from starloom.reports import accounts, baskets, customers, estimates, products, revenue
 from starloom.sources import landing
 from starloom.streaming import ingest, monitors, sales
@@ -24,7 +33,8 @@ _JOBS = (
     merges.upsert_dim_product,
     merges.upsert_fact_sale,
     merges.upsert_fact_sale_item,
-    merges.product_price_history,
+    history.product_price_history,
+    history.customer_detail_history,
     landing.land_typed_feed,
     star.sales_star_view,
     cell_audits.quarantine_faulty_cells,
@@ -32,6 +42,9 @@ _JOBS = (
     cell_audits.audit_date_formats,
     cell_audits.audit_numeric_cells,
     cell_audits.count_missing_tokens,
+    repairs.suggest_cell_repairs,
+    completeness.feed_arrival_curve,
+    completeness.sale_id_gaps,
     prechecks.feed_day_precheck,
     prechecks.preview_dimension_overwrites,
     prechecks.resolve_lookup_ids,
@@ -62,6 +75,8 @@ _JOBS = (
     dependencies.dependency_violations,
     dependencies.discover_dependencies,
     schema_design.propose_normalised_schema,
+    stored.warehouse_dictionary,
+    stored.lookup_member_usage,
     revenue.rollup_daily_channel,
     revenue.cube_customer_groups,
     revenue.campaign_performance,
@@ -96,3 +111,13 @@ _JOBS = (
     categories.suggest_product_category,
 )
 JOBS = {job.__name__: job for job in _JOBS}
+
+STREAMS = {
+    "ingest": ingest.start_ingest,
+    "first_items": sales.start_first_items,
+    "channel_revenue": sales.start_channel_revenue,
+    "sale_completion": sales.start_sale_completion,
+    "feed_health": monitors.start_feed_health,
+    "price_findings": monitors.start_price_check,
+    "customer_changes": monitors.start_customer_log,
+}

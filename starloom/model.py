@@ -3,7 +3,7 @@
 Parquet enforces no constraint, so the rules are declared here and drive the loads and the audits.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from starloom.functions import cells
@@ -71,6 +71,13 @@ class Field:
     minimum: int | None = None
     maximum: int | None = None
 
+    @property
+    def in_range(self) -> str | None:
+        """SQL for whether a value keeps the field's limits, if it has any."""
+        limits = ((">=", self.minimum), ("<=", self.maximum))
+        tests = [f"{self.name} {sign} {limit}" for sign, limit in limits if limit is not None]
+        return f"({' AND '.join(tests)})" if tests else None
+
 
 @dataclass(frozen=True)
 class Table:
@@ -246,3 +253,33 @@ REFERENCES = tuple(
     for parent in TABLES
     if parent.key in child.columns[1:]
 )
+PARENT_OF = {reference.column: reference.parent for reference in REFERENCES}
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A constraint. ``broken_if`` is SQL for the part of it that one row can break by itself."""
+
+    table: Table
+    kind: str
+    columns: tuple[str, ...]
+    declaration: str
+    broken_if: str | None = None
+
+
+def _rules_of(table: Table) -> Iterator[Rule]:
+    key = table.key
+    yield Rule(table, "primary_key", (key,), f"PRIMARY KEY ({key})", f"{key} IS NULL")
+    if table.unique:
+        yield Rule(table, "unique", table.unique, f"UNIQUE ({', '.join(table.unique)})")
+    for field in table.fields[1:]:
+        name = field.name
+        if field.required:
+            yield Rule(table, "not_null", (name,), f"{name} NOT NULL", f"{name} IS NULL")
+        if name in PARENT_OF:
+            yield Rule(table, "foreign_key", (name,), f"{name} REFERENCES {PARENT_OF[name].name}")
+        if field.in_range:
+            yield Rule(table, "range", (name,), f"CHECK {field.in_range}", f"NOT {field.in_range}")
+
+
+RULES = tuple(rule for table in TABLES for rule in _rules_of(table))

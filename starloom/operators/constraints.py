@@ -1,56 +1,25 @@
 """Testing the declared constraints of the model, which Parquet files do not enforce."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import groupby
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import REFERENCES, TABLES, Field, Table
+from starloom.model import PARENT_OF, RULES, Rule, Table
 from starloom.operators.frames import join_summary, union_all
 from starloom.sources.warehouse import Snapshot
 
 RULE_COLUMNS = ["table_name", "kind", "column_names"]
-_PARENT_OF = {reference.column: reference.parent for reference in REFERENCES}
 
 
-class Rule(NamedTuple):
-    """``broken_if`` is SQL for the part of the rule that one row can break by itself."""
+def heading(rule: Rule) -> tuple[str, str, str]:
+    """The values of ``RULE_COLUMNS`` that name a rule in reports."""
+    return rule.table.name, rule.kind, ",".join(rule.columns)
 
-    table: Table
-    kind: str
-    columns: tuple[str, ...]
-    broken_if: str | None = None
 
-    @property
-    def heading(self) -> tuple[str, str, str]:
-        return self.table.name, self.kind, ",".join(self.columns)
-
-    @property
-    def heading_sql(self) -> list[str]:
-        return [f"'{text}' AS {name}" for name, text in zip(RULE_COLUMNS, self.heading)]
-
-
-def _out_of_range(field: Field) -> str:
-    limits = (("<", field.minimum), (">", field.maximum))
-    return " OR ".join(f"{field.name} {op} {limit}" for op, limit in limits if limit is not None)
-
-
-def _rules_of(table: Table) -> Iterator[Rule]:
-    yield Rule(table, "primary_key", (table.key,), f"{table.key} IS NULL")
-    if table.unique:
-        yield Rule(table, "unique", table.unique)
-    for field in table.fields[1:]:
-        if field.required:
-            yield Rule(table, "not_null", (field.name,), f"{field.name} IS NULL")
-        if field.name in _PARENT_OF:
-            yield Rule(table, "foreign_key", (field.name,))
-        if condition := _out_of_range(field):
-            yield Rule(table, "range", (field.name,), condition)
-
-
-RULES = tuple(rule for table in TABLES for rule in _rules_of(table))
+def _heading_sql(rule: Rule) -> list[str]:
+    return [f"'{text}' AS {name}" for name, text in zip(RULE_COLUMNS, heading(rule))]
 
 
 def violations(tables: Snapshot, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -72,9 +41,9 @@ def dangling_references(tables: Snapshot, rules: Sequence[Rule] = RULES) -> Data
     def dangling(rule: Rule) -> DataFrame:
         (column,) = rule.columns
         children = tables[rule.table.name].where(f"{column} IS NOT NULL")
-        orphans = children.join(tables[_PARENT_OF[column].name], column, "left_anti")
+        orphans = children.join(tables[PARENT_OF[column].name], column, "left_anti")
         ids = (f"{rule.table.key} AS row_id", f"{column} AS missing_id")
-        return orphans.selectExpr(*rule.heading_sql, *ids)
+        return orphans.selectExpr(*_heading_sql(rule), *ids)
 
     return union_all(dangling(rule) for rule in rules if rule.kind == "foreign_key")
 
@@ -82,7 +51,7 @@ def dangling_references(tables: Snapshot, rules: Sequence[Rule] = RULES) -> Data
 def _broken_rows(tables: Snapshot, table: Table, rules: Sequence[Rule]) -> DataFrame:
     """All row-level rules of a table in one scan, which Parquet statistics mostly skip."""
     suspects = tables[table.name].where(" OR ".join(rule.broken_if for rule in rules))
-    tests = (f"struct({', '.join(r.heading_sql)}, {r.broken_if} AS broken)" for r in rules)
+    tests = (f"struct({', '.join(_heading_sql(r))}, {r.broken_if} AS broken)" for r in rules)
     tested = suspects.selectExpr(f"inline(array({', '.join(tests)}))", f"{table.key} AS row_id")
     return tested.where("broken").drop("broken")
 
@@ -112,7 +81,7 @@ def _shared_values(tables: Snapshot, rules: Sequence[Rule]) -> DataFrame:
 def _sharing(rows: DataFrame, rules: Sequence[Rule], value: str) -> DataFrame:
     """The rows whose value another row has under the same rule, for all rules in one shuffle."""
     repeated = rows.groupBy("rule_no", value).count().where("count > 1")
-    headings = ", ".join(f"struct({', '.join(rule.heading_sql)})" for rule in rules)
+    headings = ", ".join(f"struct({', '.join(_heading_sql(rule))})" for rule in rules)
     return (
         join_summary(rows, repeated, ["rule_no", value], "left_semi")
         .select(F.expr(f"array({headings})[rule_no] AS rule"), "row_id")

@@ -1,7 +1,6 @@
 """Small general reshaping steps."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,10 @@ from starloom.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    """Stack frames by column name. Halving them spares the analyzer a quadratic walk."""
+    frames = list(frames)
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:])) if half else frames[0]
 
 
 def keep_rows(rows: DataFrame, condition: str) -> DataFrame:

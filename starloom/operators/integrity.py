@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.upsert import keyed
 from starloom.operators.winners import having_ids
-from starloom.sources.warehouse import Snapshot, keyed
+from starloom.sources.warehouse import Snapshot
+
+SALE_DAY = ["sale_id", "sale_date"]
 
 
 def absent_sales(lines: DataFrame, tables: Snapshot, days_add_up: bool) -> DataFrame:
@@ -17,7 +20,7 @@ def absent_sales(lines: DataFrame, tables: Snapshot, days_add_up: bool) -> DataF
     """
     sales = (
         having_ids(lines, "sale_id")
-        .groupBy("sale_id", "sale_date")
+        .groupBy(SALE_DAY)
         .agg(
             F.expr("min(line_no) AS sale_line_no"),
             F.expr("min_by(customer_id, line_no) IS NOT NULL AS loaded"),
@@ -27,8 +30,8 @@ def absent_sales(lines: DataFrame, tables: Snapshot, days_add_up: bool) -> DataF
     if days_add_up:
         days_so_far = Window.partitionBy("sale_id").orderBy("sale_date")
         sales = sales.withColumn("loaded", F.max("loaded").over(days_so_far))
-    skipped = keyed(sales.where("NOT loaded").drop("loaded"), ["sale_id"])
-    stored = tables.matching("fact_sale", skipped, "sale_id")
+    skipped = keyed(sales.where("NOT loaded").drop("loaded"), SALE_DAY)
+    stored = tables["fact_sale"].where(skipped.span).join(skipped.keys, "sale_id", "left_semi")
     return skipped.rows.join(stored, "sale_id", "left_anti")
 
 

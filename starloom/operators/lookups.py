@@ -92,11 +92,18 @@ def _scope(lookup: Lookup) -> str:
 class NewNames:
     """The names that lookups lack; per lookup cell, how many there are and the last id in use."""
 
-    rows: DataFrame
+    rows: DataFrame | None
     counts: dict[str, int]
     last_ids: dict[str, int]
 
 
+def names_to_add(tables: Snapshot, lines: DataFrame, lookups: Sequence[Lookup]) -> NewNames:
+    """The names on the lines that some lookups, which may be none, do not have yet."""
+    if not lookups:
+        return NewNames(None, {}, {})
+    return new_names(tables, names_seen(lines, lookups), lookups)
+
+
 def new_names(tables: Snapshot, seen: DataFrame, lookups: Sequence[Lookup]) -> NewNames:
     """Find those of ``names_seen`` that are not stored, without changing a table."""
     unknown = seen.join(all_members(tables, lookups), MEMBER, "left_anti")
@@ -125,9 +132,8 @@ def add_members(draft: Draft, new: NewNames, day_by_day: bool = True) -> None:
         draft.spark,
         [partial(append, CHANNEL, CAMPAIGN), *(partial(append, lookup) for lookup in independent)],
     )
-    draft.notes[LAST_IDS] = {
-        cell: last_id + new.counts.get(cell, 0) for cell, last_id in new.last_ids.items()
-    }
+    advanced = {cell: new.last_ids[cell] + count for cell, count in new.counts.items()}
+    draft.notes[LAST_IDS] = draft.notes.get(LAST_IDS, {}) | advanced
 
 
 def _numbered(tables: Snapshot, lookup: Lookup, new: NewNames, day_by_day: bool) -> DataFrame:

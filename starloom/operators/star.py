@@ -5,6 +5,8 @@ while it is small. Beyond that it shuffles, and adaptive execution splits the pa
 product, customer or sale.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,8 @@ def star_sales(tables: Snapshot) -> DataFrame:
     return join_parents(tables["fact_sale"], tables, CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
 
 
-def star_items(tables: Snapshot, items: DataFrame | None = None) -> DataFrame:
+def with_products(items: DataFrame, tables: Snapshot) -> DataFrame:
     """The item half of the star: items with their product, its lookups, gross, net and cost."""
-    items = tables["fact_sale_item"] if items is None else items
     return join_parents(items, tables, PRODUCT, *PRODUCT.lookups).withColumns(
         {"gross": amounts.gross(), "net": amounts.net(), "cost": amounts.cost()}
     )
@@ -61,14 +62,23 @@ def star(tables: Snapshot, items: DataFrame | None = None) -> DataFrame:
         "gross_amount": "gross",
         "item_total": "net",
     }
-    joined = star_items(tables, items).join(star_sales(tables), "sale_id")
+    items = tables["fact_sale_item"] if items is None else items
+    # Sales come first, so that a filter on their date thins out the items before they meet products.
+    joined = with_products(items.join(star_sales(tables), "sale_id"), tables)
     return joined.selectExpr(*(f"{measures.get(name, name)} AS {name}" for name in STAR_COLUMNS))
 
 
+def star_of_day(tables: Snapshot, day: date) -> DataFrame:
+    """The star rows of one sale date. Only items within that day's range of sale ids are read."""
+    on_day = F.col("sale_date") == day
+    low, high = tables["fact_sale"].where(on_day).agg(F.min("sale_id"), F.max("sale_id")).first()
+    return star(tables).where(on_day & F.col("sale_id").between(F.lit(low), F.lit(high)))
+
+
 def star_by_sale(tables: Snapshot) -> DataFrame:
     """The star summed to one row per sale, on which ``total_amount`` is safe to add up."""
     per_sale = (
-        star_items(tables)
+        with_products(tables["fact_sale_item"], tables)
         .groupBy("sale_id")
         .agg(
             F.count("*").alias("items"),
@@ -108,8 +118,9 @@ def priced(summed: DataFrame, tables: Snapshot) -> DataFrame:
 
 def create_star_view(tables: Snapshot, name: str = STAR_VIEW) -> DataFrame:
     """Create or replace a session view of the star, fixed to this version of the tables."""
-    star(tables).createOrReplaceTempView(name)
-    return tables.spark.table(name)
+    rows = star(tables)
+    rows.createOrReplaceTempView(name)
+    return rows
 
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:

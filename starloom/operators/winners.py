@@ -25,6 +25,11 @@ def precedence(entity: Entity) -> str:
     return f"named_struct('day', sale_date, 'line', {precedence_in_day(entity)})"
 
 
+def line_columns(entity: Entity) -> list[str]:
+    """All that a line says of an entity, and what decides whether it wins."""
+    return list(dict.fromkeys([entity.key, "sale_date", "line_no", *entity.cells]))
+
+
 def best_rows(
     rows: DataFrame, key: Sequence[str], ranking: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def daily_winners(
         having_ids(lines, entity.key),
         [entity.key, "sale_date"],
         precedence_in_day(entity),
-        columns or ["line_no", *entity.cells],
+        columns or line_columns(entity),
     )
 
 
@@ -59,7 +64,7 @@ def latest_winners(
     lines: DataFrame, entity: Entity, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """One line per id: the winner of its latest sale date."""
-    columns = columns or ["sale_date", "line_no", *entity.cells]
+    columns = columns or line_columns(entity)
     return best_rows(having_ids(lines, entity.key), [entity.key], precedence(entity), columns)
 
 

@@ -12,16 +12,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import CELL, CUSTOMER, ITEM, LOOKUPS, PRODUCT, REQUIRED_CELLS, SALE, Entity
-from starloom.operators.constraints import RULES, violations
-from starloom.operators.integrity import absent_sales, email_clashes
-from starloom.operators.lookups import NewNames, add_members, as_stored, names_seen, new_names
+from starloom.model import (
+    CELL,
+    CUSTOMER,
+    ITEM,
+    LOOKUPS,
+    PRODUCT,
+    REQUIRED_CELLS,
+    RULES,
+    SALE,
+    Entity,
+)
+from starloom.operators.constraints import violations
+from starloom.operators.integrity import SALE_DAY, absent_sales, email_clashes
+from starloom.operators.lookups import NewNames, add_members, as_stored, names_to_add
 from starloom.operators.quarantine import QUARANTINE, add_once, raw_with_reasons
+from starloom.operators.upsert import KeyedRows, changes_only, is_large, keyed, upsert
 from starloom.operators.winners import final_rows, latest_winners, loadable_by_day
 from starloom.session import in_parallel
 from starloom.sources.feed import without_sound_raw
 from starloom.sources.scratch import materialize_measured, scratch_scope
-from starloom.sources.warehouse import Draft, Snapshot, Warehouse, keyed
+from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +58,14 @@ class LoadReport:
     version: int | None = None
 
     @property
-    def has_problems(self) -> bool:
-        return any((self.bad_lines, self.orphan_items, self.email_clashes, self.broken_constraints))
+    def problems(self) -> dict[str, int]:
+        found = {
+            "bad lines": self.bad_lines,
+            "items without a sale": self.orphan_items,
+            "customers sharing an email": self.email_clashes,
+            "broken constraints": self.broken_constraints,
+        }
+        return {problem: count for problem, count in found.items() if count}
 
     @property
     def outcome(self) -> str:
@@ -56,12 +73,15 @@ class LoadReport:
             return "NO_DATA"
         return "FAILED" if self.version is None else f"OK:{self.lines}"
 
+    def __str__(self) -> str:
+        return "; ".join([self.outcome, *(f"{what}: {n}" for what, n in self.problems.items())])
+
 
 class LoadRefusedError(RuntimeError):
     """The data broke a rule and nothing was published."""
 
     def __init__(self, report: LoadReport):
-        super().__init__(f"The load was refused: {report}")
+        super().__init__(str(report))
         self.report = report
 
 
@@ -80,51 +100,63 @@ def load_lines(
         report = batch.report
         if not report.lines:
             return report
-        if strict and report.bad_lines:
+        if strict and report.problems:
             raise LoadRefusedError(report)
 
         draft = warehouse.begin()
         draft.create_tables()
-        (items, orphan_count), clash_count, names = in_parallel(
+        names, (customers, clashes), products, sales, (items, orphans) = in_parallel(
             draft.spark,
             [
-                partial(_daily_items, batch, draft),
-                partial(_count_clashes, batch, draft),
-                partial(new_names, draft, names_seen(batch.sound, LOOKUPS), LOOKUPS),
+                partial(names_to_add, draft, batch.sound, LOOKUPS),
+                partial(_customers_and_clashes, batch, draft),
+                partial(entity_batch, batch.sound, PRODUCT),
+                partial(entity_batch, batch.sound, SALE),
+                partial(_items_and_orphans, batch, draft),
             ],
         )
-        report = replace(report, orphan_items=orphan_count, email_clashes=clash_count)
-        if strict and report.has_problems:
+        orphan_count = orphans.count if orphans else 0
+        report = replace(report, orphan_items=orphan_count, email_clashes=clashes)
+        if strict and report.problems:
             raise LoadRefusedError(report)
 
-        rows = {entity: final_rows(batch.sound, entity) for entity in (CUSTOMER, PRODUCT, SALE)}
-        rows[ITEM] = latest_winners(items.where("NOT orphan"), ITEM)
-        write_entities(draft, names, rows, partial(_set_aside, draft, batch, items, report))
+        batches = {CUSTOMER: customers, PRODUCT: products, SALE: sales, ITEM: items}
+        write_entities(draft, names, batches, partial(_set_aside, draft, batch, orphans))
         if audit:
             _audit(draft, report)
 
         report = replace(report, version=draft.version)
-        draft.publish(last_load=asdict(report))
-    log.log(logging.WARNING if report.has_problems else logging.INFO, "Published %s", report)
+        draft.publish(f"loaded {batch.days}: {report}", last_load=asdict(report))
+    log.log(logging.WARNING if report.problems else logging.INFO, "%s: %s", batch.days, report)
     return report
 
 
+def entity_batch(lines: DataFrame, entity: Entity) -> KeyedRows:
+    """What sound lines say of each of an entity's ids, still with names for lookup ids."""
+    return keyed(final_rows(lines, entity), [entity.key])
+
+
 def write_entities(
-    draft: Draft, names: NewNames, rows: Mapping[Entity, DataFrame], *alongside: Callable
+    draft: Draft, names: NewNames, batches: Mapping[Entity, KeyedRows], *alongside: Callable
 ) -> None:
     """Add the new names to the lookups, then upsert each entity's rows.
 
     The tasks in ``alongside``, which write other tables of the draft, run at the same time.
     """
 
-    def upsert(entity: Entity) -> None:
-        draft.upsert(entity.table.name, keyed(as_stored(rows[entity], draft, entity), [entity.key]))
+    def write(entity: Entity) -> None:
+        table, batch = entity.table.name, batches[entity]
+        batch = batch.with_rows(as_stored(batch.rows, draft, entity))
+        if not entity.is_fact and is_large(draft, table):
+            # Every line restates its customer and product, which is no reason to rewrite a file.
+            batch = changes_only(draft[table], batch)
+        upsert(draft, table, batch)
 
     def lookups_then_their_users() -> None:
         add_members(draft, names)
-        in_parallel(draft.spark, [partial(upsert, entity) for entity in rows if entity.lookups])
+        in_parallel(draft.spark, [partial(write, entity) for entity in batches if entity.lookups])
 
-    independent = [partial(upsert, entity) for entity in rows if not entity.lookups]
+    independent = [partial(write, entity) for entity in batches if not entity.lookups]
     in_parallel(draft.spark, [lookups_then_their_users, *independent, *alongside])
 
 
@@ -133,6 +165,7 @@ class _Batch:
     sound: DataFrame
     bad: DataFrame
     report: LoadReport
+    days: str
     lacks_customers: bool
 
 
@@ -143,40 +176,42 @@ def _read_batch(lines: DataFrame) -> _Batch:
         lines="count(*)",
         bad_lines="count_if(status <> 'sound')",
         anonymous="count_if(status = 'sound' AND sale_id IS NOT NULL AND customer_id IS NULL)",
-        only_day="if(min(sale_date) = max(sale_date), string(min(sale_date)), NULL)",
+        first="string(min(sale_date))",
+        last="string(max(sale_date))",
     )
     sound = lines.where("status = 'sound'")
-    if found["only_day"]:
+    days = f"{found['first']} to {found['last']}"
+    if found["first"] == found["last"]:
         # With a constant date, the steps per id and day share a shuffle with those per id.
-        sound = sound.withColumn("sale_date", F.lit(found["only_day"]).cast("date"))
+        sound = sound.withColumn("sale_date", F.lit(found["first"]).cast("date"))
+        days = found["first"] or "undated lines"
     report = LoadReport(found["lines"], found["bad_lines"])
-    return _Batch(sound, lines.where("status <> 'sound'"), report, found["anonymous"] > 0)
+    return _Batch(sound, lines.where("status <> 'sound'"), report, days, found["anonymous"] > 0)
 
 
-def _daily_items(batch: _Batch, tables: Snapshot) -> tuple[DataFrame, int]:
-    """Each day's items, marked ``orphan`` if that day ends without their sale; how many are."""
-    items = loadable_by_day(batch.sound, ITEM)
-    if not batch.lacks_customers:
-        return items.withColumn("orphan", F.lit(False)), 0
-    absent = absent_sales(batch.sound, tables, days_add_up=True)
-    marked = items.join(absent, ["sale_id", "sale_date"], "left").selectExpr(
-        *items.columns, "sale_line_no IS NOT NULL AS orphan"
-    )
-    marked, found = materialize_measured(marked, orphans="count_if(orphan)")
-    return marked, found["orphans"]
+def _customers_and_clashes(batch: _Batch, tables: Snapshot) -> tuple[KeyedRows, int]:
+    customers = entity_batch(batch.sound, CUSTOMER)
+    return customers, email_clashes(customers.rows, tables).first().email_clashes
 
 
-def _count_clashes(batch: _Batch, tables: Snapshot) -> int:
-    return email_clashes(latest_winners(batch.sound, CUSTOMER, ["email"]), tables).first()[0]
+def _items_and_orphans(batch: _Batch, tables: Snapshot) -> tuple[KeyedRows, KeyedRows | None]:
+    """The items to load, and those whose day ends without their sale, if there can be any."""
+    if not batch.lacks_customers:
+        return entity_batch(batch.sound, ITEM), None
+    daily = loadable_by_day(batch.sound, ITEM)
+    absent = absent_sales(batch.sound, tables, days_add_up=True)
+    items = latest_winners(daily.join(absent, SALE_DAY, "left_anti"), ITEM)
+    orphans = daily.join(absent, SALE_DAY, "left_semi").select(daily.columns)
+    tasks = [partial(keyed, items, [ITEM.key]), partial(keyed, orphans, [ITEM.key, "sale_date"])]
+    return tuple(in_parallel(tables.spark, tasks))
 
 
-def _set_aside(draft: Draft, batch: _Batch, items: DataFrame, report: LoadReport) -> None:
-    bad = raw_with_reasons(batch.bad, (CELL["sale_date"], *REQUIRED_CELLS))
-    draft.create(QUARANTINE, bad.schema.toDDL())
-    if report.bad_lines:
+def _set_aside(draft: Draft, batch: _Batch, orphans: KeyedRows | None) -> None:
+    if batch.report.bad_lines:
+        bad = raw_with_reasons(batch.bad, (CELL["sale_date"], *REQUIRED_CELLS))
         add_once(draft, QUARANTINE, bad)
-    if report.orphan_items:
-        add_once(draft, SKIPPED_ITEMS, items.where("orphan").drop("orphan"))
+    if orphans and orphans.count:
+        add_once(draft, SKIPPED_ITEMS, orphans.rows)
 
 
 def _audit(draft: Draft, report: LoadReport) -> None:

@@ -4,8 +4,9 @@ Every job here writes a fork of the warehouse: at ``target`` if given, else in a
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import (
@@ -21,10 +22,13 @@ from starloom.model import (
 )
 from starloom.operators import lookups
 from starloom.operators.ordering import running_totals
-from starloom.operators.winners import LAST_LINE, best_rows, final_rows, having_ids
+from starloom.operators.upsert import matching
+from starloom.operators.winners import line_columns
+from starloom.plans.load import entity_batch, write_entities
+from starloom.session import in_parallel
 from starloom.sources.feed import open_feed, sound_lines
-from starloom.sources.scratch import materialize, save_result
-from starloom.sources.warehouse import Warehouse, keyed
+from starloom.sources.scratch import materialize
+from starloom.sources.warehouse import Warehouse
 
 
 def merge_names(warehouse: Warehouse, lines: DataFrame, wanted: Sequence[Lookup]) -> DataFrame:
@@ -35,7 +39,7 @@ def merge_names(warehouse: Warehouse, lines: DataFrame, wanted: Sequence[Lookup]
     before, draft = warehouse.current(), warehouse.begin()
     seen = materialize(lookups.names_seen(lines, wanted))
     lookups.add_members(draft, lookups.new_names(draft, seen, wanted), day_by_day=False)
-    members = lookups.all_members(draft.publish(), wanted)
+    members = lookups.all_members(draft.publish("merged lookups"), wanted)
     stored = lookups.all_members(before, wanted).selectExpr("dimension", "member_id", "true AS old")
     return (
         running_totals(members, ["dimension"], ["member_id"], id_rank="1")
@@ -58,20 +62,24 @@ def merge_entity(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> Data
     table, key = entity.table.name, entity.key
     before, draft = warehouse.current(), warehouse.begin()
     if entity.lookups:
-        needed = dict.fromkeys([key, "line_no", "sale_date", *entity.cells])
-        lines = materialize(lines.select(*needed))
-        seen = lookups.names_seen(lines, entity.lookups)
-        lookups.add_members(draft, lookups.new_names(draft, seen, entity.lookups))
-    batch = keyed(lookups.as_stored(final_rows(lines, entity), draft, entity), [key])
-    draft.upsert(table, batch)
+        lines = materialize(lines.select(line_columns(entity)))
+    names, batch = in_parallel(
+        draft.spark,
+        [
+            partial(lookups.names_to_add, draft, lines, entity.lookups),
+            partial(entity_batch, lines, entity),
+        ],
+    )
+    write_entities(draft, names, {entity: batch})
+    published = draft.publish(f"merged {table}")
 
     action = "CASE WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'unchanged' ELSE 'update' END"
     actions = (
-        batch.rows.selectExpr(key, "struct(*) AS new")
-        .join(before.matching(table, batch).selectExpr(key, "struct(*) AS old"), key, "left")
+        lookups.as_stored(batch.rows, published, entity)
+        .selectExpr(key, "struct(*) AS new")
+        .join(matching(before[table], batch).selectExpr(key, "struct(*) AS old"), key, "left")
         .selectExpr(key, "old", f"{action} AS action")
     )
-    published = draft.publish()
     return (
         lookups.with_names(published[table].join(actions, key, "left"), published, entity.lookups)
         .selectExpr(key, *entity.cells, "old", "coalesce(action, 'kept') AS action")
@@ -115,7 +123,7 @@ def upsert_dim_product(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def upsert_fact_sale(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The sales after the feed is merged by sale id; ``moved_from`` is a re-dated sale's old day."""
+    """The sales after the feed is merged by id; ``moved_from`` is a re-dated sale's old day."""
     sales = merge_entity(*_fork_and_lines(spark, data_dir, target), SALE)
     moved_from = F.expr("nullif(old.sale_date, sale_date)")
     return sales.withColumn("old", moved_from).withColumnRenamed("old", "moved_from")
@@ -126,30 +134,3 @@ def upsert_fact_sale_item(
 ) -> DataFrame:
     """The items after the feed is merged by item id, whether or not their sales exist."""
     return merge_entity(*_fork_and_lines(spark, data_dir, target), ITEM).drop("old")
-
-
-def product_price_history(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Write the versions of each product's prices, which the product table overwrites.
-
-    A version lasts from ``valid_from`` up to, not including, ``valid_to``. The windows see one row
-    per product and day, however many lines a product has.
-    """
-    lines = having_ids(sound_lines(open_feed(spark, data_dir)), "product_id")
-    days = best_rows(lines, ["product_id", "sale_date"], LAST_LINE, ["cost_price", "original_price"])
-    prices = F.struct("cost_price", "original_price")
-    by_date = Window.partitionBy("product_id").orderBy("sale_date")
-    by_version = Window.partitionBy("product_id").orderBy("version_no")
-    history = (
-        days.withColumn("starts", ~prices.eqNullSafe(F.lag(prices).over(by_date)))
-        .withColumn("version_no", F.count_if("starts").over(by_date).cast("int"))
-        .groupBy("product_id", "version_no", "cost_price", "original_price")
-        .agg(F.min("sale_date").alias("valid_from"), F.count("*").alias("days_seen"))
-        .select(
-            *("product_id", "version_no", "cost_price", "original_price", "valid_from"),
-            F.lead("valid_from").over(by_version).alias("valid_to"),
-            "days_seen",
-        )
-    )
-    return save_result(history, target)

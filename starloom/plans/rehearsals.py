@@ -15,7 +15,7 @@ from starloom.model import ENTITIES
 from starloom.operators.changes import TABLE_KEYS, table_changes
 from starloom.operators.frames import labels, union_all
 from starloom.operators.quarantine import QUARANTINE
-from starloom.operators.star import create_star_view, star
+from starloom.operators.star import create_star_view, star_of_day
 from starloom.period import Period, parse_run_date
 from starloom.plans import ingest
 from starloom.plans.load import ErrorMode
@@ -49,7 +49,7 @@ def strict_day_star(
     """The star rows of a date after its strict load, each with the load's ``outcome``."""
     fork = Warehouse(spark, data_dir).fork()
     report = ingest.run_scheduled(spark, run_date, source, fork)
-    rows = star(fork.current()).where(F.col("sale_date") == parse_run_date(run_date))
+    rows = star_of_day(fork.current(), parse_run_date(run_date))
     return rows.selectExpr(*LOADED_ITEM_COLUMNS).withColumn("outcome", F.lit(report.outcome))
 
 
@@ -61,7 +61,7 @@ def ingest_scheduled_days(
     runs_by_version = defaultdict(list)
     for run_date in Period.parse(first_date, last_date).run_dates():
         report = ingest.run_scheduled(spark, run_date, _feed_in(data_dir), fork)
-        runs_by_version[fork.current().version].append((run_date, report.outcome))
+        runs_by_version[fork.latest_version()].append((run_date, report.outcome))
     return union_all(
         _with_sizes(labels(spark, ["run_date", "outcome"], runs), fork.at(version))
         for version, runs in runs_by_version.items()
@@ -155,14 +155,15 @@ def ingest_restart_after_stop(
 def reload_late_days(
     spark: SparkSession, data_dir: str, first_date: str = "20250701", last_date: str = "20250707"
 ) -> DataFrame:
-    """The days that late arrivals of a period cause to be reloaded, and their sales then and now."""
+    """The days that a period's late arrivals cause to be reloaded, and their sales then and now."""
     fork = Warehouse(spark, data_dir).fork()
     before = fork.current()
     days = ingest.load_late_arrivals(spark, first_date, last_date, _feed_in(data_dir), fork)
     for moment, tables in (("before", before), ("after", fork.current())):
         sales = tables["fact_sale"].groupBy("sale_date")
         totals = sales.agg(
-            F.count("*").alias(f"sales_{moment}"), sum_cents("total_amount").alias(f"total_{moment}")
+            F.count("*").alias(f"sales_{moment}"),
+            sum_cents("total_amount").alias(f"total_{moment}"),
         )
         days = days.join(totals, "sale_date", "left")
     return days.fillna(0).select(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.model import ENTITIES, Entity
 from starloom.operators.changes import changed_rows, row_changes
-from starloom.operators.star import STAR_COLUMNS, star
+from starloom.operators.star import star
+from starloom.operators.upsert import keyed, upsert
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.warehouse import Snapshot, Warehouse, keyed
+from starloom.sources.warehouse import Snapshot, Warehouse
 
 STAR_TABLE = "star_rows"
 STAR_CHANGES = "star_changes"
@@ -25,17 +26,15 @@ def refresh_star(warehouse: Warehouse) -> Snapshot:
     draft = warehouse.begin()
     if "star_version" not in draft.notes:
         draft.replace(STAR_TABLE, star(draft))
-        return draft.publish(star_version=draft.version)
+        return draft.publish("built the star table", star_version=draft.version)
     with scratch_scope():
         items = materialize(_affected_items(warehouse.at(draft.notes["star_version"]), draft))
         stale = draft[STAR_TABLE].join(items, "item_id", "left_semi")
         draft.replace(STAR_CHANGES, row_changes(stale, star(draft, items), "item_id"))
-        updates = draft[STAR_CHANGES].selectExpr(
-            *(name if name == "item_id" else f"after.{name}" for name in STAR_COLUMNS),
-            "change = 'delete' AS gone",
-        )
-        draft.upsert(STAR_TABLE, keyed(updates, ["item_id"]), deleted="gone")
-    return draft.publish(star_version=draft.version)
+        changed = keyed(draft[STAR_CHANGES].select("item_id"), ["item_id"])
+        current = draft[STAR_CHANGES].where("change <> 'delete'").select("after.*")
+        upsert(draft, STAR_TABLE, changed.with_rows(current))
+    return draft.publish("refreshed the star table", star_version=draft.version)
 
 
 def _affected_items(before: Snapshot, after: Snapshot) -> DataFrame:

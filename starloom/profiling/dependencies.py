@@ -43,37 +43,57 @@ def dependency_strengths(
     """For each determinant and other column, the fewest ``exceptions`` among its ``lines``.
 
     Also counts the determinant's ``distinct_values``. Lines with a null determinant are left out.
-    """
 
-    def as_texts(names: Sequence[str]) -> str:
-        return f"array({', '.join(f'string({name})' for name in names)})"
+    Every determinant value keeps one line, plus the repeats of its most frequent dependent value.
+    So combinations that occur once, which are most, can be dropped as soon as they are counted.
+    """
+    names = [*determinants, *(name for name in columns if name not in determinants)]
+    name_list = f"array({', '.join(map(repr, names))})"
+    mirrored = "if(a = b, NULL, b), b_value, a"
 
-    def name_at(names: Sequence[str], position: str) -> str:
-        return f"array({', '.join(map(repr, names))})[{position}]"
+    def of_determinant(measure: str) -> str:
+        return f"max(if(column_no = given_no, {measure}, NULL)) OVER (PARTITION BY given_no)"
 
-    strengths = (
-        lines.selectExpr(f"{as_texts(columns)} AS cells", f"{as_texts(determinants)} AS givens")
-        .selectExpr("cells", "posexplode(givens) AS (given_no, given)")
-        .where("given IS NOT NULL")
-        .selectExpr("given_no", "given", "posexplode(cells) AS (column_no, value)")
-        .groupBy("given_no", "column_no", "given", "value")
-        .count()
+    found = (
+        _combinations(lines, names, len(determinants))
+        .where("count > 1 OR a = b")
+        .selectExpr("count", f"stack(2, a, a_value, b, {mirrored}) AS (given_no, given, column_no)")
+        .where(f"given_no < {len(determinants)} AND given IS NOT NULL")
         .groupBy("given_no", "column_no", "given")
-        .agg(F.sum("count").alias("all_lines"), F.max("count").alias("majority"))
+        .agg(F.expr("max(count) - 1 AS repeats"))
+        .selectExpr("given_no", "column_no", "1 AS givens", "repeats")
+    )
+    every_pair = lines.sparkSession.range(0, len(determinants), 1, 1).selectExpr(
+        "int(id) AS given_no",
+        f"explode(sequence(0, {len(names) - 1})) AS column_no",
+        "0 AS givens",
+        "0L AS repeats",
+    )
+    return (
+        found.unionByName(every_pair)
         .groupBy("given_no", "column_no")
-        .agg(
-            F.sum("all_lines").alias("lines"),
-            F.expr("sum(all_lines - majority) AS exceptions"),
-            F.count("*").alias("distinct_values"),
-        )
+        .agg(F.sum("givens").alias("givens"), F.sum("repeats").alias("repeats"))
         .selectExpr(
-            f"{name_at(determinants, 'given_no')} AS determinant",
-            f"{name_at(columns, 'column_no')} AS dependent",
-            "* EXCEPT (given_no, column_no)",
+            f"{name_list}[given_no] AS determinant",
+            f"{name_list}[column_no] AS dependent",
+            f"{of_determinant('givens + repeats')} AS lines",
+            f"{of_determinant('repeats')} - repeats AS exceptions",
+            f"{of_determinant('givens')} AS distinct_values",
         )
+        .where("determinant <> dependent")
+    )
+
+
+def _combinations(lines: DataFrame, names: Sequence[str], leading: int) -> DataFrame:
+    """Count the values of columns ``a`` <= ``b`` together, ``a`` being one of the leading ones."""
+    return (
+        lines.selectExpr(f"array({', '.join(f'string({name})' for name in names)}) AS cells")
+        .selectExpr("cells", f"posexplode(slice(cells, 1, {leading})) AS (a, a_value)")
+        .selectExpr("a", "a_value", "posexplode(cells) AS (b, b_value)")
+        .where("a <= b")
+        .groupBy("a", "b", "a_value", "b_value")
+        .count()
     )
-    pairs = [(given, other) for given in determinants for other in columns if other != given]
-    return under_headings(strengths, ["determinant", "dependent"], pairs, strengths.columns[2:])
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

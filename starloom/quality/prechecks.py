@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import CAMPAIGN, CHANNEL, COUNTRY, CUSTOMER, ENTITIES, ITEM, LOOKUPS, PRODUCT, Entity
 from starloom.operators.frames import join_summary, keep_rows, stacked, under_headings, union_all
-from starloom.operators.integrity import absent_sales, email_clashes
+from starloom.operators.integrity import SALE_DAY, absent_sales, email_clashes
 from starloom.operators.lookups import as_named, with_ids
 from starloom.operators.winners import daily_winners, latest_winners, loadable_by_day
 from starloom.sources.feed import DELAY_DAYS, IS_FAULTY, IS_LATE, open_feed, sound_lines, typed_lines
@@ -45,7 +45,7 @@ def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _orphan_items(lines: DataFrame, tables: Snapshot) -> DataFrame:
     absent = absent_sales(lines, tables, days_add_up=False)
-    return join_summary(loadable_by_day(lines, ITEM), absent, ["sale_id", "sale_date"])
+    return join_summary(loadable_by_day(lines, ITEM), absent, SALE_DAY)
 
 
 def check_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:

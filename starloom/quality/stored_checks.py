@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import amounts
-from starloom.model import CAMPAIGN, CHANNEL, COUNTRY, CUSTOMER, PRODUCT, SALE, TABLES, Entity, Lookup
-from starloom.operators.constraints import RULE_COLUMNS, RULES, dangling_references, violations
+from starloom.model import (
+    CAMPAIGN,
+    CHANNEL,
+    COUNTRY,
+    CUSTOMER,
+    PRODUCT,
+    RULES,
+    SALE,
+    TABLES,
+    Entity,
+    Lookup,
+)
+from starloom.operators.constraints import RULE_COLUMNS, dangling_references, heading, violations
 from starloom.operators.frames import join_summary, stacked, under_headings, union_all
 from starloom.operators.ordering import exact_quantiles, value_positions
 from starloom.operators.star import channel_sales
@@ -31,7 +42,7 @@ def audit_warehouse_constraints(
         .agg(F.count("*").alias("rows_checked"))
     )
     return (
-        under_headings(counts, RULE_COLUMNS, [rule.heading for rule in RULES], ["violations"])
+        under_headings(counts, RULE_COLUMNS, map(heading, RULES), ["violations"])
         .join(sizes, "table_name", "left")
         .selectExpr(*RULE_COLUMNS, "coalesce(rows_checked, 0) AS rows_checked", "violations")
     )
@@ -90,7 +101,7 @@ def star_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_total_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales whose total lies over three interquartile ranges outside their channel's quartiles."""
+    """The sales that lie over three interquartile ranges outside their channel's quartiles."""
     sales = channel_sales(open_tables(spark, data_dir))
     positions = value_positions(sales, ["channel_name"], "total_amount")
     quartiles = exact_quantiles(

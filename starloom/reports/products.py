@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import TOTAL_EXACT, paid_units, ratio, sum_exact
 from starloom.operators.ordering import running_totals, top_rows
-from starloom.operators.star import priced, star_by_product, star_items, star_sales
+from starloom.operators.star import priced, star_by_product, star_sales, with_products
 from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import open_tables
 
@@ -89,8 +89,7 @@ def size_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's mix of sizes per category against the overall mix, unsold sizes included."""
     tables = open_tables(spark, data_dir)
     units = materialize(
-        star_items(tables)
-        .where("quantity > 0")
+        with_products(tables["fact_sale_item"].where("quantity > 0"), tables)
         .join(star_sales(tables), "sale_id")
         .groupBy("country_name", "category_name", "size_label")
         .agg(F.sum("quantity").alias("units"))

@@ -4,12 +4,15 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One load generates more classes than the default cache holds, and every batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 SQL_DEFAULTS = {
@@ -20,10 +23,12 @@ SQL_DEFAULTS = {
 }
 
 
-def build_session(name: str = "starloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "starloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. SQL settings given here or to spark-submit win over the defaults."""
-    conf = SparkConf().setAll([*STARTUP_SETTINGS.items(), *(settings or {}).items()])
-    spark = SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not chosen.contains(key):

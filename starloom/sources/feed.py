@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starloom.functions import cells
 from starloom.model import CELL, CELL_NAMES, FEED_SCHEMA, REQUIRED_CELLS, Cell
 from starloom.operators.frames import keep_rows
-from starloom.sources.files import literal_path
+from starloom.sources.files import Files, literal_path
 
+BYTES_PER_CORE = 8 * 2**20
 LATE_AFTER_DAYS = 2
 DELAY_DAYS = "datediff(to_date(received_at), sale_date)"
 IS_LATE = f"{DELAY_DAYS} >= {LATE_AFTER_DAYS}"
@@ -28,12 +29,13 @@ def open_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(feed: DataFrame) -> DataFrame:
-    """Let a feed of only a few splits use all cores, for work that multiplies its rows.
+    """Let a feed of only a few row groups use all cores, for work that multiplies its rows.
 
-    The lines of a sale stay together, which keeps partial aggregation effective.
+    Neighbouring lines stay together, which keeps partial aggregation effective.
     """
     cores = feed.sparkSession.sparkContext.defaultParallelism
-    return feed.repartition(cores, "sale_id") if 2 * feed.rdd.getNumPartitions() < cores else feed
+    fills_all_cores = Files(feed.sparkSession).exceeds(feed.inputFiles(), cores * BYTES_PER_CORE)
+    return feed if fills_all_cores else feed.repartition(cores, F.expr("line_no DIV 256"))
 
 
 def value_of(name: str) -> str:

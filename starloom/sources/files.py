@@ -97,6 +97,11 @@ class Files:
             system.delete(pending, False)
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        system, location = self._locate(path)
+        if not system.rename(location, self._path(new_path)):
+            raise OSError(f"{path} could not be renamed to {new_path}.")
+
     def temporary_folder(self, parent: str, label: str) -> "TemporaryFolder":
         return TemporaryFolder(*self._locate(f"{parent}/{label}-{uuid.uuid4().hex}"))
 

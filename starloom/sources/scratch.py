@@ -66,9 +66,11 @@ def save_result(rows: DataFrame, target: str | None) -> DataFrame:
     return save(rows, target) if target else materialize(rows)
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, reader: SparkSession | None = None, **measures: str
+) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and evaluate SQL aggregates over the rows in the same pass."""
     observation = Observation()
     columns = [F.expr(measure).alias(name) for name, measure in measures.items()]
-    written = materialize(rows.observe(observation, *columns))
+    written = materialize(rows.observe(observation, *columns), reader)
     return written, observation.get

@@ -7,61 +7,35 @@ invisible. A folder of plain ``<table>.parquet`` files is a warehouse at version
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
+from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import TABLES
+from starloom.model import RULES, TABLES
 from starloom.sources.files import Files, literal_path, scanned_path
-from starloom.sources.scratch import materialize_measured, scratch_folder
+from starloom.sources.scratch import scratch_folder
 
 ROWS_PER_FILE = 20_000_000
-# Up to these sizes, rewriting a table costs less than finding the files that a batch touches.
-SMALL_TABLE_BYTES = 16 * 2**20
-SMALL_BATCH_ROWS = 1_000_000
-SMALL_TABLE_FILES = 4
 
 
 class ConcurrentLoadError(RuntimeError):
     """Another writer published first. Running the load again builds on its version."""
 
 
+class MissingTableError(LookupError):
+    """The version has no table of that name."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """``paths`` are Parquet files, or folders of them."""
+    """``paths`` are Parquet files, or flat folders of them. ``constraints`` inform other readers."""
 
     schema: str
     paths: list[str]
-
-
-@dataclass(frozen=True)
-class KeyedRows:
-    """Written rows, how many they are and the bounds of their ``key``, which is never null."""
-
-    rows: DataFrame
-    key: list[str]
-    count: int
-    low: str | None
-    high: str | None
-
-    @property
-    def span(self) -> Column:
-        """The range of the first key column as a filter, which lets a scan skip other row groups."""
-        lead = self.rows.schema[self.key[0]]
-        low, high = (F.lit(bound).cast(lead.dataType) for bound in (self.low, self.high))
-        return F.col(lead.name).between(low, high)
-
-
-def keyed(rows: DataFrame, key: Sequence[str]) -> KeyedRows:
-    """Compute rows once, ready to be matched with a stored table or merged into it."""
-    lead = key[0]
-    # The bounds travel as text, which no time zone or calendar conversion can shift.
-    rows, found = materialize_measured(
-        rows, count="count(*)", low=f"string(min({lead}))", high=f"string(max({lead}))"
-    )
-    return KeyedRows(rows, list(key), **found)
+    constraints: list[str]
 
 
 class Snapshot:
@@ -74,35 +48,43 @@ class Snapshot:
         self.version = version
         self.tables = tables
         self.notes = notes
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"Version {self.version} of the warehouse has no table {name}.")
-        return self._scan(name, self.tables[name].paths)
+            raise MissingTableError(f"Version {self.version} of the warehouse has no {name}.")
+        return self.scan(name, self.tables[name].paths)
+
+    def scan(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """The rows in some files of a table. Scans are kept, so that files are listed once."""
+        paths = sorted(map(literal_path, paths))
+        if (name, *paths) not in self._scans:
+            rows = self.spark.read.schema(self.tables[name].schema).parquet(*paths)
+            # The limit tells the optimizer that there are no rows, so joins with them fall away.
+            self._scans[name, *paths] = rows if paths else rows.limit(0)
+        return self._scans[name, *paths]
 
     def has_files(self, name: str) -> bool:
         return name in self and bool(self.tables[name].paths)
 
     def files(self, name: str) -> set[str]:
-        return set(map(scanned_path, self[name].inputFiles()))
-
-    def matching(self, name: str, batch: KeyedRows, column: str = "*") -> DataFrame:
-        """The stored rows that have one of the batch's keys, or one column of them."""
-        nearby = self[name].where(batch.span).select(*batch.key, F.struct(column).alias("wanted"))
-        return nearby.join(batch.rows, batch.key, "left_semi").select("wanted.*")
+        found, listed = set(map(scanned_path, self[name].inputFiles())), {*self.tables[name].paths}
+        if not all(file in listed or dirname(file) in listed for file in found):
+            raise ValueError(f"{name} has partition folders, so its files cannot be read singly.")
+        return found
 
     def unshared(self, other: "Snapshot", name: str) -> DataFrame:
         """The rows in those files of a table that the other version does not have."""
-        return self._scan(name, self.files(name) - other.files(name))
+        own, theirs = self.files(name), other.files(name)
+        return self.scan(name, own - theirs) if own & theirs else self[name]
 
-    def _scan(self, name: str, paths: Iterable[str]) -> DataFrame:
-        paths = sorted(map(literal_path, paths))
-        rows = self.spark.read.schema(self.tables[name].schema).parquet(*paths)
-        # The limit tells the optimizer that there are no rows, so joins with them fall away.
-        return rows if paths else rows.limit(0)
+    def create_views(self) -> None:
+        """Offer every table to SQL under its name."""
+        for name in self.tables:
+            self[name].createOrReplaceTempView(name)
 
 
 class Draft(Snapshot):
@@ -115,13 +97,18 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.version + 1, dict(base.tables), dict(base.notes))
         self.warehouse = warehouse
 
-    def create(self, name: str, schema: str) -> None:
+    def create(self, name: str, schema: str, constraints: Iterable[str] = ()) -> None:
         """Add an empty table unless it exists."""
-        self.tables.setdefault(name, StoredTable(schema, []))
+        self.tables.setdefault(name, StoredTable(schema, [], list(constraints)))
+
+    def create_like(self, name: str, rows: DataFrame) -> None:
+        if name not in self:
+            self.create(name, rows.schema.toDDL())
 
     def create_tables(self) -> None:
         for table in TABLES:
-            self.create(table.name, table.schema)
+            declared = (rule.declaration for rule in RULES if rule.table is table)
+            self.create(table.name, table.schema, declared)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, beside=[])
@@ -129,53 +116,23 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, beside=self.tables[name].paths if name in self else [])
 
-    def upsert(self, name: str, batch: KeyedRows, deleted: str | None = None) -> None:
-        """Insert the batch's rows, or replace whole the stored rows that have their key.
+    def swap(self, name: str, files: set[str], rows: DataFrame) -> None:
+        """Put rows in the place of some of a table's files."""
+        present = self.files(name)
+        if not files <= present:
+            raise ValueError(f"{min(files - present)} is not a file of {name}.")
+        intact = {*self.tables[name].paths} - set(map(dirname, files))
+        kept = {dirname(file) if dirname(file) in intact else file for file in present - files}
+        self._write(name, rows, beside=sorted(kept))
 
-        The batch holds each key once. A row whose boolean column ``deleted`` is true only removes
-        its key. Of a large table, just the files that hold one of the keys are rewritten.
-        """
-        incoming = batch.rows.where(~F.col(deleted)).drop(deleted) if deleted else batch.rows
-        self.create(name, incoming.schema.toDDL())
-        if not batch.count:
-            return
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return incoming.unionByName(stored.join(batch.rows, batch.key, "left_anti"))
-
-        is_large = self.warehouse.storage.exceeds(self.tables[name].paths, SMALL_TABLE_BYTES)
-        if is_large or batch.count > SMALL_BATCH_ROWS:
-            touched, untouched = self._split_files(name, batch)
-            rows = clustered(merged(self._scan(name, touched)), batch.key)
-            self._write(name, rows, beside=sorted(untouched))
-        else:
-            self.replace(name, merged(self[name]).coalesce(SMALL_TABLE_FILES))
-
-    def publish(self, **notes) -> Snapshot:
+    def publish(self, summary: str, **notes) -> Snapshot:
         """Make all changes visible at once. Notes carry over to later versions until replaced."""
-        published = Snapshot(self.spark, self.version, dict(self.tables), {**self.notes, **notes})
-        self.warehouse.record(published)
-        return published
-
-    def _split_files(self, name: str, batch: KeyedRows) -> tuple[set[str], set[str]]:
-        """The files of a table that hold one of the batch's keys, and the others."""
-        if not self.has_files(name):
-            return set(), set()
-        holding = self.matching(name, batch, "_metadata.file_path").distinct().collect()
-        touched, listed = {scanned_path(row.file_path) for row in holding}, self.files(name)
-        if not touched <= listed:
-            raise RuntimeError(f"The scan of {name} reported files that the table does not list.")
-        return touched, listed - touched
+        return self.warehouse.record(self.version, self.tables, self.notes | notes, summary)
 
     def _write(self, name: str, rows: DataFrame, beside: list[str]) -> None:
-        self.create(name, rows.schema.toDDL())
+        self.create_like(name, rows)
         paths = [*beside, self.warehouse.write_rows(name, rows)]
-        self.tables[name] = StoredTable(self.tables[name].schema, paths)
-
-
-def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each file a range of keys, so that later changes to recent keys leave old files alone."""
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+        self.tables[name] = replace(self.tables[name], paths=paths)
 
 
 class Warehouse:
@@ -190,15 +147,20 @@ class Warehouse:
         names = self.storage.names(f"{self.root}/versions")
         return [int(name.removesuffix(".json")) for name in names]
 
+    def latest_version(self) -> int:
+        return max(self.versions(), default=0)
+
     def at(self, version: int) -> Snapshot:
         if version == 0:
             return Snapshot(self.spark, 0, self._plain_tables(), {})
-        listing = json.loads(self.storage.read(self._version_path(version)))
+        if not self.storage.exists(path := self._version_path(version)):
+            raise ValueError(f"{self.root} has no version {version}.")
+        listing = json.loads(self.storage.read(path))
         tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
         return Snapshot(self.spark, version, tables, listing["notes"])
 
     def current(self) -> Snapshot:
-        return self.at(max(self.versions(), default=0))
+        return self.at(self.latest_version())
 
     def begin(self) -> Draft:
         return Draft(self, self.current())
@@ -209,17 +171,25 @@ class Warehouse:
         if all(table.name in draft for table in TABLES):
             return self.current()
         draft.create_tables()
-        return draft.publish()
+        return draft.publish("created the tables")
+
+    def restore(self, version: int) -> Snapshot:
+        """Undo everything after a version by publishing its tables again."""
+        old = self.at(version)
+        summary = f"restored version {version}"
+        return self.record(self.latest_version() + 1, old.tables, old.notes, summary)
 
     def fork(self, root: str | None = None) -> "Warehouse":
-        """A new warehouse that starts with this one's tables, without copying their files.
+        """A new warehouse that starts with this one's eleven tables, without copying their files.
 
         It lives in a scratch folder unless ``root`` is given.
         """
         copy = Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"))
         if root and copy.current().tables:
             raise FileExistsError(f"{copy.root} already holds a warehouse.")
-        copy.record(Snapshot(self.spark, 1, self.current().tables, {}))
+        base = self.current()
+        tables = {table.name: base.tables[table.name] for table in TABLES if table.name in base}
+        copy.record(1, tables, {}, f"forked version {base.version} of {self.root}")
         return copy
 
     def write_rows(self, name: str, rows: DataFrame) -> str:
@@ -228,22 +198,28 @@ class Warehouse:
         rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
         return folder
 
-    def record(self, snapshot: Snapshot) -> None:
-        tables = {name: asdict(table) for name, table in snapshot.tables.items()}
-        listing = json.dumps({"notes": snapshot.notes, "tables": tables}, indent=1)
+    def record(
+        self, version: int, tables: dict[str, StoredTable], notes: dict, summary: str
+    ) -> Snapshot:
+        """Publish a version, unless its number is taken."""
+        now = datetime.now(UTC).isoformat(timespec="seconds")
+        notes = notes | {"summary": summary, "published_at": now}
+        listing = {"notes": notes, "tables": {name: asdict(t) for name, t in tables.items()}}
         try:
-            self.storage.create(self._version_path(snapshot.version), listing.encode())
+            self.storage.create(self._version_path(version), json.dumps(listing, indent=1).encode())
         except FileExistsError as error:
-            raise ConcurrentLoadError(f"Version {snapshot.version} already exists.") from error
+            raise ConcurrentLoadError(f"Version {version} already exists.") from error
+        return Snapshot(self.spark, version, dict(tables), notes)
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
     def _plain_tables(self) -> dict[str, StoredTable]:
+        present = self.storage.names(self.root)
         return {
-            table.name: StoredTable(table.schema, [path])
+            table.name: StoredTable(table.schema, [f"{self.root}/{table.name}.parquet"], [])
             for table in TABLES
-            if self.storage.exists(path := f"{self.root}/{table.name}.parquet")
+            if f"{table.name}.parquet" in present
         }
 
 

@@ -6,23 +6,24 @@ published in the same version as the results and the number of the batch.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.model import FEED_SCHEMA
+from starloom.operators.upsert import KeyedRows, keyed, matching
 from starloom.operators.winners import best_rows
-from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.warehouse import Draft, Warehouse, keyed
+from starloom.sources.scratch import scratch_scope
+from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 BatchStep = Callable[[Draft, DataFrame], None]
 
 
 @dataclass(frozen=True)
 class FeedStream:
-    """Parquet feed files that appear in ``inbox``, and the warehouse that takes the results.
+    """Parquet feed files that appear below ``inbox``, and the warehouse that takes the results.
 
     A job works off the files that are there and stops, unless it is given an ``interval`` such as
     "1 minute". Starting it again resumes where it stopped.
@@ -37,7 +38,7 @@ class FeedStream:
         reader = self.warehouse.spark.readStream.schema(FEED_SCHEMA)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.inbox)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def writer(self, job: str, rows: DataFrame) -> DataStreamWriter:
         """The checkpoint lies in the warehouse because its batch numbers belong to that one."""
@@ -57,28 +58,26 @@ def publish_batch(
     warehouse: Warehouse, job: str, step: BatchStep, batch: DataFrame, batch_id: int
 ) -> None:
     """Apply a batch, unless it is a replay of one that was published just before a failure."""
-    with scratch_scope():
+    draft, note = warehouse.begin(), f"{job}_batch"
+    if batch_id <= draft.notes.get(note, -1):
         # Even a replay is consumed, since Spark commits its own state only as the rows are read.
-        rows = materialize(batch, warehouse.spark)
-        draft, note = warehouse.begin(), f"{job}_batch"
-        if batch_id > draft.notes.get(note, -1):
-            step(draft, rows)
-            draft.publish(**{note: batch_id})
+        batch.write.format("noop").mode("overwrite").save()
+        return
+    with scratch_scope():
+        step(draft, batch)
+    draft.publish(f"streamed batch {batch_id} of {job}", **{note: batch_id})
 
 
-def keep_best(
-    draft: Draft, name: str, rows: DataFrame, key: Sequence[str], ranking: str
-) -> DataFrame:
-    """Maintain a table of the highest-ranking row seen per key, in whatever order rows come.
+def new_leaders(
+    tables: Snapshot, name: str, rows: DataFrame, key: Sequence[str], ranking: str
+) -> KeyedRows:
+    """Per key, the highest-ranking of the rows, if it beats the row that the table holds.
 
-    Returns the rows that entered it, each with the struct ``replaced``, null for a new key.
+    Upserting them keeps the best row ever seen in the table, in whatever order the rows come.
     """
-    best = keyed(best_rows(rows, key, ranking, rows.columns), key)
-    draft.create(name, best.rows.schema.toDDL())
-    holders = draft.matching(name, best).selectExpr(
-        *key, f"{ranking} AS to_beat", "struct(*) AS replaced"
-    )
+    best = keyed(best_rows(rows, key, ranking, rows.columns), key, tables.spark)
+    if not tables.has_files(name):
+        return best
+    holders = matching(tables[name], best).selectExpr(*key, f"{ranking} AS to_beat")
     contests = best.rows.join(holders, best.key, "left")
-    better = keyed(contests.where(f"to_beat IS NULL OR {ranking} > to_beat").drop("to_beat"), key)
-    draft.upsert(name, replace(better, rows=better.rows.drop("replaced")))
-    return better.rows
+    return keyed(contests.where(f"to_beat IS NULL OR {ranking} > to_beat").drop("to_beat"), key)

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model import CELL, ENTITIES, ID_CELLS, LOOKUPS, REQUIRED_CELLS, Entity
-from starloom.operators.lookups import names_seen, new_names
+from starloom.operators.lookups import names_to_add
 from starloom.operators.quarantine import QUARANTINE, raw_with_reasons
-from starloom.operators.winners import latest_winners, precedence
+from starloom.operators.upsert import KeyedRows, upsert
+from starloom.operators.winners import line_columns, precedence
 from starloom.plans.load import write_entities
 from starloom.reports.revenue import daily_channel_summary
 from starloom.session import in_parallel
 from starloom.sources.feed import typed_lines
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft
-from starloom.streaming.feed_stream import FeedStream, keep_best
+from starloom.streaming.feed_stream import FeedStream, new_leaders
 from starloom.streaming.replay import DELIVERIES, replay
 
-LOADED_LINES = "loaded_lines"
 _NEEDED_CELLS = (*(CELL[name] for name in (*ID_CELLS, "sale_date")), *REQUIRED_CELLS)
 _LOADS = " AND ".join(["status = 'sound'", *(f"{name} IS NOT NULL" for name in ID_CELLS)])
 
@@ -26,36 +27,46 @@ _LOADS = " AND ".join(["status = 'sound'", *(f"{name} IS NOT NULL" for name in I
 def start_ingest(stream: FeedStream) -> StreamingQuery:
     """Load the sound lines that have all four ids, however late, and quarantine the others.
 
-    The table ``loaded_lines`` remembers the date and line that each id was loaded from, so a late
-    line of an older day never overwrites a newer day.
+    Tables such as ``sale_origins`` remember the date and line that each id was loaded from, so a
+    late line of an older day never overwrites a newer day.
     """
     lines = typed_lines(stream.raw()).withColumn("raw", F.expr(f"if({_LOADS}, NULL, raw)"))
-    return stream.start("ingest", lines, load_batch)
+    return stream.start("ingest", lines, _load_batch)
 
 
-def load_batch(draft: Draft, lines: DataFrame) -> None:
+def _load_batch(draft: Draft, batch: DataFrame) -> None:
     draft.create_tables()
+    lines = materialize(batch, draft.spark)
     loadable = lines.where(_LOADS)
-    claims = ", ".join(
-        f"struct({e.key} AS entity_id, '{e.name}' AS entity, {precedence(e)} AS precedence)"
-        for e in ENTITIES
-    )
-    claims = loadable.selectExpr(f"inline(array({claims}))")
-    advanced, names = in_parallel(
+
+    def advancing(entity: Entity) -> KeyedRows:
+        rows = loadable.select(line_columns(entity))
+        return new_leaders(draft, _origins(entity), rows, [entity.key], precedence(entity))
+
+    def note_origins(entity: Entity, leaders: KeyedRows) -> None:
+        origins = leaders.rows.select(entity.key, "sale_date", "line_no")
+        upsert(draft, _origins(entity), leaders.with_rows(origins))
+
+    names, *leaders = in_parallel(
         draft.spark,
         [
-            partial(keep_best, draft, LOADED_LINES, claims, ["entity_id", "entity"], "precedence"),
-            partial(new_names, draft, names_seen(loadable, LOOKUPS), LOOKUPS),
+            partial(names_to_add, draft, loadable, LOOKUPS),
+            *(partial(advancing, entity) for entity in ENTITIES),
         ],
     )
+    batches = dict(zip(ENTITIES, leaders))
+    rejects = raw_with_reasons(lines.where(f"NOT ({_LOADS})"), _NEEDED_CELLS)
+    write_entities(
+        draft,
+        names,
+        batches,
+        partial(draft.append, QUARANTINE, rejects),
+        *(partial(note_origins, *entry) for entry in batches.items()),
+    )
 
-    def rows_of(entity: Entity) -> DataFrame:
-        ids = advanced.where(f"entity = '{entity.name}'").selectExpr(f"entity_id AS {entity.key}")
-        return latest_winners(loadable, entity).join(ids, entity.key, "left_semi")
 
-    rejects = raw_with_reasons(lines.where(f"NOT ({_LOADS})"), _NEEDED_CELLS)
-    rows = {entity: rows_of(entity) for entity in ENTITIES}
-    write_entities(draft, names, rows, partial(draft.append, QUARANTINE, rejects))
+def _origins(entity: Entity) -> str:
+    return f"{entity.name}_origins"
 
 
 def stream_ingest_warehouse(

@@ -1,5 +1,7 @@
 """Watching the arriving feed: its health, its prices and changes of customer details."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.model import CUSTOMER
 from starloom.operators.lookups import as_named
 from starloom.operators.ordering import with_previous
+from starloom.operators.upsert import keyed, matching, upsert
 from starloom.operators.winners import LAST_LINE, best_rows, having_ids
 from starloom.session import in_parallel
 from starloom.sources.feed import IS_FAULTY, IS_LATE, sound_lines, typed_lines
-from starloom.sources.warehouse import Draft, keyed
+from starloom.sources.scratch import materialize
+from starloom.sources.warehouse import Draft
 from starloom.streaming.feed_stream import FeedStream
 from starloom.streaming.replay import DELIVERIES, replay
 
@@ -27,7 +31,10 @@ def start_feed_health(stream: FeedStream) -> StreamingQuery:
     There is no watermark, so no line is ever dropped; the state grows by four rows a day.
     """
     flags = typed_lines(stream.raw()).selectExpr(
-        "received_at", "sale_date IS NULL AS undated", f"{IS_FAULTY} AS faulty", f"{IS_LATE} AS late"
+        "received_at",
+        "sale_date IS NULL AS undated",
+        f"{IS_FAULTY} AS faulty",
+        f"{IS_LATE} AS late",
     )
     periods = (
         flags.groupBy(F.window("received_at", "24 hours", "6 hours"))
@@ -40,7 +47,7 @@ def start_feed_health(stream: FeedStream) -> StreamingQuery:
     )
 
     def record(draft: Draft, updated: DataFrame) -> None:
-        draft.upsert(FEED_HEALTH, keyed(updated, ["period_start"]))
+        upsert(draft, FEED_HEALTH, keyed(updated, ["period_start"], draft.spark))
 
     return stream.start(FEED_HEALTH, periods, record, output_mode="update")
 
@@ -83,30 +90,28 @@ def start_customer_log(stream: FeedStream) -> StreamingQuery:
     return stream.start(CUSTOMER_CHANGES, details, _log_changes)
 
 
-def _log_changes(draft: Draft, lines: DataFrame) -> None:
+def _log_changes(draft: Draft, batch: DataFrame) -> None:
     key, details = ["customer_id"], ["email", "country"]
+    lines = materialize(batch, draft.spark)
     if CUSTOMER_DETAILS not in draft:
         draft.replace(CUSTOMER_DETAILS, as_named(draft, CUSTOMER).select(*key, *details))
     latest = keyed(best_rows(lines, key, LAST_LINE, details), key)
-    known = draft.matching(CUSTOMER_DETAILS, latest)
     # A customer's known details enter as a line without a number, which sorts before their lines.
-    history = lines.unionByName(known, allowMissingColumns=True)
-    changes = (
-        with_previous(history, key, ["line_no"], details)
-        .where("line_no IS NOT NULL AND NOT previous <=> struct(email, country)")
-        .selectExpr(
-            *("line_no", "customer_id", "if(previous IS NULL, 'insert', 'update') AS change"),
-            *("previous.email AS old_email", "email AS new_email"),
-            *("previous.country AS old_country", "country AS new_country"),
+    history = lines.unionByName(matching(draft[CUSTOMER_DETAILS], latest), allowMissingColumns=True)
+
+    def append_changes() -> None:
+        changes = (
+            with_previous(history, key, ["line_no"], details)
+            .where("line_no IS NOT NULL AND NOT previous <=> struct(email, country)")
+            .selectExpr(
+                *("line_no", "customer_id", "if(previous IS NULL, 'insert', 'update') AS change"),
+                *("previous.email AS old_email", "email AS new_email"),
+                *("previous.country AS old_country", "country AS new_country"),
+            )
         )
-    )
-    in_parallel(
-        draft.spark,
-        [
-            lambda: draft.append(CUSTOMER_CHANGES, changes),
-            lambda: draft.upsert(CUSTOMER_DETAILS, latest),
-        ],
-    )
+        draft.append(CUSTOMER_CHANGES, changes)
+
+    in_parallel(draft.spark, [append_changes, partial(upsert, draft, CUSTOMER_DETAILS, latest)])
 
 
 def stream_feed_health(

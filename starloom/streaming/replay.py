@@ -1,12 +1,14 @@
 """Replaying a stored feed through a streaming job, to see what the job would have made of it."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.session import in_parallel
 from starloom.sources.feed import open_feed
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.warehouse import Warehouse
@@ -23,13 +25,17 @@ def replay(
 ) -> Warehouse:
     """Deliver the whole feed, in line order, to a job that writes to a fork of the warehouse.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    A delivery is a folder that is written under a hidden name and then shown whole. The job stops
+    after each one and resumes from its checkpoint for the next.
     """
-    stream = FeedStream(scratch_folder(spark, "inbox"), Warehouse(spark, data_dir).fork())
-    for delivery in _in_line_order(open_feed(spark, data_dir), deliveries):
-        delivery.write.mode("append").parquet(stream.inbox)
-        start_job(stream).awaitTermination()
-    return stream.warehouse
+    inbox, fork = scratch_folder(spark, "inbox"), Warehouse(spark, data_dir).fork()
+    parts = _in_line_order(open_feed(spark, data_dir), deliveries)
+    named = {f"delivery-{number}": part for number, part in enumerate(parts, start=1)}
+    in_parallel(spark, [partial(part.write.parquet, f"{inbox}/_{n}") for n, part in named.items()])
+    for name in named:
+        fork.storage.rename(f"{inbox}/_{name}", f"{inbox}/{name}")
+        start_job(FeedStream(inbox, fork)).awaitTermination()
+    return fork
 
 
 def _in_line_order(feed: DataFrame, parts: int) -> list[DataFrame]:

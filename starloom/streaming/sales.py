@@ -1,18 +1,24 @@
 """Following items and sales as their lines arrive, repeat and get corrected."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import amounts
 from starloom.functions.amounts import TOLERANCE, TOTAL_EXACT, sum_cents, sum_exact
+from starloom.functions.cells import MONEY
 from starloom.model import ITEM
+from starloom.operators.frames import union_all
+from starloom.operators.integrity import SALE_DAY
 from starloom.operators.ordering import running_totals
-from starloom.operators.winners import FIRST_LINE, having_ids, precedence
+from starloom.operators.upsert import KeyedRows, keyed, matching, new_keys_only, upsert
+from starloom.operators.winners import FIRST_LINE, best_rows, having_ids, line_columns, precedence
+from starloom.session import in_parallel
 from starloom.sources.feed import sound_lines
-from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import Draft, keyed
-from starloom.streaming.feed_stream import FeedStream, keep_best
+from starloom.sources.warehouse import Draft
+from starloom.streaming.feed_stream import FeedStream, new_leaders
 from starloom.streaming.replay import DELIVERIES, replay
 
 FIRST_ITEMS = "first_items"
@@ -20,6 +26,10 @@ COUNTED_ITEMS = "counted_items"
 CHANNEL_REVENUE = "channel_revenue"
 SALE_ITEMS_SEEN = "sale_items_seen"
 SALE_COMPLETION = "sale_completion"
+_COMPLETION_SCHEMA = (
+    f"sale_id bigint, sale_date date, total_amount {MONEY}, items bigint, "
+    f"items_net {TOTAL_EXACT}, completed_line_no bigint, status string"
+)
 
 
 def start_first_items(stream: FeedStream) -> StreamingQuery:
@@ -27,12 +37,12 @@ def start_first_items(stream: FeedStream) -> StreamingQuery:
 
     ``dropDuplicates`` would not do: within a batch it keeps an arbitrary line.
     """
-    lines = having_ids(sound_lines(stream.raw()), "item_id")
 
     def keep_first(draft: Draft, batch: DataFrame) -> None:
-        keep_best(draft, FIRST_ITEMS, batch, ["sale_date", "item_id"], FIRST_LINE)
+        firsts = new_leaders(draft, FIRST_ITEMS, batch, ["sale_date", "item_id"], FIRST_LINE)
+        upsert(draft, FIRST_ITEMS, firsts)
 
-    items = lines.select("sale_date", "item_id", "line_no", *ITEM.cells)
+    items = having_ids(sound_lines(stream.raw()), "item_id").select(line_columns(ITEM))
     return stream.start(FIRST_ITEMS, items, keep_first)
 
 
@@ -44,31 +54,46 @@ def start_channel_revenue(stream: FeedStream) -> StreamingQuery:
     """
     items = having_ids(sound_lines(stream.raw()), "item_id").select(
         *("item_id", "sale_date", "line_no", "channel"),
-        F.lit(1).alias("items"),
-        F.col("quantity").alias("units"),
-        F.expr("int(discount_percent > 0) AS discounted_items"),
-        amounts.gross().alias("gross"),
-        amounts.net().alias("net"),
+        *("quantity", "discount_percent", "original_price"),
     )
     return stream.start(CHANNEL_REVENUE, items, _update_revenue)
 
 
 def _update_revenue(draft: Draft, items: DataFrame) -> None:
-    group, counts = ["sale_date", "channel"], ["items", "units", "discounted_items"]
-    measures = [*counts, "gross", "net"]
-    entered = keep_best(draft, COUNTED_ITEMS, items, ["item_id"], precedence(ITEM))
-    taken_back = entered.where("replaced IS NOT NULL").select("replaced.*")
-    parts = entered.select(*group, *measures).unionByName(
-        taken_back.selectExpr(*group, *(f"-{name} AS {name}" for name in measures))
-    )
+    entering = new_leaders(draft, COUNTED_ITEMS, items, ["item_id"], precedence(ITEM))
+    parts = [_contributions(entering.rows, 1)]
     if CHANNEL_REVENUE in draft:
-        parts = parts.unionByName(draft[CHANNEL_REVENUE])
-    totals = parts.groupBy(group).agg(
-        *(F.sum(name).alias(name) for name in counts),
-        sum_cents("gross").alias("gross"),
-        sum_exact("net").alias("net"),
+        leaving = matching(draft[COUNTED_ITEMS], entering)
+        parts += [_contributions(leaving, -1), draft[CHANNEL_REVENUE]]
+    totals = (
+        union_all(parts)
+        .groupBy("sale_date", "channel")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("items", "units", "discounted_items")),
+            sum_cents("gross").alias("gross"),
+            sum_exact("net").alias("net"),
+        )
+        .where("items > 0")
+    )
+    in_parallel(
+        draft.spark,
+        [
+            partial(draft.replace, CHANNEL_REVENUE, totals),
+            partial(upsert, draft, COUNTED_ITEMS, entering),
+        ],
+    )
+
+
+def _contributions(items: DataFrame, sign: int) -> DataFrame:
+    return items.withColumn("quantity", F.col("quantity") * sign).select(
+        "sale_date",
+        "channel",
+        F.lit(sign).alias("items"),
+        F.col("quantity").alias("units"),
+        F.expr(f"if(discount_percent > 0, {sign}, 0) AS discounted_items"),
+        amounts.gross().alias("gross"),
+        amounts.net().alias("net"),
     )
-    draft.replace(CHANNEL_REVENUE, totals.where("items > 0"))
 
 
 def start_sale_completion(stream: FeedStream) -> StreamingQuery:
@@ -77,55 +102,60 @@ def start_sale_completion(stream: FeedStream) -> StreamingQuery:
     Files must arrive in line order.
     """
     items = having_ids(sound_lines(stream.raw()), "sale_id", "item_id").select(
-        "sale_id", "sale_date", "item_id", "line_no", "total_amount", amounts.net().alias("net")
+        *SALE_DAY, "item_id", "line_no", "total_amount", amounts.net().alias("net")
     )
     return stream.start(SALE_COMPLETION, items, _update_completion)
 
 
 def _update_completion(draft: Draft, items: DataFrame) -> None:
-    sale = ["sale_id", "sale_date"]
-    draft.create(
-        SALE_COMPLETION,
-        "sale_id bigint, sale_date date, total_amount decimal(10,2), items bigint, "
-        f"items_net {TOTAL_EXACT}, completed_line_no bigint, status string",
-    )
-    entered = keep_best(draft, SALE_ITEMS_SEEN, items, [*sale, "item_id"], FIRST_LINE)
-    fresh = entered.where("replaced IS NULL")
-    arrived = fresh.groupBy(sale).agg(
-        F.min_by("total_amount", "line_no").alias("stated"),
-        F.count("*").alias("new_items"),
-        F.sum("net").alias("new_net"),
-    )
-    arrived = keyed(arrived, sale)
-    sales = materialize(
-        arrived.rows.join(draft.matching(SALE_COMPLETION, arrived), sale, "left").selectExpr(
-            *sale,
-            "coalesce(total_amount, stated) AS total_amount",
-            "coalesce(items, 0) + new_items AS items",
-            "coalesce(items_net, 0) + new_net AS items_net",
-            "coalesce(items_net, 0) AS net_before",
-            "completed_line_no",
-        )
+    draft.create(SALE_COMPLETION, _COMPLETION_SCHEMA)
+    key = [*SALE_DAY, "item_id"]
+    fresh = keyed(best_rows(items, key, FIRST_LINE, items.columns), key, draft.spark)
+    if SALE_ITEMS_SEEN in draft:
+        fresh = new_keys_only(draft[SALE_ITEMS_SEEN], fresh)
+
+    def advance_sales() -> None:
+        states = _advanced_states(draft[SALE_COMPLETION], fresh)
+        upsert(draft, SALE_COMPLETION, keyed(states, SALE_DAY))
+
+    in_parallel(draft.spark, [advance_sales, partial(draft.append, SALE_ITEMS_SEEN, fresh.keys)])
+
+
+def _advanced_states(states: DataFrame, fresh: KeyedRows) -> DataFrame:
+    """The new state of each sale that has fresh items.
+
+    A sale's ledger opens with a row without a line number, which sorts first and owes what is left
+    of the total. Its items pay that off in line order.
+    """
+    openings = (
+        fresh.rows.groupBy(SALE_DAY)
+        .agg(F.min_by("total_amount", "line_no").alias("stated"))
+        .join(states.where(fresh.span), SALE_DAY, "left")
+        .withColumn("total_amount", F.coalesce("total_amount", "stated"))
+        .withColumn("paid", F.expr("coalesce(items_net, 0) - total_amount"))
+        .drop("stated", "status")
     )
-    reached = (
-        running_totals(fresh.select(*sale, "line_no", "net"), sale, ["line_no"], running="net")
-        .join(sales, sale)
-        .where(f"net_before + running >= total_amount - {TOLERANCE}")
-        .groupBy(sale)
-        .agg(F.min("line_no").alias("reached_at"))
+    payments = fresh.rows.selectExpr(
+        *SALE_DAY, "line_no", "1L AS items", "net AS items_net", "net AS paid"
     )
+    ledger = openings.unionByName(payments, allowMissingColumns=True)
+    reached = f"least(completed_line_no, if(balance >= -{TOLERANCE}, line_no, NULL))"
     status = f"""CASE
         WHEN completed_line_no IS NULL THEN 'open'
         WHEN items_net > total_amount + {TOLERANCE} THEN 'excess'
         ELSE 'complete'
     END"""
-    states = (
-        sales.join(reached, sale, "left")
-        .withColumn("completed_line_no", F.coalesce("completed_line_no", "reached_at"))
+    return (
+        running_totals(ledger, SALE_DAY, ["line_no"], balance="paid")
+        .groupBy(SALE_DAY)
+        .agg(
+            F.max("total_amount").alias("total_amount"),
+            F.sum("items").alias("items"),
+            sum_exact("items_net").alias("items_net"),
+            F.expr(f"min({reached}) AS completed_line_no"),
+        )
         .withColumn("status", F.expr(status))
-        .drop("net_before", "reached_at")
     )
-    draft.upsert(SALE_COMPLETION, keyed(states, sale))
 
 
 def stream_first_items(
