@@ -160,41 +160,41 @@ def build_parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
     parser = argparse.ArgumentParser(prog="starloom", description="A sales warehouse on Spark.")
-    parser.add_argument("--log-level", choices=("DEBUG", "INFO", "WARNING", "ERROR"), default="INFO")
+    parser.add_argument("--log-level", choices=logging.getLevelNamesMapping(), default="INFO")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     commands.add_parser("jobs", help="List the jobs that run offers.")
 
     def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = action.__name__.strip("_").replace("_", "-"), action.__doc__
-        own = commands.add_parser(name, help=purpose, description=purpose, parents=[target, *shared])
+        own = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         own.set_defaults(action=action)
         return own
 
-    command(_init)
-    load = command(_load, source)
+    command(_init, target)
+    load = command(_load, source, target)
     load.add_argument("run_date", type=_date, help="YYYYMMDD")
     load.add_argument("--through", type=_date, help="the last date of a range")
     load.add_argument("--mode", choices=[mode.value for mode in ErrorMode], default="strict")
-    command(_load_all, source)
-    scheduled = command(_scheduled, source)
+    command(_load_all, source, target)
+    scheduled = command(_scheduled, source, target)
     scheduled.add_argument("--schedule-date", type=_date, help="defaults to today in UTC")
     scheduled.add_argument("--run-date", type=_date, help="overrides the schedule's date")
-    reload_late = command(_reload_late, source, result)
+    reload_late = command(_reload_late, source, target, result)
     reload_late.add_argument("first", type=_date)
     reload_late.add_argument("last", type=_date)
     command(_land, source).add_argument("folder")
-    command(_import_feed, source)
-    stream = command(_stream)
+    command(_import_feed, source, target)
+    stream = command(_stream, target)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
-    command(_refresh_star)
-    command(_compact)
-    command(_history)
-    command(_restore).add_argument("version", type=int)
-    command(_sql, result).add_argument("statement")
-    run = command(_run, result)
+    command(_refresh_star, target)
+    command(_compact, target)
+    command(_history, target)
+    command(_restore, target).add_argument("version", type=int)
+    command(_sql, target, result).add_argument("statement")
+    run = command(_run, target, result)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     return parser

@@ -28,10 +28,10 @@ def customer_segments(spark: SparkSession, data_dir: str, seed: int = 1) -> Data
     axes = [f"log1p(greatest({name}, 0))" for name in ("recency_days", "sales", "spend")]
     buyers, measured = materialize_measured(
         buyer_summary(open_tables(spark, data_dir)["fact_sale"]),
-        count="count(*)",
         scales=f"array({', '.join(f'stddev_pop({axis})' for axis in axes)})",
     )
-    if not measured["count"]:
+    if not any(measured["scales"]):
+        # Buyers who are all alike leave nothing to cluster.
         return buyers.withColumn("segment", F.lit(1))
     point = F.array(*(F.expr(a) / (scale or 1) for a, scale in zip(axes, measured["scales"])))
     points = buyers.withColumn("features", array_to_vector(point))

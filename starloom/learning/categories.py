@@ -70,6 +70,7 @@ def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     def last_given(cell: str) -> Column:
         return F.expr(f"max_by({cell}, if({cell} IS NULL, NULL, line_no))")
 
+    stored = tables["dim_product"].selectExpr("product_id", "true AS stored")
     products = (
         having_ids(typed_lines(open_feed(spark, data_dir)), "product_id")
         .groupBy("product_id")
@@ -78,7 +79,7 @@ def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
             last_given("category").alias("feed_category"),
             F.expr("bool_or(category IS NULL) AS lacks_category"),
         )
-        .join(tables["dim_product"].selectExpr("product_id", "true AS stored"), "product_id", "left")
+        .join(stored, "product_id", "left")
         .where("product_name IS NOT NULL AND (stored IS NULL OR lacks_category)")
         .drop("stored", "lacks_category")
     )

@@ -39,7 +39,8 @@ def forecast_units(history: DataFrame, cut_off: date) -> DataFrame:
         f"struct({level} AS level, sum(remembered) AS remembered, array({weekday_shares}) AS days)"
     )
     days = F.sequence(F.lit(cut_off + timedelta(1)), F.lit(cut_off + timedelta(HORIZON_DAYS)))
-    forecast = "shop.level * try_divide(remembered, shop.remembered) * shop.days[weekday(sale_date)]"
+    category_share = "try_divide(remembered, shop.remembered)"
+    forecast = f"shop.level * {category_share} * shop.days[weekday(sale_date)]"
     return (
         weeks.groupBy("category_id")
         .agg(

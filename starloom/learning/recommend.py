@@ -46,10 +46,11 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     ranking = _rank_products(purchases, buyers)
     # Someone who owns n products finds enough new ones among their group's first n + count.
     depth = f"owned + {count}"
+    last_in_block = f"least(first + {RANK_BLOCK - 1}, {depth})"
     candidates = (
         buyers.selectExpr("*", f"explode(sequence(1, {depth}, {RANK_BLOCK})) AS first")
         .repartition("customer_id", "first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {RANK_BLOCK - 1}, {depth}))) AS rank")
+        .selectExpr("*", f"explode(sequence(first, {last_in_block})) AS rank")
         .join(ranking, ["taste", "rank"])
         .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
@@ -103,7 +104,8 @@ def _reassign(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
             F.count("*").alias("owned"),
             F.expr(f"array({', '.join(map(log_lift, range(TASTES)))}) AS fits"),
         )
-        .selectExpr("customer_id", "owned", "int(array_position(fits, array_max(fits))) - 1 AS taste")
+        .withColumn("taste", F.expr("int(array_position(fits, array_max(fits))) - 1"))
+        .drop("fits")
     )
 
 

@@ -17,7 +17,7 @@ def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     columns = ", ".join(after.columns)
     old = before.selectExpr(key, f"struct({columns}) AS before")
     new = after.selectExpr(key, f"struct({columns}) AS after")
-    change = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    change = "if(before IS NULL, 'insert', if(after IS NULL, 'delete', 'update'))"
     differing = old.join(new, key, "full").where("NOT before <=> after")
     return differing.withColumn("change", F.expr(change))
 
@@ -41,9 +41,13 @@ def table_changes(
             parts.append(after[name].selectExpr(table_name, "'insert' AS change"))
         elif before.tables[name] != after.tables[name]:
             parts.append(changed_rows(before, after, name, key).selectExpr(table_name, "change"))
-    counted = {"inserted": "insert", "updated": "update", "deleted": "delete", "rows_after": "present"}
     return (
         union_all(parts)
         .groupBy("table_name")
-        .agg(*(F.expr(f"count_if(change = '{kind}') AS {name}") for name, kind in counted.items()))
+        .agg(
+            F.expr("count_if(change = 'insert') AS inserted"),
+            F.expr("count_if(change = 'update') AS updated"),
+            F.expr("count_if(change = 'delete') AS deleted"),
+            F.expr("count_if(change = 'present') AS rows_after"),
+        )
     )

@@ -1,13 +1,15 @@
 """Testing the declared constraints of the model, which Parquet files do not enforce."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import PARENT_OF, RULES, Rule, Table
-from starloom.operators.frames import join_summary, union_all
+from starloom.operators.frames import join_summary, stacked, union_all
+from starloom.session import in_parallel
 from starloom.sources.warehouse import Snapshot
 
 RULE_COLUMNS = ["table_name", "kind", "column_names"]
@@ -24,28 +26,54 @@ def _heading_sql(rule: Rule) -> list[str]:
 
 def violations(tables: Snapshot, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per rule and row that breaks it, with the row's key as ``row_id``."""
-    row_rules = groupby((rule for rule in rules if rule.broken_if), key=lambda rule: rule.table)
-    parts = [_broken_rows(tables, table, list(own)) for table, own in row_rules]
-    if keys := [rule for rule in rules if rule.kind == "primary_key"]:
-        parts.append(_repeated_keys(tables, keys))
-    if uniques := [rule for rule in rules if rule.kind == "unique"]:
-        parts.append(_shared_values(tables, uniques))
-    if references := [rule for rule in rules if rule.kind == "foreign_key"]:
-        parts.append(dangling_references(tables, references).drop("missing_id"))
-    return union_all(parts)
+    across_rows = {
+        "primary_key": _repeated_keys,
+        "unique": _shared_values,
+        "foreign_key": dangling_references,
+    }
+    checks = [
+        partial(check, tables, own)
+        for kind, check in across_rows.items()
+        if (own := [rule for rule in rules if rule.kind == kind])
+    ]
+    row_rules = _by_table(rule for rule in rules if rule.broken_if)
+    checks += [partial(_broken_rows, tables, table, own) for table, own in row_rules]
+    found = in_parallel(tables.spark, checks)
+    return union_all(rows.select(*RULE_COLUMNS, "row_id") for rows in found)
 
 
 def dangling_references(tables: Snapshot, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The violations of the foreign keys among the rules, with the absent ``missing_id``."""
+    """The violations of the foreign keys among the rules, with the absent ``missing_id``.
 
-    def dangling(rule: Rule) -> DataFrame:
-        (column,) = rule.columns
-        children = tables[rule.table.name].where(f"{column} IS NOT NULL")
-        orphans = children.join(tables[PARENT_OF[column].name], column, "left_anti")
-        ids = (f"{rule.table.key} AS row_id", f"{column} AS missing_id")
-        return orphans.selectExpr(*_heading_sql(rule), *ids)
+    The absent ids are found among distinct ids, for all references in one shuffle. They are usually
+    few, so the rows that hold them are picked out without shuffling the tables.
+    """
+    children = _by_table(rule for rule in rules if rule.kind == "foreign_key")
+    reference = ["column_names", "missing_id"]
 
-    return union_all(dangling(rule) for rule in rules if rule.kind == "foreign_key")
+    def ids(table: Table, columns: Iterable[str], *extras: str) -> DataFrame:
+        pairs = stacked({column: column for column in columns}, *reference)
+        return tables[table.name].selectExpr(pairs, *extras).where("missing_id IS NOT NULL")
+
+    uses = union_all(
+        ids(t, (r.columns[0] for r in own), f"'{t.name}' AS table_name", f"{t.key} AS row_id")
+        for t, own in children
+    )
+    parents = (PARENT_OF[rule.columns[0]] for _, own in children for rule in own)
+    keys = union_all(ids(parent, [parent.key], "true AS present") for parent in parents)
+    absent = (
+        keys.unionByName(uses.selectExpr(*reference, "false AS present"))
+        .groupBy(reference)
+        .agg(F.bool_or("present").alias("present"))
+        .where("NOT present")
+    )
+    return join_summary(uses, absent, reference, "left_semi").selectExpr(
+        "table_name", "'foreign_key' AS kind", "column_names", "row_id", "missing_id"
+    )
+
+
+def _by_table(rules: Iterable[Rule]) -> list[tuple[Table, list[Rule]]]:
+    return [(table, list(own)) for table, own in groupby(rules, key=lambda rule: rule.table)]
 
 
 def _broken_rows(tables: Snapshot, table: Table, rules: Sequence[Rule]) -> DataFrame:

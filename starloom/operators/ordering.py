@@ -55,7 +55,9 @@ def totals_across_slices(
     )
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: Order, **amounts: str) -> DataFrame:
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Order, **amounts: str
+) -> DataFrame:
     """Running totals along ``order`` within each group. The amount ``"1"`` numbers the rows."""
     return totals_across_slices(in_slices(rows, [*group, *order]), group, order, **amounts)
 
@@ -92,7 +94,7 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
     """One row per group and distinct number: its ``copies`` and its ``last_position``.
 
     Meant for counts and amounts with fixed decimals. A span of 100 then holds a bounded number of
-    distinct values, so the value itself picks the slice and nothing needs to be written.
+    distinct values, so the value itself picks the slice and no cuts need to be sampled.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("copies"))
     sliced = materialize(counts).withColumn(SLICE, F.expr(f"{value} DIV 100"))

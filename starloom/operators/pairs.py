@@ -2,7 +2,7 @@
 
 This is prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
 Cleaning", 2006). A pair that shares t baskets still shares one after each product has set aside
-its t - 1 largest. So those baskets propose no pairs; they are only probed for pairs found elsewhere.
+its t - 1 largest. So those baskets propose no pairs; they are only probed for the others' pairs.
 """
 
 from pyspark.sql import DataFrame
@@ -18,35 +18,44 @@ BLOCK_SIZE = 32
 def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     """All pairs ``product_a`` < ``product_b`` that share at least ``min_baskets`` ``baskets``.
 
-    ``entries`` holds distinct rows of ``sale_id`` and ``product_id`` and is read several times.
+    ``baskets_a`` and ``baskets_b`` count those of each product. ``entries`` holds distinct rows of
+    ``sale_id`` and ``product_id`` and is read several times.
     """
     bulk = materialize(
         entries.groupBy("sale_id").agg(F.count("*").alias("size")).where(f"size > {BLOCK_SIZE}")
     )
     sized = entries.join(bulk, "sale_id", "left")
-    bulk_entries = materialize(sized.where("size IS NOT NULL"))
-    set_aside = materialize(
-        top_rows(bulk_entries, ["product_id"], [F.desc("size"), "sale_id"], min_baskets - 1)
-        .groupBy("product_id")
-        .agg(F.collect_list("sale_id").alias("aside"))
-    )
-    proposing = sized.join(set_aside, "product_id", "left").where(
-        "aside IS NULL OR NOT array_contains(aside, sale_id)"
-    )
-    proposed = materialize(_with_unprobed(_count_pairs(proposing), set_aside, min_baskets))
-    probes = proposed.select("product_a", "product_b", F.explode("unprobed").alias("sale_id"))
+    bulk_entries = sized.where("size IS NOT NULL")
+    products = materialize(_frequent_products(entries, bulk_entries, min_baskets))
+    proposing = sized.join(products, "product_id").where("NOT array_contains(aside, sale_id)")
+    proposed = materialize(_with_unprobed(_count_pairs(proposing), products, min_baskets))
+    pair = ["product_a", "product_b", "baskets_a", "baskets_b"]
+    probes = proposed.select(*pair, F.explode("unprobed").alias("sale_id"))
     for side in ("product_a", "product_b"):
         contents = bulk_entries.withColumnRenamed("product_id", side)
         probes = probes.join(contents, ["sale_id", side], "left_semi")
     return (
-        probes.selectExpr("product_a", "product_b", "1L AS baskets")
+        probes.selectExpr(*pair, "1L AS baskets")
         .unionByName(proposed.drop("unprobed"))
-        .groupBy("product_a", "product_b")
+        .groupBy(pair)
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
 
 
+def _frequent_products(entries: DataFrame, bulk_entries: DataFrame, min_baskets: int) -> DataFrame:
+    """The products in enough baskets to pair, each with the bulk ones it sets ``aside``."""
+    largest = top_rows(bulk_entries, ["product_id"], [F.desc("size"), "sale_id"], min_baskets - 1)
+    aside = largest.groupBy("product_id").agg(F.collect_list("sale_id").alias("aside"))
+    return (
+        entries.groupBy("product_id")
+        .count()
+        .where(F.col("count") >= min_baskets)
+        .join(aside, "product_id", "left")
+        .selectExpr("product_id", "count", "coalesce(aside, array()) AS aside")
+    )
+
+
 def _count_pairs(entries: DataFrame) -> DataFrame:
     """Each join key is one pair of blocks of one basket, so it yields a bounded number of rows."""
     blocks = f"int(ceil(coalesce(size, 1) / {BLOCK_SIZE}))"
@@ -66,12 +75,12 @@ def _count_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_unprobed(pairs: DataFrame, set_aside: DataFrame, min_baskets: int) -> DataFrame:
+def _with_unprobed(pairs: DataFrame, products: DataFrame, min_baskets: int) -> DataFrame:
     """Add the baskets either product set aside, and drop pairs that even those cannot save."""
-    unprobed = "array_union(coalesce(aside_a, array()), coalesce(aside_b, array()))"
     return (
-        pairs.join(set_aside.toDF("product_a", "aside_a"), "product_a", "left")
-        .join(set_aside.toDF("product_b", "aside_b"), "product_b", "left")
-        .selectExpr("product_a", "product_b", "baskets", f"{unprobed} AS unprobed")
+        pairs.join(products.toDF("product_a", "baskets_a", "aside_a"), "product_a")
+        .join(products.toDF("product_b", "baskets_b", "aside_b"), "product_b")
+        .withColumn("unprobed", F.array_union("aside_a", "aside_b"))
         .where(f"baskets + size(unprobed) >= {min_baskets}")
+        .drop("aside_a", "aside_b")
     )

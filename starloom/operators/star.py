@@ -14,6 +14,7 @@ from starloom.functions import amounts
 from starloom.model import CAMPAIGN, CHANNEL, COUNTRY, CUSTOMER, PRODUCT, Entity, Lookup
 from starloom.sources.warehouse import Snapshot, open_tables
 
+SALE_PARENTS = (CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
 STAR_VIEW = "sales_star"
 STAR_COLUMNS = (
     *("sale_id", "item_id", "sale_date", "quantity", "discount_percent", "total_amount"),
@@ -40,7 +41,7 @@ def channel_sales(tables: Snapshot) -> DataFrame:
 
 def star_sales(tables: Snapshot) -> DataFrame:
     """The sale half of the star: sales with their customer, country, campaign and channel."""
-    return join_parents(tables["fact_sale"], tables, CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
+    return join_parents(tables["fact_sale"], tables, *SALE_PARENTS)
 
 
 def with_products(items: DataFrame, tables: Snapshot) -> DataFrame:
@@ -63,8 +64,9 @@ def star(tables: Snapshot, items: DataFrame | None = None) -> DataFrame:
         "item_total": "net",
     }
     items = tables["fact_sale_item"] if items is None else items
-    # Sales come first, so that a filter on their date thins out the items before they meet products.
-    joined = with_products(items.join(star_sales(tables), "sale_id"), tables)
+    sales = join_parents(tables.spread("fact_sale"), tables, *SALE_PARENTS)
+    # Products come last, so that a filter on the sale date has thinned out the items by then.
+    joined = with_products(items.join(sales, "sale_id"), tables)
     return joined.selectExpr(*(f"{measures.get(name, name)} AS {name}" for name in STAR_COLUMNS))
 
 

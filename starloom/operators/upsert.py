@@ -11,7 +11,7 @@ from starloom.sources.scratch import materialize_measured
 from starloom.sources.warehouse import Draft
 
 # Up to these sizes, rewriting a table costs less than finding the files that a batch touches.
-SMALL_TABLE_BYTES = 32 * 2**20
+SMALL_TABLE_BYTES = 64 * 2**20
 SMALL_BATCH_ROWS = 1_000_000
 SMALL_TABLE_FILES = 8
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.period import Period, parse_run_date
 from starloom.plans.load import ErrorMode, LoadRefusedError, LoadReport, load_lines
-from starloom.sources.feed import IS_LATE
-from starloom.sources.feed_csv import FeedError
+from starloom.sources.feed import IS_LATE, FeedError
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse

@@ -74,10 +74,11 @@ def merge_entity(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> Data
     published = draft.publish(f"merged {table}")
 
     action = "CASE WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'unchanged' ELSE 'update' END"
+    values = f"struct({', '.join(entity.cells)})"
+    replaced = lookups.with_names(matching(before[table], batch), published, entity.lookups)
     actions = (
-        lookups.as_stored(batch.rows, published, entity)
-        .selectExpr(key, "struct(*) AS new")
-        .join(matching(before[table], batch).selectExpr(key, "struct(*) AS old"), key, "left")
+        batch.rows.selectExpr(key, f"{values} AS new")
+        .join(replaced.selectExpr(key, f"{values} AS old"), key, "left")
         .selectExpr(key, "old", f"{action} AS action")
     )
     return (

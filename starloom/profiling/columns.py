@@ -11,8 +11,16 @@ from starloom.functions.amounts import ratio
 from starloom.model import CELL_NAMES, ID_CELLS, NUMERIC_CELLS, REQUIRED_CELLS
 from starloom.operators.frames import stacked, under_headings
 from starloom.operators.ordering import exact_quantiles, top_rows, value_positions
-from starloom.sources.feed import DELAY_DAYS, is_refused, open_feed, raw_text, sound_lines, spread, typed_lines
-from starloom.sources.scratch import materialize
+from starloom.sources.feed import (
+    DELAY_DAYS,
+    is_refused,
+    open_feed,
+    raw_text,
+    sound_lines,
+    spread_feed,
+    typed_lines,
+)
+from starloom.sources.scratch import materialize, materialize_measured
 
 # Holds every amount, quantity and discount exactly.
 NUMBER = "decimal(14,4)"
@@ -32,19 +40,16 @@ ANOMALY_RULES = {
 def _text_counts(feed: DataFrame) -> DataFrame:
     """Lines per column and raw text; missing cells share the text null."""
     texts = stacked({name: raw_text(name) for name in CELL_NAMES}, "column_name", "raw_value")
-    return (
-        spread(feed)
-        .selectExpr(texts)
-        .groupBy("column_name", "raw_value")
-        .agg(F.count("*").alias("lines"))
-    )
+    alike = feed.selectExpr(texts).groupBy("column_name", "raw_value")
+    return alike.agg(F.count("*").alias("lines"))
 
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, distinct values, extremes and lengths of every raw column."""
     profile = (
-        _text_counts(open_feed(spark, data_dir))
-        .selectExpr("*", "length(raw_value) AS length", "if(raw_value IS NULL, 0, lines) AS present")
+        _text_counts(spread_feed(spark, data_dir))
+        .withColumn("length", F.length("raw_value"))
+        .withColumn("present", F.expr("if(raw_value IS NULL, 0, lines)"))
         .groupBy("column_name")
         .agg(
             F.sum("lines").alias("lines"),
@@ -64,12 +69,12 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_frequent_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most frequent raw values of every column, which reveal domains, placeholders and skew."""
-    counts = _text_counts(open_feed(spark, data_dir)).where("raw_value IS NOT NULL")
+    counts = _text_counts(spread_feed(spark, data_dir)).where("raw_value IS NOT NULL")
     present = counts.groupBy("column_name").agg(F.sum("lines").alias("present"))
     return (
         top_rows(counts, ["column_name"], [F.desc("lines"), "raw_value"], count)
         .join(present, "column_name")
-        .select("column_name", "place", "raw_value", "lines", ratio("lines", "present").alias("share"))
+        .selectExpr("column_name", "place", "raw_value", "lines", "lines / present AS share")
     )
 
 
@@ -103,28 +108,35 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson and Spearman correlations between the numeric columns of the sound lines."""
-    lines = materialize(sound_lines(open_feed(spark, data_dir)).select(*NUMERIC_CELLS))
-    ranks = materialize(
-        _number_positions(lines).selectExpr(
-            "column_name", "value", "last_position - (copies - 1) / 2 AS mean_rank"
-        )
+    """Pearson and Spearman correlations between the numeric columns of the sound lines.
+
+    Distinct values are ranked, not lines. Once values and ranks are centred on their means, every
+    correlation is a ratio of plain sums.
+    """
+    lines, measured = materialize_measured(
+        sound_lines(open_feed(spark, data_dir)).select(*NUMERIC_CELLS),
+        count="count(*)",
+        **{name: f"coalesce(avg(double({name})), 0)" for name in NUMERIC_CELLS},
     )
+    centred_rank = f"last_position - (copies + {measured['count']}) / 2 AS rank"
+    ranks = materialize(_number_positions(lines).selectExpr("column_name", "value", centred_rank))
     for name in NUMERIC_CELLS:
         own = ranks.where(F.col("column_name") == name)
-        lines = lines.join(own.selectExpr(f"value AS {name}", f"mean_rank AS {name}_rank"), name)
+        lines = lines.join(own.selectExpr(f"value AS {name}", f"rank AS {name}_rank"), name)
+    centred = lines.withColumns({name: F.col(name) - measured[name] for name in NUMERIC_CELLS})
 
-    def correlation(a: str, b: str) -> str:
-        varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
-        return f"if({varies}, covar_pop({a}, {b}) / stddev_pop({a}) / stddev_pop({b}), NULL)"
+    def correlation(a: str, b: str, suffix: str = "") -> str:
+        # Unlike centred values, the centred ranks of a constant column are exactly 0.
+        varies = " AND ".join(f"sum({name}_rank * {name}_rank) > 0" for name in (a, b))
+        x, y = a + suffix, b + suffix
+        return f"if({varies}, sum({x} * {y}) / sqrt(sum({x} * {x}) * sum({y} * {y})), NULL)"
 
     pairs = (
         f"""struct('{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
-            {correlation(a, b)} AS pearson, {correlation(f"{a}_rank", f"{b}_rank")} AS spearman)"""
+            {correlation(a, b)} AS pearson, {correlation(a, b, "_rank")} AS spearman)"""
         for a, b in combinations(sorted(NUMERIC_CELLS), 2)
     )
-    doubles = lines.selectExpr(*(f"double({name}) AS {name}" for name in lines.columns))
-    return doubles.selectExpr(f"array({', '.join(pairs)}) AS pairs").selectExpr("inline(pairs)")
+    return centred.selectExpr(f"array({', '.join(pairs)}) AS pairs").selectExpr("inline(pairs)")
 
 
 def profile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +148,6 @@ def profile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("lines"),
             *(F.expr(f"count_if({test}) AS {name}") for name, test in ANOMALY_RULES.items()),
         )
-        .selectExpr("week_start", "lines", stacked({n: n for n in ANOMALY_RULES}, "rule_name", "hits"))
+        .unpivot(["week_start", "lines"], list(ANOMALY_RULES), "rule_name", "hits")
         .select("week_start", "rule_name", "lines", "hits", ratio("hits", "lines").alias("share"))
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import CELL_NAMES, ENTITIES, ID_CELLS
-from starloom.operators.frames import under_headings
 from starloom.operators.versions import column_names_of, versions_of
-from starloom.sources.feed import open_feed, sound_lines, spread
+from starloom.sources.feed import sound_lines, spread_feed
 
 DETERMINANTS = (*ID_CELLS, "email", "product_name", "brand", "channel_campaigns")
 NEAR_PERCENT = 5
@@ -18,7 +17,7 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that have several values in a column which the model lets them determine."""
     subjects = {entity.key: (entity.key, entity.cells) for entity in ENTITIES}
     return (
-        versions_of(sound_lines(spread(open_feed(spark, data_dir))), subjects)
+        versions_of(sound_lines(spread_feed(spark, data_dir)), subjects)
         .selectExpr("entity", "entity_id", "lines", "posexplode(cells) AS (position, value)")
         .groupBy("entity", "position", "entity_id", "value")
         .agg(F.sum("lines").alias("value_lines"))
@@ -89,16 +88,15 @@ def _combinations(lines: DataFrame, names: Sequence[str], leading: int) -> DataF
     return (
         lines.selectExpr(f"array({', '.join(f'string({name})' for name in names)}) AS cells")
         .selectExpr("cells", f"posexplode(slice(cells, 1, {leading})) AS (a, a_value)")
-        .selectExpr("a", "a_value", "posexplode(cells) AS (b, b_value)")
-        .where("a <= b")
-        .groupBy("a", "b", "a_value", "b_value")
+        .selectExpr("*", f"posexplode(slice(cells, a + 1, {len(names)})) AS (step, b_value)")
+        .groupBy("a", F.expr("a + step AS b"), "a_value", "b_value")
         .count()
     )
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns determine which others exactly, nearly (up to 5% exceptions) or not at all."""
-    lines = sound_lines(spread(open_feed(spark, data_dir)))
+    lines = sound_lines(spread_feed(spark, data_dir))
     verdict = f"""CASE
         WHEN exceptions = 0 THEN 'exact'
         WHEN exceptions * 100 <= lines * {NEAR_PERCENT} THEN 'near'

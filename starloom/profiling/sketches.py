@@ -31,7 +31,7 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids, emails and brands that dominate the feed, such as guest accounts and placeholders."""
+    """The ids, emails and brands that dominate the feed, like guest accounts and placeholders."""
     frequent = (
         f"approx_top_k(string({name}), {MAX_HEAVY_VALUES + 1}, {TRACKED_VALUES}) AS {name}"
         for name in KEY_COLUMNS

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio
+from starloom.functions.compare import differing_columns
 from starloom.model import CELL_NAMES, ENTITIES, ID_CELLS, REFERENCES, TABLES, Entity
 from starloom.operators.frames import under_headings, union_all
 from starloom.operators.versions import versions_of
 from starloom.operators.winners import having_ids, latest_winners
 from starloom.session import in_parallel
-from starloom.sources.feed import open_feed, sound_lines, spread, typed_lines
-from starloom.sources.scratch import materialize
+from starloom.sources.feed import open_feed, sound_lines, spread_feed, typed_lines
+from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import open_tables
 
 KEY_CANDIDATES = ("customer_id", "item_id", "product_id", "sale_date", "sale_id")
@@ -26,7 +27,7 @@ def profile_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = {entity.name: (entity.key, entity.cells) for entity in ENTITIES}
     subjects["line"] = ("item_id", CELL_NAMES[1:])
     profile = (
-        versions_of(typed_lines(spread(open_feed(spark, data_dir))), subjects)
+        versions_of(typed_lines(spread_feed(spark, data_dir)), subjects)
         .groupBy("entity", "entity_id")
         .agg(F.sum("lines").alias("id_lines"), F.count("*").alias("id_versions"))
         .groupBy("entity")
@@ -45,7 +46,7 @@ def profile_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of up to three columns identify a distinct line, nearly do, and are minimal."""
     sets = [s for n in range(1, MAX_KEY_COLUMNS + 1) for s in combinations(KEY_CANDIDATES, n)]
-    lines = typed_lines(spread(open_feed(spark, data_dir)))
+    lines = typed_lines(spread_feed(spark, data_dir))
     names = ", ".join(f"if(grouping({c}) = 0, '{c}', NULL)" for c in KEY_CANDIDATES)
     has_null = " OR ".join(f"(grouping({c}) = 0 AND {c} IS NULL)" for c in KEY_CANDIDATES)
     counts = (
@@ -102,8 +103,12 @@ def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
     def ids_in(wanted: str) -> str:
         return f"sum(if(places & ({wanted}) = ({wanted}), ids, 0))"
 
+    marked_ids = (
+        frames[table].selectExpr(f"{column} AS id", f"{bit} AS bit")
+        for (table, column), bit in bits.items()
+    )
     patterns = (
-        union_all(frames[t].selectExpr(f"{c} AS id", f"{bit} AS bit") for (t, c), bit in bits.items())
+        union_all(marked_ids)
         .where("id IS NOT NULL")
         .groupBy("id")
         .agg(F.bit_or("bit").alias("places"))
@@ -111,7 +116,8 @@ def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("ids"))
         .unionByName(spark.sql("SELECT 0 AS places, 0L AS ids"))
     )
-    in_child, in_parent, in_both = map(ids_in, ("child_bit", "parent_bit", "child_bit | parent_bit"))
+    in_child, in_parent = ids_in("child_bit"), ids_in("parent_bit")
+    in_both = ids_in("child_bit | parent_bit")
     return (
         patterns.selectExpr("*", listed(children, "child"))
         .selectExpr("*", listed(parents, "parent"))
@@ -127,30 +133,29 @@ def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, the lines that splitting into entities and joining again does not give back."""
-    lines = having_ids(sound_lines(spread(open_feed(spark, data_dir))), *ID_CELLS)
-    lines = materialize(lines.select("line_no", *CELL_NAMES))
+    lines = having_ids(sound_lines(spread_feed(spark, data_dir)), *ID_CELLS)
+    lines, measured = materialize_measured(lines.select("line_no", *CELL_NAMES), count="count(*)")
     columns = CELL_NAMES[1:]
 
     def kept(entity: Entity) -> DataFrame:
-        rows = latest_winners(lines, entity, entity.cells)
-        return materialize(rows.toDF(*(f"kept_{name}" for name in rows.columns)))
+        return materialize(latest_winners(lines, entity, entity.cells))
 
     customers, products, sales, items = in_parallel(spark, [partial(kept, e) for e in ENTITIES])
-    per_column = (
-        f"""struct('{name}' AS column_name, coalesce(sum(lines), 0) AS lines,
-            coalesce(sum({name}), 0) AS differing_lines, count_if({name} > 0) AS differing_items)"""
-        for name in columns
-    )
-    return (
-        lines.join(items, F.col("item_id") == F.col("kept_item_id"))
-        .join(sales, "kept_sale_id")
-        .join(customers, "kept_customer_id")
-        .join(products, "kept_product_id")
-        .groupBy("item_id")
+    differences = (
+        lines.select("item_id", F.struct(*columns).alias("own"))
+        .join(items, "item_id")
+        .join(sales, "sale_id")
+        .join(customers, "customer_id")
+        .join(products, "product_id")
+        .withColumn("rebuilt", F.struct(*columns))
+        .withColumn("differing", F.expr(differing_columns("own", "rebuilt", columns)))
+        .selectExpr("item_id", "explode(split(nullif(differing, ''), ',')) AS column_name")
+        .groupBy("column_name")
         .agg(
-            F.count("*").alias("lines"),
-            *(F.expr(f"count_if(NOT {name} <=> kept_{name}) AS {name}") for name in columns),
+            F.count("*").alias("differing_lines"),
+            F.count_distinct("item_id").alias("differing_items"),
         )
-        .selectExpr(f"array({', '.join(per_column)}) AS columns")
-        .selectExpr("inline(columns)")
     )
+    counts = differences.columns[1:]
+    report = under_headings(differences, ["column_name"], zip(columns), counts)
+    return report.selectExpr("column_name", f"{measured['count']}L AS lines", *counts)

@@ -34,7 +34,10 @@ def lookup_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = materialize(
         seen.unionByName(stored, allowMissingColumns=True)
         .groupBy("dimension", F.col("name").alias("spelling"))
-        .agg(F.expr("count(member_id) > 0 AS is_stored"), F.expr("coalesce(sum(lines), 0) AS lines"))
+        .agg(
+            F.expr("count(member_id) > 0 AS is_stored"),
+            F.expr("coalesce(sum(lines), 0) AS lines"),
+        )
         .withColumn("folded", folded("spelling"))
     )
     groups = (

@@ -3,12 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import CAMPAIGN, CHANNEL, COUNTRY, CUSTOMER, ENTITIES, ITEM, LOOKUPS, PRODUCT, Entity
+from starloom.model import (
+    CAMPAIGN,
+    CHANNEL,
+    COUNTRY,
+    CUSTOMER,
+    ENTITIES,
+    ITEM,
+    LOOKUPS,
+    PRODUCT,
+    Entity,
+)
 from starloom.operators.frames import join_summary, keep_rows, stacked, under_headings, union_all
 from starloom.operators.integrity import SALE_DAY, absent_sales, email_clashes
 from starloom.operators.lookups import as_named, with_ids
 from starloom.operators.winners import daily_winners, latest_winners, loadable_by_day
-from starloom.sources.feed import DELAY_DAYS, IS_FAULTY, IS_LATE, open_feed, sound_lines, typed_lines
+from starloom.sources.feed import (
+    DELAY_DAYS,
+    IS_FAULTY,
+    IS_LATE,
+    open_feed,
+    sound_lines,
+    typed_lines,
+)
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Snapshot, open_tables
 
@@ -100,7 +117,7 @@ def resolve_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_dimension_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer and product column, how many stored values a merge would fill, erase or change."""
+    """Per customer and product column, the stored values a merge would fill, erase or change."""
     lines, tables = sound_lines(open_feed(spark, data_dir)), open_tables(spark, data_dir)
     dimensions, effects = (CUSTOMER, PRODUCT), ("unchanged", "filled", "erased", "changed")
 

@@ -74,7 +74,7 @@ def reconcile_feed_with_warehouse(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and category, how far valuing items at their product's final price moves revenue."""
+    """Per month and category, how far valuing items at the final prices moves revenue."""
     columns = ["product_id", "sale_date", "quantity", "discount_percent", "original_price"]
     lines = having_ids(sound_lines(open_feed(spark, data_dir)), "product_id")
     lines = materialize(lines.select("line_no", "item_id", "category", *columns))

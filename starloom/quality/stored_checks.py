@@ -1,29 +1,20 @@
 """Checks of the stored tables: broken constraints, rows the star leaves out, implausible totals."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import amounts
-from starloom.model import (
-    CAMPAIGN,
-    CHANNEL,
-    COUNTRY,
-    CUSTOMER,
-    PRODUCT,
-    RULES,
-    SALE,
-    TABLES,
-    Entity,
-    Lookup,
-)
+from starloom.model import CUSTOMER, PRODUCT, RULES, SALE, TABLES, Entity, Lookup
 from starloom.operators.constraints import RULE_COLUMNS, dangling_references, heading, violations
 from starloom.operators.frames import join_summary, stacked, under_headings, union_all
 from starloom.operators.ordering import exact_quantiles, value_positions
-from starloom.operators.star import channel_sales
+from starloom.operators.star import SALE_PARENTS, channel_sales
+from starloom.session import in_parallel
 from starloom.sources.feed import open_feed, sound_lines
-from starloom.sources.scratch import save_result
+from starloom.sources.scratch import materialize, save_result
 from starloom.sources.warehouse import Snapshot, open_tables
 
 OUTLIER_SPREADS = 3
@@ -57,9 +48,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("in_feed", F.lit(True))
     )
-    broken = dangling_references(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    feed_ids, broken = in_parallel(
+        spark, [partial(materialize, feed_ids), partial(dangling_references, tables)]
+    )
     broken = broken.withColumnRenamed("column_names", "column_name")
-    return join_summary(broken, feed_ids, ["column_name", "missing_id"], "left").selectExpr(
+    return broken.join(feed_ids, ["column_name", "missing_id"], "left").selectExpr(
         "table_name", "column_name", "row_id", "missing_id", "in_feed IS NOT NULL AS in_feed"
     )
 
@@ -73,9 +67,9 @@ def _mark_parents(rows: DataFrame, tables: Snapshot, *parents: Entity | Lookup)
 
 
 def star_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items and sales that the star's inner joins drop, why, and the net that goes with them."""
+    """The items and sales that the star's inner joins drop, why, and the net lost with them."""
     tables = open_tables(spark, data_dir)
-    sales = _mark_parents(tables["fact_sale"], tables, CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
+    sales = _mark_parents(tables["fact_sale"], tables, *SALE_PARENTS)
     items = _mark_parents(tables["fact_sale_item"], tables, PRODUCT, *PRODUCT.lookups)
     lacks_lookup = " OR ".join(f"{lookup.table.name} IS NULL" for lookup in PRODUCT.lookups)
     reason = f"""CASE

@@ -24,13 +24,8 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least three sales, with confidence and lift."""
     items = open_tables(spark, data_dir)["fact_sale_item"].where("quantity > 0")
     entries = materialize(items.select("sale_id", "product_id").distinct())
-    popular = materialize(
-        entries.groupBy("product_id").count().where(F.col("count") >= MIN_PAIR_BASKETS)
-    )
-    pairs = frequent_pairs(entries.join(popular, "product_id", "left_semi"), MIN_PAIR_BASKETS)
     return (
-        pairs.join(popular.toDF("product_a", "baskets_a"), "product_a")
-        .join(popular.toDF("product_b", "baskets_b"), "product_b")
+        frequent_pairs(entries, MIN_PAIR_BASKETS)
         .withColumn("all_baskets", row_count(entries.select("sale_id").distinct()))
         .select(
             *("product_a", "product_b", "baskets", "baskets_a", "baskets_b"),

@@ -123,9 +123,10 @@ def repurchase_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between channels from one purchase to the next, and how fast."""
     path = ["from_channel", "to_channel"]
     sales = channel_sales(open_tables(spark, data_dir))
-    sales = sales.select("customer_id", "sale_date", "sale_id", "channel_name")
+    remembered = ["sale_date", "channel_name"]
+    sales = sales.select("customer_id", "sale_id", *remembered)
     steps = materialize(
-        with_previous(sales, ["customer_id"], ["sale_date", "sale_id"], ["sale_date", "channel_name"])
+        with_previous(sales, ["customer_id"], ["sale_date", "sale_id"], remembered)
         .where("previous IS NOT NULL")
         .selectExpr(
             "previous.channel_name AS from_channel",

@@ -112,6 +112,8 @@ def sample_sales_by_channel(
     items = save_result(
         tables["fact_sale_item"].join(sales, "sale_id", "left_semi"), target and f"{target}/items"
     )
-    return sales.join(items.groupBy("sale_id").count(), "sale_id", "left").selectExpr(
-        "sale_id", "channel_name", "sale_date", "total_amount", "coalesce(count, 0) AS items", "weight"
+    return (
+        sales.join(items.groupBy("sale_id").agg(F.count("*").alias("items")), "sale_id", "left")
+        .fillna(0, ["items"])
+        .select("sale_id", "channel_name", "sale_date", "total_amount", "items", "weight")
     )

@@ -107,7 +107,7 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's takings for every calendar day, with trailing sums and weekly growth."""
     by_date = Window.partitionBy("channel_name").orderBy("sale_date")
-    in_month = Window.partitionBy("channel_name", F.trunc("sale_date", "month")).orderBy("sale_date")
+    in_month = by_date.partitionBy("channel_name", F.trunc("sale_date", "month"))
 
     def takings(first: int, last: int) -> Column:
         return F.sum("total_amount").over(by_date.rowsBetween(first, last))

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import cells
-from starloom.model import CELL, CELL_NAMES, FEED_SCHEMA, REQUIRED_CELLS, Cell
+from starloom.model import CELL, CELL_NAMES, CELLS, FEED_SCHEMA, REQUIRED_CELLS, Cell
 from starloom.operators.frames import keep_rows
-from starloom.sources.files import Files, literal_path
+from starloom.sources.files import Files, across_cores, literal_path
 
-BYTES_PER_CORE = 8 * 2**20
 LATE_AFTER_DAYS = 2
 DELAY_DAYS = "datediff(to_date(received_at), sale_date)"
 IS_LATE = f"{DELAY_DAYS} >= {LATE_AFTER_DAYS}"
 
 
+class FeedError(ValueError):
+    """The source is absent or is not a sales export. Trying again will not help."""
+
+
+def require_feed(spark: SparkSession, path: str) -> None:
+    if not Files(spark).names(path):
+        raise FeedError(f"There is no feed at {path}.")
+
+
 def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet feed: line_no, received_at and the 24 cells as exported."""
+    require_feed(spark, path)
     return spark.read.schema(FEED_SCHEMA).parquet(literal_path(path))
 
 
@@ -28,14 +37,9 @@ def open_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_feed(spark, feed_path(data_dir))
 
 
-def spread(feed: DataFrame) -> DataFrame:
-    """Let a feed of only a few row groups use all cores, for work that multiplies its rows.
-
-    Neighbouring lines stay together, which keeps partial aggregation effective.
-    """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    fills_all_cores = Files(feed.sparkSession).exceeds(feed.inputFiles(), cores * BYTES_PER_CORE)
-    return feed if fills_all_cores else feed.repartition(cores, F.expr("line_no DIV 256"))
+def spread_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same feed as input to work that multiplies its rows; see ``across_cores``."""
+    return across_cores(open_feed(spark, data_dir), [feed_path(data_dir)], "line_no")
 
 
 def value_of(name: str) -> str:
@@ -65,7 +69,7 @@ def typed_lines(feed: DataFrame) -> DataFrame:
     The original cells stay at hand in the struct ``raw``.
     """
     others = [name for name in feed.columns if name not in CELL]
-    values = [f"{value_of(name)} AS {name}" for name in CELL_NAMES]
+    values = [f"{_compiled_apart(cell)} AS {cell.name}" for cell in CELLS]
     typed = feed.selectExpr(*others, *values, f"struct({', '.join(CELL_NAMES)}) AS raw")
     status = f"""CASE
         WHEN sale_date IS NULL THEN 'undated' WHEN {IS_FAULTY} THEN 'faulty' ELSE 'sound'
@@ -73,6 +77,15 @@ def typed_lines(feed: DataFrame) -> DataFrame:
     return typed.withColumn("status", F.expr(status))
 
 
+def _compiled_apart(cell: Cell) -> str:
+    """SQL for a cell's value that Spark compiles to a method of its own, as it is mentioned twice.
+
+    In one method the readers exceed the size that the JVM optimises, and run at under half speed.
+    """
+    value = value_of(cell.name)
+    return value if cell.reader in (None, cells.as_text) else f"least({value}, {value})"
+
+
 def sound_lines(feed: DataFrame) -> DataFrame:
     """The typed lines that have a date and no faulty cell."""
     return keep_rows(typed_lines(feed), "status = 'sound'").drop("status", "raw")

@@ -14,6 +14,7 @@ from starloom.functions import cells
 from starloom.model import CELL_NAMES, ID_CELLS
 from starloom.operators.frames import join_summary, union_all
 from starloom.session import in_parallel
+from starloom.sources.feed import FeedError
 from starloom.sources.files import Files, literal_path
 from starloom.sources.scratch import materialize_measured
 
@@ -27,10 +28,6 @@ _DIALECT = {
 }
 
 
-class FeedError(ValueError):
-    """The source is absent or is not a sales export. Trying again will not help."""
-
-
 class _Layout(NamedTuple):
     columns: tuple[str, ...]
     crlf: bool
@@ -91,7 +88,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
 
 
 def _read_layout(store: Files, file: str) -> _Layout:
-    start = store.read(file, MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    start = store.first_bytes(file, MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
     columns = next(csv.reader(io.StringIO(start, newline="")), [])
     if absent := [name for name in CELL_NAMES if name not in columns]:
         raise FeedError(f"{file} lacks the columns {', '.join(absent)}.")

@@ -3,10 +3,14 @@
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BYTES_PER_CORE = 4 * 2**20
 
 
 def is_hidden(name: str) -> bool:
@@ -28,6 +32,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -76,13 +81,18 @@ class Files:
                     found.append(name)
         return sorted(found)
 
-    def read(self, path: str, limit: int | None = None) -> bytes:
+    def read(self, path: str) -> bytes:
         system, location = self._locate(path)
-        stream = system.open(location)
-        try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-        finally:
-            stream.close()
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The start of a file's content, unpacked if its name says that it is compressed."""
+        system, location = self._locate(path)
+        codec = self._codecs(self._conf).getCodec(location)
+        with closing(system.open(location)) as stored:
+            with closing(codec.createInputStream(stored) if codec else stored) as stream:
+                return bytes(stream.readNBytes(count))
 
     def create(self, path: str, content: bytes) -> None:
         """Make a new file appear whole. Raises FileExistsError if the name is taken."""
@@ -118,3 +128,15 @@ class TemporaryFolder:
     def discard(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+
+def across_cores(rows: DataFrame, paths: Iterable[str], key: str) -> DataFrame:
+    """Deal rows out to all cores if the files they come from are too small to occupy them.
+
+    Rows with neighbouring values of the unique ``key`` stay together, which keeps partial
+    aggregation effective. Large inputs are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if Files(rows.sparkSession).exceeds(paths, cores * BYTES_PER_CORE):
+        return rows
+    return rows.repartition(cores, F.expr(f"{key} DIV 256"))

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.period import Period
-from starloom.sources.feed import read_raw_feed, typed_lines, value_of
-from starloom.sources.feed_csv import FeedError, read_feed_csv
-from starloom.sources.files import Files
+from starloom.sources.feed import FeedError, read_raw_feed, require_feed, typed_lines, value_of
+from starloom.sources.feed_csv import read_feed_csv
 from starloom.sources.landing import read_landed
 
 # "csv-lines" is CSV without line breaks inside cells, whose files Spark can split.
@@ -27,23 +26,19 @@ class FeedSource:
             raise FeedError(f"A raw feed has one of the formats {', '.join(RAW_FORMATS)}.")
         wanted = _dated_within(period) if period else F.lit(True)
         if self.format == "parquet":
-            return read_raw_feed(spark, self._existing_path(spark)).where(wanted)
+            return read_raw_feed(spark, self.path).where(wanted)
         return read_feed_csv(spark, self.path, wanted, multiline=self.format == "csv")
 
     def lines(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
         """The typed lines whose sale date lies in the period; all lines without one."""
         if self.format != "landed":
             return typed_lines(self.raw(spark, period))
-        lines = read_landed(spark, self._existing_path(spark))
+        require_feed(spark, self.path)
+        lines = read_landed(spark, self.path)
         if period:
             lines = lines.where(F.col("sale_date").between(period.first, period.last))
         return lines
 
-    def _existing_path(self, spark: SparkSession) -> str:
-        if not Files(spark).names(self.path):
-            raise FeedError(f"There is no feed at {self.path}.")
-        return self.path
-
 
 def _dated_within(period: Period) -> Column:
     """A filter on the raw feed, so that the cells of other days are never parsed."""

@@ -15,7 +15,7 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import RULES, TABLES
-from starloom.sources.files import Files, literal_path, scanned_path
+from starloom.sources.files import Files, across_cores, literal_path, scanned_path
 from starloom.sources.scratch import scratch_folder
 
 ROWS_PER_FILE = 20_000_000
@@ -31,7 +31,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """``paths`` are Parquet files, or flat folders of them. ``constraints`` inform other readers."""
+    """``paths`` are Parquet files or flat folders of them. ``constraints`` only inform readers."""
 
     schema: str
     paths: list[str]
@@ -70,16 +70,22 @@ class Snapshot:
     def has_files(self, name: str) -> bool:
         return name in self and bool(self.tables[name].paths)
 
-    def files(self, name: str) -> set[str]:
-        found, listed = set(map(scanned_path, self[name].inputFiles())), {*self.tables[name].paths}
-        if not all(file in listed or dirname(file) in listed for file in found):
-            raise ValueError(f"{name} has partition folders, so its files cannot be read singly.")
-        return found
+    def spread(self, name: str) -> DataFrame:
+        """A table as input to work that multiplies or widens its rows; see ``across_cores``."""
+        rows = self[name]
+        return across_cores(rows, self.tables[name].paths, rows.columns[0])
 
     def unshared(self, other: "Snapshot", name: str) -> DataFrame:
         """The rows in those files of a table that the other version does not have."""
-        own, theirs = self.files(name), other.files(name)
-        return self.scan(name, own - theirs) if own & theirs else self[name]
+        own, theirs = set(self.tables[name].paths), set(other.tables[name].paths)
+        files, shared = self._files(name, own - theirs), other._files(name, theirs - own)
+        return self.scan(name, files - shared if files & shared else own - theirs)
+
+    def _files(self, name: str, paths: set[str]) -> set[str]:
+        found = set(map(scanned_path, self.scan(name, paths).inputFiles())) if paths else set()
+        if not all(file in paths or dirname(file) in paths for file in found):
+            raise ValueError(f"{name} has partition folders, so its files cannot be read singly.")
+        return found
 
     def create_views(self) -> None:
         """Offer every table to SQL under its name."""
@@ -118,12 +124,12 @@ class Draft(Snapshot):
 
     def swap(self, name: str, files: set[str], rows: DataFrame) -> None:
         """Put rows in the place of some of a table's files."""
-        present = self.files(name)
-        if not files <= present:
-            raise ValueError(f"{min(files - present)} is not a file of {name}.")
-        intact = {*self.tables[name].paths} - set(map(dirname, files))
-        kept = {dirname(file) if dirname(file) in intact else file for file in present - files}
-        self._write(name, rows, beside=sorted(kept))
+        listed = set(self.tables[name].paths)
+        opened = listed & set(map(dirname, files))
+        paths = listed - opened | self._files(name, opened)
+        if not files <= paths:
+            raise ValueError(f"{min(files - paths)} is not a file of {name}.")
+        self._write(name, rows, beside=sorted(paths - files))
 
     def publish(self, summary: str, **notes) -> Snapshot:
         """Make all changes visible at once. Notes carry over to later versions until replaced."""

@@ -40,9 +40,9 @@ def replay(
 
 def _in_line_order(feed: DataFrame, parts: int) -> list[DataFrame]:
     shares = [part / parts for part in range(1, parts)]
-    cuts = sorted({int(cut) for cut in feed.approxQuantile("line_no", shares, 0.01)})
-    if not cuts:
+    quantiles = feed.approxQuantile("line_no", shares, 0.01) if shares else []
+    if not quantiles:
         return [feed]
-    line_no = F.col("line_no")
+    cuts, line_no = sorted(set(map(int, quantiles))), F.col("line_no")
     inner = [(line_no > low) & (line_no <= high) for low, high in pairwise(cuts)]
     return [feed.where(span) for span in (line_no <= cuts[0], *inner, line_no > cuts[-1])]

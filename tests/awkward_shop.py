@@ -23,7 +23,8 @@ USUAL = {
 }
 ODD_NUMBERS = [None, "", " ", "NA", " 7 ", "12.345", "-4.50", "-0.004", "1e2", ".5", "5.", "two"]
 ODD_NUMBERS += ["19,99", "123456789.50", "99999999.995", "3000000000", "Infinity", "２"]
-ODD_DATES = [None, "null", " 2025-06-16 ", "2025-06-17T23:30:00", "2025-02-30", "2025", "1970-01-01"]
+ODD_DATES = [None, "null", " 2025-06-16 ", "2025-06-17T23:30:00", "2025-02-30", "2025"]
+ODD_DATES += ["1970-01-01", "0001-01-01", "1582-10-10", "9999-12-31"]
 ODD_NAMES = [None, "N/A", " ", "\tTops\n", "tops", "TOPS", "Côte", "côte", "A  b", "a b", " NA"]
 ODD_TEXTS = [None, "None", " ", ' "x", \\ y ', "two\r\nlines", "ミルカゼ", "😀", "￮"]
 ODD = {
@@ -60,7 +61,7 @@ def awkward_feed(seed: int = 7, lines: int = 600) -> list[dict]:
 
 def write_awkward_shop(folder: Path, seed: int = 7) -> str:
     draw = random.Random(seed)
-    pick = draw.choice
+    pick, below = draw.choice, draw.randrange
     # Every reference also takes a value just above its lookup's highest id, which dangles.
     return write_shop(
         folder,
@@ -91,7 +92,7 @@ def write_awkward_shop(folder: Path, seed: int = 7) -> str:
         fact_sale=[
             (
                 n,
-                date(2025, 6, 16) - timedelta(pick([0, 3, draw.randrange(200), draw.randrange(200)])),
+                date(2025, 6, 16) - timedelta(pick([0, 3, below(200), below(200)])),
                 pick(["10.00", "10.00", "10.01", "19.99", "20.00", "-5.00", "0", "2000.00"]),
                 *(pick([1, 1, 1, *range(1, 15)]), pick([9, 9, 9, 3, 3, 5, 10])),
             )
@@ -99,7 +100,7 @@ def write_awkward_shop(folder: Path, seed: int = 7) -> str:
         ],
         fact_sale_item=[
             (
-                *(n, pick([1, draw.randrange(1, 66), draw.randrange(1, 66), draw.randrange(1, 30)])),
+                *(n, pick([1, 1 + below(65), 1 + below(65), 1 + below(29)])),
                 *(pick([1, 1, *range(1, 13)]), pick([1, 1, 1, 2, 3, 0, -1])),
                 pick(["0", "0", "0.1", "0.25", "0.5", "0.5001", "1.5"]),
             )

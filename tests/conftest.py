@@ -6,14 +6,20 @@ import pytest
 from starloom.session import build_session
 from tests.awkward_shop import write_awkward_shop
 
+# The jobs are too short here to repay the optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "starloom-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried a second time, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -53,6 +59,11 @@ def shop(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_shop(tmp_path_factory) -> str:
     return write_awkward_shop(tmp_path_factory.mktemp("awkward"))

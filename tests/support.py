@@ -1,8 +1,10 @@
 """Building small shops and comparing results. All people, addresses and goods are made up."""
 
+import csv
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from starloom.model import CELLS, TABLES
+from starloom.model import CELL_NAMES, CELLS, TABLES
+from starloom.session import in_parallel
+from starloom.sources.warehouse import Snapshot
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -79,6 +83,15 @@ def write_feed(path: Path, lines: list[dict], first_line_no: int = 1) -> str:
     return str(path)
 
 
+def write_csv(path: Path, lines: list[dict], columns=CELL_NAMES, **dialect) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding=dialect.pop("encoding", "utf-8"), newline="") as file:
+        writer = csv.DictWriter(file, columns, extrasaction="ignore", **dialect)
+        writer.writeheader()
+        writer.writerows(lines)
+    return str(path)
+
+
 def write_shop(folder: Path, feed: list[dict] | None = None, **tables: list[tuple]) -> str:
     """Write a feed and the eleven tables: those given, and ``STORED`` for the others."""
     write_feed(folder / "sales_feed.parquet", feed or [])
@@ -113,6 +126,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.selectExpr(*columns) if columns else frame).collect())
 
 
+def contents(tables: Snapshot) -> dict[str, list[tuple]]:
+    """All rows of all tables of a version."""
+    reads = [partial(rows_of, tables[name]) for name in tables.tables]
+    return dict(zip(tables.tables, in_parallel(tables.spark, reads)))
+
+
 def assert_same_rows(actual, expected) -> None:
     def same(a, b) -> bool:
         if isinstance(a, float) and isinstance(b, float):

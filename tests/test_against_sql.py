@@ -1,5 +1,6 @@
 """Every job that plain SQL can state returns exactly what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,31 @@ from starloom.jobs import JOBS
 from starloom.plain_sql import plain_sql
 from tests.support import assert_matches_sql
 
-STATED = sorted({path.stem for path in Path(starloom.__file__).parent.glob("*/sql/*.sql")} & {*JOBS})
+SQL_FILES = Path(starloom.__file__).parent.glob("*/sql/*.sql")
+STATED = sorted(path.stem for path in SQL_FILES if path.stem in JOBS)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running side by side, since none can occupy all cores."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(name))
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["shop", "awkward_shop"])
-def test_job_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(name))
+def test_job_matches_its_sql(comparisons, data, name):
+    comparisons[name, data].result()
