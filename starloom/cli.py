@@ -93,16 +93,24 @@ def _history(spark: SparkSession, args: Arguments) -> None:
         print(version, notes["published_at"], notes["summary"])
 
 
+def _changes(spark: SparkSession, args: Arguments) -> None:
+    """Count the rows that were inserted, updated and deleted between two versions."""
+    warehouse = Warehouse(spark, args.target)
+    changes = table_changes(warehouse.at(args.before), warehouse.at(args.after))
+    _deliver(changes.orderBy("table_name"), args)
+
+
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Undo everything that was published after a version."""
     Warehouse(spark, args.target).restore(args.version)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Query the tables and the view sales_star."""
+    """Query the tables and the view vw_sales_star."""
     tables = open_tables(spark, args.target)
     tables.create_views()
-    create_star_view(tables)
+    if tables.is_complete:
+        create_star_view(tables)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -192,6 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_refresh_star, target)
     command(_compact, target)
     command(_history, target)
+    changes = command(_changes, target, result)
+    changes.add_argument("before", type=int)
+    changes.add_argument("after", type=int)
     command(_restore, target).add_argument("version", type=int)
     command(_sql, target, result).add_argument("statement")
     run = command(_run, target, result)

@@ -15,7 +15,7 @@ from starloom.model import CAMPAIGN, CHANNEL, COUNTRY, CUSTOMER, PRODUCT, Entity
 from starloom.sources.warehouse import Snapshot, open_tables
 
 SALE_PARENTS = (CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
-STAR_VIEW = "sales_star"
+STAR_VIEW = "vw_sales_star"
 STAR_COLUMNS = (
     *("sale_id", "item_id", "sale_date", "quantity", "discount_percent", "total_amount"),
     *("discounted", "discount_applied", "unit_price", "gross_amount", "item_total"),
@@ -126,5 +126,5 @@ def create_star_view(tables: Snapshot, name: str = STAR_VIEW) -> DataFrame:
 
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the star to SQL users as the view ``sales_star`` and return its rows."""
+    """Offer the star to SQL users as the view ``vw_sales_star`` and return its rows."""
     return create_star_view(open_tables(spark, data_dir))

@@ -21,13 +21,19 @@ MAX_HEAVY_VALUES = 1_000
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column, the exact number of present cells and an estimate of its distinct values."""
-    texts = open_feed(spark, data_dir).selectExpr(*(f"{raw_text(n)} AS {n}" for n in CELL_NAMES))
+    # A sketch takes numbers much faster than texts.
+    hashes = (f"if({raw_text(n)} IS NULL, NULL, xxhash64({n})) AS {n}" for n in CELL_NAMES)
     columns = (
         f"""struct('{name}' AS column_name, count({name}) AS present,
             hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS distinct_estimate)"""
         for name in CELL_NAMES
     )
-    return texts.selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr("inline(columns)")
+    return (
+        open_feed(spark, data_dir)
+        .selectExpr(*hashes)
+        .selectExpr(f"array({', '.join(columns)}) AS columns")
+        .selectExpr("inline(columns)")
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

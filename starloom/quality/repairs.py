@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import CUSTOMER, ITEM, PRODUCT, REQUIRED_CELLS, SALE, Entity
 from starloom.operators.frames import join_summary, union_all
 from starloom.operators.lookups import as_named
-from starloom.operators.winners import latest_winners
+from starloom.operators.upsert import keyed, matching
+from starloom.operators.winners import having_ids, latest_winners
 from starloom.session import in_parallel
 from starloom.sources.feed import is_refused, open_feed, typed_lines, without_sound_raw
 from starloom.sources.scratch import materialize
@@ -29,8 +30,12 @@ def suggest_cell_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _repairs(lines: DataFrame, tables: Snapshot, entity: Entity) -> DataFrame:
     refused = {cell.name: is_refused(cell) for cell in REQUIRED_CELLS if cell.name in entity.cells}
     faulty = lines.where("status <> 'sound'").where(" OR ".join(refused.values()))
-    fed = latest_winners(lines.where("status = 'sound'"), entity, list(refused))
-    stored = as_named(tables, entity)
+    ids = keyed(having_ids(faulty, entity.key).select(entity.key).distinct(), [entity.key])
+    fed = latest_winners(matching(lines.where("status = 'sound'"), ids), entity, list(refused))
+    stored = matching(as_named(tables, entity), ids)
+    known = fed.selectExpr(entity.key, "struct(*) AS fed").join(
+        stored.selectExpr(entity.key, "struct(*) AS stored"), entity.key, "full"
+    )
     candidates = (
         f"""struct('{name}' AS column_name, {test} AS refused, raw.{name} AS raw_value,
             string(fed.{name}) AS fed_value, string(stored.{name}) AS stored_value)"""
@@ -40,8 +45,7 @@ def _repairs(lines: DataFrame, tables: Snapshot, entity: Entity) -> DataFrame:
         WHEN fed_value IS NOT NULL THEN 'feed' WHEN stored_value IS NOT NULL THEN 'warehouse'
     END"""
     return (
-        join_summary(faulty, fed.selectExpr(entity.key, "struct(*) AS fed"), entity.key, "left")
-        .join(stored.selectExpr(entity.key, "struct(*) AS stored"), entity.key, "left")
+        join_summary(faulty, known, entity.key, "left")
         .selectExpr("line_no", f"inline(array({', '.join(candidates)}))")
         .where("refused")
         .selectExpr(

@@ -71,8 +71,11 @@ def typed_lines(feed: DataFrame) -> DataFrame:
     others = [name for name in feed.columns if name not in CELL]
     values = [f"{_compiled_apart(cell)} AS {cell.name}" for cell in CELLS]
     typed = feed.selectExpr(*others, *values, f"struct({', '.join(CELL_NAMES)}) AS raw")
+    # The readers belong in the first condition: in a later one they would not be compiled apart.
     status = f"""CASE
-        WHEN sale_date IS NULL THEN 'undated' WHEN {IS_FAULTY} THEN 'faulty' ELSE 'sound'
+        WHEN sale_date IS NOT NULL AND NOT {IS_FAULTY} THEN 'sound'
+        WHEN sale_date IS NOT NULL THEN 'faulty'
+        ELSE 'undated'
     END"""
     return typed.withColumn("status", F.expr(status))
 

@@ -58,6 +58,11 @@ class Snapshot:
             raise MissingTableError(f"Version {self.version} of the warehouse has no {name}.")
         return self.scan(name, self.tables[name].paths)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether all eleven tables exist."""
+        return all(table.name in self for table in TABLES)
+
     def scan(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The rows in some files of a table. Scans are kept, so that files are listed once."""
         paths = sorted(map(literal_path, paths))
@@ -174,7 +179,7 @@ class Warehouse:
     def create_tables(self) -> Snapshot:
         """Publish those of the eleven tables that do not exist yet, empty."""
         draft = self.begin()
-        if all(table.name in draft for table in TABLES):
+        if draft.is_complete:
             return self.current()
         draft.create_tables()
         return draft.publish("created the tables")

@@ -32,8 +32,9 @@ def test_daily_routine(spark, starloom, tmp_path):
     assert starloom("scheduled", "--run-date", "20250617") == (1, "FAILED; bad lines: 1")
     assert starloom("load", "20250617", "--mode", "quarantine") == (0, "OK:2; bad lines: 1")
     assert starloom("refresh-star")[0] == starloom("compact")[0] == 0
-    assert "38.750000" in starloom("sql", "SELECT sum(item_total) FROM sales_star")[1]
+    assert "38.750000" in starloom("sql", "SELECT sum(item_total) FROM vw_sales_star")[1]
     assert starloom("history")[1].splitlines()[1].endswith("loaded 2025-06-16: OK:1")
+    assert "|fact_sale|1|0|0|2|" in starloom("changes", "2", "3")[1].replace(" ", "")
 
     starloom("restore", "2")
     starloom("run", "sales_star_view", "--output", f"{tmp_path}/star")

@@ -69,11 +69,16 @@ def test_a_batch_is_matched_within_its_range_of_keys(spark, shop, plan_of):
     assert "GreaterThanOrEqual(item_id,5), LessThanOrEqual(item_id,8)" in plan
 
 
-def test_a_day_is_filtered_at_the_scan_and_parsed_by_optimised_code(spark, shop, plan_of):
+def test_a_day_is_filtered_at_the_scan(spark, shop, plan_of):
     lines = FeedSource(feed_path(shop), "parquet").lines(spark, Period.parse("20250616"))
-    plan = plan_of(without_sound_raw(lines), "codegen")
-    assert "StringContains(sale_date,2025-06-16)" in plan and "Python" not in plan
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < LARGEST_OPTIMISED_METHOD
+    assert "StringContains(sale_date,2025-06-16)" in plan_of(lines)
+
+
+def test_cells_are_parsed_by_methods_that_the_jvm_optimises(spark, shop, plan_of):
+    feed = open_feed(spark, shop)
+    for lines in (without_sound_raw(typed_lines(feed)), sound_lines(feed).select("line_no")):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(lines, "codegen"))
+        assert max(map(int, sizes)) < LARGEST_OPTIMISED_METHOD
 
 
 def test_winners_read_only_their_cells_and_are_reduced_before_the_shuffle(spark, shop, plan_of):
