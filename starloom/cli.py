@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import JOBS, STREAMS
+from starloom.operators.changes import table_changes
 from starloom.operators.star import create_star_view
 from starloom.period import parse_run_date
 from starloom.plans import ingest, maintenance, star_table
@@ -168,7 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
     parser = argparse.ArgumentParser(prog="starloom", description="A sales warehouse on Spark.")
-    parser.add_argument("--log-level", choices=logging.getLevelNamesMapping(), default="INFO")
+    parser.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), default="INFO")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     commands.add_parser("jobs", help="List the jobs that run offers.")
 

@@ -33,6 +33,11 @@ def stacked(expressions: Mapping[str, str], name: str, value: str) -> str:
     return f"inline(array({', '.join(pairs)}))"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for an array of plain names."""
+    return f"array({', '.join(map(repr, texts))})"
+
+
 def labels(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]) -> DataFrame:
     """A few literal rows of text, such as the headings of a report."""
     values = ", ".join("(" + ", ".join(f"'{text}'" for text in row) + ")" for row in rows)

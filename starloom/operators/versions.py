@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import text_array
+
 
 def versions_of(
     lines: DataFrame, subjects: Mapping[str, tuple[str, Sequence[str]]], per: Sequence[str] = ()
@@ -29,8 +31,5 @@ def versions_of(
 
 def column_names_of(subjects: Mapping[str, tuple[str, Sequence[str]]]) -> str:
     """SQL for the array of column names that belongs to a version's ``cells``."""
-    cases = (
-        f"WHEN '{name}' THEN array({', '.join(map(repr, columns))})"
-        for name, (_, columns) in subjects.items()
-    )
+    cases = (f"WHEN '{name}' THEN {text_array(columns)}" for name, (_, columns) in subjects.items())
     return f"CASE entity {' '.join(cases)} END"

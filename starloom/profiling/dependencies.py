@@ -1,13 +1,17 @@
 """Functional dependencies in the feed: testing those the model assumes and finding others."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import CELL_NAMES, ENTITIES, ID_CELLS
+from starloom.operators.frames import join_summary, under_headings
+from starloom.operators.majorities import majority_lines
 from starloom.operators.versions import column_names_of, versions_of
 from starloom.sources.feed import sound_lines, spread_feed
+from starloom.sources.scratch import materialize
 
 DETERMINANTS = (*ID_CELLS, "email", "product_name", "brand", "channel_campaigns")
 NEAR_PERCENT = 5
@@ -16,8 +20,10 @@ NEAR_PERCENT = 5
 def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that have several values in a column which the model lets them determine."""
     subjects = {entity.key: (entity.key, entity.cells) for entity in ENTITIES}
+    versions = materialize(versions_of(sound_lines(spread_feed(spark, data_dir)), subjects))
+    disputed = versions.groupBy("entity", "entity_id").count().where("count > 1")
     return (
-        versions_of(sound_lines(spread_feed(spark, data_dir)), subjects)
+        join_summary(versions, disputed, ["entity", "entity_id"], "left_semi")
         .selectExpr("entity", "entity_id", "lines", "posexplode(cells) AS (position, value)")
         .groupBy("entity", "position", "entity_id", "value")
         .agg(F.sum("lines").alias("value_lines"))
@@ -42,55 +48,24 @@ def dependency_strengths(
     """For each determinant and other column, the fewest ``exceptions`` among its ``lines``.
 
     Also counts the determinant's ``distinct_values``. Lines with a null determinant are left out.
-
-    Every determinant value keeps one line, plus the repeats of its most frequent dependent value.
-    So combinations that occur once, which are most, can be dropped as soon as they are counted.
     """
-    names = [*determinants, *(name for name in columns if name not in determinants)]
-    name_list = f"array({', '.join(map(repr, names))})"
-    mirrored = "if(a = b, NULL, b), b_value, a"
+    pair, dependents = ["determinant", "dependent"], [*columns, "line_no"]
+    agreeing = majority_lines(lines, determinants, dependents).toDF(*pair, "agreeing")
 
-    def of_determinant(measure: str) -> str:
-        return f"max(if(column_no = given_no, {measure}, NULL)) OVER (PARTITION BY given_no)"
+    def agreeing_on(name: str) -> str:
+        return f"max(if(dependent = {name}, agreeing, NULL)) OVER (PARTITION BY determinant)"
 
-    found = (
-        _combinations(lines, names, len(determinants))
-        .where("count > 1 OR a = b")
-        .selectExpr("count", f"stack(2, a, a_value, b, {mirrored}) AS (given_no, given, column_no)")
-        .where(f"given_no < {len(determinants)} AND given IS NOT NULL")
-        .groupBy("given_no", "column_no", "given")
-        .agg(F.expr("max(count) - 1 AS repeats"))
-        .selectExpr("given_no", "column_no", "1 AS givens", "repeats")
-    )
-    every_pair = lines.sparkSession.range(0, len(determinants), 1, 1).selectExpr(
-        "int(id) AS given_no",
-        f"explode(sequence(0, {len(names) - 1})) AS column_no",
-        "0 AS givens",
-        "0L AS repeats",
-    )
+    # All lines of a value agree on the determinant itself, and just one on the unique line number.
+    all_lines, distinct_values = agreeing_on("determinant"), agreeing_on("'line_no'")
     return (
-        found.unionByName(every_pair)
-        .groupBy("given_no", "column_no")
-        .agg(F.sum("givens").alias("givens"), F.sum("repeats").alias("repeats"))
+        under_headings(agreeing, pair, product(determinants, dependents), ["agreeing"])
         .selectExpr(
-            f"{name_list}[given_no] AS determinant",
-            f"{name_list}[column_no] AS dependent",
-            f"{of_determinant('givens + repeats')} AS lines",
-            f"{of_determinant('repeats')} - repeats AS exceptions",
-            f"{of_determinant('givens')} AS distinct_values",
+            *pair,
+            f"{all_lines} AS lines",
+            f"{all_lines} - agreeing AS exceptions",
+            f"{distinct_values} AS distinct_values",
         )
-        .where("determinant <> dependent")
-    )
-
-
-def _combinations(lines: DataFrame, names: Sequence[str], leading: int) -> DataFrame:
-    """Count the values of columns ``a`` <= ``b`` together, ``a`` being one of the leading ones."""
-    return (
-        lines.selectExpr(f"array({', '.join(f'string({name})' for name in names)}) AS cells")
-        .selectExpr("cells", f"posexplode(slice(cells, 1, {leading})) AS (a, a_value)")
-        .selectExpr("*", f"posexplode(slice(cells, a + 1, {len(names)})) AS (step, b_value)")
-        .groupBy("a", F.expr("a + step AS b"), "a_value", "b_value")
-        .count()
+        .where("dependent NOT IN (determinant, 'line_no')")
     )
 
 

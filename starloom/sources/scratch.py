@@ -50,20 +50,24 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def save(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    """Write a new Parquet table and read it back. An existing path is an error, never replaced."""
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(path))
-
-
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table. ``reader`` hands them to another session."""
-    return save(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", reader)
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    # Without dictionaries the table is written faster, and its size is nearer to that in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return _read_back(reader or rows.sparkSession, rows, path)
 
 
 def save_result(rows: DataFrame, target: str | None) -> DataFrame:
-    """Write a job's table to ``target``, or to scratch if the caller does not want to keep it."""
-    return save(rows, target) if target else materialize(rows)
+    """Write a job's table to ``target``, which must be new, or else to a scratch folder."""
+    if not target:
+        return materialize(rows)
+    rows.write.parquet(target)
+    return _read_back(rows.sparkSession, rows, target)
+
+
+def _read_back(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize_measured(

@@ -5,12 +5,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
 from starloom.operators.components import connected_components
 from starloom.operators.constraints import violations
+from starloom.operators.majorities import majority_lines
 from starloom.operators.ordering import (
     exact_quantiles,
     running_totals,
@@ -64,6 +65,27 @@ def test_quantiles_are_exact(amounts):
     assert rows_of(exact_quantiles(positions, ["part"], "amount", **shares)) == expected
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "4", "10000"])
+def test_majorities_are_exact_however_groups_are_cut_into_chunks(spark, settings, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    draw = random.Random(6)
+    texts = [None, "", "%", "|", "%7C", "%25", "a|b"]
+    names = ["hot", "rare", "text"]
+    rows = [
+        (n, draw.choice([1, 1, 1, 2, None]), draw.randrange(90), draw.choice(texts))
+        for n in range(301)
+    ]
+    expected = []
+    for (given, grouping), (wanted, column) in product(enumerate(names, start=1), repeat=2):
+        groups = defaultdict(Counter)
+        for row in rows:
+            groups[row[given]][row[wanted]] += 1
+        groups.pop(None, None)
+        expected.append((grouping, column, sum(max(own.values()) for own in groups.values())))
+    lines = materialize(spark.createDataFrame(rows, "line_no int, hot int, rare int, text string"))
+    assert rows_of(majority_lines(lines, names, names)) == in_order(expected)
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(2).sample(range(100, 160), 60)
     hub = [(9, spoke) for spoke in range(1, 40)]
