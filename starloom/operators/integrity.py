@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.upsert import keyed
+from starloom.operators.upsert import KeyedRows, keyed
 from starloom.operators.winners import having_ids
 from starloom.sources.warehouse import Snapshot
 
 SALE_DAY = ["sale_id", "sale_date"]
 
 
-def absent_sales(lines: DataFrame, tables: Snapshot, days_add_up: bool) -> DataFrame:
-    """The sales that a day skips, for want of a customer on their first line, and still lacks.
+def skipped_sales(lines: DataFrame, days_add_up: bool) -> KeyedRows:
+    """The sales that a day skips for want of a customer on their first line.
 
-    With ``days_add_up`` a sale that an earlier day of the lines loaded is present. One row per
+    With ``days_add_up`` a sale that an earlier day of the lines loaded is left out. One row per
     ``sale_id`` and ``sale_date``; it is ``repairable`` if a later line names the customer.
     """
     sales = (
@@ -30,7 +30,11 @@ def absent_sales(lines: DataFrame, tables: Snapshot, days_add_up: bool) -> DataF
     if days_add_up:
         days_so_far = Window.partitionBy("sale_id").orderBy("sale_date")
         sales = sales.withColumn("loaded", F.max("loaded").over(days_so_far))
-    skipped = keyed(sales.where("NOT loaded").drop("loaded"), SALE_DAY)
+    return keyed(sales.where("NOT loaded").drop("loaded"), SALE_DAY)
+
+
+def absent_sales(skipped: KeyedRows, tables: Snapshot) -> DataFrame:
+    """The skipped sales that are not stored either, which leaves their items without a sale."""
     stored = tables["fact_sale"].where(skipped.span).join(skipped.keys, "sale_id", "left_semi")
     return skipped.rows.join(stored, "sale_id", "left_anti")
 

@@ -10,7 +10,6 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.model import (
     CELL,
@@ -24,7 +23,7 @@ from starloom.model import (
     Entity,
 )
 from starloom.operators.constraints import violations
-from starloom.operators.integrity import SALE_DAY, absent_sales, email_clashes
+from starloom.operators.integrity import SALE_DAY, absent_sales, email_clashes, skipped_sales
 from starloom.operators.lookups import NewNames, add_members, as_stored, names_to_add
 from starloom.operators.quarantine import QUARANTINE, add_once, raw_with_reasons
 from starloom.operators.upsert import KeyedRows, changes_only, is_large, keyed, upsert
@@ -110,8 +109,8 @@ def load_lines(
             [
                 partial(names_to_add, draft, batch.sound, LOOKUPS),
                 partial(_customers_and_clashes, batch, draft),
-                partial(entity_batch, batch.sound, PRODUCT),
-                partial(entity_batch, batch.sound, SALE),
+                partial(batch.rows_of, PRODUCT),
+                partial(batch.rows_of, SALE),
                 partial(_items_and_orphans, batch, draft),
             ],
         )
@@ -131,15 +130,10 @@ def load_lines(
     return report
 
 
-def entity_batch(lines: DataFrame, entity: Entity) -> KeyedRows:
-    """What sound lines say of each of an entity's ids, still with names for lookup ids."""
-    return keyed(final_rows(lines, entity), [entity.key])
-
-
 def write_entities(
     draft: Draft, names: NewNames, batches: Mapping[Entity, KeyedRows], *alongside: Callable
 ) -> None:
-    """Add the new names to the lookups, then upsert each entity's rows.
+    """Add the new names to the lookups, then upsert each entity's rows with ids for their names.
 
     The tasks in ``alongside``, which write other tables of the draft, run at the same time.
     """
@@ -162,44 +156,61 @@ def write_entities(
 
 @dataclass(frozen=True)
 class _Batch:
+    """Written lines, and what was noted about them on the way that lets a load skip steps."""
+
     sound: DataFrame
     bad: DataFrame
     report: LoadReport
-    days: str
+    first_day: str | None
+    last_day: str | None
     lacks_customers: bool
 
+    @property
+    def is_one_day(self) -> bool:
+        return self.first_day == self.last_day
+
+    @property
+    def days(self) -> str:
+        if self.is_one_day:
+            return self.first_day or "undated lines"
+        return f"{self.first_day} to {self.last_day}"
+
+    def rows_of(self, entity: Entity) -> KeyedRows:
+        winners = loadable_by_day if self.is_one_day else final_rows
+        return keyed(winners(self.sound, entity), [entity.key])
+
 
 def _read_batch(lines: DataFrame) -> _Batch:
-    """Read and parse the source once, noting on the way which steps the batch can do without."""
+    """Read and parse the source once."""
     lines, found = materialize_measured(
         without_sound_raw(lines),
         lines="count(*)",
         bad_lines="count_if(status <> 'sound')",
         anonymous="count_if(status = 'sound' AND sale_id IS NOT NULL AND customer_id IS NULL)",
-        first="string(min(sale_date))",
-        last="string(max(sale_date))",
+        first_day="string(min(sale_date))",
+        last_day="string(max(sale_date))",
+    )
+    return _Batch(
+        sound=lines.where("status = 'sound'"),
+        bad=lines.where("status <> 'sound'"),
+        report=LoadReport(found["lines"], found["bad_lines"]),
+        first_day=found["first_day"],
+        last_day=found["last_day"],
+        lacks_customers=found["anonymous"] > 0,
     )
-    sound = lines.where("status = 'sound'")
-    days = f"{found['first']} to {found['last']}"
-    if found["first"] == found["last"]:
-        # With a constant date, the steps per id and day share a shuffle with those per id.
-        sound = sound.withColumn("sale_date", F.lit(found["first"]).cast("date"))
-        days = found["first"] or "undated lines"
-    report = LoadReport(found["lines"], found["bad_lines"])
-    return _Batch(sound, lines.where("status <> 'sound'"), report, days, found["anonymous"] > 0)
 
 
 def _customers_and_clashes(batch: _Batch, tables: Snapshot) -> tuple[KeyedRows, int]:
-    customers = entity_batch(batch.sound, CUSTOMER)
+    customers = batch.rows_of(CUSTOMER)
     return customers, email_clashes(customers.rows, tables).first().email_clashes
 
 
 def _items_and_orphans(batch: _Batch, tables: Snapshot) -> tuple[KeyedRows, KeyedRows | None]:
     """The items to load, and those whose day ends without their sale, if there can be any."""
-    if not batch.lacks_customers:
-        return entity_batch(batch.sound, ITEM), None
-    daily = loadable_by_day(batch.sound, ITEM)
-    absent = absent_sales(batch.sound, tables, days_add_up=True)
+    skipped = skipped_sales(batch.sound, not batch.is_one_day) if batch.lacks_customers else None
+    if not skipped or not skipped.count:
+        return batch.rows_of(ITEM), None
+    daily, absent = loadable_by_day(batch.sound, ITEM), absent_sales(skipped, tables)
     items = latest_winners(daily.join(absent, SALE_DAY, "left_anti"), ITEM)
     orphans = daily.join(absent, SALE_DAY, "left_semi").select(daily.columns)
     tasks = [partial(keyed, items, [ITEM.key]), partial(keyed, orphans, [ITEM.key, "sale_date"])]

@@ -22,9 +22,9 @@ from starloom.model import (
 )
 from starloom.operators import lookups
 from starloom.operators.ordering import running_totals
-from starloom.operators.upsert import matching
-from starloom.operators.winners import line_columns
-from starloom.plans.load import entity_batch, write_entities
+from starloom.operators.upsert import keyed, matching
+from starloom.operators.winners import final_rows, line_columns
+from starloom.plans.load import write_entities
 from starloom.session import in_parallel
 from starloom.sources.feed import open_feed, sound_lines
 from starloom.sources.scratch import materialize
@@ -67,7 +67,7 @@ def merge_entity(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> Data
         draft.spark,
         [
             partial(lookups.names_to_add, draft, lines, entity.lookups),
-            partial(entity_batch, lines, entity),
+            partial(keyed, final_rows(lines, entity), [key]),
         ],
     )
     write_entities(draft, names, {entity: batch})

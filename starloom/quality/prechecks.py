@@ -15,7 +15,7 @@ from starloom.model import (
     Entity,
 )
 from starloom.operators.frames import join_summary, keep_rows, stacked, under_headings, union_all
-from starloom.operators.integrity import SALE_DAY, absent_sales, email_clashes
+from starloom.operators.integrity import SALE_DAY, absent_sales, email_clashes, skipped_sales
 from starloom.operators.lookups import as_named, with_ids
 from starloom.operators.winners import daily_winners, latest_winners, loadable_by_day
 from starloom.sources.feed import (
@@ -61,7 +61,7 @@ def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orphan_items(lines: DataFrame, tables: Snapshot) -> DataFrame:
-    absent = absent_sales(lines, tables, days_add_up=False)
+    absent = absent_sales(skipped_sales(lines, days_add_up=False), tables)
     return join_summary(loadable_by_day(lines, ITEM), absent, SALE_DAY)
 
 

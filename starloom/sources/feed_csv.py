@@ -15,7 +15,7 @@ from starloom.model import CELL_NAMES, ID_CELLS
 from starloom.operators.frames import join_summary, union_all
 from starloom.session import in_parallel
 from starloom.sources.feed import FeedError
-from starloom.sources.files import Files, literal_path
+from starloom.sources.files import Files, literal_path, scanned_path
 from starloom.sources.scratch import materialize_measured
 
 MAX_HEADER_BYTES = 64 * 1024
@@ -26,6 +26,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FLAWS = {"too_long": "a row with more cells than its header", "bad_id": "an id that is no number"}
 
 
 class _Layout(NamedTuple):
@@ -39,8 +40,8 @@ def read_feed_csv(
     """Read one file, or all files below a folder, as a raw feed.
 
     ``line_no`` counts the rows from 1, by file name and then by row, and ``received_at`` is when
-    the file was written. Missing cells are null and extra columns are ignored. ``wanted`` keeps
-    only some rows without changing their numbers.
+    the file was written. Missing cells are null; blank lines and extra columns are ignored.
+    ``wanted`` keeps only some rows without changing their numbers.
 
     Spark cannot split a file whose cells may hold line breaks. Pass ``multiline=False`` for an
     export that has none, and even a single huge file is read by many tasks.
@@ -54,10 +55,13 @@ def read_feed_csv(
     line = F.when(keep, F.expr(f"struct(received_at, {texts})")).alias("line")
     # Row ids depend on how files are packed into tasks, so they are written before they are used.
     rows, found = materialize_measured(
-        rows.select("file", "split", "row_id", line), bad_file=f"min(if({bad_id}, file, NULL))"
+        rows.select("file", "split", "row_id", "too_long", line),
+        too_long="min(if(too_long, file, NULL))",
+        bad_id=f"min(if({bad_id}, file, NULL))",
     )
-    if found["bad_file"]:
-        raise FeedError(f"{found['bad_file']} holds an id that is not a number.")
+    for flaw, description in _FLAWS.items():
+        if found[flaw]:
+            raise FeedError(f"{scanned_path(found[flaw])} holds {description}.")
     kept = rows.where("line IS NOT NULL").select("file", "split", "row_id", "line.*")
     return join_summary(kept, _shifts(rows), ["file", "split"]).selectExpr(
         "row_id + shift AS line_no",
@@ -96,18 +100,32 @@ def _read_layout(store: Files, file: str) -> _Layout:
 
 
 def _scan(spark: SparkSession, files: list[str], layout: _Layout, multiline: bool) -> DataFrame:
+    """Asking for one ``surplus`` cell exposes longer rows and yields the ``text`` of the others."""
     fields = [f"field_{position}" for position in range(len(layout.columns))]
-    reader = spark.read.schema(", ".join(f"{field} string" for field in fields))
-    reader = reader.options(**_DIALECT, multiLine=multiline)
+    schema = ", ".join(f"{field} string" for field in [*fields, "surplus", "text"])
+    reader = spark.read.schema(schema).options(
+        **_DIALECT,
+        multiLine=multiline,
+        columnNameOfCorruptRecord="text",
+        columnPruning=False,
+        # Left unset, this is the NUL character, which the parser may then drop from a cell.
+        charToEscapeQuoteEscaping='"',
+    )
+    is_blank = "false"
     if multiline and layout.crlf:
-        # Were CRLF the separator, the parser would also turn it into LF inside quoted cells.
+        # Were CRLF the separator, the parser would also turn it into LF inside quoted cells. So a
+        # CR is left on blank rows, and on the last cell unless that is quoted.
         reader = reader.option("lineSep", "\n")
-        fields[-1] = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
-    return reader.csv([literal_path(file) for file in files]).selectExpr(
+        is_blank = rf"{fields[0]} <=> '\r' AND text <=> ''"
+        stripped = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
+        fields[-1] = rf"""if(endswith(text, '\r"'), {fields[-1]}, {stripped})"""
+    rows = reader.csv([literal_path(file) for file in files]).where(f"NOT ({is_blank})")
+    return rows.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS row_id",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "surplus IS NOT NULL OR text IS NULL AS too_long",
         *(f"{fields[layout.columns.index(name)]} AS {name}" for name in CELL_NAMES),
     )
 

@@ -5,8 +5,9 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.model import CUSTOMER, ENTITIES, ITEM, PRODUCT, SALE, TABLES
+from starloom.model import CUSTOMER, ENTITIES, ITEM, LOOKUPS, PRODUCT, SALE, TABLES
 from starloom.operators import ordering, upsert
 from starloom.operators.lookups import as_named
 from starloom.period import parse_run_date
@@ -183,6 +184,13 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_shop, entity
     assert contents(warehouse.current()) == merged
 
 
+def test_merging_the_same_names_again_adds_none(spark, awkward_shop):
+    warehouse = Warehouse(spark, awkward_shop).fork()
+    lines = sound_lines(open_feed(spark, awkward_shop))
+    first, second = (merges.merge_names(warehouse, lines, LOOKUPS) for _ in range(2))
+    assert rows_of(second) == rows_of(first.withColumn("is_new", F.lit(False)))
+
+
 def test_a_merge_judges_changes_by_names_and_not_by_ids(spark, tmp_path):
     in_unknown_country = (*STORED["dim_customer"][0][:-1], 99)
     folder = write_shop(tmp_path, [line(2, 2, country=None)], dim_customer=[in_unknown_country])

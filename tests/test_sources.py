@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from itertools import product
 
 import pytest
 
@@ -17,6 +18,7 @@ AWKWARD_TEXTS = [
     *("a,b", '"', '""', 'say "hi"', "back\\", '\\"', "\\n", " padded ", "\t", "#hash", "007"),
     *("two\nlines", "two\r\nlines", "two\rlines", "\n", "end\n\n", "ミルカゼ 😀", "x" * 20_000),
     *("\r", "end\r", "\r\n", ' "a" ', '","', "nul\0l", "\ufeffmarked", "next\x85line"),
+    *("".join(text) for length in (1, 2, 3, 4) for text in product('a ,"\\\r\n\0', repeat=length)),
 ]
 
 
@@ -90,6 +92,22 @@ def test_absent_columns_are_named(spark, tmp_path):
         read_feed_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_blank_rows_are_skipped_short_ones_filled_and_long_ones_refused(
+    spark, tmp_path, ending, multiline
+):
+    path, columns = tmp_path / "export.csv", ("note", *CELL_NAMES)
+    header, row = ",".join(columns), ",".join(str(line(1, 1).get(name)) for name in columns)
+    path.write_text(ending.join([header, row, "", row.removesuffix(",Spring"), "", ""]), newline="")
+    feed = read_feed_csv(spark, str(path), multiline=multiline)
+    assert rows_of(feed, "line_no", "channel_campaigns") == [(1, "Spring"), (2, None)]
+
+    path.write_text(ending.join([header, f"{row}, Summer", row]), newline="")
+    with pytest.raises(FeedError, match="more cells than its header"):
+        read_feed_csv(spark, str(path), multiline=multiline)
+
+
 def test_an_id_that_is_no_number_is_an_error(spark, tmp_path):
     with pytest.raises(FeedError, match="export.csv holds an id"):
         read_feed_csv(spark, write_csv(tmp_path / "export.csv", [line("A-1", 1)]))
