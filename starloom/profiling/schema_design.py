@@ -11,6 +11,7 @@ from starloom.profiling.dependencies import DETERMINANTS, NEAR_PERCENT, dependen
 from starloom.sources.feed import sound_lines, spread_feed
 
 LINE_KEY = "line_no"
+TOLERANCE_PERCENT = float(NEAR_PERCENT)
 
 
 class DesignedColumn(NamedTuple):
@@ -24,7 +25,7 @@ class DesignedColumn(NamedTuple):
 
 
 def propose_normalised_schema(
-    spark: SparkSession, data_dir: str, tolerance_percent: float = NEAR_PERCENT
+    spark: SparkSession, data_dir: str, tolerance_percent: float = TOLERANCE_PERCENT
 ) -> DataFrame:
     """Propose tables, keys and references for the feed; one row per table and column.
 

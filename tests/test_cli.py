@@ -1,9 +1,11 @@
 """The command line, from a made-up CSV export to answers."""
 
+from pathlib import Path
+
 import pytest
 
 from starloom.cli import main
-from starloom.jobs import JOBS
+from starloom.jobs import JOBS, STREAMS
 from starloom.sources.warehouse import open_tables
 from tests.support import line, rows_of, write_csv, write_feed
 
@@ -83,3 +85,5 @@ def test_an_invalid_date_stops_before_any_work(starloom, tmp_path):
 def test_every_job_is_listed_with_its_purpose(starloom):
     listed = dict(entry.split(": ", 1) for entry in starloom("jobs")[1].splitlines())
     assert listed.keys() == JOBS.keys() and all(listed.values())
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in [*JOBS, *STREAMS] if f"`{name}`" not in guide] == []
