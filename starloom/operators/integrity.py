@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.upsert import KeyedRows, keyed
+from starloom.operators.upsert import KeyedRows, keyed, nearby
 from starloom.operators.winners import having_ids
 from starloom.sources.warehouse import Snapshot
 
@@ -35,7 +35,7 @@ def skipped_sales(lines: DataFrame, days_add_up: bool) -> KeyedRows:
 
 def absent_sales(skipped: KeyedRows, tables: Snapshot) -> DataFrame:
     """The skipped sales that are not stored either, which leaves their items without a sale."""
-    stored = tables["fact_sale"].where(skipped.span).join(skipped.keys, "sale_id", "left_semi")
+    stored = nearby(tables["fact_sale"], skipped).join(skipped.keys, "sale_id", "left_semi")
     return skipped.rows.join(stored, "sale_id", "left_anti")
 
 

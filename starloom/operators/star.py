@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import amounts
 from starloom.model import CAMPAIGN, CHANNEL, COUNTRY, CUSTOMER, PRODUCT, Entity, Lookup
+from starloom.operators.upsert import keyed, nearby
 from starloom.sources.warehouse import Snapshot, open_tables
 
 SALE_PARENTS = (CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
@@ -71,10 +72,10 @@ def star(tables: Snapshot, items: DataFrame | None = None) -> DataFrame:
 
 
 def star_of_day(tables: Snapshot, day: date) -> DataFrame:
-    """The star rows of one sale date. Only items within that day's range of sale ids are read."""
+    """The star rows of one sale date, from only those items whose sale ids lie near that day's."""
     on_day = F.col("sale_date") == day
-    low, high = tables["fact_sale"].where(on_day).agg(F.min("sale_id"), F.max("sale_id")).first()
-    return star(tables).where(on_day & F.col("sale_id").between(F.lit(low), F.lit(high)))
+    sales = keyed(tables["fact_sale"].where(on_day).select("sale_id"), ["sale_id"])
+    return star(tables, nearby(tables["fact_sale_item"], sales)).where(on_day)
 
 
 def star_by_sale(tables: Snapshot) -> DataFrame:

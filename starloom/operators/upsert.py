@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starloom.sources.files import scanned_path
 from starloom.sources.scratch import materialize_measured
@@ -14,6 +15,7 @@ from starloom.sources.warehouse import Draft
 SMALL_TABLE_BYTES = 64 * 2**20
 SMALL_BATCH_ROWS = 1_000_000
 SMALL_TABLE_FILES = 8
+STRETCHES = 500_000
 
 
 @dataclass(frozen=True)
@@ -21,13 +23,14 @@ class KeyedRows:
     """A batch with at most one row for each of its ``count`` distinct, non-null ``keys``.
 
     The keys are written, so Spark knows their size and broadcasts them only while they are few.
-    ``span`` is the range of their first column, a filter that lets scans skip other row groups.
+    ``low`` and ``high`` bound their first column, as text, which no time zone can shift.
     """
 
     rows: DataFrame
     keys: DataFrame
     count: int
-    span: Column
+    low: str | None
+    high: str | None
 
     @property
     def key(self) -> list[str]:
@@ -39,17 +42,34 @@ class KeyedRows:
 
 def keyed(rows: DataFrame, key: Sequence[str], reader: SparkSession | None = None) -> KeyedRows:
     """Compute rows once, ready to be matched with a stored table or merged into it."""
-    lead = rows.schema[key[0]]
-    # The bounds travel as text, which no time zone or calendar conversion can shift.
-    bounds = {bound: f"string({bound}({lead.name}))" for bound in ("min", "max")}
-    rows, found = materialize_measured(rows, reader, count="count(*)", **bounds)
-    span = F.col(lead.name).between(*(F.lit(found[b]).cast(lead.dataType) for b in bounds))
-    return KeyedRows(rows, rows.select(*key), found["count"], span)
+    lead = key[0]
+    rows, found = materialize_measured(
+        rows, reader, count="count(*)", low=f"string(min({lead}))", high=f"string(max({lead}))"
+    )
+    return KeyedRows(rows, rows.select(*key), **found)
+
+
+def nearby(stored: DataFrame, batch: KeyedRows) -> DataFrame:
+    """Narrow a table, without shuffling it, to rows that may match the batch's first key column.
+
+    The batch's range lets the scan skip row groups. As one correction of an old id makes that range
+    wide, a large batch also cuts it into stretches and drops those in which it has no key.
+    """
+    lead = batch.keys.schema[0]
+    low, high = (F.lit(bound).cast(lead.dataType) for bound in (batch.low, batch.high))
+    stored = stored.where(F.col(lead.name).between(low, high))
+    if batch.count <= STRETCHES or lead.dataType != LongType():
+        return stored
+    width = (int(batch.high) - int(batch.low)) // STRETCHES + 1
+    stretch = F.expr(f"{lead.name} DIV {width}")
+    occupied = batch.keys.select(stretch.alias("occupied")).distinct()
+    # The broadcast side has at most STRETCHES + 1 numbers, whatever the size of the batch.
+    return stored.join(F.broadcast(occupied), stretch == F.col("occupied"), "left_semi")
 
 
 def matching(stored: DataFrame, batch: KeyedRows) -> DataFrame:
     """The stored rows that have one of the batch's keys."""
-    return stored.where(batch.span).join(batch.keys, batch.key, "left_semi")
+    return nearby(stored, batch).join(batch.keys, batch.key, "left_semi")
 
 
 def new_keys_only(stored: DataFrame, batch: KeyedRows) -> KeyedRows:

@@ -13,7 +13,7 @@ from starloom.model import ITEM
 from starloom.operators.frames import union_all
 from starloom.operators.integrity import SALE_DAY
 from starloom.operators.ordering import running_totals
-from starloom.operators.upsert import KeyedRows, keyed, matching, new_keys_only, upsert
+from starloom.operators.upsert import KeyedRows, keyed, matching, nearby, new_keys_only, upsert
 from starloom.operators.winners import FIRST_LINE, best_rows, having_ids, line_columns, precedence
 from starloom.session import in_parallel
 from starloom.sources.feed import sound_lines
@@ -39,7 +39,7 @@ def start_first_items(stream: FeedStream) -> StreamingQuery:
     """
 
     def keep_first(draft: Draft, batch: DataFrame) -> None:
-        firsts = new_leaders(draft, FIRST_ITEMS, batch, ["sale_date", "item_id"], FIRST_LINE)
+        firsts = new_leaders(draft, FIRST_ITEMS, batch, ["item_id", "sale_date"], FIRST_LINE)
         upsert(draft, FIRST_ITEMS, firsts)
 
     items = having_ids(sound_lines(stream.raw()), "item_id").select(line_columns(ITEM))
@@ -130,7 +130,7 @@ def _advanced_states(states: DataFrame, fresh: KeyedRows) -> DataFrame:
     openings = (
         fresh.rows.groupBy(SALE_DAY)
         .agg(F.min_by("total_amount", "line_no").alias("stated"))
-        .join(states.where(fresh.span), SALE_DAY, "left")
+        .join(nearby(states, fresh), SALE_DAY, "left")
         .withColumn("total_amount", F.coalesce("total_amount", "stated"))
         .withColumn("paid", F.expr("coalesce(items_net, 0) - total_amount"))
         .drop("stated", "status")
@@ -162,7 +162,8 @@ def stream_first_items(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """The first line of each item and day, after the whole feed has been streamed."""
-    return replay(spark, data_dir, start_first_items, deliveries).current()[FIRST_ITEMS]
+    firsts = replay(spark, data_dir, start_first_items, deliveries).current()[FIRST_ITEMS]
+    return firsts.select("sale_date", "item_id", "line_no", *ITEM.cells)
 
 
 def stream_daily_channel_revenue(

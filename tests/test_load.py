@@ -115,6 +115,7 @@ def test_range_equals_daily_loads_down_to_the_ids(spark, awkward_shop, monkeypat
 
     # The range goes the way of large tables and of lookups with very many new names.
     monkeypatch.setattr(upsert, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(upsert, "STRETCHES", 4)
     monkeypatch.setattr(ordering, "MAX_ROWS_IN_ONE_TASK", 0)
     ingest.load_range(spark, "20250613", "20250617", source, at_once)
     assert contents(at_once.current()) == contents(daily.current())

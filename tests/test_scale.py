@@ -8,10 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.model import PRODUCT
+from starloom.operators import upsert
 from starloom.operators.frames import join_summary
 from starloom.operators.ordering import SLICE, in_slices
 from starloom.operators.star import star, star_of_day
-from starloom.operators.upsert import keyed, matching
+from starloom.operators.upsert import keyed, matching, nearby
 from starloom.operators.winners import latest_winners
 from starloom.period import Period
 from starloom.plans.load import load_lines
@@ -69,6 +70,14 @@ def test_a_batch_is_matched_within_its_range_of_keys(spark, shop, plan_of):
     assert "GreaterThanOrEqual(item_id,5), LessThanOrEqual(item_id,8)" in plan
 
 
+def test_one_stray_key_does_not_bring_a_whole_table_into_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "STRETCHES", 100)
+    stored = spark.range(-5_000, 5_000)
+    batch = keyed(stored.where("id = -4321 OR id >= 4800"), ["id"])
+    assert nearby(stored, batch).count() < 500
+    assert rows_of(matching(stored, batch)) == rows_of(batch.keys)
+
+
 def test_a_day_is_filtered_at_the_scan(spark, shop, plan_of):
     lines = FeedSource(feed_path(shop), "parquet").lines(spark, Period.parse("20250616"))
     assert "StringContains(sale_date,2025-06-16)" in plan_of(lines)
