@@ -22,6 +22,14 @@ def require_feed(spark: SparkSession, path: str) -> None:
         raise FeedError(f"There is no feed at {path}.")
 
 
+def require_columns(spark: SparkSession, path: str) -> None:
+    """A column that a Parquet feed lacks would read as null, and a load would erase its values."""
+    require_feed(spark, path)
+    present = spark.read.parquet(literal_path(path)).columns
+    if absent := [name for name in ("line_no", "received_at", *CELL_NAMES) if name not in present]:
+        raise FeedError(f"{path} lacks the columns {', '.join(absent)}.")
+
+
 def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet feed: line_no, received_at and the 24 cells as exported."""
     require_feed(spark, path)

@@ -14,11 +14,13 @@ from starloom.functions import cells
 from starloom.model import CELL_NAMES, ID_CELLS
 from starloom.operators.frames import join_summary, union_all
 from starloom.session import in_parallel
+from starloom.sources.csv_records import ORIGIN, read_records
 from starloom.sources.feed import FeedError
 from starloom.sources.files import Files, literal_path, scanned_path
 from starloom.sources.scratch import materialize_measured
 
 MAX_HEADER_BYTES = 64 * 1024
+HUGE_FILE_BYTES = 512 * 2**20
 # RFC 4180: a quote is escaped by doubling it; backslashes and padding are data.
 _DIALECT = {
     "header": True,
@@ -26,12 +28,30 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_PARSER = {
+    **_DIALECT,
+    "columnNameOfCorruptRecord": "text",
+    "columnPruning": False,
+    # Left unset, this is the NUL character, which the parser may then drop from a cell.
+    "charToEscapeQuoteEscaping": '"',
+}
 _FLAWS = {"too_long": "a row with more cells than its header", "bad_id": "an id that is no number"}
 
 
 class _Layout(NamedTuple):
     columns: tuple[str, ...]
+    multiline: bool
     crlf: bool
+    huge: bool
+
+    @property
+    def fields(self) -> list[str]:
+        return [f"field_{position}" for position in range(len(self.columns))]
+
+    @property
+    def schema(self) -> str:
+        """One ``surplus`` field exposes longer rows and yields the ``text`` of the others."""
+        return ", ".join(f"{field} string" for field in [*self.fields, "surplus", "text"])
 
 
 def read_feed_csv(
@@ -43,11 +63,11 @@ def read_feed_csv(
     the file was written. Missing cells are null; blank lines and extra columns are ignored.
     ``wanted`` keeps only some rows without changing their numbers.
 
-    Spark cannot split a file whose cells may hold line breaks. Pass ``multiline=False`` for an
-    export that has none, and even a single huge file is read by many tasks.
+    Cells may hold line breaks, so a file is read by one task unless it is huge, and splitting a
+    huge one costs a shuffle. ``multiline=False`` promises that they hold none, which avoids both.
     """
-    layouts = _files_by_layout(spark, path)
-    rows = union_all(_scan(spark, files, layout, multiline) for layout, files in layouts.items())
+    layouts = _files_by_layout(spark, path, multiline)
+    rows = union_all(_scan(spark, files, layout) for layout, files in layouts.items())
     keep = F.lit(True) if wanted is None else wanted
     ids = [f"line.{name}" for name in ID_CELLS]
     bad_id = " OR ".join(f"({c} IS NOT NULL AND {cells.as_id(c)} IS NULL)" for c in ids)
@@ -78,55 +98,66 @@ def write_feed_csv(
     ordered.select(*columns).write.options(**_DIALECT).csv(path)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+def _files_by_layout(spark: SparkSession, path: str, multiline: bool) -> dict[_Layout, list[str]]:
     """Spark maps CSV columns by position, so only files with the same header are read together."""
     store = Files(spark)
-    files = store.data_files(path)
-    if not files:
+    sizes = store.data_files(path)
+    if not sizes:
         raise FeedError(f"There is no export at {path}.")
-    layouts = in_parallel(spark, [partial(_read_layout, store, file) for file in files])
+    limit = _bytes_for_one_task(spark, sum(sizes.values()))
+
+    def layout_of(file: str) -> _Layout:
+        start = store.first_bytes(file, MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+        columns = next(csv.reader(io.StringIO(start, newline="")), [])
+        if absent := [name for name in CELL_NAMES if name not in columns]:
+            raise FeedError(f"{file} lacks the columns {', '.join(absent)}.")
+        huge = sizes[file] > limit and not store.is_compressed(file)
+        crlf = start.partition("\n")[0].endswith("\r")
+        return _Layout(tuple(columns), multiline, crlf, huge)
+
     grouped = defaultdict(list)
-    for file, layout in zip(files, layouts):
+    for file, layout in zip(sizes, in_parallel(spark, [partial(layout_of, f) for f in sizes])):
         grouped[layout].append(file)
     return grouped
 
 
-def _read_layout(store: Files, file: str) -> _Layout:
-    start = store.first_bytes(file, MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    columns = next(csv.reader(io.StringIO(start, newline="")), [])
-    if absent := [name for name in CELL_NAMES if name not in columns]:
-        raise FeedError(f"{file} lacks the columns {', '.join(absent)}.")
-    return _Layout(tuple(columns), crlf=start.partition("\n")[0].endswith("\r"))
-
-
-def _scan(spark: SparkSession, files: list[str], layout: _Layout, multiline: bool) -> DataFrame:
-    """Asking for one ``surplus`` cell exposes longer rows and yields the ``text`` of the others."""
-    fields = [f"field_{position}" for position in range(len(layout.columns))]
-    schema = ", ".join(f"{field} string" for field in [*fields, "surplus", "text"])
-    reader = spark.read.schema(schema).options(
-        **_DIALECT,
-        multiLine=multiline,
-        columnNameOfCorruptRecord="text",
-        columnPruning=False,
-        # Left unset, this is the NUL character, which the parser may then drop from a cell.
-        charToEscapeQuoteEscaping='"',
-    )
-    is_blank = "false"
-    if multiline and layout.crlf:
-        # Were CRLF the separator, the parser would also turn it into LF inside quoted cells. So a
-        # CR is left on blank rows, and on the last cell unless that is quoted.
-        reader = reader.option("lineSep", "\n")
-        is_blank = rf"{fields[0]} <=> '\r' AND text <=> ''"
-        stripped = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
-        fields[-1] = rf"""if(endswith(text, '\r"'), {fields[-1]}, {stripped})"""
-    rows = reader.csv([literal_path(file) for file in files]).where(f"NOT ({is_blank})")
-    return rows.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS row_id",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+def _bytes_for_one_task(spark: SparkSession, export_bytes: int) -> float:
+    """A file is only worth splitting if it is over twice one core's share of the export."""
+    return max(HUGE_FILE_BYTES, 2 * export_bytes / spark.sparkContext.defaultParallelism)
+
+
+def _scan(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
+    read = _parse_records if layout.multiline and layout.huge else _parse_files
+    return read(spark, files, layout).selectExpr(
+        *("file", "split", "row_id", "received_at"),
         "surplus IS NOT NULL OR text IS NULL AS too_long",
-        *(f"{fields[layout.columns.index(name)]} AS {name}" for name in CELL_NAMES),
+        *(f"{layout.fields[layout.columns.index(name)]} AS {name}" for name in CELL_NAMES),
+    )
+
+
+def _parse_files(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
+    reader = spark.read.schema(layout.schema).options(**_PARSER, multiLine=layout.multiline)
+    paths = [literal_path(file) for file in files]
+    if not (layout.multiline and layout.crlf):
+        return reader.csv(paths).selectExpr(*ORIGIN, "*")
+    # Were CRLF the separator, the parser would also turn it into LF inside quoted cells. So a CR is
+    # left on blank rows, and on the last cell unless that is quoted.
+    first, *_, last = layout.fields
+    stripped = rf"""if(endswith(text, '\r"'), {last}, regexp_replace({last}, r'\r\z', ''))"""
+    return (
+        reader.csv(paths, lineSep="\n")
+        .where(rf"NOT ({first} <=> '\r' AND text <=> '')")
+        .selectExpr(*ORIGIN, "*")
+        .withColumn(last, F.expr(stripped))
+    )
+
+
+def _parse_records(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
+    return (
+        read_records(spark, files)
+        .where("record_no > 1")
+        .withColumn("parsed", F.from_csv("record", layout.schema, _PARSER))
+        .selectExpr("file", "0L AS split", "record_no AS row_id", "received_at", "parsed.*")
     )
 
 

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
+from functools import cached_property
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -31,10 +32,14 @@ class Files:
     """Paths are strings in any form Hadoop accepts, such as ``/data/x`` or ``s3a://bucket/x``."""
 
     def __init__(self, spark: SparkSession):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
+    @cached_property
+    def _codecs(self):
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._conf), location
@@ -64,10 +69,10 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not is_hidden(name))
 
-    def data_files(self, path: str) -> list[str]:
-        """The file itself, or every visible file below a folder; none if the path is absent."""
+    def data_files(self, path: str) -> dict[str, int]:
+        """The file itself, or every visible file below a folder, with its bytes."""
         system, location = self._locate(path)
-        found = []
+        found = {}
         pending = [location] if system.exists(location) else []
         while pending:
             for status in system.listStatus(pending.pop()):
@@ -78,8 +83,11 @@ class Files:
                 if status.isDirectory():
                     pending.append(entry)
                 else:
-                    found.append(name)
-        return sorted(found)
+                    found[name] = status.getLen()
+        return found
+
+    def is_compressed(self, path: str) -> bool:
+        return self._codecs.getCodec(self._path(path)) is not None
 
     def read(self, path: str) -> bytes:
         system, location = self._locate(path)
@@ -89,7 +97,7 @@ class Files:
     def first_bytes(self, path: str, count: int) -> bytes:
         """The start of a file's content, unpacked if its name says that it is compressed."""
         system, location = self._locate(path)
-        codec = self._codecs(self._conf).getCodec(location)
+        codec = self._codecs.getCodec(location)
         with closing(system.open(location)) as stored:
             with closing(codec.createInputStream(stored) if codec else stored) as stream:
                 return bytes(stream.readNBytes(count))

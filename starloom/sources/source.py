@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.period import Period
-from starloom.sources.feed import FeedError, read_raw_feed, require_feed, typed_lines, value_of
+from starloom.sources.feed import (
+    FeedError,
+    read_raw_feed,
+    require_columns,
+    require_feed,
+    typed_lines,
+    value_of,
+)
 from starloom.sources.feed_csv import read_feed_csv
 from starloom.sources.landing import read_landed
 
-# "csv-lines" is CSV without line breaks inside cells, whose files Spark can split.
+# "csv-lines" is CSV without line breaks inside cells, whose files split without a shuffle.
 RAW_FORMATS = ("csv", "csv-lines", "parquet")
 FORMATS = (*RAW_FORMATS, "landed")
 
@@ -26,6 +33,7 @@ class FeedSource:
             raise FeedError(f"A raw feed has one of the formats {', '.join(RAW_FORMATS)}.")
         wanted = _dated_within(period) if period else F.lit(True)
         if self.format == "parquet":
+            require_columns(spark, self.path)
             return read_raw_feed(spark, self.path).where(wanted)
         return read_feed_csv(spark, self.path, wanted, multiline=self.format == "csv")
 

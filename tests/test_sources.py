@@ -2,12 +2,14 @@
 
 import csv
 import gzip
+import random
 from itertools import product
 
 import pytest
 
 from starloom.model import CELL_NAMES
 from starloom.period import Period
+from starloom.sources import feed_csv
 from starloom.sources.feed import FeedError, open_feed, raw_text, read_raw_feed, typed_lines
 from starloom.sources.feed_csv import read_feed_csv, write_feed_csv
 from starloom.sources.landing import land_feed, read_landed
@@ -22,9 +24,23 @@ AWKWARD_TEXTS = [
 ]
 
 
+@pytest.fixture
+def split_files(settings, monkeypatch):
+    """Treat every file as huge, and cut it into splits of a given size."""
+
+    def cut(size: str) -> None:
+        settings({"spark.sql.files.maxPartitionBytes": size})
+        monkeypatch.setattr(feed_csv, "_bytes_for_one_task", lambda spark, export_bytes: 0)
+
+    return cut
+
+
+@pytest.mark.parametrize("huge", [False, True])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_every_character_survives(spark, tmp_path, ending, encoding):
+def test_every_character_survives(spark, tmp_path, split_files, ending, encoding, huge):
+    if huge:
+        split_files("40k")
     lines = [line(1, 1, email=text, channel_campaigns=text) for text in AWKWARD_TEXTS]
     dialect = {"lineterminator": ending, "encoding": encoding, "quoting": csv.QUOTE_STRINGS}
     feed = read_feed_csv(spark, write_csv(tmp_path / "export.csv", lines, **dialect))
@@ -60,6 +76,23 @@ def test_order_holds_across_the_splits_of_one_file(spark, settings, tmp_path):
     assert rows_of(feed, "line_no", "item_id") == [(n, n) for n in range(1, 801)]
 
 
+def test_splits_may_start_anywhere_in_a_cell_with_line_breaks(spark, tmp_path, split_files):
+    draw = random.Random(8)
+    quoted = ["a\n" * 900, '"\n' * 500, "1,2,3\n" * 400, '","\n,"' * 200, "\n", ",\n,", "x"]
+    texts = [draw.choice([*quoted, '32" waist']) for _ in range(40)]
+    cells = ['"' + text.replace('"', '""') + '"' if text in quoted else text for text in texts]
+    header = ",".join(["email", *(name for name in CELL_NAMES if name != "email")])
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join([header, *(f"{cell},7" for cell in cells)]), newline="")
+    split_files("1k")
+    feed = read_feed_csv(spark, str(path))
+    assert rows_of(feed, "line_no", "email") == list(enumerate(texts, start=1))
+
+    path.write_text(f'{header}\n"cut off,7\n', newline="")
+    with pytest.raises(FeedError, match="ends inside a quoted cell"):
+        read_feed_csv(spark, str(path))
+
+
 def test_a_day_keeps_its_line_numbers(spark, tmp_path):
     days = ["2025-06-15", " 2025-06-16 08:00", "x2025-06-16", "2025-06-16"]
     path = write_csv(tmp_path / "export.csv", [line("12.0", 1, sale_date=day) for day in days])
@@ -92,11 +125,13 @@ def test_absent_columns_are_named(spark, tmp_path):
         read_feed_csv(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(("multiline", "huge"), [(True, False), (True, True), (False, False)])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_blank_rows_are_skipped_short_ones_filled_and_long_ones_refused(
-    spark, tmp_path, ending, multiline
+    spark, tmp_path, split_files, ending, multiline, huge
 ):
+    if huge:
+        split_files("100b")
     path, columns = tmp_path / "export.csv", ("note", *CELL_NAMES)
     header, row = ",".join(columns), ",".join(str(line(1, 1).get(name)) for name in columns)
     path.write_text(ending.join([header, row, "", row.removesuffix(",Spring"), "", ""]), newline="")
@@ -113,6 +148,12 @@ def test_an_id_that_is_no_number_is_an_error(spark, tmp_path):
         read_feed_csv(spark, write_csv(tmp_path / "export.csv", [line("A-1", 1)]))
 
 
+def test_a_parquet_feed_must_have_every_column_too(spark, awkward_shop, tmp_path):
+    open_feed(spark, awkward_shop).drop("email").write.parquet(f"{tmp_path}/feed")
+    with pytest.raises(FeedError, match="lacks the columns email"):
+        FeedSource(f"{tmp_path}/feed", "parquet").lines(spark)
+
+
 @pytest.mark.parametrize("kind", ["csv", "parquet", "landed"])
 def test_absent_source_is_an_error(spark, tmp_path, kind):
     with pytest.raises(FeedError, match="There is no"):
