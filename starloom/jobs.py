@@ -19,6 +19,7 @@ from starloom.sources import landing
 from starloom.streaming import ingest, monitors, sales
 
 _JOBS = (
+    rehearsals.ingest_day,
     rehearsals.ingest_scheduled_days,
     rehearsals.warehouse_first_load,
     rehearsals.ingest_day_quarantine,

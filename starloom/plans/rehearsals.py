@@ -43,10 +43,14 @@ def _load_day(fork: Warehouse, data_dir: str, run_date: str) -> Snapshot:
     return fork.current()
 
 
-def strict_day_star(
-    spark: SparkSession, data_dir: str, run_date: str, source: FeedSource
+def ingest_day(
+    spark: SparkSession, data_dir: str, run_date: str = "20250616", export: str | None = None
 ) -> DataFrame:
-    """The star rows of a date after its strict load, each with the load's ``outcome``."""
+    """The star rows of a date after its strict load, each with the load's ``outcome``.
+
+    The lines come from the CSV files at ``export`` if it is given, else from the stored feed.
+    """
+    source = FeedSource(export, "csv") if export else _feed_in(data_dir)
     fork = Warehouse(spark, data_dir).fork()
     report = ingest.run_scheduled(spark, run_date, source, fork)
     rows = star_of_day(fork.current(), parse_run_date(run_date))

@@ -62,9 +62,11 @@ def _both_ways(lines: DataFrame) -> DataFrame:
     def records(start: int) -> Column:
         return F.count_if(F.expr(f"was_open[{start}] = 0 AND NOT {_IS_BLANK}")).over(in_split)
 
+    unchanged = F.lit([0, 1])
+    effect = F.when(F.col("value").contains('"'), F.array(ends_open(""), ends_open('"')))
     return (
-        _chained(lines.withColumn("open", F.array(ends_open(""), ends_open('"'))), in_split)
-        .withColumn("was_open", F.coalesce(F.lag("open").over(in_split), F.lit([0, 1])))
+        _chained(lines.withColumn("open", effect.otherwise(unchanged)), in_split)
+        .withColumn("was_open", F.coalesce(F.lag("open").over(in_split), unchanged))
         .withColumn("records", F.array(records(0), records(1)))
     )
 

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from starloom.sources.files import Files, TemporaryFolder, literal_path
 
+_WRITE_OPTIONS = {
+    # Without dictionaries a table is written faster, and its size is nearer to that in memory.
+    "parquet.enable.dictionary": False,
+    # Small row groups let many tasks read what few have written.
+    "parquet.block.size": 16 * 2**20,
+}
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,8 +59,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table. ``reader`` hands them to another session."""
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    # Without dictionaries the table is written faster, and its size is nearer to that in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return _read_back(reader or rows.sparkSession, rows, path)
 
 

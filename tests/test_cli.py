@@ -52,6 +52,20 @@ def test_examining_landing_and_loading_a_whole_export(starloom, tmp_path):
     assert starloom("load-all", *landed) == (0, "OK:3; bad lines: 1")
 
 
+def test_a_rehearsal_leaves_the_warehouse_as_it_is(starloom, tmp_path):
+    starloom("init")
+    code, printed = starloom("run", "ingest_day", "--set", f"export={tmp_path}/sales export.csv")
+    assert code == 0 and "8.750000" in printed and "OK:1" in printed
+    assert len(starloom("history")[1].splitlines()) == 1
+
+
+def test_late_lines_reopen_their_day(starloom, tmp_path):
+    arrivals = [line(1, 1), line(2, 2, sale_date="2025-06-10")]
+    feed = ("--source", write_feed(tmp_path / "feed.parquet", arrivals), "--format", "parquet")
+    code, printed = starloom("reload-late", "20250616", "20250616", *feed)
+    assert code == 0 and "2025-06-10" in printed and "2025-06-16" not in printed
+
+
 def test_streaming_an_inbox(spark, starloom, tmp_path):
     for number in (1, 2):
         write_feed(tmp_path / "inbox" / f"{number}.parquet", [line(number, 1)], number)

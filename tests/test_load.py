@@ -104,6 +104,15 @@ def test_quarantine_keeps_raw_lines_once_however_often_the_day_is_loaded(spark,
     assert rows_of(tables["fact_sale_item"], "item_id") == [(1,), (2,)]
 
 
+def test_a_day_of_only_bad_lines_fills_just_the_quarantine(spark, shop_with):
+    source, warehouse = shop_with(line(2, 2, brand="Vinter", total_amount="-1"))
+    before = contents(warehouse.current())
+    ingest.load_day(spark, "20250616", source, warehouse, ErrorMode.QUARANTINE)
+    after = contents(warehouse.current())
+    assert len(after.pop("quarantine")) == 1
+    assert after == before
+
+
 def test_range_equals_daily_loads_down_to_the_ids(spark, awkward_shop, monkeypatch):
     source, by_hand = source_in(awkward_shop), HandLoader(awkward_shop)
     daily, at_once = (Warehouse(spark, awkward_shop).fork() for _ in range(2))
