@@ -36,6 +36,15 @@ def build_session(
     return spark
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some SQL settings. The given one is not changed."""
+    session = spark.newSession()
+    changed_since_start = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (*changed_since_start, *settings.items()):
+        session.conf.set(key, value)
+    return session
+
+
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable]) -> list:
     """Submit independent Spark jobs together and return their results in order.
 

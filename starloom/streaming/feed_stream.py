@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starloom.model import FEED_SCHEMA
 from starloom.operators.upsert import KeyedRows, keyed, matching
 from starloom.operators.winners import best_rows
+from starloom.session import with_settings
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -34,8 +35,12 @@ class FeedStream:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def raw(self) -> DataFrame:
-        reader = self.warehouse.spark.readStream.schema(FEED_SCHEMA)
+    def raw(self, state_stores: int | None = None) -> DataFrame:
+        """The lines as they come. ``state_stores`` replaces the default of one per partition."""
+        spark = self.warehouse.spark
+        if state_stores:
+            spark = with_settings(spark, {"spark.sql.shuffle.partitions": str(state_stores)})
+        reader = spark.readStream.schema(FEED_SCHEMA)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox, recursiveFileLookup=True)

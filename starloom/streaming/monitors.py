@@ -13,6 +13,7 @@ from starloom.operators.upsert import keyed, matching, upsert
 from starloom.operators.winners import LAST_LINE, best_rows, having_ids
 from starloom.session import in_parallel
 from starloom.sources.feed import IS_FAULTY, IS_LATE, sound_lines, typed_lines
+from starloom.sources.files import literal_path
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft
 from starloom.streaming.feed_stream import FeedStream
@@ -23,6 +24,7 @@ PRICE_FINDINGS = "price_findings"
 CUSTOMER_DETAILS = "customer_details"
 CUSTOMER_CHANGES = "customer_changes"
 ALERT_PERCENT = 3
+HEALTH_STATE_STORES = 4
 
 
 def start_feed_health(stream: FeedStream) -> StreamingQuery:
@@ -30,7 +32,7 @@ def start_feed_health(stream: FeedStream) -> StreamingQuery:
 
     There is no watermark, so no line is ever dropped; the state grows by four rows a day.
     """
-    flags = typed_lines(stream.raw()).selectExpr(
+    flags = typed_lines(stream.raw(HEALTH_STATE_STORES)).selectExpr(
         "received_at",
         "sale_date IS NULL AS undated",
         f"{IS_FAULTY} AS faulty",
@@ -126,7 +128,7 @@ def stream_price_mismatches(
 ) -> DataFrame:
     """The lines that disagree with the catalogue, after the whole feed has been streamed."""
     warehouse = replay(spark, data_dir, start_price_check, deliveries)
-    return spark.read.parquet(f"{warehouse.root}/{PRICE_FINDINGS}")
+    return spark.read.parquet(literal_path(f"{warehouse.root}/{PRICE_FINDINGS}"))
 
 
 def stream_customer_changes(

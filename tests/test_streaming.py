@@ -71,6 +71,14 @@ def test_a_crash_neither_loses_nor_doubles_lines(
     assert rows_of(warehouse.current()[table], measure) == [(expected,)]
 
 
+def test_the_health_monitor_keeps_few_state_stores(spark, settings, deliver, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    deliver(monitors.start_feed_health, 1, line(2, 2))
+    stores = (tmp_path / "shop" / "streams" / monitors.FEED_HEALTH).glob("state/0/[0-9]*")
+    assert len(list(stores)) == monitors.HEALTH_STATE_STORES
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_late_line_of_an_older_day_does_not_overwrite(warehouse, deliver):
     deliver(ingest.start_ingest, 1, line(2, 2, original_price="12"), line(None, 2))
     deliver(ingest.start_ingest, 3, line(3, 2, sale_date="2025-06-10", original_price="11"))
