@@ -6,8 +6,8 @@ import pytest
 from starloom.session import build_session
 from tests.awkward_shop import write_awkward_shop
 
-# The jobs are too short here to repay the optimising compiler.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# One JVM compiles the generated code of thousands of short jobs.
+JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
