@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if a load is refused and 2 if it is called wrongly."""
+"""The command line. It exits with 1 on a crash, 2 if called wrongly and 3 if a load is refused."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import JOBS, STREAMS
@@ -224,8 +225,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.action(SparkSession.getActiveSession() or build_session(), args)
     except LoadRefusedError as refusal:
         print(refusal.report)
-        return 1
-    except (ValueError, FileExistsError, MissingTableError) as error:
+        return 3
+    except (ValueError, FileExistsError, MissingTableError, AnalysisException) as error:
         log.error("%s", error)
         return 2
     return 0

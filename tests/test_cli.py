@@ -31,7 +31,7 @@ def test_daily_routine(spark, starloom, tmp_path):
     assert starloom("init") == (0, "")
     assert starloom("load", "20250616") == (0, "OK:1")
     assert starloom("scheduled", "--schedule-date", "20250618") == (0, "NO_DATA")
-    assert starloom("scheduled", "--run-date", "20250617") == (1, "FAILED; bad lines: 1")
+    assert starloom("scheduled", "--run-date", "20250617") == (3, "FAILED; bad lines: 1")
     assert starloom("load", "20250617", "--mode", "quarantine") == (0, "OK:2; bad lines: 1")
     assert starloom("refresh-star")[0] == starloom("compact")[0] == 0
     assert "38.750000" in starloom("sql", "SELECT sum(item_total) FROM vw_sales_star")[1]
@@ -83,6 +83,7 @@ def test_streaming_an_inbox(spark, starloom, tmp_path):
         (["run", "profile_anomalies"], "There is no feed"),
         (["run", "customer_rfm", "--set", "depth=3"], "has no option depth"),
         (["restore", "7"], "has no version 7"),
+        (["sql", "SELECT * FROM nothing"], "cannot be found"),
     ],
 )
 def test_mistakes_are_explained(starloom, caplog, arguments, message):
