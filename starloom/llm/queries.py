@@ -3,14 +3,20 @@
 Each job returns digests in place of long texts, so that two runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.bpe import encode_documents, tokenizer_path
 from starloom.llm.corpus import fold, read_documents, read_table
+from starloom.llm.embedding_dedup import embedding_duplicates
 from starloom.llm.exact_dedup import exact_duplicates
+from starloom.llm.jaccard import jaccard_join
 from starloom.llm.language import fit_language_model, identify_languages
+from starloom.llm.licenses import scan_licenses
 from starloom.llm.packing import pack_documents
+from starloom.llm.pii import find_personal_data
+from starloom.llm.pii_kinds import KINDS
+from starloom.llm.suffix_dedup import remove_repeated_passages
 from starloom.llm.toxicity import fit_toxicity_model, score_toxicity
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -36,6 +42,11 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, folder)).drop("key")
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.95 or more and the group they put it in."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the decoded text."""
     path = tokenizer_path(BYTE_VOCABULARY)
@@ -47,6 +58,25 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of the spans that rules decide, and a list of all spans."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    certain = [kind.name for kind in KINDS if kind.certain]
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels without the fifth that is held out for evaluation."""
     return read_table(spark, folder, "labels").where(fold(5) != 0)
@@ -73,8 +103,31 @@ def packing_layout(spark: SparkSession, folder: str) -> DataFrame:
     return packed_pieces(read_documents(spark, folder)).drop("ids")
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group at a Jaccard similarity of 0.9 over shingles of three words."""
+    found = jaccard_join(read_documents(spark, folder), words=3, threshold=0.9)
+    return found.documents.select("doc_id", "n_shingles", "component_id")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licences it quotes or names and the strictest of their terms."""
+    found = scan_licenses(read_documents(spark, folder))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its predicted language and whether it was held out from training."""
     docs, held_out = read_documents(spark, folder), fold(3).eqNullSafe(1)
     predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it lies in repeats of 200 bytes, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, folder), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
