@@ -23,7 +23,7 @@ _FOLDING = [
 ]
 # Outside Latin, Cyrillic, common punctuation and the basic ideographs, Python and the library may
 # know different versions of Unicode. There the library normalises and splits.
-_UNSETTLED = "[^\x00-ɏЀ-џ‐-‧一-龥]"
+_UNSETTLED = r"[^\x00-\u024f\u0400-\u045f\u2010-\u2027\u4e00-\u9fa5]"
 _ASCII_SPACE = list(b" \t\n\v\f\r")
 # In UTF-8, all other white space starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -130,7 +130,9 @@ class Tokenizer:
         data, offsets = arrays.flat_bytes(column)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[offsets] = True
+        is_cut[offsets] = True
+        before_word = self._starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]
+        is_cut[spaces[before_word]] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._recall(arrays.binary_column(data, cuts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
