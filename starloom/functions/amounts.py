@@ -7,14 +7,16 @@ TOTAL_CENTS = "decimal(38,2)"
 TOTAL_EXACT = "decimal(38,6)"
 # A sale's total agrees with its items if they differ by no more than this.
 TOLERANCE = "0.01"
+GROSS = "CAST(quantity * original_price AS decimal(21,2))"
+NET = "CAST((1 - discount_percent) * original_price * quantity AS decimal(28,6))"
 
 
 def gross() -> Column:
-    return F.expr("CAST(quantity * original_price AS decimal(21,2))")
+    return F.expr(GROSS)
 
 
 def net() -> Column:
-    return F.expr("CAST((1 - discount_percent) * original_price * quantity AS decimal(28,6))")
+    return F.expr(NET)
 
 
 def cost() -> Column:

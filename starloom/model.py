@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from starloom.functions import cells
+from starloom.functions.amounts import GROSS, NET
 from starloom.functions.cells import FRACTION, MONEY
 
 
@@ -59,6 +60,12 @@ NUMERIC_CELLS = ("total_amount", "quantity", "discount_percent", "cost_price", "
 FEED_SCHEMA = ", ".join(
     ["line_no bigint", "received_at timestamp_ntz", *(f"{c.name} {c.raw_type}" for c in CELLS)]
 )
+# Lines from CSV also say which file they are from, and which of their ids were no numbers.
+PROVENANCE = {
+    "source_file": "string",
+    "unreadable_ids": "array<struct<column_name: string, raw_value: string, reason: string>>",
+}
+SOURCE_SCHEMA = ", ".join([FEED_SCHEMA, *map(" ".join, PROVENANCE.items())])
 
 
 @dataclass(frozen=True)
@@ -234,6 +241,27 @@ ENTITIES = (CUSTOMER, PRODUCT, SALE, ITEM)
 
 TABLES = tuple(part.table for part in (*LOOKUPS, *ENTITIES))
 
+STAR_VIEW = "vw_sales_star"
+# What an item needs for a star row, each after the table that refers to it.
+STAR_PARENTS = tuple(
+    part.table for part in (SALE, CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL, PRODUCT, *PRODUCT.lookups)
+)
+STAR_COLUMNS = (
+    *("sale_id", "item_id", "sale_date", "quantity", "discount_percent", "total_amount"),
+    *("discounted", "discount_applied", "unit_price", "gross_amount", "item_total"),
+    *("customer_id", "first_name", "last_name", "email", "gender", "age_range", "signup_date"),
+    *("country_name", "product_id", "product_name", "category_name", "brand_name", "color_name"),
+    *("size_label", "cost_price", "original_price", "channel_name", "campaign_name"),
+)
+_MEASURES = {
+    "discounted": "if(discount_percent > 0, 1, 0)",
+    "discount_applied": "CAST(discount_percent * original_price AS decimal(18,6))",
+    "unit_price": "CAST((1 - discount_percent) * original_price AS decimal(18,6))",
+    "gross_amount": GROSS,
+    "item_total": NET,
+}
+STAR_EXPRESSIONS = tuple(f"{_MEASURES.get(name, name)} AS {name}" for name in STAR_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Reference:

@@ -90,13 +90,16 @@ def with_previous(
     )
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def value_positions(
+    rows: DataFrame, group: Sequence[str], value: str, weight: str = "1"
+) -> DataFrame:
     """One row per group and distinct number: its ``copies`` and its ``last_position``.
 
     Meant for counts and amounts with fixed decimals. A span of 100 then holds a bounded number of
-    distinct values, so the value itself picks the slice and no cuts need to be sampled.
+    distinct values, so the value itself picks the slice and no cuts need to be sampled. A row
+    stands for ``weight`` copies.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("copies"))
+    counts = rows.groupBy(*group, value).agg(F.expr(f"sum({weight}) AS copies"))
     sliced = materialize(counts).withColumn(SLICE, F.expr(f"{value} DIV 100"))
     return totals_across_slices(sliced, group, [value], last_position="copies")
 

@@ -11,19 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import amounts
-from starloom.model import CAMPAIGN, CHANNEL, COUNTRY, CUSTOMER, PRODUCT, Entity, Lookup
+from starloom.model import (
+    CAMPAIGN,
+    CHANNEL,
+    COUNTRY,
+    CUSTOMER,
+    PRODUCT,
+    STAR_EXPRESSIONS,
+    STAR_VIEW,
+    Entity,
+    Lookup,
+)
 from starloom.operators.upsert import keyed, nearby
 from starloom.sources.warehouse import Snapshot, open_tables
 
 SALE_PARENTS = (CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
-STAR_VIEW = "vw_sales_star"
-STAR_COLUMNS = (
-    *("sale_id", "item_id", "sale_date", "quantity", "discount_percent", "total_amount"),
-    *("discounted", "discount_applied", "unit_price", "gross_amount", "item_total"),
-    *("customer_id", "first_name", "last_name", "email", "gender", "age_range", "signup_date"),
-    *("country_name", "product_id", "product_name", "category_name", "brand_name", "color_name"),
-    *("size_label", "cost_price", "original_price", "channel_name", "campaign_name"),
-)
 
 
 def join_parents(
@@ -52,23 +54,19 @@ def with_products(items: DataFrame, tables: Snapshot) -> DataFrame:
     )
 
 
-def star(tables: Snapshot, items: DataFrame | None = None) -> DataFrame:
-    """One row per item that has all its parents; ``items`` restricts it to some stored items.
+def star(
+    tables: Snapshot, items: DataFrame | None = None, sales: DataFrame | None = None
+) -> DataFrame:
+    """One row per item that has all its parents; ``items`` and ``sales`` restrict it to some.
 
     ``total_amount`` belongs to the sale and is repeated on its items, so summing it over-counts.
     """
-    measures = {
-        "discounted": "if(discount_percent > 0, 1, 0)",
-        "discount_applied": "CAST(discount_percent * original_price AS decimal(18,6))",
-        "unit_price": "CAST((1 - discount_percent) * original_price AS decimal(18,6))",
-        "gross_amount": "gross",
-        "item_total": "net",
-    }
     items = tables["fact_sale_item"] if items is None else items
-    sales = join_parents(tables.spread("fact_sale"), tables, *SALE_PARENTS)
+    sales = tables.spread("fact_sale") if sales is None else sales
+    sales = join_parents(sales, tables, *SALE_PARENTS)
     # Products come last, so that a filter on the sale date has thinned out the items by then.
     joined = with_products(items.join(sales, "sale_id"), tables)
-    return joined.selectExpr(*(f"{measures.get(name, name)} AS {name}" for name in STAR_COLUMNS))
+    return joined.selectExpr(*STAR_EXPRESSIONS)
 
 
 def star_of_day(tables: Snapshot, day: date) -> DataFrame:

@@ -5,7 +5,7 @@ its real size, and later steps read only the columns they need.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -63,6 +63,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _read_back(reader or rows.sparkSession, rows, path)
 
 
+def materialize_apart(rows: DataFrame, column: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Compute the rows once, into a table for each plain name in ``column``, which is dropped.
+
+    Spark then knows the size of each, and can broadcast a small one however large the others are.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'tables')}/rows"
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(column).parquet(path)
+    written = Files(rows.sparkSession).names(path)
+    reader = rows.sparkSession.read.schema(rows.drop(column).schema)
+
+    def table(folder: str) -> DataFrame:
+        paths = [literal_path(f"{path}/{folder}")] if folder in written else []
+        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
+
+    return {name: table(f"{column}={name}") for name in names}
+
+
 def save_result(rows: DataFrame, target: str | None) -> DataFrame:
     """Write a job's table to ``target``, which must be new, or else to a scratch folder."""
     if not target:

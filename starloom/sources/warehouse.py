@@ -15,10 +15,12 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import RULES, TABLES
+from starloom.sources.catalog import replace_views, require_schema_name
 from starloom.sources.files import Files, across_cores, literal_path, scanned_path
 from starloom.sources.scratch import scratch_folder
 
 ROWS_PER_FILE = 20_000_000
+SHARED_AS = "catalog_schema"
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -65,12 +67,12 @@ class Snapshot:
 
     def scan(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The rows in some files of a table. Scans are kept, so that files are listed once."""
-        paths = sorted(map(literal_path, paths))
-        if (name, *paths) not in self._scans:
-            rows = self.spark.read.schema(self.tables[name].schema).parquet(*paths)
+        schema, paths = self.tables[name].schema, sorted(map(literal_path, paths))
+        if (schema, *paths) not in self._scans:
+            rows = self.spark.read.schema(schema).parquet(*paths)
             # The limit tells the optimizer that there are no rows, so joins with them fall away.
-            self._scans[name, *paths] = rows if paths else rows.limit(0)
-        return self._scans[name, *paths]
+            self._scans[schema, *paths] = rows if paths else rows.limit(0)
+        return self._scans[schema, *paths]
 
     def has_files(self, name: str) -> bool:
         return name in self and bool(self.tables[name].paths)
@@ -116,6 +118,10 @@ class Draft(Snapshot):
         if name not in self:
             self.create(name, rows.schema.toDDL())
 
+    def widen(self, name: str, rows: DataFrame) -> None:
+        """Give a table the columns of these rows. Its older files read new ones as null."""
+        self.tables[name] = replace(self.tables[name], schema=rows.schema.toDDL())
+
     def create_tables(self) -> None:
         for table in TABLES:
             declared = (rule.declaration for rule in RULES if rule.table is table)
@@ -127,6 +133,10 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, beside=self.tables[name].paths if name in self else [])
 
+    def add_folder(self, name: str, folder: str) -> None:
+        """Let rows that ``Warehouse.write_rows`` wrote join a table."""
+        self.tables[name] = replace(self.tables[name], paths=[*self.tables[name].paths, folder])
+
     def swap(self, name: str, files: set[str], rows: DataFrame) -> None:
         """Put rows in the place of some of a table's files."""
         listed = set(self.tables[name].paths)
@@ -187,8 +197,16 @@ class Warehouse:
     def restore(self, version: int) -> Snapshot:
         """Undo everything after a version by publishing its tables again."""
         old = self.at(version)
-        summary = f"restored version {version}"
-        return self.record(self.latest_version() + 1, old.tables, old.notes, summary)
+        now, summary = self.current(), f"restored version {version}"
+        notes = old.notes | {SHARED_AS: now.notes.get(SHARED_AS)}
+        return self.record(now.version + 1, old.tables, notes, summary)
+
+    def share(self, schema: str) -> Snapshot:
+        """Offer the tables and the star as views in a schema. Every later version renews them."""
+        require_schema_name(schema)
+        draft = self.begin()
+        draft.create_tables()
+        return draft.publish(f"shared as {schema}", **{SHARED_AS: schema})
 
     def fork(self, root: str | None = None) -> "Warehouse":
         """A new warehouse that starts with this one's eleven tables, without copying their files.
@@ -220,7 +238,11 @@ class Warehouse:
             self.storage.create(self._version_path(version), json.dumps(listing, indent=1).encode())
         except FileExistsError as error:
             raise ConcurrentLoadError(f"Version {version} already exists.") from error
-        return Snapshot(self.spark, version, dict(tables), notes)
+        published = Snapshot(self.spark, version, dict(tables), notes)
+        if notes.get(SHARED_AS):
+            empty = {table.name: StoredTable(table.schema, [], []) for table in TABLES}
+            replace_views(self.spark, notes[SHARED_AS], empty | published.tables)
+        return published
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"

@@ -76,10 +76,10 @@ def line(item_id: int | None, sale_id: int | None, **cells) -> dict:
     }
 
 
-def write_feed(path: Path, lines: list[dict], first_line_no: int = 1) -> str:
+def write_feed(path: Path, lines: list[dict], first_line_no: int = 1, without=()) -> str:
     numbered = [{"line_no": n, **cells} for n, cells in enumerate(lines, first_line_no)]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(numbered, FEED_SCHEMA), path)
+    pq.write_table(pa.Table.from_pylist(numbered, FEED_SCHEMA).drop_columns(without), path)
     return str(path)
 
 
