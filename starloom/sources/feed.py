@@ -2,16 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions import cells
-from starloom.model import CELL, CELL_NAMES, CELLS, FEED_SCHEMA, REQUIRED_CELLS, Cell
-from starloom.operators.frames import keep_rows
-from starloom.sources.files import Files, across_cores, literal_path
+from starloom.model import CELL, CELL_NAMES, CELLS, FEED_SCHEMA, PROVENANCE, REQUIRED_CELLS, Cell
+from starloom.operators.frames import keep_rows, union_all
+from starloom.sources.files import Files, across_cores, literal_path, scanned_path
 
 LATE_AFTER_DAYS = 2
 DELAY_DAYS = "datediff(to_date(received_at), sale_date)"
 IS_LATE = f"{DELAY_DAYS} >= {LATE_AFTER_DAYS}"
 
+# Values that no export holds, and that lie outside the range of any Parquet row group.
+_NO_TEXT, _NO_NUMBER = "'\U0010ffff absent'", "-9223372036854775783L"
+_MARKS = {
+    "line_no": _NO_NUMBER,
+    "received_at": "TIMESTAMP_NTZ '9999-12-30 01:02:03.456789'",
+    **{cell.name: _NO_TEXT if cell.reader else _NO_NUMBER for cell in CELLS},
+}
+_IS_MARKED = {name: f"{name} = {mark}" for name, mark in _MARKS.items()}
+_IS_SHORT = " OR ".join(_IS_MARKED.values())
+_ABSENT = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _IS_MARKED.items())
+_SHORTFALL = f"concat(_metadata.file_path, ' lacks the columns ', concat_ws(', ', {_ABSENT}), '.')"
+
 
 class FeedError(ValueError):
     """The source is absent or is not a sales export. Trying again will not help."""
@@ -22,18 +35,39 @@ def require_feed(spark: SparkSession, path: str) -> None:
         raise FeedError(f"There is no feed at {path}.")
 
 
+def marked_schema() -> StructType:
+    """The feed's schema, under which a column that a Parquet file lacks reads as a mark.
+
+    Otherwise it would read as null, and a load would erase its stored values.
+    """
+    marked = StructType()
+    for field in StructType.fromDDL(FEED_SCHEMA):
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _MARKS[field.name]})
+    return marked
+
+
+def with_all_columns(marked: DataFrame) -> DataFrame:
+    """Let a scan or stream under ``marked_schema`` fail at the first file that lacks a column."""
+    checked = marked.where(f"if({_IS_SHORT}, raise_error({_SHORTFALL}), true)")
+    return checked.select([F.col(name).alias(name, metadata={}) for name in _MARKS])
+
+
 def require_columns(spark: SparkSession, path: str) -> None:
-    """A column that a Parquet feed lacks would read as null, and a load would erase its values."""
+    """Check every file of a Parquet feed, in tasks. Footers mostly settle it without a row read."""
     require_feed(spark, path)
-    present = spark.read.parquet(literal_path(path)).columns
-    if absent := [name for name in ("line_no", "received_at", *CELL_NAMES) if name not in present]:
-        raise FeedError(f"{path} lacks the columns {', '.join(absent)}.")
+    marked = spark.read.schema(marked_schema()).parquet(literal_path(path))
+    # Parquet cannot filter on a local time, and would then not filter on anything.
+    arrival = _IS_MARKED["received_at"]
+    others = " OR ".join(test for test in _IS_MARKED.values() if test != arrival)
+    scans = (marked.where(test).selectExpr(_SHORTFALL) for test in (others, arrival))
+    for (shortfall,) in union_all(scans).take(1):
+        raise FeedError(scanned_path(shortfall))
 
 
-def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet feed: line_no, received_at and the 24 cells as exported."""
-    require_feed(spark, path)
-    return spark.read.schema(FEED_SCHEMA).parquet(literal_path(path))
+def read_raw_feed(spark: SparkSession, path: str, schema: str = FEED_SCHEMA) -> DataFrame:
+    """A Parquet feed. Each file must have line_no, received_at and the 24 cells as exported."""
+    require_columns(spark, path)
+    return spark.read.schema(schema).parquet(literal_path(path))
 
 
 def feed_path(data_dir: str) -> str:
@@ -74,14 +108,15 @@ IS_FAULTY = "(" + " OR ".join(map(is_refused, REQUIRED_CELLS)) + ")"
 def typed_lines(feed: DataFrame) -> DataFrame:
     """Replace every cell by its value and add ``status``: undated, faulty or sound.
 
-    The original cells stay at hand in the struct ``raw``.
+    The original cells stay at hand in the struct ``raw``. An id that was no number is a fault.
     """
+    ids_read = "AND unreadable_ids IS NULL" if "unreadable_ids" in feed.columns else ""
     others = [name for name in feed.columns if name not in CELL]
     values = [f"{_compiled_apart(cell)} AS {cell.name}" for cell in CELLS]
     typed = feed.selectExpr(*others, *values, f"struct({', '.join(CELL_NAMES)}) AS raw")
     # The readers belong in the first condition: in a later one they would not be compiled apart.
     status = f"""CASE
-        WHEN sale_date IS NOT NULL AND NOT {IS_FAULTY} THEN 'sound'
+        WHEN sale_date IS NOT NULL AND NOT {IS_FAULTY} {ids_read} THEN 'sound'
         WHEN sale_date IS NOT NULL THEN 'faulty'
         ELSE 'undated'
     END"""
@@ -97,6 +132,12 @@ def _compiled_apart(cell: Cell) -> str:
     return value if cell.reader in (None, cells.as_text) else f"least({value}, {value})"
 
 
+def with_provenance(lines: DataFrame) -> DataFrame:
+    """Add the columns that only lines from CSV have, as nulls where they are absent."""
+    absent = [name for name in PROVENANCE if name not in lines.columns]
+    return lines.withColumns({name: F.lit(None).cast(PROVENANCE[name]) for name in absent})
+
+
 def sound_lines(feed: DataFrame) -> DataFrame:
     """The typed lines that have a date and no faulty cell."""
     return keep_rows(typed_lines(feed), "status = 'sound'").drop("status", "raw")
