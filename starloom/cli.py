@@ -18,7 +18,7 @@ from starloom.plans import ingest, maintenance, star_table
 from starloom.plans.load import ErrorMode, LoadRefusedError
 from starloom.session import build_session
 from starloom.sources.feed import feed_path
-from starloom.sources.landing import land_feed
+from starloom.sources.landing import import_feed, land_feed
 from starloom.sources.source import FORMATS, FeedSource
 from starloom.sources.warehouse import MissingTableError, Warehouse, open_tables
 from starloom.streaming.feed_stream import FeedStream
@@ -65,8 +65,8 @@ def _land(spark: SparkSession, args: Arguments) -> None:
 
 
 def _import_feed(spark: SparkSession, args: Arguments) -> None:
-    """Copy the raw feed beside the tables, where the jobs that examine it look for it."""
-    _source(args).raw(spark).write.parquet(feed_path(args.target))
+    """Add the new lines to the raw feed beside the tables, which the checks and profiles read."""
+    import_feed(_source(args).raw(spark), feed_path(args.target))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -107,6 +107,11 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
     Warehouse(spark, args.target).restore(args.version)
 
 
+def _share(spark: SparkSession, args: Arguments) -> None:
+    """Keep views of the tables and the star in a schema of the catalog, from now on."""
+    Warehouse(spark, args.target).share(args.schema)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query the tables and the view vw_sales_star."""
     tables = open_tables(spark, args.target)
@@ -123,7 +128,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _source(args: Arguments) -> FeedSource:
-    return FeedSource(args.source, args.format)
+    return FeedSource(args.source, args.format, tuple(args.date_format))
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -164,6 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
     target = _with_setting("target", "the folder of the warehouse")
     source = _with_setting("source", "the export: a file, or a folder of files")
     source.add_argument("--format", choices=FORMATS, default="csv")
+    source.add_argument(
+        "--date-format", action="append", default=[], help="a further spelling, such as dd/MM/yyyy"
+    )
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the whole result")
     result.add_argument("--output-format", choices=("parquet", "csv", "json"), default="parquet")
@@ -206,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     changes.add_argument("before", type=int)
     changes.add_argument("after", type=int)
     command(_restore, target).add_argument("version", type=int)
+    command(_share, target).add_argument("schema")
     command(_sql, target, result).add_argument("statement")
     run = command(_run, target, result)
     run.add_argument("job", choices=JOBS, metavar="JOB")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from starloom.functions import cells
 from starloom.model import REQUIRED_CELLS, Cell
-from starloom.sources.feed import is_refused
+from starloom.sources.feed import is_refused, with_provenance
+from starloom.sources.unseen import unseen
 from starloom.sources.warehouse import Draft
 
 QUARANTINE = "quarantine"
@@ -35,9 +36,14 @@ def raw_with_reasons(lines: DataFrame, required: Sequence[Cell] = REQUIRED_CELLS
             'reason', {_reason(cell)}), NULL)"""
         for cell in required
     )
-    return lines.selectExpr("line_no", "raw.*", f"array_compact(array({reasons})) AS reasons")
+    listed = f"concat(coalesce(unreadable_ids, array()), array_compact(array({reasons})))"
+    columns = ("line_no", "raw.*", f"{listed} AS reasons", "source_file")
+    return with_provenance(lines).selectExpr(*columns)
 
 
 def add_once(draft: Draft, name: str, rows: DataFrame) -> None:
-    """Append the rows that a log table does not hold yet, so that a rerun adds none."""
-    draft.append(name, rows.subtract(draft[name]) if draft.has_files(name) else rows)
+    """Append the rows that a log table does not hold yet, even if they were numbered anew."""
+    if draft.has_files(name):
+        draft.widen(name, rows)
+        rows = unseen(rows, draft[name])
+    draft.append(name, rows)

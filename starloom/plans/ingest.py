@@ -6,9 +6,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import keep_rows
 from starloom.period import Period, parse_run_date
 from starloom.plans.load import ErrorMode, LoadRefusedError, LoadReport, load_lines
-from starloom.sources.feed import IS_LATE, FeedError
+from starloom.sources.feed import IS_LATE, FeedError, without_sound_raw
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse
@@ -41,7 +42,8 @@ def load_range(
     """
     period = Period.parse(first_date, last_date)
     with scratch_scope():
-        return load_lines(_warehouse(spark, target), source.lines(spark, period), mode)
+        lines, undated = source.split(spark, period)
+        return load_lines(_warehouse(spark, target), lines, mode, undated=undated)
 
 
 def load_everything(spark: SparkSession, source: FeedSource, target: str | Warehouse) -> LoadReport:
@@ -66,19 +68,18 @@ def load_late_arrivals(
     them with their numbers of ``late_lines`` and of sound ``lines``.
     """
     period = Period.parse(first_arrival, last_arrival)
-    arrived = source.lines(spark).where(F.to_date("received_at") <= period.last)
-    is_trigger = f"{IS_LATE} AND to_date(received_at) >= DATE '{period.first}'"
-    days = materialize(
-        arrived.groupBy("sale_date")
-        .agg(
-            F.expr(f"count_if(status = 'sound' AND {is_trigger}) AS late_lines"),
-            F.expr("count_if(status = 'sound') AS lines"),
-        )
-        .where("late_lines > 0")
-    )
-    lines = arrived.join(days, "sale_date", "left_semi")
+    # Bounds on the plain column reach the scan, so finding the dates reads only these arrivals.
+    start, end = (f"TIMESTAMP_NTZ '{day}'" for day in (period.first, period.last))
+    arrived = source.lines(spark).where(f"received_at < {end} + INTERVAL 1 DAY")
+    recent = arrived.where(f"received_at >= {start}")
+    triggers = keep_rows(recent, f"status = 'sound' AND {IS_LATE}")
+    days = materialize(triggers.groupBy("sale_date").agg(F.count("*").alias("late_lines")))
+    # As literals, the dates prune a landed feed and spare a raw one the parsing of other days.
+    dates = [day.sale_date for day in days.collect()]
+    lines = materialize(without_sound_raw(arrived.where(F.col("sale_date").isin(dates))))
     load_lines(_warehouse(spark, target), lines, ErrorMode.QUARANTINE)
-    return days
+    counts = lines.groupBy("sale_date").agg(F.expr("count_if(status = 'sound') AS lines"))
+    return days.join(counts, "sale_date")
 
 
 def run_scheduled(

@@ -47,13 +47,18 @@ class ErrorMode(StrEnum):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load found. ``version`` is the one it published, if any."""
+    """What a load found. ``version`` is the one it published, if any.
+
+    ``undated_lines`` are those of the whole source that belong to no day. They refuse no load, but
+    many of them mean that the export spells its dates in another way.
+    """
 
     lines: int
     bad_lines: int = 0
     orphan_items: int = 0
     email_clashes: int = 0
     broken_constraints: int = 0
+    undated_lines: int = 0
     version: int | None = None
 
     @property
@@ -73,7 +78,8 @@ class LoadReport:
         return "FAILED" if self.version is None else f"OK:{self.lines}"
 
     def __str__(self) -> str:
-        return "; ".join([self.outcome, *(f"{what}: {n}" for what, n in self.problems.items())])
+        counts = self.problems | {"undated lines in the source": self.undated_lines}
+        return "; ".join([self.outcome, *(f"{what}: {n}" for what, n in counts.items() if n)])
 
 
 class LoadRefusedError(RuntimeError):
@@ -85,19 +91,27 @@ class LoadRefusedError(RuntimeError):
 
 
 def load_lines(
-    warehouse: Warehouse, lines: DataFrame, mode: ErrorMode = ErrorMode.STRICT, audit: bool = False
+    warehouse: Warehouse,
+    lines: DataFrame,
+    mode: ErrorMode = ErrorMode.STRICT,
+    audit: bool = False,
+    undated: DataFrame | None = None,
 ) -> LoadReport:
     """Merge typed lines into the warehouse and publish them as one new version.
 
     A strict load raises ``LoadRefusedError`` before it writes a table. A quarantining load sets bad
     lines and items without a sale aside, in tables of their own, and tolerates shared emails.
     ``audit`` also tests all other constraints on the whole new version before it is published.
+    ``undated`` lines are only counted, for the report.
     """
     strict = ErrorMode(mode) is ErrorMode.STRICT
     with scratch_scope():
-        batch = _read_batch(lines)
-        report = batch.report
+        tasks = [partial(_read_batch, lines), lambda: 0 if undated is None else undated.count()]
+        batch, undated_lines = in_parallel(warehouse.spark, tasks)
+        report = replace(batch.report, undated_lines=undated_lines)
         if not report.lines:
+            if undated_lines:
+                log.warning("Nothing to load, but %d lines have no readable date.", undated_lines)
             return report
         if strict and report.problems:
             raise LoadRefusedError(report)

@@ -24,12 +24,16 @@ ORIGIN = (
 _OPEN_CELL = '"(?:[^"]++|"")*+'
 # Whole cells and then an open one. A quote that does not start a cell is a plain character.
 _ENDS_OPEN = rf'^(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+# A record in which every cell that starts with a quote also ends with the one that closes it.
+_WHOLE_CELL = f'(?:{_OPEN_CELL}"|(?!")[^,]*+)'
+WELL_QUOTED = rf"^(?:{_WHOLE_CELL},)*+{_WHOLE_CELL}\r?\z"
+BAD_QUOTES = "ends inside a quoted cell, or has text after the quote that closes one"
 _IS_BLANK = r"value IN ('', '\r')"
 
 
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, files: Sequence[str], separator: str) -> DataFrame:
     """The text of each non-blank ``record``, with its ``record_no`` from 1 within its ``file``."""
-    lines = spark.read.text([literal_path(file) for file in files], lineSep="\n")
+    lines = spark.read.text([literal_path(file) for file in files], lineSep=separator)
     lines = materialize(_both_ways(lines.selectExpr(*ORIGIN, "value")))
     settled = (
         lines.join(_split_starts(lines), ["file", "split"])
@@ -39,7 +43,7 @@ def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     )
     record = ["file", "received_at", "record_no"]
     pieces = F.sort_array(F.collect_list(F.struct("split", "row_id", "value")))
-    rejoined = F.array_join(pieces["value"], "\n")
+    rejoined = F.array_join(pieces["value"], separator)
     broken = settled.where("NOT is_whole").groupBy(record).agg(rejoined.alias("value"))
     return (
         settled.where("is_whole")
@@ -103,5 +107,5 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         unclosed="min(if(is_last AND open[0] = 1, file, NULL))",
     )
     if found["unclosed"]:
-        raise FeedError(f"{scanned_path(found['unclosed'])} ends inside a quoted cell.")
+        raise FeedError(f"{scanned_path(found['unclosed'])} {BAD_QUOTES}.")
     return splits.select("file", "split", "start", "records_before")

@@ -1,10 +1,7 @@
 """The shop's export: headed UTF-8 CSV files whose columns may come in any order."""
 
-import csv
-import io
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,13 +10,12 @@ from pyspark.sql import functions as F
 from starloom.functions import cells
 from starloom.model import CELL_NAMES, ID_CELLS
 from starloom.operators.frames import join_summary, union_all
-from starloom.session import in_parallel
-from starloom.sources.csv_records import ORIGIN, read_records
+from starloom.sources.csv_headers import files_by_header
+from starloom.sources.csv_records import BAD_QUOTES, ORIGIN, WELL_QUOTED, read_records
 from starloom.sources.feed import FeedError
 from starloom.sources.files import Files, literal_path, scanned_path
 from starloom.sources.scratch import materialize_measured
 
-MAX_HEADER_BYTES = 64 * 1024
 HUGE_FILE_BYTES = 512 * 2**20
 # RFC 4180: a quote is escaped by doubling it; backslashes and padding are data.
 _DIALECT = {
@@ -35,13 +31,13 @@ _PARSER = {
     # Left unset, this is the NUL character, which the parser may then drop from a cell.
     "charToEscapeQuoteEscaping": '"',
 }
-_FLAWS = {"too_long": "a row with more cells than its header", "bad_id": "an id that is no number"}
+_FLAWS = {"bad_quotes": BAD_QUOTES, "too_long": "holds a row with more cells than its header"}
 
 
 class _Layout(NamedTuple):
     columns: tuple[str, ...]
+    line_end: str
     multiline: bool
-    crlf: bool
     huge: bool
 
     @property
@@ -61,7 +57,10 @@ def read_feed_csv(
 
     ``line_no`` counts the rows from 1, by file name and then by row, and ``received_at`` is when
     the file was written. Missing cells are null; blank lines and extra columns are ignored.
-    ``wanted`` keeps only some rows without changing their numbers.
+    ``wanted`` keeps only some rows without changing their numbers. Lines may end in LF, CRLF or CR.
+
+    An id that is no number is null and listed in ``unreadable_ids``, which makes its line faulty.
+    Broken quoting or a surplus cell is a ``FeedError``, since rows can no longer be told apart.
 
     Cells may hold line breaks, so a file is read by one task unless it is huge, and splitting a
     huge one costs a shuffle. ``multiline=False`` promises that they hold none, which avoids both.
@@ -69,24 +68,23 @@ def read_feed_csv(
     layouts = _files_by_layout(spark, path, multiline)
     rows = union_all(_scan(spark, files, layout) for layout, files in layouts.items())
     keep = F.lit(True) if wanted is None else wanted
-    ids = [f"line.{name}" for name in ID_CELLS]
-    bad_id = " OR ".join(f"({c} IS NOT NULL AND {cells.as_id(c)} IS NULL)" for c in ids)
     texts = ", ".join(f"{cells.as_text(name)} AS {name}" for name in CELL_NAMES)
     line = F.when(keep, F.expr(f"struct(received_at, {texts})")).alias("line")
     # Row ids depend on how files are packed into tasks, so they are written before they are used.
     rows, found = materialize_measured(
-        rows.select("file", "split", "row_id", "too_long", line),
-        too_long="min(if(too_long, file, NULL))",
-        bad_id=f"min(if({bad_id}, file, NULL))",
+        rows.select("file", "split", "row_id", *_FLAWS, line),
+        **{flaw: f"min(if({flaw}, file, NULL))" for flaw in _FLAWS},
     )
     for flaw, description in _FLAWS.items():
         if found[flaw]:
-            raise FeedError(f"{scanned_path(found[flaw])} holds {description}.")
+            raise FeedError(f"{scanned_path(found[flaw])} {description}.")
     kept = rows.where("line IS NOT NULL").select("file", "split", "row_id", "line.*")
     return join_summary(kept, _shifts(rows), ["file", "split"]).selectExpr(
         "row_id + shift AS line_no",
         "received_at",
         *(f"{cells.as_id(name)} AS {name}" if name in ID_CELLS else name for name in CELL_NAMES),
+        "source_file",
+        f"{_unreadable_ids()} AS unreadable_ids",
     )
 
 
@@ -100,24 +98,13 @@ def write_feed_csv(
 
 def _files_by_layout(spark: SparkSession, path: str, multiline: bool) -> dict[_Layout, list[str]]:
     """Spark maps CSV columns by position, so only files with the same header are read together."""
-    store = Files(spark)
-    sizes = store.data_files(path)
-    if not sizes:
-        raise FeedError(f"There is no export at {path}.")
-    limit = _bytes_for_one_task(spark, sum(sizes.values()))
-
-    def layout_of(file: str) -> _Layout:
-        start = store.first_bytes(file, MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-        columns = next(csv.reader(io.StringIO(start, newline="")), [])
-        if absent := [name for name in CELL_NAMES if name not in columns]:
-            raise FeedError(f"{file} lacks the columns {', '.join(absent)}.")
-        huge = sizes[file] > limit and not store.is_compressed(file)
-        crlf = start.partition("\n")[0].endswith("\r")
-        return _Layout(tuple(columns), multiline, crlf, huge)
-
+    store, headers = Files(spark), list(files_by_header(spark, path))
+    limit = _bytes_for_one_task(spark, sum(sum(sizes.values()) for _, sizes in headers))
     grouped = defaultdict(list)
-    for file, layout in zip(sizes, in_parallel(spark, [partial(layout_of, f) for f in sizes])):
-        grouped[layout].append(file)
+    for header, sizes in headers:
+        for file, size in sizes.items():
+            huge = size > limit and not store.is_compressed(file)
+            grouped[_Layout(*header, multiline, huge)].append(file)
     return grouped
 
 
@@ -127,9 +114,11 @@ def _bytes_for_one_task(spark: SparkSession, export_bytes: int) -> float:
 
 
 def _scan(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
-    read = _parse_records if layout.multiline and layout.huge else _parse_files
-    return read(spark, files, layout).selectExpr(
+    # Given CR as its separator, the file parser would turn it into LF inside quoted cells.
+    by_records = layout.multiline and (layout.huge or layout.line_end == "\r")
+    return (_parse_records if by_records else _parse_files)(spark, files, layout).selectExpr(
         *("file", "split", "row_id", "received_at"),
+        f"""contains(text, '"') AND text NOT RLIKE r'{WELL_QUOTED}' AS bad_quotes""",
         "surplus IS NOT NULL OR text IS NULL AS too_long",
         *(f"{layout.fields[layout.columns.index(name)]} AS {name}" for name in CELL_NAMES),
     )
@@ -138,7 +127,7 @@ def _scan(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
 def _parse_files(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
     reader = spark.read.schema(layout.schema).options(**_PARSER, multiLine=layout.multiline)
     paths = [literal_path(file) for file in files]
-    if not (layout.multiline and layout.crlf):
+    if not (layout.multiline and layout.line_end == "\r\n"):
         return reader.csv(paths).selectExpr(*ORIGIN, "*")
     # Were CRLF the separator, the parser would also turn it into LF inside quoted cells. So a CR is
     # left on blank rows, and on the last cell unless that is quoted.
@@ -154,13 +143,24 @@ def _parse_files(spark: SparkSession, files: list[str], layout: _Layout) -> Data
 
 def _parse_records(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
     return (
-        read_records(spark, files)
+        read_records(spark, files, separator=layout.line_end[-1])
         .where("record_no > 1")
         .withColumn("parsed", F.from_csv("record", layout.schema, _PARSER))
         .selectExpr("file", "0L AS split", "record_no AS row_id", "received_at", "parsed.*")
     )
 
 
+def _unreadable_ids() -> str:
+    """SQL over cell texts: a reason for each id that is no number, or null if all can be read."""
+    lists = (
+        f"""if({name} IS NOT NULL AND {cells.as_id(name)} IS NULL, array(named_struct(
+            'column_name', '{name}', 'raw_value', {name},
+            'reason', if({cells.is_number(name)}, 'overflow', 'unreadable'))), array())"""
+        for name in ID_CELLS
+    )
+    return f"nullif(concat({', '.join(lists)}), array())"
+
+
 def _shifts(rows: DataFrame) -> DataFrame:
     """Per file split, what turns its consecutive row ids into line numbers."""
     file_name = F.expr("url_decode(replace(file, '+', '%2B'))")
@@ -168,4 +168,5 @@ def _shifts(rows: DataFrame) -> DataFrame:
     splits = rows.groupBy("file", "split").agg(
         F.count("*").alias("rows"), F.max("row_id").alias("last_id")
     )
-    return splits.select("file", "split", (rows_so_far - F.col("last_id")).alias("shift"))
+    shift = (rows_so_far - F.col("last_id")).alias("shift")
+    return splits.select("file", "split", shift, file_name.alias("source_file"))

@@ -69,23 +69,6 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not is_hidden(name))
 
-    def data_files(self, path: str) -> dict[str, int]:
-        """The file itself, or every visible file below a folder, with its bytes."""
-        system, location = self._locate(path)
-        found = {}
-        pending = [location] if system.exists(location) else []
-        while pending:
-            for status in system.listStatus(pending.pop()):
-                entry = status.getPath()
-                name = entry.toString()
-                if is_hidden(name.rpartition("/")[2]):
-                    continue
-                if status.isDirectory():
-                    pending.append(entry)
-                else:
-                    found[name] = status.getLen()
-        return found
-
     def is_compressed(self, path: str) -> bool:
         return self._codecs.getCodec(self._path(path)) is not None
 
@@ -94,14 +77,6 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes())
 
-    def first_bytes(self, path: str, count: int) -> bytes:
-        """The start of a file's content, unpacked if its name says that it is compressed."""
-        system, location = self._locate(path)
-        codec = self._codecs.getCodec(location)
-        with closing(system.open(location)) as stored:
-            with closing(codec.createInputStream(stored) if codec else stored) as stream:
-                return bytes(stream.readNBytes(count))
-
     def create(self, path: str, content: bytes) -> None:
         """Make a new file appear whole. Raises FileExistsError if the name is taken."""
         system, location = self._locate(path)

@@ -2,27 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import CELL_NAMES, FEED_SCHEMA
-from starloom.sources.feed import open_feed, typed_lines, without_sound_raw
+from starloom.model import CELL_NAMES, SOURCE_SCHEMA
+from starloom.sources.feed import (
+    open_feed,
+    read_raw_feed,
+    typed_lines,
+    with_provenance,
+    without_sound_raw,
+)
 from starloom.sources.files import Files, literal_path
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.scratch import scratch_folder, scratch_scope
+from starloom.sources.unseen import continuation
 
 
 def land_feed(feed: DataFrame, path: str) -> None:
-    """Add the lines whose ``line_no`` has not landed yet, so that a rerun only fills gaps.
+    """Add the lines that have not landed yet; ``unseen`` says how they are told apart.
 
-    Undated lines go to the null partition. A peak day is written by several tasks.
+    No landed line is ever lost or doubled, so a rerun only fills gaps. Undated lines go to the null
+    partition. A peak day is written by several tasks.
     """
-    spark = feed.sparkSession
-    if Files(spark).names(path):
-        feed = feed.join(read_landed(spark, path), "line_no", "left_anti")
-    lines = without_sound_raw(typed_lines(feed)).hint("rebalance", "sale_date")
-    lines.write.mode("append").partitionBy("sale_date").parquet(path)
+    spark, lines = feed.sparkSession, without_sound_raw(typed_lines(with_provenance(feed)))
+    with scratch_scope():
+        if Files(spark).names(path):
+            lines = continuation(lines, read_landed(spark, path))
+        by_day = lines.hint("rebalance", "sale_date")
+        by_day.write.mode("append").partitionBy("sale_date").parquet(path)
+
+
+def import_feed(feed: DataFrame, path: str) -> None:
+    """Like ``land_feed``, but keep the lines raw, for the jobs that examine them."""
+    spark, feed = feed.sparkSession, with_provenance(feed)
+    with scratch_scope():
+        if Files(spark).names(path):
+            feed = continuation(feed, read_raw_feed(spark, path, SOURCE_SCHEMA))
+        feed.write.mode("append").parquet(path)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed lines, in the shape of ``typed_lines``."""
-    schema = typed_lines(spark.createDataFrame([], FEED_SCHEMA)).schema
+    schema = typed_lines(spark.createDataFrame([], SOURCE_SCHEMA)).schema
     return spark.read.schema(schema).parquet(literal_path(path)).select(schema.names)
 
 

@@ -5,53 +5,77 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import cells
+from starloom.model import CELLS, SOURCE_SCHEMA
 from starloom.period import Period
-from starloom.sources.feed import (
-    FeedError,
-    read_raw_feed,
-    require_columns,
-    require_feed,
-    typed_lines,
-    value_of,
-)
+from starloom.sources.feed import FeedError, read_raw_feed, require_feed, typed_lines, value_of
 from starloom.sources.feed_csv import read_feed_csv
 from starloom.sources.landing import read_landed
 
 # "csv-lines" is CSV without line breaks inside cells, whose files split without a shuffle.
 RAW_FORMATS = ("csv", "csv-lines", "parquet")
 FORMATS = (*RAW_FORMATS, "landed")
+_DATE_CELLS = tuple(cell.name for cell in CELLS if cell.reader is cells.as_date)
 
 
 @dataclass(frozen=True)
 class FeedSource:
+    """``date_formats`` are Spark patterns, such as dd/MM/yyyy, for dates that are not YYYY-MM-DD.
+
+    They are tried in turn, and the raw feed then shows such dates in the usual form.
+    """
+
     path: str
     format: str = "csv"
+    date_formats: tuple[str, ...] = ()
 
-    def raw(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
-        """The raw lines whose sale date lies in the period; all lines without one."""
-        if self.format not in RAW_FORMATS:
-            raise FeedError(f"A raw feed has one of the formats {', '.join(RAW_FORMATS)}.")
-        wanted = _dated_within(period) if period else F.lit(True)
-        if self.format == "parquet":
-            require_columns(spark, self.path)
-            return read_raw_feed(spark, self.path).where(wanted)
-        return read_feed_csv(spark, self.path, wanted, multiline=self.format == "csv")
+    def raw(self, spark: SparkSession) -> DataFrame:
+        """All raw lines."""
+        return self._raw(spark, F.lit(True))
 
     def lines(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
         """The typed lines whose sale date lies in the period; all lines without one."""
+        if period:
+            return self.split(spark, period)[0]
         if self.format != "landed":
-            return typed_lines(self.raw(spark, period))
+            return typed_lines(self.raw(spark))
+        if self.date_formats:
+            raise FeedError("A landed feed is typed already; date formats belong to its landing.")
         require_feed(spark, self.path)
-        lines = read_landed(spark, self.path)
-        if period:
-            lines = lines.where(F.col("sale_date").between(period.first, period.last))
-        return lines
+        return read_landed(spark, self.path)
+
+    def split(self, spark: SparkSession, period: Period) -> tuple[DataFrame, DataFrame]:
+        """The typed lines of the period, and the undated lines, which no period will ever load.
+
+        Raw lines are picked by their date, so that the cells of other days are never parsed.
+        """
+        if self.format == "landed":
+            lines, day = self.lines(spark), F.col("sale_date")
+            return lines.where(day.between(period.first, period.last)), lines.where(day.isNull())
+        day = self._date("sale_date")
+        within = day.between(period.first, period.last)
+        if period.first == period.last and not self.date_formats:
+            # A plain text test reaches the Parquet scan, which a parsed date cannot.
+            within = F.col("sale_date").contains(period.first.isoformat()) & within
+        raw = self._raw(spark, F.lit(True) if self.format == "parquet" else within | day.isNull())
+        return typed_lines(raw.where(within)), raw.where(day.isNull())
+
+    def _raw(self, spark: SparkSession, wanted: Column) -> DataFrame:
+        if self.format not in RAW_FORMATS:
+            raise FeedError(f"A raw feed has one of the formats {', '.join(RAW_FORMATS)}.")
+        if self.format == "parquet":
+            feed = read_raw_feed(spark, self.path, SOURCE_SCHEMA).where(wanted)
+        else:
+            feed = read_feed_csv(spark, self.path, wanted, multiline=self.format == "csv")
+        if not self.date_formats:
+            return feed
+        return feed.withColumns({name: self._respelled(name) for name in _DATE_CELLS})
 
+    def _date(self, name: str) -> Column:
+        text = F.expr(cells.trimmed(name))
+        others = (F.try_to_date(text, pattern) for pattern in self.date_formats)
+        return F.coalesce(F.expr(value_of(name)), *others)
 
-def _dated_within(period: Period) -> Column:
-    """A filter on the raw feed, so that the cells of other days are never parsed."""
-    within = F.expr(value_of("sale_date")).between(period.first, period.last)
-    if period.first != period.last:
-        return within
-    # A plain text test reaches the Parquet scan, which a parsed date cannot.
-    return F.col("sale_date").contains(period.first.isoformat()) & within
+    def _respelled(self, name: str) -> Column:
+        unusual = F.when(F.expr(value_of(name)).isNull(), self._date(name).cast("string"))
+        return F.coalesce(unusual, name)

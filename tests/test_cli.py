@@ -44,7 +44,7 @@ def test_daily_routine(spark, starloom, tmp_path):
 
 
 def test_examining_landing_and_loading_a_whole_export(starloom, tmp_path):
-    assert starloom("import-feed")[0] == 0
+    assert starloom("import-feed")[0] == starloom("import-feed")[0] == 0
     code, printed = starloom("run", "profile_frequent_values", "--set", "count=1")
     assert code == 0 and "2025-06-17" in printed and "2025-06-16" not in printed
     assert starloom("land", f"{tmp_path}/landed")[0] == 0

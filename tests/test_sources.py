@@ -3,17 +3,27 @@
 import csv
 import gzip
 import random
+import zlib
 from itertools import product
 
 import pytest
 
 from starloom.model import CELL_NAMES
 from starloom.period import Period
-from starloom.sources import feed_csv
-from starloom.sources.feed import FeedError, open_feed, raw_text, read_raw_feed, typed_lines
+from starloom.plans.ingest import load_day, run_scheduled
+from starloom.sources import csv_headers, feed_csv
+from starloom.sources.feed import (
+    FeedError,
+    open_feed,
+    raw_text,
+    read_raw_feed,
+    typed_lines,
+    with_provenance,
+)
 from starloom.sources.feed_csv import read_feed_csv, write_feed_csv
-from starloom.sources.landing import land_feed, read_landed
+from starloom.sources.landing import import_feed, land_feed, read_landed
 from starloom.sources.source import FeedSource
+from starloom.sources.warehouse import Warehouse
 from tests.support import line, rows_of, write_csv, write_feed
 
 AWKWARD_TEXTS = [
@@ -143,9 +153,74 @@ def test_blank_rows_are_skipped_short_ones_filled_and_long_ones_refused(
         read_feed_csv(spark, str(path), multiline=multiline)
 
 
-def test_an_id_that_is_no_number_is_an_error(spark, tmp_path):
-    with pytest.raises(FeedError, match="export.csv holds an id"):
-        read_feed_csv(spark, write_csv(tmp_path / "export.csv", [line("A-1", 1)]))
+@pytest.fixture(params=["small", "huge", "compressed"])
+def export(request, tmp_path, split_files):
+    """Store the text of a CSV file so that it takes one of the reader's routes."""
+
+    def store(text: str) -> str:
+        if request.param == "huge":
+            split_files("20k")
+        packed = request.param == "compressed"
+        path = tmp_path / f"{zlib.crc32(text.encode())}.csv{'.gz' * packed}"
+        path.write_bytes(gzip.compress(text.encode()) if packed else text.encode())
+        return str(path)
+
+    return store
+
+
+def csv_text(*campaigns: str, ending: str = "\n") -> str:
+    """Lines whose last cell is written exactly as given."""
+    rows = [line(n, n, channel_campaigns=text) for n, text in enumerate(campaigns, start=1)]
+    rows = [CELL_NAMES, *([str(row[name]) for name in CELL_NAMES] for row in rows)]
+    return "".join(",".join(row) + ending for row in rows)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_broken_quoting_is_refused_on_every_route(spark, export, ending):
+    for later in ("Spring", '"Spring"'):
+        text = csv_text("Spring", '"Spring', "Spring", later, "Spring", ending=ending)
+        with pytest.raises(FeedError, match="ends inside a quoted cell, or has text after"):
+            read_feed_csv(spark, export(text))
+
+
+def test_a_line_break_breaks_the_promise_of_single_lines(spark, export):
+    with pytest.raises(FeedError, match="ends inside a quoted cell"):
+        read_feed_csv(spark, export(csv_text('"two\nlines"')), multiline=False)
+
+
+def test_lines_may_end_in_cr_on_every_route(spark, export, monkeypatch):
+    monkeypatch.setattr(csv_headers, "MAX_HEADER_BYTES", 2_000)
+    for copies in (1, 100):
+        text = csv_text(*["a", '"b\rc"', '"d\ne"'] * copies, ending="\r")
+        found = rows_of(read_feed_csv(spark, export(text)), "line_no", "channel_campaigns")
+        assert found == list(enumerate(["a", "b\rc", "d\ne"] * copies, start=1))
+
+
+def test_a_header_is_read_to_its_end_on_every_route(spark, export):
+    header, row = csv_text("Spring").splitlines()
+    feed = read_feed_csv(spark, export(f"{'note' * 20_000},{header}\nx,{row}\n"))
+    assert rows_of(feed, "line_no", "item_id", "channel_campaigns") == [(1, 1, "Spring")]
+    for text in ("", f'{header},"a\nnote"\n{row},x\n'):
+        with pytest.raises(FeedError, match="its first line is no header"):
+            read_feed_csv(spark, export(text))
+
+
+def test_a_strict_load_of_a_broken_file_publishes_nothing(spark, export, tmp_path):
+    source, target = FeedSource(export(csv_text("a", '"b', "c"))), f"{tmp_path}/warehouse"
+    with pytest.raises(FeedError):
+        load_day(spark, "20250616", source, target)
+    assert Warehouse(spark, target).versions() == []
+
+
+def test_an_id_that_is_no_number_makes_its_line_faulty(spark, tmp_path):
+    source = FeedSource(write_csv(tmp_path / "export.csv", [line(2, 2), line("A-1", "1e30")]))
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert str(run_scheduled(spark, "20250616", source, warehouse)) == "FAILED; bad lines: 1"
+    assert str(load_day(spark, "20250616", source, warehouse, "quarantine")) == "OK:2; bad lines: 1"
+    tables = warehouse.current()
+    assert rows_of(tables["fact_sale_item"], "item_id") == [(2,)]
+    reasons = [("item_id", "A-1", "unreadable"), ("sale_id", "1e30", "overflow")]
+    assert rows_of(tables["quarantine"], "line_no", "reasons") == [(2, reasons)]
 
 
 def test_a_parquet_feed_must_have_every_column_too(spark, awkward_shop, tmp_path):
@@ -154,6 +229,35 @@ def test_a_parquet_feed_must_have_every_column_too(spark, awkward_shop, tmp_path
         FeedSource(f"{tmp_path}/feed", "parquet").lines(spark)
 
 
+@pytest.mark.parametrize("absent", [["email", "original_price"], ["received_at"], ["sale_id"]])
+def test_every_file_of_a_parquet_feed_is_checked(spark, tmp_path, absent):
+    folder = tmp_path / "sales_feed.parquet"
+    for name in "ac":
+        write_feed(folder / f"{name}.parquet", [line(1, None, email=None, original_price=None)])
+    assert open_feed(spark, str(tmp_path)).count() == 2
+    write_feed(folder / "b.parquet", [line(2, 2)], without=absent)
+    message = f"b.parquet lacks the columns {', '.join(absent)}."
+    with pytest.raises(FeedError, match=message):
+        load_day(spark, "20250616", FeedSource(str(folder), "parquet"), str(tmp_path))
+    with pytest.raises(FeedError, match=message):
+        open_feed(spark, str(tmp_path))
+    assert Warehouse(spark, str(tmp_path)).versions() == []
+
+
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_other_date_spellings_are_counted_until_they_are_named(spark, tmp_path, kind):
+    unusual = line(2, 2, sale_date="2025/06/16", signup_date=" 02.01.2024")
+    lines = [unusual, line(3, 3, sale_date="x")]
+    path = (write_csv if kind == "csv" else write_feed)(tmp_path / "export", lines)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    report = load_day(spark, "20250616", FeedSource(path, kind), warehouse)
+    assert str(report) == "NO_DATA; undated lines in the source: 2"
+    source = FeedSource(path, kind, date_formats=("yyyy/MM/dd", "dd.MM.yyyy"))
+    report = load_day(spark, "20250616", source, warehouse)
+    assert str(report) == "OK:1; undated lines in the source: 1"
+    assert rows_of(warehouse.current()["dim_customer"], "string(signup_date)") == [("2024-01-02",)]
+
+
 @pytest.mark.parametrize("kind", ["csv", "parquet", "landed"])
 def test_absent_source_is_an_error(spark, tmp_path, kind):
     with pytest.raises(FeedError, match="There is no"):
@@ -164,8 +268,48 @@ def test_landing_again_only_fills_gaps(spark, awkward_shop, tmp_path):
     feed, path = open_feed(spark, awkward_shop), str(tmp_path)
     for part in (feed.where("line_no < 700"), feed, feed):
         land_feed(part, path)
-    assert rows_of(read_landed(spark, path).drop("raw")) == rows_of(typed_lines(feed).drop("raw"))
+    expected = typed_lines(with_provenance(feed))
+    assert rows_of(read_landed(spark, path).drop("raw")) == rows_of(expected.drop("raw"))
 
     day = FeedSource(path, "landed").lines(spark, Period.parse("20250616"))
     files = rows_of(day, "input_file_name()")
     assert files and all("sale_date=2025-06-16" in file for (file,) in files)
+
+
+@pytest.mark.parametrize("keep", [land_feed, import_feed])
+def test_successive_exports_neither_lose_nor_double_a_line(spark, tmp_path, keep):
+    def items_after(name: str, *items: int, source: str = "exports") -> list[int]:
+        write_csv(tmp_path / source / name, [line(item, 1) for item in items])
+        keep(read_feed_csv(spark, f"{tmp_path}/{source}"), f"{tmp_path}/kept")
+        kept = rows_of(spark.read.parquet(f"{tmp_path}/kept"), "line_no", "item_id")
+        assert len(dict(kept)) == len(kept)
+        return [item for _, item in kept]
+
+    assert items_after("b.csv", 1, 2, 2) == [1, 2, 2]
+    assert items_after("b.csv", 1, 2, 2) == [1, 2, 2]
+    assert items_after("a.csv", 8, 1) == [1, 2, 2, 8, 1]
+    assert items_after("b.csv", 4, 2, 2, 2) == [1, 2, 2, 8, 1, 4, 2]
+    assert items_after("b.csv", 11, 12, source="later") == [1, 2, 2, 8, 1, 4, 2, 11, 12]
+
+
+def test_a_line_number_that_is_used_again_is_refused(spark, tmp_path):
+    first, second = (write_feed(tmp_path / str(n), [line(n, n)]) for n in (1, 2))
+    land_feed(read_raw_feed(spark, first), f"{tmp_path}/kept")
+    with pytest.raises(FeedError, match="Line 1 differs"):
+        land_feed(read_raw_feed(spark, second), f"{tmp_path}/kept")
+    assert rows_of(read_landed(spark, f"{tmp_path}/kept"), "item_id") == [(1,)]
+
+
+def test_lines_are_set_aside_once_although_their_numbers_shift(spark, tmp_path):
+    warehouse, source = Warehouse(spark, f"{tmp_path}/warehouse"), FeedSource(f"{tmp_path}/exports")
+    faulty, orphan = line(2, 2, quantity="0"), line(3, 3, customer_id=None)
+
+    def set_aside_after(name: str, *lines: dict) -> tuple[int, int]:
+        write_csv(tmp_path / "exports" / name, list(lines))
+        load_day(spark, "20250616", source, warehouse, "quarantine")
+        tables = warehouse.current()
+        return tables["quarantine"].count(), tables["skipped_items"].count()
+
+    assert set_aside_after("b.csv", faulty, faulty, orphan) == (2, 1)
+    assert set_aside_after("a.csv", faulty, line(4, 4)) == (3, 1)
+    assert set_aside_after("b.csv", orphan, faulty, line(5, 5, quantity="x")) == (4, 1)
