@@ -12,12 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.model import FEED_SCHEMA
 from starloom.operators.upsert import KeyedRows, keyed, matching
 from starloom.operators.winners import best_rows
 from starloom.session import with_settings
-from starloom.sources.scratch import scratch_scope
+from starloom.sources.feed import marked_schema, with_all_columns
+from starloom.sources.scratch import materialize_measured, scratch_scope
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
+from starloom.streaming.checkpoints import Checkpoint, StreamMismatchError, last_batch
 
 BatchStep = Callable[[Draft, DataFrame], None]
 
@@ -27,7 +28,8 @@ class FeedStream:
     """Parquet feed files that appear below ``inbox``, and the warehouse that takes the results.
 
     A job works off the files that are there and stops, unless it is given an ``interval`` such as
-    "1 minute". Starting it again resumes where it stopped.
+    "1 minute". Starting it again resumes where it stopped. A file that lacks a column stops it
+    before anything of that batch is published.
     """
 
     inbox: str
@@ -40,37 +42,69 @@ class FeedStream:
         spark = self.warehouse.spark
         if state_stores:
             spark = with_settings(spark, {"spark.sql.shuffle.partitions": str(state_stores)})
-        reader = spark.readStream.schema(FEED_SCHEMA)
+        reader = spark.readStream.schema(marked_schema())
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        return with_all_columns(reader.parquet(self.inbox, recursiveFileLookup=True))
 
     def writer(self, job: str, rows: DataFrame) -> DataStreamWriter:
-        """The checkpoint lies in the warehouse because its batch numbers belong to that one."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.warehouse.root}/streams/{job}"
+        checkpoint = Checkpoint(self.warehouse, job).folder
         return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
     def start(
         self, job: str, rows: DataFrame, step: BatchStep, output_mode: str = "append"
     ) -> StreamingQuery:
         """Let ``step`` apply each batch of the rows to the next version of the warehouse."""
+        notes = self.warehouse.current().notes
+        Checkpoint(self.warehouse, job).require(*_progress(notes, job))
         publish = partial(publish_batch, self.warehouse, job, step)
         return self.writer(job, rows).outputMode(output_mode).foreachBatch(publish).start()
 
+    def start_appending(self, job: str, rows: DataFrame) -> StreamingQuery:
+        """Append the rows to a plain Parquet folder of the job's name in the warehouse."""
+        folder, checkpoint = f"{self.warehouse.root}/{job}", Checkpoint(self.warehouse, job)
+        checkpoint.require(last_batch(self.warehouse, f"{folder}/_spark_metadata"))
+        return self.writer(job, rows).format("parquet").start(folder)
+
+
+def _progress(notes: dict, job: str) -> tuple[int, str | None]:
+    """The last batch that the tables hold, and the query that numbered it."""
+    return notes.get(f"{job}_batch", -1), notes.get(f"{job}_query")
+
 
 def publish_batch(
     warehouse: Warehouse, job: str, step: BatchStep, batch: DataFrame, batch_id: int
 ) -> None:
     """Apply a batch, unless it is a replay of one that was published just before a failure."""
-    draft, note = warehouse.begin(), f"{job}_batch"
-    if batch_id <= draft.notes.get(note, -1):
+    draft, checkpoint = warehouse.begin(), Checkpoint(warehouse, job)
+    published, query_id = _progress(draft.notes, job)
+    checkpoint.require(published, query_id)
+    if batch_id == published:
         # Even a replay is consumed, since Spark commits its own state only as the rows are read.
         batch.write.format("noop").mode("overwrite").save()
         return
     with scratch_scope():
         step(draft, batch)
-    draft.publish(f"streamed batch {batch_id} of {job}", **{note: batch_id})
+    progress = {f"{job}_batch": batch_id, f"{job}_query": checkpoint.query_id()}
+    draft.publish(f"streamed batch {batch_id} of {job}", **progress)
+
+
+def in_line_order(draft: Draft, job: str, batch: DataFrame) -> DataFrame:
+    """The batch as a written table, for a job whose results depend on the order of the lines.
+
+    A line that is not later than all of earlier batches is an error.
+    """
+    note, ends = f"{job}_last_line", {"first": "min(line_no)", "last": "max(line_no)"}
+    lines, found = materialize_measured(batch, draft.spark, **ends)
+    if found["first"] is not None:
+        if note in draft.notes and found["first"] <= draft.notes[note]:
+            raise StreamMismatchError(
+                f"{job} needs its files in line order, "
+                f"but line {found['first']} came after line {draft.notes[note]}."
+            )
+        draft.notes[note] = found["last"]
+    return lines
 
 
 def new_leaders(

@@ -14,9 +14,8 @@ from starloom.operators.winners import LAST_LINE, best_rows, having_ids
 from starloom.session import in_parallel
 from starloom.sources.feed import IS_FAULTY, IS_LATE, sound_lines, typed_lines
 from starloom.sources.files import literal_path
-from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft
-from starloom.streaming.feed_stream import FeedStream
+from starloom.streaming.feed_stream import FeedStream, in_line_order
 from starloom.streaming.replay import DELIVERIES, replay
 
 FEED_HEALTH = "feed_health"
@@ -78,14 +77,13 @@ def start_price_check(stream: FeedStream) -> StreamingQuery:
         )
         .where("finding IS NOT NULL")
     )
-    writer = stream.writer(PRICE_FINDINGS, findings).format("parquet")
-    return writer.start(f"{stream.warehouse.root}/{PRICE_FINDINGS}")
+    return stream.start_appending(PRICE_FINDINGS, findings)
 
 
 def start_customer_log(stream: FeedStream) -> StreamingQuery:
     """Append each change of a customer's email or country to the table ``customer_changes``.
 
-    Customers start as the warehouse has them at the first batch. Files must arrive in line order.
+    Customers start as the warehouse has them at the first batch. A file out of line order stops it.
     """
     lines = having_ids(sound_lines(stream.raw()), "customer_id")
     details = lines.select("line_no", "customer_id", "email", "country")
@@ -94,7 +92,7 @@ def start_customer_log(stream: FeedStream) -> StreamingQuery:
 
 def _log_changes(draft: Draft, batch: DataFrame) -> None:
     key, details = ["customer_id"], ["email", "country"]
-    lines = materialize(batch, draft.spark)
+    lines = in_line_order(draft, CUSTOMER_CHANGES, batch)
     if CUSTOMER_DETAILS not in draft:
         draft.replace(CUSTOMER_DETAILS, as_named(draft, CUSTOMER).select(*key, *details))
     latest = keyed(best_rows(lines, key, LAST_LINE, details), key)

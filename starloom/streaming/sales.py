@@ -18,7 +18,7 @@ from starloom.operators.winners import FIRST_LINE, best_rows, having_ids, line_c
 from starloom.session import in_parallel
 from starloom.sources.feed import sound_lines
 from starloom.sources.warehouse import Draft
-from starloom.streaming.feed_stream import FeedStream, new_leaders
+from starloom.streaming.feed_stream import FeedStream, in_line_order, new_leaders
 from starloom.streaming.replay import DELIVERIES, replay
 
 FIRST_ITEMS = "first_items"
@@ -99,7 +99,7 @@ def _contributions(items: DataFrame, sign: int) -> DataFrame:
 def start_sale_completion(stream: FeedStream) -> StreamingQuery:
     """Track in the table ``sale_completion`` whether a sale's items have reached its total.
 
-    Files must arrive in line order.
+    A file that arrives out of line order stops it.
     """
     items = having_ids(sound_lines(stream.raw()), "sale_id", "item_id").select(
         *SALE_DAY, "item_id", "line_no", "total_amount", amounts.net().alias("net")
@@ -109,8 +109,8 @@ def start_sale_completion(stream: FeedStream) -> StreamingQuery:
 
 def _update_completion(draft: Draft, items: DataFrame) -> None:
     draft.create(SALE_COMPLETION, _COMPLETION_SCHEMA)
-    key = [*SALE_DAY, "item_id"]
-    fresh = keyed(best_rows(items, key, FIRST_LINE, items.columns), key, draft.spark)
+    key, items = [*SALE_DAY, "item_id"], in_line_order(draft, SALE_COMPLETION, items)
+    fresh = keyed(best_rows(items, key, FIRST_LINE, items.columns), key)
     if SALE_ITEMS_SEEN in draft:
         fresh = new_keys_only(draft[SALE_ITEMS_SEEN], fresh)
 

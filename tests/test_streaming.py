@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starloom.jobs import JOBS
+from starloom.jobs import JOBS, STREAMS
 from starloom.plain_sql import plain_sql
 from starloom.session import in_parallel
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import ingest, monitors, sales
+from starloom.streaming.checkpoints import Checkpoint, StreamMismatchError
 from starloom.streaming.feed_stream import FeedStream
 from tests.support import assert_matches_sql, line, rows_of, write_feed, write_shop
 
@@ -100,3 +101,54 @@ def test_the_first_line_wins_even_if_its_file_comes_last(warehouse, deliver):
     deliver(sales.start_first_items, 8, line(2, 2, quantity="8"))
     deliver(sales.start_first_items, 5, line(2, 2, quantity="5"))
     assert rows_of(warehouse.current()[sales.FIRST_ITEMS], "line_no", "quantity") == [(5, 5)]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_file_that_lacks_a_column_stops_the_job(warehouse, tmp_path, job):
+    write_feed(tmp_path / "inbox" / "1.parquet", [line(2, 2)])
+    write_feed(tmp_path / "inbox" / "2.parquet", [line(3, 3)], 2, ["email", "original_price"])
+    message = "2.parquet lacks the columns email, original_price"
+    with pytest.raises(StreamingQueryException, match=message):
+        STREAMS[job](FeedStream(f"{tmp_path}/inbox", warehouse)).awaitTermination()
+    assert warehouse.versions() == []
+
+
+@pytest.fixture
+def lose_checkpoints(monkeypatch, tmp_path):
+    return lambda: monkeypatch.setattr(Checkpoint, "folder", f"{tmp_path}/another checkpoint")
+
+
+@pytest.mark.parametrize("start_job", [sales.start_first_items, monitors.start_price_check])
+def test_a_job_that_lost_its_checkpoint_is_refused(deliver, lose_checkpoints, start_job):
+    deliver(start_job, 1, line(2, 2))
+    lose_checkpoints()
+    with pytest.raises(StreamMismatchError, match="is not the checkpoint that made the results"):
+        deliver(start_job, 2, line(3, 3))
+
+
+def test_the_checkpoint_of_another_query_is_refused(warehouse, deliver, lose_checkpoints):
+    deliver(sales.start_first_items, 1, line(2, 2))
+    lose_checkpoints()
+    deliver(sales.start_first_items, 2, line(3, 3), into=warehouse.fork())
+    with pytest.raises(StreamMismatchError, match="is not the checkpoint that made the results"):
+        deliver(sales.start_first_items, 3, line(4, 4))
+
+
+def test_a_restore_stops_a_job_until_both_agree_again(warehouse, deliver, lose_checkpoints):
+    for number in (1, 2):
+        deliver(sales.start_first_items, number, line(number, 2))
+    warehouse.restore(1)
+    with pytest.raises(StreamMismatchError, match="lack batches 1 to 1"):
+        deliver(sales.start_first_items, 3, line(3, 2))
+    warehouse.restore(0)
+    lose_checkpoints()
+    deliver(sales.start_first_items, 4, line(4, 2))
+    assert rows_of(warehouse.current()[sales.FIRST_ITEMS], "item_id") == [(1,), (2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("start_job", [monitors.start_customer_log, sales.start_sale_completion])
+def test_a_file_out_of_order_stops_the_jobs_that_need_order(warehouse, deliver, start_job):
+    deliver(start_job, 8, line(2, 2))
+    with pytest.raises(StreamingQueryException, match="line 5 came after line 8"):
+        deliver(start_job, 5, line(3, 2, country="Borea"))
+    assert warehouse.versions() == [1]
