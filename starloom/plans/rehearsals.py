@@ -5,7 +5,6 @@ the fork published.
 """
 
 from collections import defaultdict
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,20 +132,35 @@ class _OutageError(RuntimeError):
 
 
 class _StopsBeforeFacts(Warehouse):
+    """Fails at the first fact table or, on a day without facts, just before publishing."""
+
+    def record(self, *version) -> Snapshot:
+        raise _OutageError("publishing")
+
     def write_rows(self, name: str, rows: DataFrame) -> str:
         if any(entity.is_fact and entity.table.name == name for entity in ENTITIES):
             raise _OutageError(name)
         return super().write_rows(name, rows)
 
 
+def _interrupted_load(fork: Warehouse, data_dir: str, run_date: str) -> None:
+    """Start a load and stop it halfway. Only a day without lines has nothing to interrupt."""
+    failing, source = _StopsBeforeFacts(fork.spark, fork.root), _feed_in(data_dir)
+    try:
+        report = ingest.load_day(fork.spark, run_date, source, failing, ErrorMode.QUARANTINE)
+    except _OutageError:
+        return
+    if report.lines:
+        raise RuntimeError(f"The drill could not interrupt the load of {run_date}.")
+
+
 def ingest_restart_after_stop(
     spark: SparkSession, data_dir: str, run_date: str = "20250616"
 ) -> DataFrame:
     """A recovery drill: what readers see after a load stops before its facts, and after a rerun."""
     fork = Warehouse(spark, data_dir).fork()
     stored = fork.current()
-    with suppress(_OutageError):
-        _load_day(_StopsBeforeFacts(spark, fork.root), data_dir, run_date)
+    _interrupted_load(fork, data_dir, run_date)
     stages = {"stopped": fork.current(), "resumed": _load_day(fork, data_dir, run_date)}
     return union_all(
         table_changes(stored, seen).withColumn("stage", F.lit(stage))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import CUSTOMER, ITEM, PRODUCT, REQUIRED_CELLS, SALE, Entity
 from starloom.operators.frames import join_summary, union_all
@@ -18,8 +19,8 @@ from starloom.sources.warehouse import Snapshot, open_tables
 def suggest_cell_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every faulty cell, the value that its id has on a sound line or in the warehouse.
 
-    The sound line is the one a load would keep. ``found_in`` is feed, warehouse, or null if neither
-    knows a value and only the source can repair the cell.
+    The sound line is the one a load would keep, and a stored value that a load would refuse is not
+    offered. ``found_in`` is feed, warehouse, or null if only the source can repair the cell.
     """
     lines = without_sound_raw(typed_lines(open_feed(spark, data_dir)))
     lines, tables = materialize(lines.drop(*CUSTOMER.cells)), open_tables(spark, data_dir)
@@ -32,7 +33,8 @@ def _repairs(lines: DataFrame, tables: Snapshot, entity: Entity) -> DataFrame:
     faulty = lines.where("status <> 'sound'").where(" OR ".join(refused.values()))
     ids = keyed(having_ids(faulty, entity.key).select(entity.key).distinct(), [entity.key])
     fed = latest_winners(matching(lines.where("status = 'sound'"), ids), entity, list(refused))
-    stored = matching(as_named(tables, entity), ids)
+    acceptable = {name: F.expr(f"if({test}, NULL, {name})") for name, test in refused.items()}
+    stored = matching(as_named(tables, entity), ids).withColumns(acceptable)
     known = fed.selectExpr(entity.key, "struct(*) AS fed").join(
         stored.selectExpr(entity.key, "struct(*) AS stored"), entity.key, "full"
     )

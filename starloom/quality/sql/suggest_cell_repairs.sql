@@ -28,6 +28,12 @@ known_rows AS (
 known AS (
     FROM (SELECT found_in, id, COLUMNS(* EXCLUDE (found_in, id))::VARCHAR FROM known_rows)
     UNPIVOT (suggested_value FOR column_name IN (COLUMNS(* EXCLUDE (found_in, id))))
+    WHERE CASE
+        WHEN column_name = 'quantity' THEN TRY_CAST(suggested_value AS INTEGER) >= 1
+        WHEN column_name IN ('total_amount', 'cost_price', 'original_price')
+            THEN TRY_CAST(suggested_value AS DECIMAL(10, 2)) >= 0
+        ELSE true
+    END
 )
 SELECT line_no, column_name, raw_value, suggested_value, found_in
 FROM owned LEFT JOIN known USING (column_name, id)
