@@ -5,7 +5,6 @@ and only failing words are merged exactly.
 """
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import arrays
 from starloom.llm.corpus import doc_id, texts
+from starloom.llm.tasks import Batches, map_batches
 from starloom.llm.tokenizer import Tokenizer
 
 # Large enough for the lookup of remembered phrases to pay off.
@@ -44,7 +44,7 @@ def encode_documents(docs: DataFrame, path: str, round_trip: bool = False) -> Da
     """
     shared = share_tokenizer(docs.sparkSession, path)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in arrays.text_batches(batches, ENCODING_BYTES):
             ids = shared.value.encode(batch["text"])
             columns = {"doc_id": batch["doc_id"], "ids": arrays.list_column(*ids)}
@@ -53,7 +53,7 @@ def encode_documents(docs: DataFrame, path: str, round_trip: bool = False) -> Da
             yield pa.record_batch(columns)
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
-    return texts(docs).mapInArrow(encode, schema)
+    return map_batches(texts(docs), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
@@ -64,7 +64,7 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     """
     shared = share_tokenizer(encoded.sparkSession, path)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _DECODING_ROWS):
                 rows = batch[start : start + _DECODING_ROWS]
@@ -73,4 +73,4 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": rows["doc_id"], "text": text})
 
     ids = F.coalesce(F.col("ids").cast("array<long>"), F.array()).alias("ids")
-    return encoded.select(doc_id(), ids).mapInArrow(decode, "doc_id long, text string")
+    return map_batches(encoded.select(doc_id(), ids), decode, "doc_id long, text string")

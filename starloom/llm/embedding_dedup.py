@@ -18,6 +18,7 @@ from starloom.llm import groups
 from starloom.llm.graph import components, least_reachable, with_roots
 from starloom.llm.quantisation import Quantiser, fit_quantiser, unit
 from starloom.llm.tables import pin, pin_counted
+from starloom.llm.tasks import Batches, map_batches
 
 # Substrings grow with the table so that a bucket holds about this many unrelated vectors.
 BUCKET_ROWS = 32
@@ -92,7 +93,7 @@ def _sample(nodes: DataFrame, count: int, limit: int) -> np.ndarray:
 def _buckets(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
     """Every node's code, in the cells of its bucket in every table."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             for length in np.unique(lengths := batch["length"].to_numpy()):
                 rows = batch.filter(lengths == length)
@@ -103,7 +104,7 @@ def _buckets(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
 
     sized = nodes.select("node", F.size("embedding").alias("length"), "embedding")
     entries = (
-        pin(sized.mapInArrow(encode, "node long, length int, code array<int>"))
+        pin(map_batches(sized, encode, "node long, length int, code array<int>"))
         .selectExpr("*", "posexplode(code) AS (table_no, substring)")
         .selectExpr("xxhash64(length, table_no, substring) AS bucket", "table_no", "node", "code")
     )

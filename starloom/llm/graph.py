@@ -4,7 +4,6 @@ Large-star steps (Kiveris et al., 2014) alternate with a union-find inside every
 the place of the small-star step and settles most groups of duplicates in one or two passes.
 """
 
-from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import pin, pin_counted
+from starloom.llm.tasks import Batches, map_batches
 
 # With Spark's default batch size, a task joins half a million edges at a time.
 _BATCHES_AT_ONCE = 50
@@ -27,7 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
     while True:
         gathered = edges.hint("rebalance", "node").sortWithinPartitions("node")
-        edges = pin(gathered.mapInArrow(_contract, "node long, root long"))
+        edges = pin(map_batches(gathered, _contract, "node long, root long"))
         both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (root, other)")
         unsettled, count = pin_counted(
             both_ways.groupBy("root")
@@ -75,7 +75,7 @@ def spanning_forest(adjacent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return parent[children], children
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Batches) -> Batches:
     for group in batched(batches, _BATCHES_AT_ONCE):
         ends = np.stack([column.to_numpy() for column in pa.concat_batches(group).columns])
         nodes, numbers = np.unique(ends, return_inverse=True)

@@ -1,6 +1,6 @@
 """Bringing rows with equal keys together although one key may hold a third of all rows."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
+from starloom.llm.tasks import Batches, map_batches
 
 UNCOUNTED = 2**31 - 1
 
@@ -20,7 +21,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     ``UNCOUNTED`` if they touch the edge of a batch. It is the same for all rows of a key.
     """
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sift(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             lengths = np.diff(arrays.run_offsets(batch[key].to_numpy()))
             counts = lengths.astype(np.int32)
@@ -30,7 +31,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
     others = [name for name in rows.columns if name != key]
     schema = ", ".join([*map(" ".join, rows.dtypes), "peers int"])
-    return rows.repartitionByRange(key, *others).sortWithinPartitions(key).mapInArrow(sift, schema)
+    ordered = rows.repartitionByRange(key, *others).sortWithinPartitions(key)
+    return map_batches(ordered, sift, schema)
 
 
 def block_count(rows: Column, block_rows: Column | int) -> Column:
@@ -67,7 +69,7 @@ def map_cells(
     Cells are bounded and mostly tiny, so many share a call; ``applyInArrow`` would make one each.
     """
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in _whole_cells(batches):
             offsets = arrays.run_offsets(batch["cell"].to_numpy()).tolist()
             if cells := [slice(a, b) for a, b in zip(offsets, offsets[1:]) if b - a > 1]:
@@ -76,7 +78,7 @@ def map_cells(
     return rows.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(apply, schema)
 
 
-def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Batches:
     unfinished = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*unfinished, batch])

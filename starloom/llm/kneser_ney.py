@@ -6,7 +6,6 @@ rate of an expression only as far as the counts prove one; otherwise a bigram ba
 of its last word, and a word to the rate of all words. The discounted mass is common to both.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import arrays
 from starloom.llm.tables import most_frequent, pin, pin_measured
+from starloom.llm.tasks import Batches, map_batches
 from starloom.sources.scratch import scratch_scope
 
 DISCOUNT = 0.75
@@ -79,7 +79,7 @@ def fit_class_models(labelled: DataFrame, max_entries: int) -> ClassModels:
     broadcast. The counts of all others go into the backoff mass.
     """
     with scratch_scope():
-        partial = labelled.mapInArrow(_count_bigrams, "bigram long, n int, positive int")
+        partial = map_batches(labelled, _count_bigrams, "bigram long, n int, positive int")
         sums = (F.sum(name).alias(name) for name in ("n", "positive"))
         bigrams = pin(partial.groupBy("bigram").agg(*sums))
         # A word continues each of its histories once; the classes divide that one among them.
@@ -99,7 +99,7 @@ def fit_class_models(labelled: DataFrame, max_entries: int) -> ClassModels:
     return _smooth(*(table.to_pandas() for table in tables), totals)
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(batches: Batches) -> Batches:
     for batch in arrays.text_batches(batches, _COUNTING_BYTES):
         parts = []
         for rows in arrays.text_batches([batch]):

@@ -4,7 +4,6 @@ Tasks count n-grams per language and Spark adds the counts up. The matrix of log
 size fixed by the parameters; it is broadcast and multiplied with sparse batches of n-gram counts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.llm import arrays
 from starloom.llm.corpus import texts
 from starloom.llm.tables import pin
+from starloom.llm.tasks import Batches, map_batches
 
 UNDETERMINED = "und"
 _SPACE = ord(" ")
@@ -94,7 +94,7 @@ def fit_language_model(
     More than ``max_languages`` languages are an error, since the model has to fit every executor.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in batches:
             for lang in batch["lang"].unique():
                 column = batch["text"].filter(pc.equal(batch["lang"], lang))
@@ -107,7 +107,7 @@ def fit_language_model(
                     yield pa.record_batch({"lang": names, "bucket": seen, "n": totals[seen]})
 
     labelled = texts(docs.where("lang IS NOT NULL"), F.col("lang").cast("string"))
-    partial = labelled.mapInArrow(count, "lang string, bucket long, n long")
+    partial = map_batches(labelled, count, "lang string, bucket long, n long")
     totals = pin(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
     languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
@@ -130,9 +130,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Batches) -> Batches:
         for batch in arrays.text_batches(batches):
             names, scores = shared.value.predict(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
-    return texts(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return map_batches(texts(docs), predict, "doc_id long, lang_pred string, score double")

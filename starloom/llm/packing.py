@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm import arrays
 from starloom.llm.bpe import ENCODING_BYTES, share_tokenizer
 from starloom.llm.corpus import doc_id, texts
+from starloom.llm.tasks import Batches, map_batches
 
 POOL_PIECES = 2048
 _NUMBERS = ("doc_id", "start", "doc_tokens", "loss_tokens", "length", "sequence_id", "offset")
@@ -67,7 +67,7 @@ def pack_examples(
     gives no rows; other columns are ignored.
     """
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
+    def unpack(batches: Batches) -> Iterator[Example]:
         for batch in batches:
             for name, ids, mask in zip(batch["doc_id"].to_pylist(), batch["ids"], batch["mask"]):
                 bears_loss = np.ones(len(ids), bool)
@@ -79,9 +79,7 @@ def pack_examples(
 
     mask = (F.col(loss_mask) if loss_mask else F.lit(None)).cast("array<boolean>").alias("mask")
     rows = examples.where("ids IS NOT NULL").select(doc_id(), F.col("ids").cast("array<int>"), mask)
-    return _in_fixed_order(rows).mapInArrow(
-        lambda batches: _pack(unpack(batches), limits), from_arrow_schema(_PIECES)
-    )
+    return map_batches(_in_fixed_order(rows), lambda read: _pack(unpack(read), limits), _PIECES)
 
 
 def pack_documents(
@@ -93,16 +91,15 @@ def pack_documents(
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
+    def tokenise(batches: Batches) -> Iterator[Example]:
         for batch in arrays.text_batches(batches, ENCODING_BYTES):
             ids, offsets = shared.value.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             for name, start, end in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):
                 yield name, ids[start:end], None
 
-    return _in_fixed_order(texts(docs)).mapInArrow(
-        lambda batches: _pack(tokenise(batches), limits), from_arrow_schema(_PIECES)
-    )
+    rows = _in_fixed_order(texts(docs))
+    return map_batches(rows, lambda read: _pack(tokenise(read), limits), _PIECES)
 
 
 def place(demands: np.ndarray, limits: Limits) -> list[list[int]]:
@@ -159,7 +156,7 @@ def _sequences(examples: Iterable[Example], limits: Limits) -> Iterator[list[lis
         yield fill(pool)
 
 
-def _pack(examples: Iterable[Example], limits: Limits) -> Iterator[pa.RecordBatch]:
+def _pack(examples: Iterable[Example], limits: Limits) -> Batches:
     sequence_id = TaskContext.get().partitionId() << 32
     for sequences in _sequences(examples, limits):
         rows = []
