@@ -7,9 +7,11 @@ columns may have any name. A null text counts as empty, and bytes that are not U
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import pin_measured
+from starloom.llm.tables import broadcast_if_few, pin_measured
 from starloom.sources.files import across_cores, literal_path
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
@@ -36,7 +38,8 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 def document_key() -> Column:
     """The struct ``key``, which finds a document again even if its id is null or used twice."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    # With nullable fields, as a table has them, a join needs no cast and so no further shuffle.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(KEY_TYPE).alias("key")
 
 
 def fold(folds: int) -> Column:
@@ -51,7 +54,10 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     text, at most one stays.
     """
     per_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    affected, found = pin_measured(per_key.where("NOT kept OR n > 1"), repeated="count_if(kept)")
+    affected, found = pin_measured(
+        per_key.where("NOT kept OR n > 1"), count="count(*)", repeated="count_if(kept)"
+    )
+    affected = broadcast_if_few(affected, found["count"])
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     staying = rows.join(affected, "key", "left_anti")
     if found["repeated"]:

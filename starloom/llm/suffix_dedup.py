@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays, suffixes
-from starloom.llm.corpus import document_key, texts
+from starloom.llm.corpus import KEY_TYPE, document_key, texts
 from starloom.llm.groups import repeated_keys
 from starloom.llm.suffixes import Runs
-from starloom.llm.tables import pin, pin_measured
+from starloom.llm.tables import narrowed, pin, pin_measured
+from starloom.llm.tasks import Batches, map_batches
 from starloom.operators.frames import union_all
 
 MAX_WINDOW = 2**15
-_KEY = "key struct<doc_id: long, text_hash: long>"
+_KEY = f"key {KEY_TYPE}"
 _RUNS = f"{_KEY}, start int, lead int, bytes binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -51,15 +52,17 @@ def remove_repeated_passages(
     entries = anchors.selectExpr("inline(arrays_zip(hash, place))", "key", "copy")
     shared, found = pin_measured(
         repeated_keys(entries, "hash").groupBy("key").agg(F.collect_set("place").alias("places")),
+        documents="count(*)",
         runs="coalesce(sum(size(places)), 0)",
     )
-    runs = _cut_runs(_at_most_twice(keyed).join(shared, "key"), min_bytes)
+    suspects = _at_most_twice(narrowed(keyed, "key", shared, found["documents"]))
+    runs = _cut_runs(suspects.join(shared, "key"), min_bytes)
     spans = [anchors.selectExpr("key", "explode(echoes) AS span")]
     spans += _search(runs, found["runs"], min_bytes, bucket_size)
     per_document = pin(union_all(spans).groupBy("key").agg(F.collect_set("span").alias("spans")))
     marked = keyed.join(per_document, "key", "left")
     marked = marked.selectExpr("key.doc_id", "text", "coalesce(spans, array()) AS spans")
-    return marked.mapInArrow(_remove, _RESULT)
+    return map_batches(marked, _remove, _RESULT)
 
 
 def _at_most_twice(keyed: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def _anchors(keyed: DataFrame, window: int) -> DataFrame:
     A place packs a run's start, its windows and the bytes before its core; a span, start and end.
     """
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Batches) -> Batches:
         finder = suffixes.AnchorFinder(window)
         for batch in arrays.text_batches(batches):
             data, offsets = arrays.flat_bytes(batch["text"])
@@ -93,7 +96,7 @@ def _anchors(keyed: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    return keyed.mapInArrow(find, f"{_KEY}, hash array<long>, place array<long>, echoes array<long>")
+    return map_batches(keyed, find, f"{_KEY}, hash array<long>, place array<long>, echoes array<long>")
 
 
 def _spans(found: list[Runs], shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +121,7 @@ def _as_rows(runs: Runs, keys: pa.Array, shifts: np.ndarray) -> dict[str, pa.Arr
 def _cut_runs(placed: DataFrame, window: int) -> DataFrame:
     """A row with the bytes of each listed run."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in arrays.text_batches(batches):
             data, offsets = arrays.flat_bytes(batch["text"])
             places = batch["places"].flatten().to_numpy()
@@ -128,7 +131,7 @@ def _cut_runs(placed: DataFrame, window: int) -> DataFrame:
             runs = Runs(data, window, suffixes.first_span(window), row, start, count, core)
             yield pa.record_batch(_as_rows(runs, batch["key"], -offsets))
 
-    return placed.mapInArrow(cut, _RUNS)
+    return map_batches(placed, cut, _RUNS)
 
 
 def _search(runs: DataFrame, count: int, window: int, bucket_size: int) -> Iterator[DataFrame]:
@@ -155,7 +158,7 @@ def _in_buckets(runs: DataFrame, buckets: int, leading_bytes: int) -> DataFrame:
 def _search_buckets(ranged: DataFrame, window: int, span: int, bounded: bool) -> DataFrame:
     """Rows with a repeated ``span`` and, if the bucket has neighbours, its halved boundary runs."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         if not (parts := list(filter(len, batches))):
             return
         bucket = pa.concat_batches(parts)
@@ -170,10 +173,10 @@ def _search_buckets(ranged: DataFrame, window: int, span: int, bounded: bool) ->
         tables = [pa.table(passed_on), pa.table({"key": bucket["key"].take(rows), "span": spans})]
         yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
-    return ranged.mapInArrow(search, f"{_RUNS}, span long")
+    return map_batches(ranged, search, f"{_RUNS}, span long")
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Batches) -> Batches:
     for batch in arrays.text_batches(batches, 2**22):
         data, offsets = arrays.flat_bytes(batch["text"])
         spans = batch["spans"].flatten().to_numpy()

@@ -27,12 +27,12 @@ def multikey_ranks(keys: np.ndarray) -> np.ndarray:
     partitions split in one step. Rows equal to the pivot go on to their next eight bytes.
     """
     count = len(keys)
-    words = np.pad(keys, ((0, 0), (0, -keys.shape[1] % 8))).view(">u8").astype(np.uint64)
+    words = np.pad(keys, ((0, 0), (0, -keys.shape[1] % 8))).view(">u8")
     ranks, pivots = np.zeros(count, np.int64), np.empty(count, np.uint64)
     rows = np.random.default_rng(0).permutation(count)
     depth = np.zeros(count, np.int64)
     while len(rows):
-        partition, word = ranks[rows], words[rows, depth]
+        partition, word = ranks[rows], words[rows, depth].astype(np.uint64)
         pivots[partition] = word
         below, equal = word < pivots[partition], word == pivots[partition]
         n_below = np.bincount(partition[below], minlength=count)[partition]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.sources.scratch import materialize_measured
 
+MAX_BROADCAST_ROWS = 2_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +35,25 @@ def pin(rows: DataFrame) -> DataFrame:
     return pin_counted(rows)[0]
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Spare a join with this many short rows its shuffle, unless they are too many for that."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+
+
+def narrowed(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """Drop, before they are shuffled, most rows whose ``key`` none of ``count`` wanted rows has.
+
+    The keys are broadcast as a Bloom filter of at most ``MAX_BROADCAST_ROWS`` words. With more keys
+    than that holds, it only lets more rows through.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(min(count // 4 + 1, MAX_BROADCAST_ROWS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {n} & 63))" for n in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
     """At most ``limit`` rows with the highest ``count``. Equal counts stay or go together.
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from starloom.llm import arrays
 from starloom.llm.corpus import doc_id, texts, whole_text
 from starloom.llm.kneser_ney import ClassModels, fit_class_models
-from starloom.llm.tables import pin_counted
+from starloom.llm.tables import broadcast_if_few, pin_counted
+from starloom.llm.tasks import prepare_session
 
-MAX_BROADCAST_LABELS = 4_000_000
 # For calibration, margins are counted in steps of this width, and beyond this reach as equal.
 _MARGIN_STEP, _MARGIN_REACH = 0.001, 5.0
 
@@ -48,9 +48,7 @@ def fit_toxicity_model(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     label = F.max(F.col("toxic").cast("boolean")).cast("int").alias("label")
-    known, count = pin_counted(known.groupBy(doc_id()).agg(label))
-    if count <= MAX_BROADCAST_LABELS:
-        known = F.broadcast(known)
+    known = broadcast_if_few(*pin_counted(known.groupBy(doc_id()).agg(label)))
     labelled = texts(docs).join(known, "doc_id").select("text", "label")
     likelihoods = _likelihoods(docs.sparkSession, fit_class_models(labelled, max_entries))
     return ToxicityModel(likelihoods, *_calibrate(labelled, likelihoods))
@@ -81,6 +79,7 @@ def _margin(likelihoods: Column) -> Column:
 
 def _likelihoods(spark: SparkSession, models: ClassModels) -> Callable[[Column], Column]:
     shared = spark.sparkContext.broadcast(models)
+    prepare_session(spark)
 
     @F.arrow_udf("n_words long, log_ordinary double, log_toxic double")
     def likelihoods(column: pa.Array) -> pa.Array:
