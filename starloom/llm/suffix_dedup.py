@@ -108,7 +108,8 @@ def _spans(found: list[Runs], shifts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _as_rows(runs: Runs, keys: pa.Array, shifts: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-    content = runs.data.data
+    # Not a memoryview: Arrow never releases those, nor the batch that they look into.
+    content = runs.data.tobytes()
     ends = (runs.start + runs.lengths).tolist()
     return {
         "key": keys.take(runs.row),
