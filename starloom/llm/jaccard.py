@@ -12,7 +12,6 @@ of near copies at linear cost. A second tests every pair that is then still in d
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,13 +21,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm import arrays, groups
 from starloom.llm.corpus import document_key, keep_documents, texts
 from starloom.llm.graph import components, spanning_forest, with_roots
 from starloom.llm.shingles import Similarity, bitmap, overlap, overlap_bounds, shingle_sets
-from starloom.llm.tables import most_frequent, pin, pin_counted
+from starloom.llm.tables import most_frequent, narrowed, pin, pin_counted
+from starloom.llm.tasks import Batches, map_batches
 from starloom.sources.scratch import scratch_scope
 
 BAND_RATIO = 1.5
@@ -42,12 +41,17 @@ _SIGNATURES = pa.schema(
         "key": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}),
         "size": pa.int64(),
         "digest": pa.binary(),
-        "bitmap": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "spare": pa.int32(),
         "bands": pa.list_(pa.int32()),
     }
 )
+_SETS = pa.schema(
+    {
+        **dict.fromkeys(["node", "set_id", "size"], pa.int64()),
+        **dict.fromkeys(["bitmap", "shingles"], pa.binary()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -75,11 +79,11 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Jac
     signatures = pin(_signatures(keyed, similarity))
     nodes = pin(_distinct_sets(signatures))
     members = pin(_tile_members(nodes))
-    sets = pin(_sets_of(nodes.join(members.select("node").distinct(), "node"), keyed, words))
+    sets = pin(_sets_of(nodes.join(members, "node", "left_semi"), keyed, words))
 
-    links = pin(_verify(_screen(_own_blocks(members), nodes, similarity, True), sets, similarity))
+    links = pin(_verify(_screen(_own_blocks(members), sets, similarity, True), sets, similarity))
     roots = pin(components(links.drop("jaccard")))
-    remaining = _screen(_unsettled_blocks(members, roots), nodes, similarity, False)
+    remaining = _screen(_unsettled_blocks(members, roots), sets, similarity, False)
     late_links, count = pin_counted(_verify(remaining, sets, similarity))
     if count:
         roots = pin(components(roots.union(late_links.drop("jaccard"))))
@@ -115,7 +119,7 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _frequent_shingles(keyed: DataFrame, words: int) -> tuple[pd.Index, np.ndarray]:
     """The shingles that most documents have, and their counts followed by a 0 for all others."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in arrays.text_batches(batches, _COUNTING_BYTES):
             parts = (shingle_sets(rows["text"], words) for rows in arrays.text_batches([batch]))
             found = np.concatenate([np.concatenate(sets) for sets in parts])
@@ -124,7 +128,7 @@ def _frequent_shingles(keyed: DataFrame, words: int) -> tuple[pd.Index, np.ndarr
             yield pa.record_batch({"shingle": shingles, "n": counts + 2})
 
     with scratch_scope():
-        partial = keyed.select("text").mapInArrow(count, "shingle long, n long")
+        partial = map_batches(keyed.select("text"), count, "shingle long, n long")
         totals = pin(partial.groupBy("shingle").agg(F.sum("n").alias("n")))
         ranked = most_frequent(totals, "n", RANKED_SHINGLES).toArrow()
     return pd.Index(ranked["shingle"].to_numpy()), np.append(ranked["n"].to_numpy(), 0)
@@ -141,9 +145,9 @@ def _signatures(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         rarest = frequencies.argsort(kind="stable")[: similarity.prefix_length(size)]
         bands = range(band(similarity.least_overlap(size)), band(size) + 1)
         digest, spare = xxhash.xxh3_128_digest(shingles), similarity.spare_shingles(size)
-        return size, digest, bitmap(shingles), shingles[rarest], spare, list(bands)
+        return size, digest, shingles[rarest], spare, list(bands)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Batches) -> Batches:
         frequent, counts = shared.value
         for batch in arrays.text_batches(batches):
             sets = shingle_sets(batch["text"], similarity.words)
@@ -152,7 +156,7 @@ def _signatures(keyed: DataFrame, similarity: Similarity) -> DataFrame:
             columns = map(list, zip(*map(describe, sets, per_set)))
             yield pa.record_batch([batch["key"], *columns], schema=_SIGNATURES)
 
-    return keyed.mapInArrow(sign, from_arrow_schema(_SIGNATURES))
+    return map_batches(keyed, sign, _SIGNATURES)
 
 
 def _distinct_sets(signatures: DataFrame) -> DataFrame:
@@ -226,7 +230,7 @@ def _unsettled_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
     return groups.in_cells(blocks, "tile", F.when(inside, outer).otherwise(outer + inner))
 
 
-def _screen(cells: DataFrame, nodes: DataFrame, similarity: Similarity, forest: bool) -> DataFrame:
+def _screen(cells: DataFrame, sets: DataFrame, similarity: Similarity, forest: bool) -> DataFrame:
     """The pairs of nodes that their bitmaps do not rule out, or just a spanning forest of them."""
 
     def screen(batch: pa.RecordBatch, slices: list[slice]) -> pa.RecordBatch:
@@ -243,25 +247,26 @@ def _screen(cells: DataFrame, nodes: DataFrame, similarity: Similarity, forest:
         found = pd.DataFrame(np.sort(np.vstack(pairs), axis=1)).drop_duplicates()
         return pa.record_batch({"node": found[0].to_numpy(), "other_node": found[1].to_numpy()})
 
-    rows = cells.join(nodes, "node").select("cell", "node", "side", "component", "size", "bitmap")
+    rows = cells.join(sets, "node").select("cell", "node", "side", "component", "size", "bitmap")
     return groups.map_cells(rows, screen, "node long, other_node long").distinct()
 
 
 def _sets_of(nodes: DataFrame, keyed: DataFrame, words: int) -> DataFrame:
-    """The sorted sets of the nodes that need them; making these again beats storing all."""
+    """Sorted sets and bitmaps of the nodes that share a tile. Making these again beats storing all."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingle(batches: Batches) -> Batches:
         for batch in arrays.text_batches(batches):
-            sets = [found.tobytes() for found in shingle_sets(batch["text"], words)]
-            yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+            sets = shingle_sets(batch["text"], words)
+            columns = (list(map(form, sets)) for form in (len, bitmap, np.ndarray.tobytes))
+            yield pa.record_batch([batch["node"], batch["set_id"], *columns], schema=_SETS)
 
-    wanted = keyed.join(pin(nodes.select("key", "node")), "key")
-    wanted = wanted.selectExpr("node", "key.doc_id AS set_id", "text").dropDuplicates(["node"])
-    return wanted.mapInArrow(shingle, "node long, set_id long, shingles binary")
+    wanted, count = pin_counted(nodes.select("key", "node"))
+    rows = narrowed(keyed, "key", wanted, count).dropDuplicates(["key"]).join(wanted, "key")
+    return map_batches(rows.selectExpr("node", "key.doc_id AS set_id", "text"), shingle, _SETS)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def intersect(batches: Batches) -> Batches:
         for batch in batches:
             sides = [
                 [np.frombuffer(value.as_buffer(), np.int64) for value in batch[name]]
@@ -273,6 +278,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
             tested = batch.select(["set_id", "other_set_id"]).append_column("jaccard", jaccard)
             yield tested.filter(similarity.links(common, *sizes))
 
-    others = sets.toDF(*(f"other_{name}" for name in sets.columns))
-    loaded = pairs.join(sets, "node").join(others, "other_node").drop("node", "other_node")
-    return loaded.mapInArrow(intersect, "set_id long, other_set_id long, jaccard double")
+    pairs, count = pin_counted(pairs)
+    loaded = pairs
+    for side in ("", "other_"):
+        own = sets.selectExpr(*(f"{name} AS {side}{name}" for name in ("node", "set_id", "shingles")))
+        # Were the pairs broadcast, all those of a group's hub would meet in the task that reads it.
+        own = narrowed(own, f"{side}node", pairs, count).hint("merge")
+        loaded = loaded.join(own, f"{side}node")
+    return map_batches(loaded, intersect, "set_id long, other_set_id long, jaccard double")
