@@ -43,10 +43,12 @@ def email_clashes(customers: DataFrame, tables: Snapshot, per: Sequence[str] = (
     """Count the incoming customers who share an email once they replace their stored rows.
 
     Each group of ``per`` columns is judged alone and holds a customer once. Holders are counted,
-    never paired, so a placeholder address costs no more than any other.
+    never paired, so a placeholder address costs no more than any other. Only stored customers with
+    an incoming id or address are looked at.
     """
     stored = tables["dim_customer"].where("email IS NOT NULL")
-    old_emails = stored.selectExpr("customer_id", "email AS old_email")
+    replaced = stored.join(customers.select("customer_id"), "customer_id", "left_semi")
+    old_emails = replaced.selectExpr("customer_id", "email AS old_email")
     moves = (
         customers.join(old_emails, "customer_id", "left")
         .selectExpr(*per, "stack(2, email, 1, old_email, -1) AS (email, change)")
@@ -54,7 +56,8 @@ def email_clashes(customers: DataFrame, tables: Snapshot, per: Sequence[str] = (
         .groupBy(*per, "email")
         .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS incoming"))
     )
-    holders = stored.groupBy("email").agg(F.count("*").alias("holders"))
+    contested = stored.join(customers.select("email").distinct(), "email", "left_semi")
+    holders = contested.groupBy("email").agg(F.count("*").alias("holders"))
     clashing = "if(coalesce(holders, 0) + change > 1, incoming, 0)"
     return (
         moves.join(holders, "email", "left")

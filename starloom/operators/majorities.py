@@ -1,24 +1,21 @@
 """Exact counts of the lines that agree with their group's most frequent value, for many columns.
 
-A ``groupBy`` would shuffle every line once per grouping and column. Here it is shuffled once per
-grouping, into ranges sorted by group. A task then settles the groups that lie wholly within one
-chunk of its rows. Only those at the edges of a chunk, which is where a huge group always lies, send
-their value counts on to be added up.
+One ``groupBy`` would shuffle every line once per grouping and column. Here texts first become
+numbers, and a line alone in its group, which agrees on everything, is only counted. The lines of a
+small group are shuffled once, whole, and taken apart afterwards. Those of a large group are taken
+apart first, so that partial aggregation shrinks them and their values spread them over the tasks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType
 
-from starloom.operators.frames import text_array
+from starloom.operators.frames import stacked, text_array
+from starloom.sources.scratch import materialize, materialize_apart
 
-BATCHES_PER_CHUNK = 10
-_COUNTS_SCHEMA = "grouping_no int, label string, column_no int, value string, lines bigint"
+LARGE_GROUP_LINES = 20_000
 
 
 def majority_lines(lines: DataFrame, groupings: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -27,75 +24,52 @@ def majority_lines(lines: DataFrame, groupings: Sequence[str], columns: Sequence
     Each of the ``groupings`` is a column to group by; lines on which it is null are left out. In
     ``columns`` null is a value like any other.
     """
-    copies = (
-        f"struct({number} AS grouping_no, string({name}) AS label, cells)"
-        for number, name in enumerate(groupings)
-    )
-    # The hash comes first because it sorts fast and mixes the groupings evenly.
-    group = ["hash", "grouping_no", "label"]
+    coded = _as_numbers(lines.select(list(dict.fromkeys([*groupings, *columns]))))
+    labels = (f"struct({n} AS grouping_no, {name} AS label)" for n, name in enumerate(groupings))
+    members = coded.selectExpr(
+        f"inline(array({', '.join(labels)}))", f"array({', '.join(columns)}) AS cells"
+    ).where("label IS NOT NULL")
+    group = ["grouping_no", "label"]
+    kind = f"if(count = 1, 'single', if(count > {LARGE_GROUP_LINES}, 'large', 'small')) AS kind"
+    sized = members.groupBy(group).count().selectExpr(*group, kind)
+    groups = materialize_apart(sized, "kind", ("single", "small", "large"))
+
+    def majorities(rows: DataFrame) -> DataFrame:
+        values = rows.selectExpr(*group, "posexplode(cells) AS (column_no, value)")
+        counts = values.groupBy(*group, "column_no", "value").count()
+        return counts.groupBy(*group, "column_no").agg(F.max("count").alias("count")).drop("label")
+
+    small = members.join(groups["large"], group, "left_anti").join(groups["small"], group, "semi")
+    every_column = f"explode(sequence(0, {len(columns) - 1})) AS column_no"
+    singles = groups["single"].groupBy("grouping_no").count().selectExpr("*", every_column)
     return (
-        lines.withColumn("cells", F.expr(_packed(columns)))
-        .selectExpr(f"inline(array({', '.join(copies)}))", "line_no")
-        .where("label IS NOT NULL")
-        .withColumn("hash", F.xxhash64("grouping_no", "label"))
-        .repartitionByRange(*group, "line_no")
-        .sortWithinPartitions(*group)
-        .select("grouping_no", "label", "cells")
-        .mapInArrow(_chunk_counter(), _COUNTS_SCHEMA)
-        .groupBy("grouping_no", "column_no", "label", "value")
-        .agg(F.sum("lines").alias("lines"))
-        .groupBy("grouping_no", "column_no", "label")
-        .agg(F.max("lines").alias("lines"))
+        majorities(small.repartition(*group))
+        .unionByName(majorities(members.join(groups["large"], group, "semi")))
+        .unionByName(singles)
         .groupBy(
             F.expr(f"{text_array(groupings)}[grouping_no] AS grouping"),
             F.expr(f"{text_array(columns)}[column_no] AS column_name"),
         )
-        .agg(F.sum("lines").alias("lines"))
+        .agg(F.sum("count").alias("lines"))
     )
 
 
-def _packed(columns: Sequence[str]) -> str:
-    """SQL for all values in one text, which is cheaper to move. Escaping keeps them distinct."""
-    escaped = (f"replace(replace(string({name}), '%', '%25'), '|', '%7C')" for name in columns)
-    return "concat_ws('|', " + ", ".join(f"coalesce({text}, '%')" for text in escaped) + ")"
-
-
-def _chunk_counter() -> Callable:
-    """The task function. As a closure it needs no code of this package on the executors."""
-
-    def counts(column_no: int, grouping_nos, labels, values, lines) -> pa.RecordBatch:
-        arrays = [grouping_nos, labels, np.full(len(lines), column_no, np.int32), values, lines]
-        return pa.record_batch(arrays, ["grouping_no", "label", "column_no", "value", "lines"])
-
-    def count_values(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        groupings, labels, packed = chunk.columns
-        cells = pc.split_pattern(packed, "|")
-        changes = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (groupings, labels)))
-        group_of_row = np.cumsum(np.r_[0, changes.to_numpy(zero_copy_only=False)])
-        at_edge = np.isin(group_of_row, (0, group_of_row[-1]))
-        grouping_of_row = groupings.to_numpy()
-
-        for column_no in range(len(cells[0])):
-            values = pc.list_element(cells, column_no)
-            codes = values.dictionary_encode().indices.to_numpy()
-            _, rows, lines = np.unique(
-                group_of_row * len(chunk) + codes, return_index=True, return_counts=True
-            )
-            is_open = at_edge[rows]
-            open_rows = rows[is_open]
-            examples = (array.take(open_rows) for array in (groupings, labels, values))
-            yield counts(column_no, *examples, lines[is_open])
-
-            # All settled groups of a grouping travel on as one, without a label or a value.
-            rows, lines = rows[~is_open], lines[~is_open]
-            starts = np.flatnonzero(np.diff(group_of_row[rows], prepend=0))
-            settled = np.bincount(grouping_of_row[rows[starts]], np.maximum.reduceat(lines, starts))
-            nulls = pa.nulls(len(settled), labels.type)
-            numbers = np.arange(len(settled), dtype=np.int32)
-            yield counts(column_no, numbers, nulls, nulls, settled.astype(np.int64))
-
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, BATCHES_PER_CHUNK):
-            yield from count_values(pa.concat_batches(chunk))
-
-    return count_chunks
+def _as_numbers(rows: DataFrame) -> DataFrame:
+    """Replace every value by a bigint that equals another exactly if the values do."""
+    rows = materialize(rows)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    numbers = [f"{_number(field.name, field.dataType)} AS {field.name}" for field in rows.schema]
+    if texts:
+        values = rows.selectExpr(stacked(dict(zip(texts, texts)), "name", "text")).distinct()
+        codes = values.withColumn("code", F.monotonically_increasing_id())
+        for name, own in materialize_apart(codes, "name", texts).items():
+            rows = rows.join(own.toDF(name, f"{name}_code"), name, "left")
+    return materialize(rows.selectExpr(numbers))
+
+
+def _number(name: str, kind: DataType) -> str:
+    if isinstance(kind, DecimalType):
+        return f"bigint({name} * {10**kind.scale})"
+    if isinstance(kind, DateType):
+        return f"bigint(unix_date({name}))"
+    return f"{name}_code" if kind.typeName() == "string" else f"bigint({name})"

@@ -101,13 +101,14 @@ def upsert(draft: Draft, name: str, batch: KeyedRows) -> None:
         return stored.join(batch.keys, batch.key, "left_anti").unionByName(batch.rows)
 
     if is_large(draft, name) or batch.count > SMALL_BATCH_ROWS:
-        touched = _files_holding(draft[name], batch) if draft.has_files(name) else set()
+        touched = files_holding(draft[name], batch) if draft.has_files(name) else set()
         draft.swap(name, touched, clustered(merged(draft.scan(name, touched)), batch.key))
     else:
         draft.replace(name, merged(draft[name]).coalesce(SMALL_TABLE_FILES))
 
 
-def _files_holding(stored: DataFrame, batch: KeyedRows) -> set[str]:
+def files_holding(stored: DataFrame, batch: KeyedRows) -> set[str]:
+    """The files of a table that have one of the batch's keys."""
     located = stored.select(*batch.key, "_metadata.file_path")
     files = matching(located, batch).select("file_path").distinct()
     return {scanned_path(row.file_path) for row in files.collect()}

@@ -3,15 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.model import ENTITIES, Entity
 from starloom.operators.changes import changed_rows, row_changes
 from starloom.operators.star import star
-from starloom.operators.upsert import keyed, upsert
+from starloom.operators.upsert import KeyedRows, files_holding, keyed, matching
 from starloom.session import in_parallel
-from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.sources.scratch import scratch_scope
+from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 STAR_TABLE = "star_rows"
 STAR_CHANGES = "star_changes"
@@ -20,7 +19,7 @@ STAR_CHANGES = "star_changes"
 def refresh_star(warehouse: Warehouse) -> Snapshot:
     """Bring the table ``star_rows`` up to date, building it on the first call.
 
-    Later calls rebuild only the rows whose item, sale, customer or product changed since the call
+    Later calls join only the rows whose item, sale, customer or product changed since the call
     before, and publish the differences with it as ``star_changes``.
     """
     draft = warehouse.begin()
@@ -28,37 +27,55 @@ def refresh_star(warehouse: Warehouse) -> Snapshot:
         draft.replace(STAR_TABLE, star(draft))
         return draft.publish("built the star table", star_version=draft.version)
     with scratch_scope():
-        items = materialize(_affected_items(warehouse.at(draft.notes["star_version"]), draft))
-        stale = draft[STAR_TABLE].join(items, "item_id", "left_semi")
-        draft.replace(STAR_CHANGES, row_changes(stale, star(draft, items), "item_id"))
-        changed = keyed(draft[STAR_CHANGES].select("item_id"), ["item_id"])
-        current = draft[STAR_CHANGES].where("change <> 'delete'").select("after.*")
-        upsert(draft, STAR_TABLE, changed.with_rows(current))
+        _rebuild(draft, _affected_items(warehouse.at(draft.notes["star_version"]), draft))
     return draft.publish("refreshed the star table", star_version=draft.version)
 
 
-def _affected_items(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Lookups need no look: they only gain members, which no older row refers to."""
+def _affected_items(before: Snapshot, after: Snapshot) -> KeyedRows:
+    """Follow changed keys down to their items, by semi-joins on scans narrowed to their ranges.
 
-    def changed(entity: Entity) -> DataFrame:
+    Lookups need no look: they only gain members, which no older row refers to.
+    """
+
+    def changed(entity: Entity) -> KeyedRows:
         rows = changed_rows(before, after, entity.table.name, entity.key)
-        return materialize(rows.select(entity.key, F.lit(True).alias(f"{entity.name}_changed")))
+        return keyed(rows.select(entity.key), [entity.key])
+
+    def children(table: str, parents: KeyedRows) -> DataFrame:
+        return matching(after[table], parents).select(after[table].columns)
 
     customers, products, sales, items = in_parallel(
         after.spark, [partial(changed, entity) for entity in ENTITIES]
     )
-    affected_sales = materialize(
-        after["fact_sale"]
-        .join(sales, "sale_id", "left")
-        .join(customers, "customer_id", "left")
-        .where("sale_changed OR customer_changed")
-        .selectExpr("sale_id", "true AS sale_changed")
-    )
-    stored_items = after["fact_sale_item"]
-    return (
-        stored_items.join(items, "item_id", "left")
-        .join(affected_sales, "sale_id", "left")
-        .join(products, "product_id", "left")
-        .where("item_changed OR sale_changed OR product_changed")
-        .select(stored_items.columns)
-    )
+    of_customers = children("fact_sale", customers).select("sale_id")
+    sales = keyed(sales.keys.union(of_customers).distinct(), ["sale_id"])
+    first, second, third = (children("fact_sale_item", keys) for keys in (items, sales, products))
+    return keyed(first.union(second).union(third).distinct(), ["item_id"])
+
+
+def _rebuild(draft: Draft, items: KeyedRows) -> None:
+    """Copy the star files that hold one of the items without them, and add the items' new rows.
+
+    The wide rows that stay are neither joined to their parents again nor sorted. As the new rows
+    get files of their own, a product whose price changes daily soon touches only those.
+    """
+    old = draft[STAR_TABLE]
+
+    def without_items() -> None:
+        touched = files_holding(old, items)
+        staying = draft.scan(STAR_TABLE, touched).join(items.keys, items.key, "left_anti")
+        draft.swap(STAR_TABLE, touched, staying.select(old.columns))
+
+    def joined_again() -> str:
+        sales = keyed(items.rows.select("sale_id").distinct(), ["sale_id"])
+        rows = star(draft, items.rows, matching(draft["fact_sale"], sales))
+        folder = draft.warehouse.write_rows(STAR_TABLE, rows)
+        fresh = draft.scan(STAR_TABLE, [folder])
+        draft.replace(STAR_CHANGES, row_changes(matching(old, items), fresh, "item_id"))
+        return folder
+
+    if items.count:
+        _, folder = in_parallel(draft.spark, [without_items, joined_again])
+        draft.add_folder(STAR_TABLE, folder)
+    else:
+        draft.replace(STAR_CHANGES, row_changes(old.limit(0), old.limit(0), "item_id"))

@@ -20,7 +20,7 @@ from starloom.sources.feed import (
     spread_feed,
     typed_lines,
 )
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.scratch import materialize_apart, materialize_measured
 
 # Holds every amount, quantity and discount exactly.
 NUMBER = "decimal(14,4)"
@@ -78,10 +78,10 @@ def profile_frequent_values(spark: SparkSession, data_dir: str, count: int = 10)
     )
 
 
-def _number_positions(lines: DataFrame) -> DataFrame:
+def _number_positions(lines: DataFrame, weight: str = "1") -> DataFrame:
     numbers = {name: f"CAST({name} AS {NUMBER})" for name in NUMERIC_CELLS}
-    values = lines.selectExpr(stacked(numbers, "column_name", "value")).where("value IS NOT NULL")
-    return value_positions(values, ["column_name"], "value")
+    values = lines.selectExpr(stacked(numbers, "column_name", "value"), f"{weight} AS weight")
+    return value_positions(values.where("value IS NOT NULL"), ["column_name"], "value", "weight")
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,29 +110,32 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlations between the numeric columns of the sound lines.
 
-    Distinct values are ranked, not lines. Once values and ranks are centred on their means, every
-    correlation is a ratio of plain sums.
+    Distinct values are ranked, not lines, and lines with the same numbers are joined to their ranks
+    as one. Once values and ranks are centred on their means, every correlation is a ratio of sums.
     """
-    lines, measured = materialize_measured(
-        sound_lines(open_feed(spark, data_dir)).select(*NUMERIC_CELLS),
-        count="count(*)",
-        **{name: f"coalesce(avg(double({name})), 0)" for name in NUMERIC_CELLS},
+    alike = sound_lines(open_feed(spark, data_dir)).groupBy(*NUMERIC_CELLS)
+    tuples, measured = materialize_measured(
+        alike.agg(F.count("*").alias("lines")),
+        count="coalesce(sum(lines), 0)",
+        **{n: f"coalesce(sum(double({n}) * lines) / sum(lines), 0)" for n in NUMERIC_CELLS},
     )
     centred_rank = f"last_position - (copies + {measured['count']}) / 2 AS rank"
-    ranks = materialize(_number_positions(lines).selectExpr("column_name", "value", centred_rank))
-    for name in NUMERIC_CELLS:
-        own = ranks.where(F.col("column_name") == name)
-        lines = lines.join(own.selectExpr(f"value AS {name}", f"rank AS {name}_rank"), name)
-    centred = lines.withColumns({name: F.col(name) - measured[name] for name in NUMERIC_CELLS})
+    ranks = _number_positions(tuples, "lines").selectExpr("column_name", "value", centred_rank)
+    for name, own in materialize_apart(ranks, "column_name", NUMERIC_CELLS).items():
+        tuples = tuples.join(own.toDF(name, f"{name}_rank"), name)
+    centred = tuples.withColumns({name: F.col(name) - measured[name] for name in NUMERIC_CELLS})
+
+    def moment(x: str, y: str) -> str:
+        return f"sum({x} * {y} * lines)"
 
     def correlation(a: str, b: str, suffix: str = "") -> str:
         # Unlike centred values, the centred ranks of a constant column are exactly 0.
-        varies = " AND ".join(f"sum({name}_rank * {name}_rank) > 0" for name in (a, b))
+        varies = " AND ".join(f"{moment(f'{name}_rank', f'{name}_rank')} > 0" for name in (a, b))
         x, y = a + suffix, b + suffix
-        return f"if({varies}, sum({x} * {y}) / sqrt(sum({x} * {x}) * sum({y} * {y})), NULL)"
+        return f"if({varies}, {moment(x, y)} / sqrt({moment(x, x)} * {moment(y, y)}), NULL)"
 
     pairs = (
-        f"""struct('{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
+        f"""struct('{a}' AS column_a, '{b}' AS column_b, coalesce(sum(lines), 0) AS n,
             {correlation(a, b)} AS pearson, {correlation(a, b, "_rank")} AS spearman)"""
         for a, b in combinations(sorted(NUMERIC_CELLS), 2)
     )

@@ -65,9 +65,9 @@ def test_quantiles_are_exact(amounts):
     assert rows_of(exact_quantiles(positions, ["part"], "amount", **shares)) == expected
 
 
-@pytest.mark.parametrize("batch_rows", ["1", "4", "10000"])
-def test_majorities_are_exact_however_groups_are_cut_into_chunks(spark, settings, batch_rows):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+@pytest.mark.parametrize("large_from", [1, 4, 10_000])
+def test_majorities_are_exact_whichever_groups_count_as_large(spark, monkeypatch, large_from):
+    monkeypatch.setattr("starloom.operators.majorities.LARGE_GROUP_LINES", large_from)
     draw = random.Random(6)
     texts = [None, "", "%", "|", "%7C", "%25", "a|b"]
     names = ["hot", "rare", "text"]

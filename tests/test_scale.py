@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from starloom.model import PRODUCT
 from starloom.operators import upsert
 from starloom.operators.frames import join_summary
+from starloom.operators.integrity import email_clashes
 from starloom.operators.ordering import SLICE, in_slices
 from starloom.operators.star import star, star_of_day
 from starloom.operators.upsert import keyed, matching, nearby
 from starloom.operators.winners import latest_winners
 from starloom.period import Period
+from starloom.plans import ingest
 from starloom.plans.load import load_lines
+from starloom.profiling.columns import profile_correlations
+from starloom.profiling.dependencies import discover_dependencies
 from starloom.sources.feed import feed_path, open_feed, sound_lines, typed_lines, without_sound_raw
+from starloom.sources.scratch import materialize
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse, open_tables
 from tests.support import line, rows_of, write_shop
@@ -83,6 +88,35 @@ def test_a_day_is_filtered_at_the_scan(spark, shop, plan_of):
     assert "StringContains(sale_date,2025-06-16)" in plan_of(lines)
 
 
+def test_late_lines_are_sought_among_the_arrivals_of_their_period(
+    spark, tmp_path, monkeypatch, plan_of
+):
+    plans = []
+    monkeypatch.setattr(ingest, "materialize", lambda x: plans.append(plan_of(x)) or materialize(x))
+    folder = write_shop(tmp_path, [line(2, 2)])
+    source = FeedSource(feed_path(folder), "parquet")
+    ingest.load_late_arrivals(spark, "20250701", "20250707", source, folder)
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plans[0])[1]
+    assert "GreaterThanOrEqual(received_at,2025-07-01" in pushed
+    assert "LessThan(received_at,2025-07-08" in pushed
+
+
+def test_only_the_emails_of_a_batch_are_grouped(spark, shop, plan_of):
+    batch = materialize(spark.sql("SELECT 1L AS customer_id, 'a@shop.example' AS email"))
+    plan = plan_of(email_clashes(batch, open_tables(spark, shop)))
+    assert re.search(r"partial_count\(1\)\]\)\n.*BroadcastHashJoin \[email.*LeftSemi", plan)
+
+
+def test_dependencies_are_counted_without_python(spark, awkward_shop, plan_of):
+    assert not re.search("Python|Arrow|Pandas", plan_of(discover_dependencies(spark, awkward_shop)))
+
+
+def test_small_rank_tables_are_broadcast_beside_large_ones(spark, shop, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    plan = plan_of(profile_correlations(spark, shop))
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" in plan
+
+
 def test_cells_are_parsed_by_methods_that_the_jvm_optimises(spark, shop, plan_of):
     feed = open_feed(spark, shop)
     for lines in (without_sound_raw(typed_lines(feed)), sound_lines(feed).select("line_no")):
