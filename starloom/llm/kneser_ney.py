@@ -93,7 +93,7 @@ def fit_class_models(labelled: DataFrame, max_entries: int) -> ClassModels:
             histories="coalesce(sum(histories), 0)",
             positive="coalesce(sum(positive), 0)",
         )
-        words = most_frequent(words.where("histories > 1"), "histories", max_entries)
+        words = most_frequent(words.where("n > 1"), "n", max_entries)
         bigrams = most_frequent(bigrams.where("n > 2"), "n", max_entries)
         tables = words.toArrow().sort_by("word"), bigrams.toArrow().sort_by("bigram")
     return _smooth(*(table.to_pandas() for table in tables), totals)
@@ -140,10 +140,11 @@ def _smooth(words: pd.DataFrame, bigrams: pd.DataFrame, totals: dict) -> ClassMo
     spare = totals["histories"] + 1 - (histories - DISCOUNT).sum()
     continuation = (continued + spare / (totals["words"] + 1)) / (continued.sum(axis=0) + spare)
 
-    bigrams = bigrams[vocabulary.get_indexer(bigrams["bigram"].to_numpy() >> 32 & _WORD_MASK) >= 0]
-    keys, n, positive = (bigrams[name].to_numpy() for name in ("bigram", "n", "positive"))
-    history = vocabulary.get_indexer(keys >> 32 & _WORD_MASK)
-    expected = np.append(word_shares, usual)[vocabulary.get_indexer(keys & _WORD_MASK)]
+    keys = bigrams["bigram"].to_numpy()
+    ends = np.stack([vocabulary.get_indexer(keys >> shift & _WORD_MASK) for shift in (32, 0)])
+    named = (ends >= 0).all(axis=0)
+    keys, n, positive = (bigrams[name].to_numpy()[named] for name in ("bigram", "n", "positive"))
+    history, expected = ends[0, named], word_shares[ends[1, named]]
     # A history that belongs to one class says nothing about what follows it in the other.
     both_use = np.abs(word_shares[history] - usual) < usual * (1 - usual) / 2
     shares = np.where(both_use, _class_shares(positive, n, expected, _BIGRAM_EVIDENCE), expected)
