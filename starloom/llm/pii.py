@@ -7,6 +7,7 @@ All work on a document stays within its row, so the only shuffle is that of the
 """
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,7 @@ _PRIOR_VOTES = np.array(
     ]
 )
 _FEATURES, _LEVELS = 6, 3
+_AT_MOST_TWO_WORDS = r"(?:\P{L}+\p{L}+){0,2}\P{L}*"
 
 
 @dataclass(frozen=True)
@@ -101,16 +103,16 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier | None = No
     """
     classifier = classifier or fit_span_classifier(docs)
 
-    def redact(text: Column) -> Column:
-        marks = F.transform(
-            classifier.accepted(_candidates(text)),
-            lambda span: F.struct(span["byte_start"], span["byte_end"], span["kind"]).cast(
-                "struct<start: int, end: int, kind: string>"
-            ),
-        )
-        return let(F.sort_array(marks), lambda spans: _replace(text, spans))
+    def mark(span: Column) -> Column:
+        start, end = span["byte_start"].alias("start"), span["byte_end"].alias("end")
+        return F.struct(start, end, span["kind"].alias("kind"))
 
-    return docs.withColumn("text", F.coalesce(let(whole_text(), redact), "text"))
+    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+    rows = rows.withColumn("candidates", _candidates(F.col("text")))
+    marks = F.transform(classifier.accepted(F.col("candidates")), mark)
+    rows = rows.withColumn("spans", F.sort_array(marks))
+    redacted = F.coalesce(_replace(F.col("text"), F.col("spans")), "row.text")
+    return rows.select(F.inline_outer(F.array(F.col("row").withField("text", redacted))))
 
 
 def _fit(rows: DataFrame) -> SpanClassifier:
@@ -131,59 +133,71 @@ def _fit(rows: DataFrame) -> SpanClassifier:
 
 def _candidates(text: Column) -> Column:
     def of_all_kinds(has: Column) -> Column:
-        found = (F.when(has[kind.needs], _matches(text, kind)) for kind in KINDS)
-        return F.flatten(F.array_compact(F.array(*found)))
+        return F.array(*(F.when(has[kind.needs], _matches(text, kind)) for kind in KINDS))
 
     tests = {"at_sign": text.contains("@"), "digit": text.rlike("[0-9]"), "text": text != ""}
-    return let(F.struct(*(test.alias(name) for name, test in tests.items())), of_all_kinds)
+    found = let(F.struct(*(test.alias(name) for name, test in tests.items())), of_all_kinds)
+    return F.flatten(F.transform(F.filter(found, lambda matches: matches.isNotNull()), _locate))
 
 
 def _matches(text: Column, kind: Kind) -> Column:
-    """The matches of a kind with their places and features, or null if there is none.
+    """The ``values`` that a kind's pattern matches and the ``gaps`` around them; null for none."""
 
-    Spark does not tell where a match lies, but the lengths of the matches and gaps before it do.
-    """
+    def with_gaps(values: Column) -> Column:
+        number, gaps = F.lit(KINDS.index(kind)), F.split(text, kind.pattern)
+        found = F.struct(number.alias("kind"), values.alias("values"), gaps.alias("gaps"))
+        return F.when(F.size(values) > 0, found)
+
+    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), with_gaps)
 
-    def locate(values: Column, gaps: Column) -> Column:
-        def ends(length) -> Column:
-            steps = F.transform(values, lambda value, i: length(gaps[i]) + length(value))
-            return running(steps, operator.add)
-
-        def describe(match: Column, i: Column) -> Column:
-            value, end, byte_end = match["value"], match["end"], match["byte_end"]
-            before, after = F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)), gaps[i + 1].substr(1, 1)
-            return F.struct(
-                F.lit(KINDS.index(kind)).alias("kind"),
-                (end - F.length(value)).alias("start"),
-                end.alias("end"),
-                (byte_end - F.octet_length(value)).alias("byte_start"),
-                byte_end.alias("byte_end"),
-                let(before, lambda near: _features(kind, value, near, after)).alias("features"),
-            )
 
-        places = ends(F.length).alias("end"), ends(F.octet_length).alias("byte_end")
-        return F.transform(F.arrays_zip(values.alias("value"), *places), describe)
+def _locate(matches: Column) -> Column:
+    """The matches with their places and features.
 
-    def if_any(values: Column) -> Column:
-        located = let(F.split(text, kind.pattern), lambda gaps: locate(values, gaps))
-        return F.when(F.size(values) > 0, located)
+    Spark does not tell where a match lies, but the lengths of the matches and gaps before it do.
+    """
+    number, values, gaps = matches["kind"], matches["values"], matches["gaps"]
+
+    def ends(length: Callable[[Column], Column]) -> Column:
+        steps = F.transform(values, lambda value, i: length(gaps[i]) + length(value))
+        return running(steps, operator.add)
+
+    def describe(match: Column, i: Column) -> Column:
+        value, end, byte_end = match["value"], match["end"], match["byte_end"]
+        return F.struct(
+            number.alias("kind"),
+            (end - F.length(value)).alias("start"),
+            end.alias("end"),
+            (byte_end - F.octet_length(value)).alias("byte_start"),
+            byte_end.alias("byte_end"),
+            _features(number, value, match["before"], gaps[i + 1].substr(1, 1)).alias("features"),
+        )
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
+    before = F.transform(values, lambda _, i: F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)))
+    places = ends(F.length).alias("end"), ends(F.octet_length).alias("byte_end")
+    zipped = F.arrays_zip(values.alias("value"), before.alias("before"), *places)
+    return F.transform(zipped, describe)
 
 
-def _features(kind: Kind, value: Column, before: Column, after: Column) -> Column:
-    """The votes of the labelers, then the length and what stands on either side, each as 0 to 2."""
+def _features(number: Column, value: Column, before: Column, after: Column) -> Column:
+    """The labelers' votes, then the length and what stands on either side, each as 0 to 2."""
+
+    def by_kind(test: Callable[[Kind], Column]) -> Column:
+        return F.coalesce(*(F.when(number == n, test(kind)) for n, kind in enumerate(KINDS)))
 
     def vote(against: Column, in_favour: Column) -> Column:
         return F.when(against, AGAINST).when(in_favour, FOR).otherwise(ABSTAIN)
 
+    def listed(pattern: str) -> Column:
+        return value.rlike(f"(?iu){pattern}")
+
     def announced_by(words: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}}){any_of(words)}(?:\P{{L}}+\p{{L}}+){{0,2}}\P{{L}}*$")
+        return before.rlike(rf"(?iu)(?<!\p{{L}}){any_of(words)}{_AT_MOST_TWO_WORDS}$")
 
     return F.array(
-        let(kind.well_formed(value), lambda valid: vote(~valid, valid)),
-        vote(value.rlike(f"(?iu){kind.harmless}"), value.rlike(f"(?iu){kind.known}")),
-        vote(announced_by(OTHER_CODES), announced_by(kind.cues)),
+        let(by_kind(lambda kind: kind.well_formed(value)), lambda valid: vote(~valid, valid)),
+        vote(by_kind(lambda kind: listed(kind.harmless)), by_kind(lambda kind: listed(kind.known))),
+        vote(announced_by(OTHER_CODES), by_kind(lambda kind: announced_by(kind.cues))),
         F.least(F.length(value) / 12, F.lit(2)).cast("int"),
         vote(before.rlike(r"[\w/#]\z"), before.rlike(r"""[:=] ?["']?\z""")),
         vote(after.rlike(r"[\w/]"), after.rlike("""["'>]""")),
