@@ -2,8 +2,11 @@
 
 Equal vectors are reduced to one node first. Only codes travel to the buckets of the tables; a
 vector follows only to where its code met a candidate. A pair is handled in the first table in which
-it meets, so links can be counted in place and are never listed. A crowded bucket is compared in
-bounded blocks on as many tasks as it needs.
+it meets, so links can be counted in place and are never listed.
+
+A crowded bucket usually holds near copies. Those within half the threshold angle of one pivot form a
+clique: by the triangle inequality they all link, so they are counted without being compared. The
+rest of such a bucket is compared in bounded blocks, on as many tasks as it needs.
 """
 
 import math
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import groups
+from starloom.llm.arrays import list_column
 from starloom.llm.graph import components, least_reachable, with_roots
 from starloom.llm.quantisation import Quantiser, fit_quantiser, unit
 from starloom.llm.tables import pin, pin_counted
@@ -23,6 +27,7 @@ from starloom.llm.tasks import Batches, map_batches
 # Substrings grow with the table so that a bucket holds about this many unrelated vectors.
 BUCKET_ROWS = 32
 BLOCK_ROWS = 128
+_CLIQUE_COLUMNS = ["node", "clique", "first_id", "root", "copies"]
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -58,8 +63,13 @@ def embedding_duplicates(
     )
     width = min(31, math.ceil(math.log2(max(count / BUCKET_ROWS, 1))))
     quantiser = fit_quantiser(_sample(nodes, count, sample_rows), width, threshold, recall)
-    candidates = _screen(_buckets(nodes, quantiser), quantiser)
-    found = pin(_rerank(candidates.join(nodes.drop("digest"), "node"), quantiser, threshold))
+    codes = pin(_codes(nodes, quantiser))
+    cliques = pin(_cliques(_in_tables(codes), nodes, threshold))
+    candidates = _screen(_cells(codes, cliques), quantiser).join(nodes.drop("digest"), "node")
+    weights = pin(cliques.groupBy("clique").agg(F.sum("copies").alias("weight")))
+    within = cliques.join(weights, "clique").withColumn("links", F.expr("weight - copies"))
+    reranked = _rerank(candidates, quantiser, threshold)
+    found = pin(reranked.union(within.select(reranked.columns)))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     totals = nodes.join(links, "node", "left")
@@ -90,41 +100,68 @@ def _sample(nodes: DataFrame, count: int, limit: int) -> np.ndarray:
     return unit(_matrix(picked.filter(lengths == np.bincount(lengths).argmax())).astype(float))
 
 
-def _buckets(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Every node's code, in the cells of its bucket in every table."""
+def _by_length(batches: Batches) -> Batches:
+    """The same rows in batches whose embeddings have one length."""
+    for batch in batches:
+        lengths = np.diff(batch["embedding"].offsets)
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths))
+
 
+def _codes(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
     def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            for length in np.unique(lengths := batch["length"].to_numpy()):
-                rows = batch.filter(lengths == length)
-                codes = quantiser.encode(_matrix(rows["embedding"]).astype(float)).view(np.int32)
-                column = pa.FixedSizeListArray.from_arrays(codes.ravel(), quantiser.tables)
-                column = column.cast(pa.list_(pa.int32()))
-                yield rows.drop_columns("embedding").append_column("code", column)
+        for batch in _by_length(batches):
+            codes = quantiser.encode(_matrix(batch["embedding"]).astype(float)).view(np.int32)
+            column = list_column(codes.ravel(), np.arange(len(batch) + 1) * quantiser.tables)
+            yield batch.drop_columns("embedding").append_column("code", column)
 
     sized = nodes.select("node", F.size("embedding").alias("length"), "embedding")
-    entries = (
-        pin(map_batches(sized, encode, "node long, length int, code array<int>"))
-        .selectExpr("*", "posexplode(code) AS (table_no, substring)")
-        .selectExpr("xxhash64(length, table_no, substring) AS bucket", "table_no", "node", "code")
-    )
-    blocks = groups.block_count(F.count("*"), BLOCK_ROWS).alias("blocks")
-    crowded = pin(entries.groupBy("bucket").agg(blocks).where("blocks > 1"))
-    entries = entries.join(crowded, "bucket", "left").fillna({"blocks": 1})
-    entries = entries.withColumn("block", groups.block_of("bucket", "node", F.col("blocks")))
-    cells = groups.in_cells(entries, "bucket", F.col("blocks"))
-    return cells.select("cell", "node", "side", "table_no", "code")
+    return map_batches(sized, encode, "node long, length int, code array<int>")
+
+
+def _in_tables(codes: DataFrame) -> DataFrame:
+    """Every code with its ``bucket`` in every table."""
+    entries = codes.selectExpr("*", "posexplode(code) AS (table_no, substring)")
+    return entries.withColumn("bucket", F.xxhash64("length", "table_no", "substring"))
+
+
+def _cliques(entries: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that lie close to the pivot of most of their crowded buckets, its ``clique``."""
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-12
+
+    def close(batches: Batches) -> Batches:
+        for batch in _by_length(batches):
+            own, pivot = (unit(_matrix(batch[name]).astype(float)) for name in ("embedding", "pivot"))
+            yield batch.filter((own * pivot).sum(axis=1) >= half_angle).select(_CLIQUE_COLUMNS)
+
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    crowded = entries.join(pin(buckets.where(F.col("n") > BLOCK_ROWS)), "bucket")
+    chosen = pin(crowded.groupBy("node").agg(F.mode("first", deterministic=True).alias("clique")))
+    pivots = nodes.selectExpr("node AS clique", "first_id AS root", "embedding AS pivot")
+    pairs = chosen.join(nodes, "node").join(pivots.join(chosen, "clique", "left_semi"), "clique")
+    return map_batches(pairs, close, ", ".join(f"{name} long" for name in _CLIQUE_COLUMNS))
+
+
+def _cells(codes: DataFrame, cliques: DataFrame) -> DataFrame:
+    """A bucket that is not crowded is one cell."""
+    entries = _in_tables(codes.join(cliques.select("node", "clique"), "node", "left"))
+    buckets = groups.largest_cliques(entries, "bucket")
+    crowded = pin(buckets.where(f"insiders + outsiders > {BLOCK_ROWS}"))
+    entries = entries.join(crowded, "bucket", "left").fillna({"insiders": 0, "outsiders": 1})
+    cells = groups.in_cells(entries, "bucket", BLOCK_ROWS)
+    clique = "coalesce(clique, ~node) AS clique"
+    return cells.selectExpr("cell", "node", "side", clique, "table_no", "code")
 
 
 def _candidate_masks(
     batch: pa.RecordBatch, cells: list[slice], radius: int
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """Per cell, the pairs that are within the Hamming radius and met in no earlier table."""
-    codes, sides, tables = _matrix(batch["code"]), batch["side"].to_numpy(), batch["table_no"]
+    """Per cell, the pairs within the Hamming radius that met in no earlier table or clique."""
+    sides, cliques, tables = (batch[name].to_numpy() for name in ("side", "clique", "table_no"))
+    codes = _matrix(batch["code"])
     for cell in cells:
         own = np.ascontiguousarray(codes[cell].T)
         distances = np.bitwise_count(own[:, :, None] ^ own[:, None, :])
-        new = distances[: tables[cell.start].as_py()].all(axis=0)
+        new = distances[: tables[cell.start]].all(axis=0) & (cliques[cell, None] != cliques[cell])
         near = distances.sum(axis=0, dtype=np.uint16) <= radius
         yield cell, groups.facing(sides[cell]) & new & near
 

@@ -44,16 +44,38 @@ def block_of(group: str, member: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(group, member), blocks).cast("int")
 
 
-def in_cells(members: DataFrame, group: str, partners: Column) -> DataFrame:
-    """Copy each member into the ``cell`` that its ``block`` forms with each block below ``partners``.
+def largest_cliques(members: DataFrame, group: str) -> DataFrame:
+    """Per group, its ``largest`` clique and the number of ``insiders`` and ``outsiders``.
 
-    A cell holds one block, to be compared with itself, or two, to be compared with each other.
+    Members with the same non-null ``clique`` need not be compared with each other.
     """
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    cliques = members.groupBy(group, "clique").agg(F.count("*").alias("n"))
+    size = "if(clique IS NULL, 0, n)"
+    return cliques.groupBy(group).agg(
+        F.expr(f"max_by(clique, {size}) AS largest"),
+        F.expr(f"max({size}) AS insiders"),
+        F.expr(f"sum(n) - max({size}) AS outsiders"),
+    )
+
+
+def in_cells(members: DataFrame, group: str, block_rows: Column | int) -> DataFrame:
+    """Copy members, joined to ``largest_cliques``, into cells in which all other pairs meet once.
+
+    A ``cell`` holds one block, to be compared with itself, or two, to be compared with each other.
+    Blocks of the largest clique never meet, so a group that is nearly all one clique stays cheap.
+    """
+    outer, inner = (block_count(F.col(name), block_rows) for name in ("outsiders", "insiders"))
+    inside = F.col("clique") == F.col("largest")
+    block = F.when(inside, outer + block_of(group, "node", inner))
+    partners = F.when(inside, outer).otherwise(outer + inner)
     ends = F.least("block", "partner"), F.greatest("block", "partner")
-    return paired.withColumns(
-        {"cell": F.xxhash64(group, *ends), "side": F.expr("tinyint(sign(block - partner))")}
-    ).drop("block", "partner")
+    return (
+        members.where("outsiders > 0")
+        .withColumn("block", block.otherwise(block_of(group, "node", outer)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("cell", F.xxhash64(group, *ends))
+        .withColumn("side", F.expr("tinyint(sign(block - partner))"))
+    )
 
 
 def facing(sides: np.ndarray) -> np.ndarray:

@@ -204,7 +204,7 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     """Cells in which each block of a tile meets only itself."""
     block = groups.block_of("tile", "node", groups.block_count(F.col("n"), F.col("block_rows")))
     cell, side = F.xxhash64("tile", block), F.lit(0).cast("tinyint")
-    return members.withColumns({"cell": cell, "side": side, "component": F.col("set_id")})
+    return members.withColumns({"cell": cell, "side": side, "clique": F.col("set_id")})
 
 
 def _unsettled_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -212,22 +212,9 @@ def _unsettled_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
 
     A tile of two nodes in one block has been settled by its spanning forest.
     """
-    members = pin(with_roots(members.where("n > least(2, block_rows)"), roots, "set_id", "component"))
-    open_tiles = pin(
-        members.groupBy("tile", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("tile")
-        .agg(F.expr("max_by(component, n) AS largest"), F.expr("sum(n) - max(n) AS outsiders"))
-        .where("outsiders > 0")
-    )
-    outer = groups.block_count(F.col("outsiders"), F.col("block_rows"))
-    inner = groups.block_count(F.col("n") - F.col("outsiders"), F.col("block_rows"))
-    inside = F.col("component") == F.col("largest")
-    block = F.when(inside, outer + groups.block_of("tile", "node", inner))
-    blocks = members.join(open_tiles, "tile").withColumn(
-        "block", block.otherwise(groups.block_of("tile", "node", outer))
-    )
-    return groups.in_cells(blocks, "tile", F.when(inside, outer).otherwise(outer + inner))
+    members = pin(with_roots(members.where("n > least(2, block_rows)"), roots, "set_id", "clique"))
+    open_tiles = pin(groups.largest_cliques(members, "tile").where("outsiders > 0"))
+    return groups.in_cells(members.join(open_tiles, "tile"), "tile", F.col("block_rows"))
 
 
 def _screen(cells: DataFrame, sets: DataFrame, similarity: Similarity, forest: bool) -> DataFrame:
@@ -235,7 +222,7 @@ def _screen(cells: DataFrame, sets: DataFrame, similarity: Similarity, forest: b
 
     def screen(batch: pa.RecordBatch, slices: list[slice]) -> pa.RecordBatch:
         node, size, side, component = (
-            batch[name].to_numpy() for name in ("node", "size", "side", "component")
+            batch[name].to_numpy() for name in ("node", "size", "side", "clique")
         )
         bitmaps, pairs = batch["bitmap"].to_pylist(), []
         for cell in slices:
@@ -247,7 +234,7 @@ def _screen(cells: DataFrame, sets: DataFrame, similarity: Similarity, forest: b
         found = pd.DataFrame(np.sort(np.vstack(pairs), axis=1)).drop_duplicates()
         return pa.record_batch({"node": found[0].to_numpy(), "other_node": found[1].to_numpy()})
 
-    rows = cells.join(sets, "node").select("cell", "node", "side", "component", "size", "bitmap")
+    rows = cells.join(sets, "node").select("cell", "node", "side", "clique", "size", "bitmap")
     return groups.map_cells(rows, screen, "node long, other_node long").distinct()
 
 
