@@ -1,6 +1,7 @@
 """Running this package's Python on batches of rows, on any executor and within its memory."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -16,6 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 2**23
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "starloom-tasks.zip"
+_sending = threading.Lock()
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -25,11 +27,12 @@ def prepare_session(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
-    if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        files = Files(spark)
-        path = f"{files.temporary_folder(shared_folder(spark), 'code').path}/{_ARCHIVE}"
-        files.create(path, _zipped(Path(__file__).parents[1]))
-        spark.sparkContext.addPyFile(files.absolute(path))
+    with _sending:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            files = Files(spark)
+            path = f"{files.temporary_folder(shared_folder(spark), 'code').path}/{_ARCHIVE}"
+            files.create(path, _zipped(Path(__file__).parents[1]))
+            spark.sparkContext.addPyFile(files.absolute(path))
 
 
 def map_batches(
