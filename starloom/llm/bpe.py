@@ -38,9 +38,9 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def encode_documents(docs: DataFrame, path: str, round_trip: bool = False) -> DataFrame:
     """A row per input row: ``doc_id`` and the ``ids`` of the whole text under the vocabulary file.
 
-    With ``round_trip`` the ids are decoded again in the same task, into ``decoded``. A null or empty
-    text has no ids. Null and repeated ids pass through, other columns are ignored, and an empty
-    table gives no rows.
+    With ``round_trip`` the ids are decoded again in the same task, into ``decoded``. A null or
+    empty text has no ids. Null and repeated ids pass through, other columns are ignored, and an
+    empty table gives no rows.
     """
     shared = share_tokenizer(docs.sparkSession, path)
 

@@ -4,8 +4,8 @@ Equal vectors are reduced to one node first. Only codes travel to the buckets of
 vector follows only to where its code met a candidate. A pair is handled in the first table in which
 it meets, so links can be counted in place and are never listed.
 
-A crowded bucket usually holds near copies. Those within half the threshold angle of one pivot form a
-clique: by the triangle inequality they all link, so they are counted without being compared. The
+A crowded bucket usually holds near copies. Those within half the threshold angle of one pivot form
+a clique: by the triangle inequality they all link, so they are counted without being compared. The
 rest of such a bucket is compared in bounded blocks, on as many tasks as it needs.
 """
 
@@ -35,10 +35,11 @@ _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
 def embedding_duplicates(
     vectors: DataFrame, threshold: float = 0.95, recall: float = 0.995, sample_rows: int = 8192
 ) -> DataFrame:
-    """Link rows of ``vec_id`` and ``embedding`` whose cosine, in double precision, reaches the threshold.
+    """Link rows of ``vec_id`` and ``embedding`` whose cosine reaches the threshold.
 
-    No pair below it is linked. The index, fitted on at most ``sample_rows`` vectors, holds every
-    row and is sized to find ``recall`` of the pairs at the threshold, and more of the closer ones.
+    Cosines are computed in double precision, and no pair below it is linked. The index, fitted on
+    at most ``sample_rows`` vectors, holds every row and is sized to find ``recall`` of the pairs at
+    the threshold, and more of the closer ones.
 
     Returns a row per input row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the least
     id reachable, and ``kept``, whether that is its own. A vector that is null, empty, zero or has a
@@ -89,6 +90,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _directions(column: pa.Array) -> np.ndarray:
+    return unit(_matrix(column).astype(float))
+
+
 def _sample(nodes: DataFrame, count: int, limit: int) -> np.ndarray:
     """Unit vectors of the usual length, picked by their hashes."""
     likely = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(max(count // limit, 1))) == 0)
@@ -97,7 +102,7 @@ def _sample(nodes: DataFrame, count: int, limit: int) -> np.ndarray:
         return np.ones((1, 1))
     picked = picked.combine_chunks()
     lengths = np.diff(picked.offsets)
-    return unit(_matrix(picked.filter(lengths == np.bincount(lengths).argmax())).astype(float))
+    return _directions(picked.filter(lengths == np.bincount(lengths).argmax()))
 
 
 def _by_length(batches: Batches) -> Batches:
@@ -110,7 +115,7 @@ def _by_length(batches: Batches) -> Batches:
 def _codes(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         for batch in _by_length(batches):
-            codes = quantiser.encode(_matrix(batch["embedding"]).astype(float)).view(np.int32)
+            codes = quantiser.encode(_directions(batch["embedding"])).view(np.int32)
             column = list_column(codes.ravel(), np.arange(len(batch) + 1) * quantiser.tables)
             yield batch.drop_columns("embedding").append_column("code", column)
 
@@ -130,7 +135,7 @@ def _cliques(entries: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
 
     def close(batches: Batches) -> Batches:
         for batch in _by_length(batches):
-            own, pivot = (unit(_matrix(batch[name]).astype(float)) for name in ("embedding", "pivot"))
+            own, pivot = _directions(batch["embedding"]), _directions(batch["pivot"])
             yield batch.filter((own * pivot).sum(axis=1) >= half_angle).select(_CLIQUE_COLUMNS)
 
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
@@ -187,7 +192,7 @@ def _rerank(candidates: DataFrame, quantiser: Quantiser, threshold: float) -> Da
         ids, copies = batch["first_id"].to_numpy(), batch["copies"].to_numpy()
         links, roots = np.zeros_like(copies), ids.copy()
         for cell, pairs in _candidate_masks(batch, slices, radius):
-            vectors = unit(_matrix(batch["embedding"][cell]).astype(float))
+            vectors = _directions(batch["embedding"][cell])
             pairs &= vectors @ vectors.T >= threshold
             links[cell] = (pairs | pairs.T) @ copies[cell]
             order = ids[cell].argsort()

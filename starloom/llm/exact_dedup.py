@@ -4,7 +4,8 @@ Every input partition becomes a run of digests. The runs meet along a binomial t
 ``fan_in``: at each level a run whose number is a multiple of the stride absorbs the runs up to the
 next multiple. Each merge keeps one entry per text, so even a text with billions of copies brings at
 most ``fan_in`` entries to a merge. Runs are cut into lanes by their digests' first bytes and the
-lanes merge independently, so the root of the tree is as parallel as its leaves. No text is shuffled.
+lanes merge independently, so the root of the tree is as parallel as its leaves. No text is
+shuffled.
 """
 
 from pyspark.sql import Column, DataFrame

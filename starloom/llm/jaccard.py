@@ -70,8 +70,8 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Jac
     """Link documents whose shingle sets reach the threshold, inclusive, and group them.
 
     Every input row gets a row, and ``component_id`` is the smallest id it can reach. A null or
-    blank text has no shingles and links with nothing. A row without an id links with nothing and has
-    no component. Rows that share an id are versions of one document and share its component. An
+    blank text has no shingles and links with nothing. A row without an id links with nothing and
+    has no component. Rows that share an id are versions of one document and share its component. An
     empty table gives no rows; other columns are ignored.
     """
     similarity = Similarity(words, Fraction(threshold).limit_denominator(10_000))
@@ -239,7 +239,7 @@ def _screen(cells: DataFrame, sets: DataFrame, similarity: Similarity, forest: b
 
 
 def _sets_of(nodes: DataFrame, keyed: DataFrame, words: int) -> DataFrame:
-    """Sorted sets and bitmaps of the nodes that share a tile. Making these again beats storing all."""
+    """Sets and bitmaps of the nodes that share a tile. Making these again beats storing all."""
 
     def shingle(batches: Batches) -> Batches:
         for batch in arrays.text_batches(batches):
@@ -266,9 +266,9 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
             yield tested.filter(similarity.links(common, *sizes))
 
     pairs, count = pin_counted(pairs)
-    loaded = pairs
+    loaded, names = pairs, ["node", "set_id", "shingles"]
     for side in ("", "other_"):
-        own = sets.selectExpr(*(f"{name} AS {side}{name}" for name in ("node", "set_id", "shingles")))
+        own = sets.select(names).toDF(*(side + name for name in names))
         # Were the pairs broadcast, all those of a group's hub would meet in the task that reads it.
         own = narrowed(own, f"{side}node", pairs, count).hint("merge")
         loaded = loaded.join(own, f"{side}node")

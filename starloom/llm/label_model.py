@@ -1,7 +1,7 @@
 """Learning from labelers that vote, without any labelled example.
 
-Both steps need only how often each combination of votes and features occurs. Spark counts those over
-the whole corpus, and their number is fixed by the features, so the fitting itself is small.
+Both steps need only how often each combination of votes and features occurs. Spark counts those
+over the whole corpus, and their number is fixed by the features, so the fitting itself is small.
 """
 
 from dataclasses import dataclass

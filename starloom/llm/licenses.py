@@ -9,7 +9,7 @@ a document stays within its row, so nothing is joined or shuffled.
 import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -53,9 +53,11 @@ def scan_licenses(
     def may_match(part: Column) -> Column:
         return F.exists(_words(part), lambda word: word.isin(keywords))
 
+    def best_match(part: Column) -> Column:
+        return let(_bigrams(part), lambda bigrams: _best(bigrams, known, least))
+
     def matches_in(text: Column) -> Column:
-        parts = _parts(text, paragraphs, may_match)
-        best = F.transform(parts, lambda part: let(_bigrams(part), lambda b: _best(b, known, least)))
+        best = F.transform(_parts(text, paragraphs, may_match), best_match)
         return F.when(may_match(text), F.sort_array(F.array_compact(best))).otherwise(F.array())
 
     rows = docs.select(doc_id(), let(whole_text(), matches_in).alias("matches"))
@@ -103,7 +105,7 @@ def _bigrams(text: Column) -> Column:
     return let(F.array_remove(_words(text), ""), pair_up)
 
 
-def _parts(text: Column, most_paragraphs: int, may_match) -> Column:
+def _parts(text: Column, most_paragraphs: int, may_match: Callable[[Column], Column]) -> Column:
     """The whole text and those of its sentences, lines and runs of paragraphs that could match."""
 
     def runs(paragraphs: Column, promising: Column) -> Column:
@@ -138,5 +140,7 @@ def _best(bigrams: Column, templates: Column, threshold: Fraction) -> Column:
 
         return let(F.size(F.array_intersect(bigrams, template["bigrams"])), describe)
 
-    sized = F.filter(templates, lambda t: reaches(F.least(F.size(bigrams), F.size(t["bigrams"])), t))
-    return F.array_min(F.transform(sized, compare))
+    def within_size_bounds(template: Column) -> Column:
+        return reaches(F.least(F.size(bigrams), F.size(template["bigrams"])), template)
+
+    return F.array_min(F.transform(F.filter(templates, within_size_bounds), compare))

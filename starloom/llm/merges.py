@@ -152,7 +152,7 @@ class MergeTable:
     def _build_trie(self) -> tuple[pd.Index, np.ndarray]:
         """A trie of the tokens that encode to themselves. Edge i leads to state i + 1."""
         spellings = [[token] for token in range(self._size)]
-        for left, right, made in zip(self._left.tolist(), self._right.tolist(), self._made.tolist()):
+        for left, right, made in zip(self._left, self._right, self._made):
             spellings[made] = spellings[left] + spellings[right]
         offsets = arrays.offsets_of([len(spelling) for spelling in spellings])
         encoded = self.merge(np.concatenate(spellings), offsets)[offsets[:-1]]

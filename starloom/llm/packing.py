@@ -57,7 +57,8 @@ def pack_examples(
     """Pack rows of ``doc_id`` and token ``ids``, such as instructions with their answers.
 
     ``loss_mask`` names an array of booleans that is true where a token bears loss. Without it, and
-    where it is null or too short, tokens do. An example is cut only if it exceeds a limit by itself.
+    where it is null or too short, tokens do. An example is cut only if it exceeds a limit by
+    itself.
 
     Returns a row per piece: ``doc_id``, ``start`` within the example's ``doc_tokens``, ``length``,
     ``loss_tokens``, ``sequence_id``, the gapless ``offset`` there, and ``ids`` as little-endian
@@ -134,7 +135,8 @@ def _cut(example: Example, limits: Limits) -> Iterator[Piece]:
         affordable = loss_before.searchsorted(loss_before[start] + limits.loss_tokens, "right") - 1
         end = min(start + limits.tokens, int(affordable))
         loss = int(loss_before[end] - loss_before[start])
-        yield Piece(name, start, len(ids), loss, end - start, ids[start:end].astype("<u4").tobytes())
+        content = ids[start:end].astype("<u4").tobytes()
+        yield Piece(name, start, len(ids), loss, end - start, content)
         start = end
 
 

@@ -54,7 +54,8 @@ class SpanClassifier:
     def accepted(self, candidates: Column) -> Column:
         """The candidates that are personal data, each with the classifier's ``confidence``."""
         weights = F.expr(f"array({', '.join(f'{w:.9f}D' for w in self.weights.ravel())})")
-        names, certain = (F.lit([getattr(k, field) for k in KINDS]) for field in ("name", "certain"))
+        names = F.lit([kind.name for kind in KINDS])
+        certain = F.lit([kind.certain for kind in KINDS])
 
         def rate(span: Column) -> Column:
             terms = F.transform(
@@ -81,12 +82,12 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """A row per input row: ``doc_id`` and ``spans``, ordered by kind as in ``KINDS``, then start.
 
-    A span has ``kind``, ``start`` and exclusive ``end`` in code points, the same in UTF-8 bytes, and
-    ``confidence``. Well-formed emails, IPv4 addresses, card and international phone numbers always
-    count; the classifier, learned from ``docs`` unless given, adds the other kinds. Spans of one
-    kind are leftmost and never overlap, but those of different kinds may. A null or empty text has
-    no spans. Null and repeated ids pass through, other columns are ignored, and an empty table gives
-    no rows.
+    A span has ``kind``, ``start`` and exclusive ``end`` in code points, the same in UTF-8 bytes,
+    and ``confidence``. Well-formed emails, IPv4 addresses, card and international phone numbers
+    always count; the classifier, learned from ``docs`` unless given, adds the other kinds. Spans of
+    one kind are leftmost and never overlap, but those of different kinds may. A null or empty text
+    has no spans. Null and repeated ids pass through, other columns are ignored, and an empty table
+    gives no rows.
     """
     rows = docs.select(doc_id(), let(whole_text(), _candidates).alias("candidates"))
     if classifier is None:

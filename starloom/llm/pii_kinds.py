@@ -22,10 +22,10 @@ IBAN_COUNTRIES = "at be ch cz de dk es fi fr gb gr ie it lu nl no pl pt ro se"
 KEY_PREFIXES = "akia asia aiza ghp_ gho_ github_pat_ glpat- hf_ sk- sk_live_ xox[abp]-"
 GIVEN_NAMES = """
     ahmed alice ana andreas anna antonio barbara carlos carmen charles claire daniel david elena
-    elizabeth emily emma fatima francisco hans isabel jacques james jane javier jean jennifer jessica
-    john josé joseph juan julia karen klaus laura linda luis manuel maria marie mary michael michel
-    mohammed monika nathalie olga patricia paul peter pierre priya richard robert sabine sarah sophie
-    stefan susan thomas ursula wei william wolfgang"""
+    elizabeth emily emma fatima francisco hans isabel jacques james jane javier jean jennifer
+    jessica john josé joseph juan julia karen klaus laura linda luis manuel maria marie mary michael
+    michel mohammed monika nathalie olga patricia paul peter pierre priya richard robert sabine
+    sarah sophie stefan susan thomas ursula wei william wolfgang"""
 PLACE_WORDS = "avenue bank college county inc island license ltd park road school street university"
 TITLES = "mr mrs ms miss dr prof herr frau mme mlle sr sra dear"
 # Words that announce a number or a code of some other kind.

@@ -45,7 +45,7 @@ def fold(vectors: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Turn centred points towards the corners of a cube: fix the codes, solve Procrustes, repeat."""
+    """Turn centred points towards a cube's corners: fix the codes, solve Procrustes, repeat."""
     rotation = np.linalg.qr(random.normal(size=(points.shape[1],) * 2))[0]
     for _ in range(_ITERATIONS):
         left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation))
@@ -70,7 +70,8 @@ def fit_quantiser(sample: np.ndarray, width: int, threshold: float, recall: floa
             while projection.shape[1] < tables * width:
                 more = next(projections)
                 first, second = ((side - centre) @ more > 0 for side in pairs)
-                projection, flips = np.hstack([projection, more]), np.hstack([flips, first ^ second])
+                projection = np.hstack([projection, more])
+                flips = np.hstack([flips, first ^ second])
             bits = tables * width
             found |= ~flips[:, bits - width : bits].any(axis=1)
             if found.mean() >= recall:

@@ -36,7 +36,7 @@ class Similarity:
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
     def prefix_length(self, size: int) -> int:
-        """Prefixes of this length, in any one order, have several shingles in common if sets link."""
+        """If sets link, their prefixes of this length share several shingles, in any one order."""
         return size - self.least_overlap(size) + self._extension(size)
 
     def spare_shingles(self, size: int) -> int:

@@ -5,8 +5,9 @@ bucket is sorted by multikey quicksort and searched for repeats. The suffixes at
 the buckets are then compared in the same way, by longer leading parts, so that a passage which a
 third of the corpus shares is spread over many buckets like any other.
 
-Two steps keep this small without losing a repeat. Only anchor suffixes take part (see ``suffixes``),
-and those whose leading bytes hash like no others are left out before any text is moved.
+Two steps keep this small without losing a repeat. Only anchor suffixes take part (see
+``suffixes``), and those whose leading bytes hash like no others are left out before any text is
+moved.
 """
 
 import math
@@ -27,6 +28,7 @@ from starloom.operators.frames import union_all
 
 MAX_WINDOW = 2**15
 _KEY = f"key {KEY_TYPE}"
+_ANCHORS = f"{_KEY}, hash array<long>, place array<long>, echoes array<long>"
 _RUNS = f"{_KEY}, start int, lead int, bytes binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -37,9 +39,10 @@ def remove_repeated_passages(
     """Remove every byte within a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere.
 
     All occurrences go, also overlapping ones and those in one document. Strings are judged on the
-    input and never cross documents. Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal
-    ``removed`` spans as (start, end) in bytes, and the ``kept`` bytes, which are binary because a
-    cut may fall inside a character. A task sorts about ``bucket_size`` suffixes, at 2 kB each.
+    input and never cross documents. Returns a row per input row: ``doc_id``, ``n_bytes``, the
+    maximal ``removed`` spans as (start, end) in bytes, and the ``kept`` bytes, which are binary
+    because a cut may fall inside a character. A task sorts about ``bucket_size`` suffixes, at 2 kB
+    each.
 
     A null text is empty. Repeated rows are copies of each other, and null or repeated ids make no
     difference. An empty table gives no rows; other columns are ignored.
@@ -85,7 +88,8 @@ def _anchors(keyed: DataFrame, window: int) -> DataFrame:
             echo = suffixes.echoes(runs, hashes)
             span_rows, spans = _spans([runs[echo]], -offsets)
             runs, rows = runs[~echo], np.arange(len(offsets))
-            places = runs.start - offsets[runs.row] << 32 | runs.count << 16 | runs.core - runs.start
+            start, lead = runs.start - offsets[runs.row], runs.core - runs.start
+            places = start << 32 | runs.count << 16 | lead
             per_row = np.searchsorted(runs.row, rows)
             yield pa.record_batch(
                 {
@@ -96,7 +100,7 @@ def _anchors(keyed: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    return map_batches(keyed, find, f"{_KEY}, hash array<long>, place array<long>, echoes array<long>")
+    return map_batches(keyed, find, _ANCHORS)
 
 
 def _spans(found: list[Runs], shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

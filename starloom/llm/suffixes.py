@@ -45,7 +45,7 @@ def multikey_ranks(keys: np.ndarray) -> np.ndarray:
 
 
 def first_span(window: int) -> int:
-    """The most windows that one anchor stands for: a power of two that leaves a third for the core."""
+    """The most windows that an anchor stands for: a power of two that leaves the core a third."""
     return 1 << (max(2 * window // 3, 1).bit_length() - 1)
 
 

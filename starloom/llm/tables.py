@@ -48,7 +48,8 @@ def narrowed(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFr
     """
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(min(count // 4 + 1, MAX_BROADCAST_ROWS)))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {n} & 63))" for n in (0, 6, 12)))
+    probes = (f"shiftleft(1L, int(xxhash64({key}) >> {shift} & 63))" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(probes))
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
     return rows.join(F.broadcast(words), passes, "left_semi")

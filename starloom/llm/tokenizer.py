@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library, applied to columns."""
+"""Applying a byte-level BPE vocabulary, in the JSON format of ``tokenizers``, to whole columns."""
 
 import json
 import re

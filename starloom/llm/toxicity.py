@@ -86,7 +86,8 @@ def _likelihoods(spark: SparkSession, models: ClassModels) -> Callable[[Column],
         words, logs = np.zeros(len(column), np.int64), np.zeros((len(column), 2))
         for rows in arrays.chunks(column):
             words[rows], logs[rows] = shared.value.log_likelihoods(column[rows])
-        return pa.StructArray.from_arrays([words, *logs.T], ["n_words", "log_ordinary", "log_toxic"])
+        names = ["n_words", "log_ordinary", "log_toxic"]
+        return pa.StructArray.from_arrays([words, *logs.T], names)
 
     return likelihoods
 
