@@ -22,7 +22,7 @@ from starloom.sources.scratch import save_result, scratch_folder, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents finds toxic. Wordless texts stay."""
     model = fit_toxicity_model(read_documents(spark, sf_dir), training_labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
@@ -44,7 +44,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount ``n_chars``. Every row stays, and null texts null."""
+    """Replace personal data by marks and recount ``n_chars``. All rows stay, null texts as null."""
     docs = redact_personal_data(docs)
     if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return docs
@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is written below ``output`` and read again."""
+    """Apply the stages to the folder's documents. Each is written below ``output`` and reread."""
     output = output or scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
