@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import JOBS, STREAMS
 from starloom.operators.changes import table_changes
+from starloom.operators.frames import keep_rows
 from starloom.operators.star import create_star_view
 from starloom.period import parse_run_date
-from starloom.plans import ingest, maintenance, star_table
+from starloom.plans import enforcement, ingest, intake, maintenance, mending, spellings, star_table
 from starloom.plans.load import ErrorMode, LoadRefusedError
 from starloom.session import build_session
-from starloom.sources.feed import feed_path
+from starloom.sources.catalog import DEFAULT_SCHEMA
+from starloom.sources.feed import FeedError, feed_path
 from starloom.sources.landing import import_feed, land_feed
 from starloom.sources.source import FORMATS, FeedSource
 from starloom.sources.warehouse import MissingTableError, Warehouse, open_tables
@@ -69,6 +71,32 @@ def _import_feed(spark: SparkSession, args: Arguments) -> None:
     import_feed(_source(args).raw(spark), feed_path(args.target))
 
 
+def _take_in(spark: SparkSession, args: Arguments) -> None:
+    """Add a CSV export to the table delivered_lines, once and whole, and record the delivery."""
+    outcome = intake.take_in(Warehouse(spark, args.target), args.name, args.export)
+    if outcome not in (intake.LANDED, intake.ALREADY_LANDED):
+        raise FeedError(f"{args.name} was refused: {outcome}.")
+    print(outcome)
+
+
+def _load_mended(spark: SparkSession, args: Arguments) -> None:
+    """Load the whole feed, filling faulty cells from other lines and stored rows where possible."""
+    print(mending.load_mended(Warehouse(spark, args.target), _source(args).lines(spark)))
+
+
+def _merge_spellings(spark: SparkSession, args: Arguments) -> None:
+    """Merge the lookup members that differ only in case, spacing or Unicode form."""
+    warehouse = Warehouse(spark, args.target)
+    established = warehouse.current() if args.prefer is None else warehouse.at(args.prefer)
+    sound = keep_rows(_source(args).lines(spark), "status = 'sound'")
+    spellings.merge_spellings(warehouse, sound, established)
+
+
+def _enforce(spark: SparkSession, args: Arguments) -> None:
+    """Move the rows that break a constraint, and those that depend on them, to rejected_ tables."""
+    enforcement.enforce_constraints(Warehouse(spark, args.target))
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the Parquet feed files that arrive in a folder."""
     warehouse = Warehouse(spark, args.target)
@@ -202,6 +230,13 @@ def build_parser() -> argparse.ArgumentParser:
     reload_late.add_argument("last", type=_date)
     command(_land, source).add_argument("folder")
     command(_import_feed, source, target)
+    take_in = command(_take_in, target)
+    take_in.add_argument("name", help="what the export is known by if it comes again")
+    take_in.add_argument("export")
+    command(_load_mended, source, target)
+    merge = command(_merge_spellings, source, target)
+    merge.add_argument("--prefer", type=int, help="a version whose members outlive newer ones")
+    command(_enforce, target)
     stream = command(_stream, target)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox")
@@ -214,7 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     changes.add_argument("before", type=int)
     changes.add_argument("after", type=int)
     command(_restore, target).add_argument("version", type=int)
-    command(_share, target).add_argument("schema")
+    command(_share, target).add_argument("schema", nargs="?", default=DEFAULT_SCHEMA)
     command(_sql, target, result).add_argument("statement")
     run = command(_run, target, result)
     run.add_argument("job", choices=JOBS, metavar="JOB")

@@ -2,7 +2,7 @@
 
 from starloom.learning import buyers, categories, demand, recommend
 from starloom.operators import star
-from starloom.plans import history, merges, rehearsals
+from starloom.plans import enforcement, history, mending, merges, rehearsals, spellings
 from starloom.profiling import columns, dependencies, schema_design, sketches, stored, structure
 from starloom.quality import (
     cell_audits,
@@ -28,6 +28,11 @@ _JOBS = (
     rehearsals.ingest_restart_after_stop,
     rehearsals.reload_late_days,
     rehearsals.refresh_star_table,
+    rehearsals.recover_undated_lines,
+    rehearsals.serve_star_schema,
+    mending.replay_quarantined_lines,
+    spellings.merge_lookup_members,
+    enforcement.enforce_warehouse_constraints,
     merges.upsert_lookup_dims,
     merges.upsert_dim_campaign,
     merges.upsert_dim_customer,

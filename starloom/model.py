@@ -60,9 +60,10 @@ NUMERIC_CELLS = ("total_amount", "quantity", "discount_percent", "cost_price", "
 FEED_SCHEMA = ", ".join(
     ["line_no bigint", "received_at timestamp_ntz", *(f"{c.name} {c.raw_type}" for c in CELLS)]
 )
-# Lines from CSV also say which file they are from, and which of their ids were no numbers.
+# Lines from CSV also say where they are from, and which of their ids were no numbers.
 PROVENANCE = {
     "source_file": "string",
+    "source_row": "bigint",
     "unreadable_ids": "array<struct<column_name: string, raw_value: string, reason: string>>",
 }
 SOURCE_SCHEMA = ", ".join([FEED_SCHEMA, *map(" ".join, PROVENANCE.items())])

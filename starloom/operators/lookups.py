@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import CAMPAIGN, CHANNEL, NAME_LOOKUPS, TABLES, Entity, Lookup
+from starloom.model import CAMPAIGN, CHANNEL, LOOKUPS, NAME_LOOKUPS, TABLES, Entity, Lookup
 from starloom.operators.frames import stacked, union_all
 from starloom.operators.ordering import numbered
 from starloom.session import in_parallel
@@ -84,6 +84,16 @@ def all_members(tables: Snapshot, lookups: Sequence[Lookup]) -> DataFrame:
     return union_all(map(identified, lookups))
 
 
+def member_uses(tables: Snapshot) -> DataFrame:
+    """Per ``dimension`` and ``member_id``, the ``stored_rows`` that refer to it directly."""
+    references = union_all(
+        tables[table.name].selectExpr(stacked(ids, "dimension", "member_id"))
+        for table in TABLES
+        if (ids := {lookup.cell: lookup.id for lookup in LOOKUPS if lookup.id in table.columns[1:]})
+    )
+    return references.groupBy("dimension", "member_id").agg(F.count("*").alias("stored_rows"))
+
+
 def _scope(lookup: Lookup) -> str:
     return CHANNEL.cell if lookup is CAMPAIGN else "''"
 
@@ -136,6 +146,11 @@ def add_members(draft: Draft, new: NewNames, day_by_day: bool = True) -> None:
     draft.notes[LAST_IDS] = draft.notes.get(LAST_IDS, {}) | advanced
 
 
+def note_last_ids(draft: Draft) -> None:
+    """Keep the ids of members that are about to be removed from ever being given out again."""
+    draft.notes[LAST_IDS] = _last_ids(draft, LOOKUPS)
+
+
 def _numbered(tables: Snapshot, lookup: Lookup, new: NewNames, day_by_day: bool) -> DataFrame:
     rows = new.rows.where(f"dimension = '{lookup.cell}'")
     rows = rows.withColumnsRenamed({"name": lookup.label, "scope": CHANNEL.cell})

@@ -37,7 +37,7 @@ def raw_with_reasons(lines: DataFrame, required: Sequence[Cell] = REQUIRED_CELLS
         for cell in required
     )
     listed = f"concat(coalesce(unreadable_ids, array()), array_compact(array({reasons})))"
-    columns = ("line_no", "raw.*", f"{listed} AS reasons", "source_file")
+    columns = ("line_no", "raw.*", f"{listed} AS reasons", "source_file", "source_row")
     return with_provenance(lines).selectExpr(*columns)
 
 

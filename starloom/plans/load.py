@@ -96,19 +96,20 @@ def load_lines(
     mode: ErrorMode = ErrorMode.STRICT,
     audit: bool = False,
     undated: DataFrame | None = None,
+    logs: Mapping[str, DataFrame] | None = None,
 ) -> LoadReport:
     """Merge typed lines into the warehouse and publish them as one new version.
 
     A strict load raises ``LoadRefusedError`` before it writes a table. A quarantining load sets bad
     lines and items without a sale aside, in tables of their own, and tolerates shared emails.
     ``audit`` also tests all other constraints on the whole new version before it is published.
-    ``undated`` lines are only counted, for the report.
+    ``undated`` lines are only counted, for the report. ``logs`` are further rows to publish.
     """
     strict = ErrorMode(mode) is ErrorMode.STRICT
     with scratch_scope():
         tasks = [partial(_read_batch, lines), lambda: 0 if undated is None else undated.count()]
         batch, undated_lines = in_parallel(warehouse.spark, tasks)
-        report = replace(batch.report, undated_lines=undated_lines)
+        report = replace(batch.report, undated_lines=batch.report.undated_lines + undated_lines)
         if not report.lines:
             if undated_lines:
                 log.warning("Nothing to load, but %d lines have no readable date.", undated_lines)
@@ -134,7 +135,8 @@ def load_lines(
             raise LoadRefusedError(report)
 
         batches = {CUSTOMER: customers, PRODUCT: products, SALE: sales, ITEM: items}
-        write_entities(draft, names, batches, partial(_set_aside, draft, batch, orphans))
+        logged = (partial(add_once, draft, *entry) for entry in (logs or {}).items())
+        write_entities(draft, names, batches, partial(_set_aside, draft, batch, orphans), *logged)
         if audit:
             _audit(draft, report)
 
@@ -200,6 +202,7 @@ def _read_batch(lines: DataFrame) -> _Batch:
         without_sound_raw(lines),
         lines="count(*)",
         bad_lines="count_if(status <> 'sound')",
+        undated="count_if(status = 'undated')",
         anonymous="count_if(status = 'sound' AND sale_id IS NOT NULL AND customer_id IS NULL)",
         first_day="string(min(sale_date))",
         last_day="string(max(sale_date))",
@@ -207,7 +210,7 @@ def _read_batch(lines: DataFrame) -> _Batch:
     return _Batch(
         sound=lines.where("status = 'sound'"),
         bad=lines.where("status <> 'sound'"),
-        report=LoadReport(found["lines"], found["bad_lines"]),
+        report=LoadReport(found["lines"], found["bad_lines"], undated_lines=found["undated"]),
         first_day=found["first_day"],
         last_day=found["last_day"],
         lacks_customers=found["anonymous"] > 0,

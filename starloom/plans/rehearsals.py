@@ -4,24 +4,27 @@ The tables and the feed in ``data_dir`` stay as they are, and every answer is re
 the fork published.
 """
 
+import uuid
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.amounts import sum_cents
-from starloom.model import ENTITIES
+from starloom.functions.amounts import sum_cents, sum_exact
+from starloom.model import ENTITIES, STAR_VIEW
 from starloom.operators.changes import TABLE_KEYS, table_changes
 from starloom.operators.frames import labels, union_all
 from starloom.operators.quarantine import QUARANTINE
 from starloom.operators.star import create_star_view, star_of_day
 from starloom.period import Period, parse_run_date
 from starloom.plans import ingest
-from starloom.plans.load import ErrorMode
+from starloom.plans.load import ErrorMode, load_lines
 from starloom.plans.star_table import STAR_CHANGES, refresh_star
-from starloom.reports.revenue import daily_channel_summary
-from starloom.sources.feed import feed_path
-from starloom.sources.scratch import scratch_folder
+from starloom.reports.revenue import daily_channel_summary, with_daily_sales
+from starloom.session import with_settings
+from starloom.sources.catalog import DEFAULT_SCHEMA
+from starloom.sources.feed import feed_path, open_feed, value_of
+from starloom.sources.scratch import materialize, scratch_folder
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Snapshot, Warehouse
 
@@ -203,3 +206,53 @@ def refresh_star_table(spark: SparkSession, data_dir: str, run_date: str = "2025
         "before.item_total AS net_before",
         "after.item_total AS net_after",
     )
+
+
+def recover_undated_lines(
+    spark: SparkSession, data_dir: str, date_formats: str = "yyyy/MM/dd,dd/MM/yyyy,yyyyMMdd"
+) -> DataFrame:
+    """Per day, the lines that further date formats recover, and its sales once all are loaded."""
+    fork = Warehouse(spark, data_dir).fork()
+    source = FeedSource(feed_path(data_dir), "parquet", tuple(date_formats.split(",")))
+    load_lines(fork, source.lines(spark), ErrorMode.QUARANTINE)
+
+    def recovered(name: str) -> Column:
+        return F.count_if(F.expr(value_of(name)).isNull() & source.date(name).isNotNull())
+
+    days = (
+        open_feed(spark, data_dir)
+        .groupBy(source.date("sale_date").alias("day"))
+        .agg(F.count("*"), recovered("sale_date"), recovered("signup_date"))
+        .toDF("sale_date", "lines", "recovered_lines", "recovered_signups")
+    )
+    return with_daily_sales(days, fork.current())
+
+
+def serve_star_schema(
+    spark: SparkSession, data_dir: str, run_date: str = "20250616", schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """The shared star by country and category, as another session sees it before and after a load.
+
+    If the schema exists already it is left alone, and one with a longer name is made.
+    """
+    if spark.catalog.databaseExists(schema):
+        schema = f"{schema}_{uuid.uuid4().hex[:8]}"
+    fork, analyst = Warehouse(spark, data_dir).fork(), with_settings(spark, {})
+    fork.share(schema)
+
+    def seen(stage: str) -> DataFrame:
+        summary = (
+            analyst.table(f"{schema}.{STAR_VIEW}")
+            .groupBy(F.lit(stage).alias("stage"), "country_name", "category_name")
+            .agg(
+                F.count("*").alias("items"),
+                F.count_distinct("sale_id").alias("sales"),
+                F.count_distinct("customer_id").alias("customers"),
+                sum_exact("item_total").alias("net"),
+            )
+        )
+        return materialize(summary, spark)
+
+    before = seen("before")
+    _load_day(fork, data_dir, run_date)
+    return before.union(seen("after"))

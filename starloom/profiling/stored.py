@@ -1,11 +1,10 @@
 """What the stored tables hold: a data dictionary, and how much each lookup member is used."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.model import LOOKUPS, RULES, TABLES, Field, Table
-from starloom.operators.frames import stacked, union_all
-from starloom.operators.lookups import MEMBER, all_members, names_seen
+from starloom.operators.frames import union_all
+from starloom.operators.lookups import MEMBER, all_members, member_uses, names_seen
 from starloom.sources.feed import open_feed, sound_lines
 from starloom.sources.warehouse import open_tables
 
@@ -43,15 +42,9 @@ def lookup_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     Loads only ever add members, so this is how misspelt and retired ones are found.
     """
     tables = open_tables(spark, data_dir)
-    references = union_all(
-        tables[table.name].selectExpr(stacked(ids, "dimension", "member_id"))
-        for table in TABLES
-        if (ids := {lookup.cell: lookup.id for lookup in LOOKUPS if lookup.id in table.columns[1:]})
-    )
-    used = references.groupBy("dimension", "member_id").agg(F.count("*").alias("stored_rows"))
     return (
         all_members(tables, LOOKUPS)
-        .join(used, ["dimension", "member_id"], "left")
+        .join(member_uses(tables), ["dimension", "member_id"], "left")
         .join(names_seen(sound_lines(open_feed(spark, data_dir)), LOOKUPS), MEMBER, "left")
         .selectExpr(
             "dimension",

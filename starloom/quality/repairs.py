@@ -3,12 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.model import CUSTOMER, ITEM, PRODUCT, REQUIRED_CELLS, SALE, Entity
+from starloom.functions import cells
+from starloom.model import CELL, CUSTOMER, ITEM, PRODUCT, REQUIRED_CELLS, SALE, Entity
 from starloom.operators.frames import join_summary, union_all
 from starloom.operators.lookups import as_named
-from starloom.operators.upsert import keyed, matching
+from starloom.operators.upsert import KeyedRows, keyed, matching
 from starloom.operators.winners import having_ids, latest_winners
 from starloom.session import in_parallel
 from starloom.sources.feed import is_refused, open_feed, typed_lines, without_sound_raw
@@ -28,13 +28,32 @@ def suggest_cell_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, tasks))
 
 
+def mendable_cells(entity: Entity) -> list[str]:
+    """The cells of an entity that can be faulty."""
+    return [cell.name for cell in REQUIRED_CELLS if cell.name in entity.cells]
+
+
+def trusted_values(tables: Snapshot, entity: Entity, ids: KeyedRows) -> DataFrame:
+    """The stored values of these cells for some ids, null where no sound line could have them."""
+
+    def possible(name: str) -> str:
+        tests = {
+            cells.as_percent: f"{name} BETWEEN 0 AND 1",
+            cells.as_text: f"NOT {cells.is_missing(name)}",
+            cells.as_name: f"{name} = nullif({cells.trimmed(name)}, '')",
+        }
+        return tests.get(CELL[name].reader, f"NOT {is_refused(CELL[name])}")
+
+    values = (f"if({possible(name)}, {name}, NULL) AS {name}" for name in mendable_cells(entity))
+    return matching(as_named(tables, entity), ids).selectExpr(entity.key, *values)
+
+
 def _repairs(lines: DataFrame, tables: Snapshot, entity: Entity) -> DataFrame:
-    refused = {cell.name: is_refused(cell) for cell in REQUIRED_CELLS if cell.name in entity.cells}
+    refused = {name: is_refused(CELL[name]) for name in mendable_cells(entity)}
     faulty = lines.where("status <> 'sound'").where(" OR ".join(refused.values()))
     ids = keyed(having_ids(faulty, entity.key).select(entity.key).distinct(), [entity.key])
     fed = latest_winners(matching(lines.where("status = 'sound'"), ids), entity, list(refused))
-    acceptable = {name: F.expr(f"if({test}, NULL, {name})") for name, test in refused.items()}
-    stored = matching(as_named(tables, entity), ids).withColumns(acceptable)
+    stored = trusted_values(tables, entity, ids)
     known = fed.selectExpr(entity.key, "struct(*) AS fed").join(
         stored.selectExpr(entity.key, "struct(*) AS stored"), entity.key, "full"
     )

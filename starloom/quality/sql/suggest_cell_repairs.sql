@@ -32,6 +32,8 @@ known AS (
         WHEN column_name = 'quantity' THEN TRY_CAST(suggested_value AS INTEGER) >= 1
         WHEN column_name IN ('total_amount', 'cost_price', 'original_price')
             THEN TRY_CAST(suggested_value AS DECIMAL(10, 2)) >= 0
+        WHEN column_name = 'discount_percent'
+            THEN TRY_CAST(suggested_value AS DECIMAL(5, 4)) BETWEEN 0 AND 1
         ELSE true
     END
 )

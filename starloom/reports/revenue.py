@@ -23,6 +23,13 @@ def daily_channel_summary(tables: Snapshot) -> DataFrame:
     )
 
 
+def with_daily_sales(days: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add the number of stored ``sales`` of each ``sale_date`` and their ``total_amount``."""
+    measures = F.count("*").alias("sales"), sum_cents("total_amount").alias("total_amount")
+    sales = tables["fact_sale"].groupBy("sale_date").agg(*measures)
+    return days.join(sales, "sale_date", "left").fillna(0, ["sales", "total_amount"])
+
+
 def rollup_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and channel, per day and overall, counting each sale's total once."""
     level = "CASE grouping_id() WHEN 0 THEN 'channel' WHEN 1 THEN 'day' ELSE 'all' END AS level"

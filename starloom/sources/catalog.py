@@ -14,6 +14,8 @@ from starloom.model import ITEM, STAR_EXPRESSIONS, STAR_PARENTS, STAR_VIEW
 from starloom.session import in_parallel
 from starloom.sources.files import literal_path
 
+DEFAULT_SCHEMA = "public"
+
 
 class Listing(Protocol):
     schema: str

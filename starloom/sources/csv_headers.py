@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import CELL_NAMES
-from starloom.sources.feed import FeedError
+from starloom.sources.feed import MISSING_COLUMN, FeedError
 from starloom.sources.files import Files, literal_path, scanned_path
 
 # Longer lines are passed over here. Split at LF, a file whose lines end in CR would be just one.
@@ -39,15 +39,15 @@ def files_by_header(spark: SparkSession, path: str) -> Iterator[tuple[Header, di
             if _WHOLE_HEADER.fullmatch(first_line):
                 sizes = {scanned_path(file): size for file, size in found}
                 columns = tuple(next(csv.reader([first_line])))
-                if absent := [name for name in CELL_NAMES if name not in columns]:
-                    raise FeedError(f"{min(sizes)} lacks the columns {', '.join(absent)}.")
+                if absent := ", ".join(name for name in CELL_NAMES if name not in columns):
+                    raise FeedError(f"{min(sizes)} lacks the columns {absent}.", MISSING_COLUMN)
                 unread -= sizes.keys()
                 yield Header(columns, "\r\n" if first_line.endswith("\r") else separator), sizes
         if not unread:
             return
         lines = _lines(spark, sorted(unread), "\r")
-    columns = ", ".join(CELL_NAMES)
-    raise FeedError(f"{min(unread)} lacks the columns {columns}: its first line is no header.")
+    problem = f"lacks the columns {', '.join(CELL_NAMES)}: its first line is no header"
+    raise FeedError(f"{min(unread)} {problem}.", MISSING_COLUMN)
 
 
 def _lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.sources.feed import FeedError
+from starloom.sources.feed import UNCLOSED_QUOTE, FeedError
 from starloom.sources.files import literal_path, scanned_path
 from starloom.sources.scratch import materialize, materialize_measured
 
@@ -107,5 +107,5 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         unclosed="min(if(is_last AND open[0] = 1, file, NULL))",
     )
     if found["unclosed"]:
-        raise FeedError(f"{scanned_path(found['unclosed'])} {BAD_QUOTES}.")
+        raise FeedError(f"{scanned_path(found['unclosed'])} {BAD_QUOTES}.", UNCLOSED_QUOTE)
     return splits.select("file", "split", "start", "records_before")

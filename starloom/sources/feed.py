@@ -9,6 +9,7 @@ from starloom.model import CELL, CELL_NAMES, CELLS, FEED_SCHEMA, PROVENANCE, REQ
 from starloom.operators.frames import keep_rows, union_all
 from starloom.sources.files import Files, across_cores, literal_path, scanned_path
 
+MISSING_COLUMN, UNCLOSED_QUOTE = "missing_column", "unclosed_quote"
 LATE_AFTER_DAYS = 2
 DELAY_DAYS = "datediff(to_date(received_at), sale_date)"
 IS_LATE = f"{DELAY_DAYS} >= {LATE_AFTER_DAYS}"
@@ -29,6 +30,10 @@ _SHORTFALL = f"concat(_metadata.file_path, ' lacks the columns ', concat_ws(', '
 class FeedError(ValueError):
     """The source is absent or is not a sales export. Trying again will not help."""
 
+    def __init__(self, message: str, reason: str = "unusable"):
+        super().__init__(message)
+        self.reason = reason
+
 
 def require_feed(spark: SparkSession, path: str) -> None:
     if not Files(spark).names(path):
@@ -61,7 +66,7 @@ def require_columns(spark: SparkSession, path: str) -> None:
     others = " OR ".join(test for test in _IS_MARKED.values() if test != arrival)
     scans = (marked.where(test).selectExpr(_SHORTFALL) for test in (others, arrival))
     for (shortfall,) in union_all(scans).take(1):
-        raise FeedError(scanned_path(shortfall))
+        raise FeedError(scanned_path(shortfall), MISSING_COLUMN)
 
 
 def read_raw_feed(spark: SparkSession, path: str, schema: str = FEED_SCHEMA) -> DataFrame:

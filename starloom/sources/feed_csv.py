@@ -12,7 +12,7 @@ from starloom.model import CELL_NAMES, ID_CELLS
 from starloom.operators.frames import join_summary, union_all
 from starloom.sources.csv_headers import files_by_header
 from starloom.sources.csv_records import BAD_QUOTES, ORIGIN, WELL_QUOTED, read_records
-from starloom.sources.feed import FeedError
+from starloom.sources.feed import UNCLOSED_QUOTE, FeedError
 from starloom.sources.files import Files, literal_path, scanned_path
 from starloom.sources.scratch import materialize_measured
 
@@ -31,7 +31,7 @@ _PARSER = {
     # Left unset, this is the NUL character, which the parser may then drop from a cell.
     "charToEscapeQuoteEscaping": '"',
 }
-_FLAWS = {"bad_quotes": BAD_QUOTES, "too_long": "holds a row with more cells than its header"}
+_FLAWS = {UNCLOSED_QUOTE: BAD_QUOTES, "long_row": "holds a row with more cells than its header"}
 
 
 class _Layout(NamedTuple):
@@ -77,13 +77,14 @@ def read_feed_csv(
     )
     for flaw, description in _FLAWS.items():
         if found[flaw]:
-            raise FeedError(f"{scanned_path(found[flaw])} {description}.")
+            raise FeedError(f"{scanned_path(found[flaw])} {description}.", flaw)
     kept = rows.where("line IS NOT NULL").select("file", "split", "row_id", "line.*")
     return join_summary(kept, _shifts(rows), ["file", "split"]).selectExpr(
         "row_id + shift AS line_no",
         "received_at",
         *(f"{cells.as_id(name)} AS {name}" if name in ID_CELLS else name for name in CELL_NAMES),
         "source_file",
+        "row_id + row_shift AS source_row",
         f"{_unreadable_ids()} AS unreadable_ids",
     )
 
@@ -118,8 +119,8 @@ def _scan(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
     by_records = layout.multiline and (layout.huge or layout.line_end == "\r")
     return (_parse_records if by_records else _parse_files)(spark, files, layout).selectExpr(
         *("file", "split", "row_id", "received_at"),
-        f"""contains(text, '"') AND text NOT RLIKE r'{WELL_QUOTED}' AS bad_quotes""",
-        "surplus IS NOT NULL OR text IS NULL AS too_long",
+        f"""contains(text, '"') AND text NOT RLIKE r'{WELL_QUOTED}' AS {UNCLOSED_QUOTE}""",
+        "surplus IS NOT NULL OR text IS NULL AS long_row",
         *(f"{layout.fields[layout.columns.index(name)]} AS {name}" for name in CELL_NAMES),
     )
 
@@ -162,11 +163,14 @@ def _unreadable_ids() -> str:
 
 
 def _shifts(rows: DataFrame) -> DataFrame:
-    """Per file split, what turns its consecutive row ids into line numbers."""
+    """Per file split, what turns its consecutive row ids into line numbers and into file rows."""
     file_name = F.expr("url_decode(replace(file, '+', '%2B'))")
-    rows_so_far = F.sum("rows").over(Window.orderBy(file_name, "split"))
+    counted = {
+        "shift": Window.orderBy(file_name, "split"),
+        "row_shift": Window.partitionBy("file").orderBy("split"),
+    }
     splits = rows.groupBy("file", "split").agg(
         F.count("*").alias("rows"), F.max("row_id").alias("last_id")
     )
-    shift = (rows_so_far - F.col("last_id")).alias("shift")
-    return splits.select("file", "split", shift, file_name.alias("source_file"))
+    shifts = {name: F.sum("rows").over(over) - F.col("last_id") for name, over in counted.items()}
+    return splits.withColumns({**shifts, "source_file": file_name}).drop("rows", "last_id")

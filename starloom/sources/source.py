@@ -52,7 +52,7 @@ class FeedSource:
         if self.format == "landed":
             lines, day = self.lines(spark), F.col("sale_date")
             return lines.where(day.between(period.first, period.last)), lines.where(day.isNull())
-        day = self._date("sale_date")
+        day = self.date("sale_date")
         within = day.between(period.first, period.last)
         if period.first == period.last and not self.date_formats:
             # A plain text test reaches the Parquet scan, which a parsed date cannot.
@@ -60,6 +60,14 @@ class FeedSource:
         raw = self._raw(spark, F.lit(True) if self.format == "parquet" else within | day.isNull())
         return typed_lines(raw.where(within)), raw.where(day.isNull())
 
+    def date(self, name: str) -> Column:
+        """The value of a date cell as it was exported."""
+        text = F.expr(cells.trimmed(name))
+        days = (F.try_to_date(text, pattern) for pattern in self.date_formats)
+        # Spark's patterns also take signed years and the year 0.
+        real = (F.when(F.year(day).between(1, 9999) & ~text.contains("+"), day) for day in days)
+        return F.coalesce(F.expr(value_of(name)), *real)
+
     def _raw(self, spark: SparkSession, wanted: Column) -> DataFrame:
         if self.format not in RAW_FORMATS:
             raise FeedError(f"A raw feed has one of the formats {', '.join(RAW_FORMATS)}.")
@@ -71,11 +79,6 @@ class FeedSource:
             return feed
         return feed.withColumns({name: self._respelled(name) for name in _DATE_CELLS})
 
-    def _date(self, name: str) -> Column:
-        text = F.expr(cells.trimmed(name))
-        others = (F.try_to_date(text, pattern) for pattern in self.date_formats)
-        return F.coalesce(F.expr(value_of(name)), *others)
-
     def _respelled(self, name: str) -> Column:
-        unusual = F.when(F.expr(value_of(name)).isNull(), self._date(name).cast("string"))
+        unusual = F.when(F.expr(value_of(name)).isNull(), self.date(name).cast("string"))
         return F.coalesce(unusual, name)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from starloom.sources.feed import FeedError
 from starloom.sources.scratch import materialize, materialize_measured
 
+# These say where and when a line was read, which may change from one export to the next.
+_SHIFTING = ("line_no", "source_row", "donor_line", "received_at")
+
 
 def unseen(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows that ``kept`` lacks. Of a repeated one, the copies beyond those that it has."""
-    content = ", ".join(name for name in rows.columns if name not in ("line_no", "received_at"))
+    content = ", ".join(name for name in rows.columns if name not in _SHIFTING)
     if "source_file" in rows.columns:
         content += ", if(source_file IS NULL, line_no, NULL) AS line_no"
         files = rows.selectExpr("source_file AS wanted").distinct()
@@ -48,5 +51,10 @@ def continuation(lines: DataFrame, kept: DataFrame) -> DataFrame:
         taken = kept.join(new.where("source_file IS NULL"), "line_no", "left_semi")
         if (number := taken.agg(F.min("line_no")).first()[0]) is not None:
             raise FeedError(f"Line {number} differs from the one that had that number before.")
+    return numbered_after(new, kept)
+
+
+def numbered_after(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """Shift the numbers of lines from CSV beyond all that are kept."""
     last = kept.agg(F.greatest(F.max("line_no"), F.lit(0))).first()[0]
-    return new.withColumn("line_no", F.expr(f"line_no + if(source_file IS NULL, 0, {last}L)"))
+    return lines.withColumn("line_no", F.expr(f"line_no + if(source_file IS NULL, 0, {last}L)"))

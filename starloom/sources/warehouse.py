@@ -15,7 +15,7 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import RULES, TABLES
-from starloom.sources.catalog import replace_views, require_schema_name
+from starloom.sources.catalog import DEFAULT_SCHEMA, replace_views, require_schema_name
 from starloom.sources.files import Files, across_cores, literal_path, scanned_path
 from starloom.sources.scratch import scratch_folder
 
@@ -201,7 +201,7 @@ class Warehouse:
         notes = old.notes | {SHARED_AS: now.notes.get(SHARED_AS)}
         return self.record(now.version + 1, old.tables, notes, summary)
 
-    def share(self, schema: str) -> Snapshot:
+    def share(self, schema: str = DEFAULT_SCHEMA) -> Snapshot:
         """Offer the tables and the star as views in a schema. Every later version renews them."""
         require_schema_name(schema)
         draft = self.begin()
