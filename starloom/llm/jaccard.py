@@ -66,9 +66,14 @@ class JaccardJoin:
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, every_link: bool = False
+) -> JaccardJoin:
     """Link documents whose shingle sets reach the threshold, inclusive, and group them.
 
+    The groups are exact either way. ``every_link`` also lists each linked pair of distinct sets,
+    which for a large group of near copies is quadratic in both work and rows.
+
     Every input row gets a row, and ``component_id`` is the smallest id it can reach. A null or
     blank text has no shingles and links with nothing. A row without an id links with nothing and
     has no component. Rows that share an id are versions of one document and share its component. An
@@ -81,12 +86,20 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Jac
     members = pin(_tile_members(nodes))
     sets = pin(_sets_of(nodes.join(members, "node", "left_semi"), keyed, words))
 
-    links = pin(_verify(_screen(_own_blocks(members), sets, similarity, True), sets, similarity))
+    def links_in(cells: DataFrame, forest: bool) -> DataFrame:
+        return _verify(_screen(cells, sets, similarity, forest), sets, similarity)
+
+    first_cells = _across_cliques if every_link else _own_blocks
+    alone = members.withColumn("clique", F.col("set_id"))
+    links = pin(links_in(first_cells(alone), forest=not every_link))
     roots = pin(components(links.drop("jaccard")))
-    remaining = _screen(_unsettled_blocks(members, roots), sets, similarity, False)
-    late_links, count = pin_counted(_verify(remaining, sets, similarity))
-    if count:
-        roots = pin(components(roots.union(late_links.drop("jaccard"))))
+    if not every_link:
+        # A tile of two nodes in one block has been settled by its spanning forest.
+        rest = pin(with_roots(members.where("n > least(2, block_rows)"), roots, "set_id", "clique"))
+        late_links, count = pin_counted(links_in(_across_cliques(rest), forest=False))
+        if count:
+            links = links.union(late_links)
+            roots = pin(components(roots.union(late_links.drop("jaccard"))))
 
     copied = nodes.where("copies > 1").select("digest", F.col("key.doc_id").alias("original"))
     set_id = "if(key.doc_id IS NULL, NULL, coalesce(original, key.doc_id)) AS set_id"
@@ -94,7 +107,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Jac
     rows = pin(rows.selectExpr("key.doc_id", "size AS n_shingles", set_id, "key"))
     documents = _with_components(rows, roots)
     columns = ("doc_id", "n_shingles", "component_id", "set_id", "key")
-    return JaccardJoin(documents.select(*columns), links.union(late_links))
+    return JaccardJoin(documents.select(*columns), links)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -204,15 +217,11 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     """Cells in which each block of a tile meets only itself."""
     block = groups.block_of("tile", "node", groups.block_count(F.col("n"), F.col("block_rows")))
     cell, side = F.xxhash64("tile", block), F.lit(0).cast("tinyint")
-    return members.withColumns({"cell": cell, "side": side, "clique": F.col("set_id")})
+    return members.withColumns({"cell": cell, "side": side})
 
 
-def _unsettled_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Cells for all pairs of a tile but those within its largest component.
-
-    A tile of two nodes in one block has been settled by its spanning forest.
-    """
-    members = pin(with_roots(members.where("n > least(2, block_rows)"), roots, "set_id", "clique"))
+def _across_cliques(members: DataFrame) -> DataFrame:
+    """Cells for all pairs of a tile but those that a ``clique`` is known to connect."""
     open_tiles = pin(groups.largest_cliques(members, "tile").where("outsiders > 0"))
     return groups.in_cells(members.join(open_tiles, "tile"), "tile", F.col("block_rows"))
 

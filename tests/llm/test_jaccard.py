@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,19 @@ def test_components_are_those_of_all_pairs(
         assert similarity == len(a & b) / len(a | b) >= float(threshold)
 
 
+def test_every_link_between_distinct_sets_is_listed_on_request(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 16)
+    rows = list(enumerate(borderline_texts()))
+    firsts = {shingles(text, 5): name for name, text in reversed(rows) if text}
+    expected = [
+        sorted([firsts[a], firsts[b]])
+        for a, b in combinations(firsts, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    links = jaccard_join(documents(spark, rows), every_link=True).links
+    assert sorted(sorted(link[:2]) for link in links.collect()) == sorted(expected)
+
+
 def test_odd_rows(spark):
     ten = " ".join("abcdefghij")
     more = [(7, edited(LONG_TEXT, 1, 50)), (0, prose(7, 60)), (8, prose(6, 60)), (9, prose(8, 60))]
