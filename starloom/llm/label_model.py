@@ -41,15 +41,23 @@ class LabelModel:
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, prior: LabelModel) -> LabelModel:
-    """Expectation-maximisation for the model of Dawid and Skene (1979), with a Dirichlet prior."""
+    """Expectation-maximisation for the model of Dawid and Skene (1979), with a Dirichlet prior.
+
+    It learns the share of real candidates and how often each labeler is right when it votes. How
+    often each abstains stays as assumed. Were that learned too, two labelers that cover different
+    real spans would be taken for the marks of two classes, and one of them turned around.
+    """
     weight, model = _PRIOR_ROWS + _PRIOR_SHARE * counts.sum(), prior
     imagined = weight * np.array([1 - prior.share, prior.share])
+    is_cast = np.arange(3) != ABSTAIN
     for _ in range(_ITERATIONS):
         real = model.posterior(patterns)
         expected = counts[:, None] * np.column_stack([1 - real, real])
         votes = np.einsum("pc,plv->lcv", expected, np.eye(3)[patterns])
         classes = expected.sum(axis=0) + imagined
-        votes = (votes + prior.votes * imagined[:, None]) / classes[:, None]
+        cast = (votes + prior.votes * imagined[:, None]) * is_cast
+        cast *= (1 - prior.votes[:, :, [ABSTAIN]]) / cast.sum(axis=2, keepdims=True)
+        votes = np.where(is_cast, cast, prior.votes)
         model = LabelModel(classes[1] / classes.sum(), votes)
     return model
 

@@ -70,7 +70,9 @@ def _passes_mod_97(value: Column) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    return F.regexp_count(value, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")) >= 2
+    """Whether letters and digits alternate. Capitals alone may be a key or a constant."""
+    alternates = F.regexp_count(value, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")) >= 2
+    return F.when(alternates, True).when(value.rlike("[a-z]"), False)
 
 
 @dataclass(frozen=True)
@@ -164,8 +166,9 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+",
-        needs="digit",
+        r"(?<![\w-])(?=[\w-]{12})(?![0-9-]++(?!\w))"
+        rf"(?=[A-Za-z_-]*+[0-9]|(?i:{any_of(KEY_PREFIXES)})[A-Z_]{{16}})[\w-]++",
+        needs="text",
         well_formed=_looks_random,
         cues="apikey authorization bearer credentials? key passwd password secret token",
         known=f"^{any_of(KEY_PREFIXES)}",
