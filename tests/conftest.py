@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            # Without native code, Hadoop starts a process for each file, checksum files included.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
