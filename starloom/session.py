@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -40,7 +42,11 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     """A session like the given one but for some SQL settings. The given one is not changed."""
     session = spark.newSession()
     changed_since_start = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in (*changed_since_start, *settings.items()):
+    for key, value in changed_since_start:
+        # A later getOrCreate may have noted startup settings, which no session can set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 
