@@ -90,5 +90,6 @@ def overlap_bounds(bitmaps: list[bytes], sizes: np.ndarray) -> np.ndarray:
 
 
 def overlap(first: np.ndarray, second: np.ndarray) -> int:
-    """The size of the intersection of two sorted, non-empty sets."""
-    return int((second.take(second.searchsorted(first), mode="clip") == first).sum())
+    """The size of the intersection of two sorted sets."""
+    small, large = sorted((first, second), key=len)
+    return int((large.take(large.searchsorted(small), mode="clip") == small).sum())
