@@ -4,157 +4,226 @@ Two models fitted apart differ on almost every rare expression by mere chance, a
 noise drowns the few words that matter. Here both start from the pooled counts. A class gets its own
 rate of an expression only as far as the counts prove one; otherwise a bigram backs off to the rate
 of its last word, and a word to the rate of all words. The discounted mass is common to both.
+
+Counting and smoothing are Spark jobs, and the models are tables that grow with the corpus.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.tables import most_frequent, pin, pin_measured
+from starloom.llm.tables import pin, pin_measured
 from starloom.llm.tasks import Batches, map_batches
-from starloom.sources.scratch import scratch_scope
 
+CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
+# A bigram is ``history << 32 | word``. No word has this hash, so as a history it stands for any.
+ANY_HISTORY = -1 << 32
+_WORD_MASK = 2**32 - 1
 # The log-likelihood gain, in nats, at which a class's own rate is believed by half.
 _WORD_EVIDENCE, _BIGRAM_EVIDENCE = 7.0, 20.0
-# Within a batch, a bigram counts once per run of this many words, so copies do not pile up.
-_PASSAGE_WORDS = 6
-_COUNTING_BYTES = 2**23
-_WORD_MASK = 2**32 - 1
-
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+# A bigram that both classes use alike backs off unless it makes up this share of all bigrams.
+_COMMON_SHARE = 1e-6
+# The mean length of a passage, and the number of words before it that also identify it.
+_PASSAGE_WORDS, _CONTEXT_WORDS = 12, 4
+_PASSAGES = "context short, history long, tokens binary, vote int"
 
 
 def tokens_of(column: pa.Array) -> arrays.Ragged:
-    """32-bit hashes of the lower-cased runs of letters and digits; 0 ends each text.
-
-    The end of a text also serves as the start of the next, so rolling the tokens by one place gives
-    their histories.
-    """
+    """32-bit hashes of the lower-cased runs of letters and digits; 0 ends each text."""
     points, offsets = arrays.code_points(pc.utf8_lower(column))
     in_word = arrays.unicode_table(np.strings.isalnum)[points]
     hashes, offsets = arrays.word_hashes(points, offsets, in_word)
-    tokens = np.insert(np.maximum(hashes >> 32, 1), offsets[1:], 0)
+    tokens = np.insert((hashes >> 32).clip(1, _WORD_MASK - 1), offsets[1:], 0)
     return tokens.astype(np.int64), offsets + np.arange(len(offsets))
 
 
+def bigrams_of(tokens: np.ndarray) -> np.ndarray:
+    """Each token with its history. The end of a text also serves as the start of the next."""
+    return np.roll(tokens, 1) << 32 | tokens
+
+
 @dataclass(frozen=True)
 class ClassModels:
-    """Arrays have a row per word or bigram, a last one for all others, and a column per class."""
-
-    words: pd.Index
-    bigrams: pd.Index
-    continuation: np.ndarray
-    discounted: np.ndarray
-    backoff: np.ndarray
-    history_total: np.ndarray
-
-    def probabilities(self, histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """P(token | history) in each class."""
-        word, history = self.words.get_indexer(tokens), self.words.get_indexer(histories)
-        seen = self.discounted.take(self.bigrams.get_indexer(histories << 32 | tokens), axis=0)
-        novel = self.backoff.take(history, axis=0) * self.continuation.take(word, axis=0)
-        return (seen + novel) / self.history_total.take(history, axis=0)
-
-    def log_likelihoods(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words of each text, and its log-likelihood per token in each class."""
-        tokens, offsets = tokens_of(column)
-        logs = np.log(self.probabilities(np.roll(tokens, 1), tokens))
-        lengths = np.diff(offsets)
-        return lengths - 1, np.add.reduceat(logs, offsets[:-1], dtype=float) / lengths[:, None]
-
-
-def fit_class_models(labelled: DataFrame, max_entries: int) -> ClassModels:
-    """Count the bigrams of every ``text`` by its ``label``, 0 or 1.
-
-    The models keep the ``max_entries`` most frequent words and as many bigrams, which bounds their
-    broadcast. The counts of all others go into the backoff mass.
+    """Both models in backoff form, in which log P(word | history) is a sum of four terms.
+
+    These are ``unknown``, the word's ``continuation``, the history's ``backoff`` and the bigram's
+    ``gain``. Each has a value per class, and a missing row adds nothing. ``words`` and ``bigrams``
+    also have the count ``n``. The mass left for other words is shared by ``unknown_words`` of them.
     """
-    with scratch_scope():
-        partial = map_batches(labelled, _count_bigrams, "bigram long, n int, positive int")
-        sums = (F.sum(name).alias(name) for name in ("n", "positive"))
-        bigrams = pin(partial.groupBy("bigram").agg(*sums))
-        # A word continues each of its histories once; the classes divide that one among them.
-        words, totals = pin_measured(
-            bigrams.groupBy(F.col("bigram").bitwiseAND(_WORD_MASK).alias("word")).agg(
-                F.sum("n").alias("n"),
-                F.count("*").alias("histories"),
-                F.sum(F.col("positive") / F.col("n")).alias("positive"),
-            ),
-            words="count(*)",
-            histories="coalesce(sum(histories), 0)",
-            positive="coalesce(sum(positive), 0)",
+
+    words: DataFrame
+    bigrams: DataFrame
+    unknown: dict[str, float]
+    unknown_words: int
+
+
+def fit_class_models(labelled: DataFrame) -> ClassModels:
+    """Learn from every ``text`` by its ``label``, 0 or 1, however the rows are partitioned.
+
+    The models name every word that occurs twice, and every bigram that occurs three times and is
+    either common or tells the classes apart. The counts of all others go into the backoff mass.
+    """
+    counts, totals = pin_measured(
+        _bigram_counts(labelled), **_totals(tokens="n", histories="histories", toxic="continued")
+    )
+    usual = (totals["toxic"] + 0.5) / (totals["histories"] + 1)
+    words, found = pin_measured(
+        _word_counts(counts, usual),
+        **_totals(
+            words="1",
+            singles="int(n = 1)",
+            claimed=f"if(n > 1, histories - {DISCOUNT}D, 0)",
+            **{name: f"if(n > 1, continued.{name}, 0)" for name in CLASSES},
+        ),
+    )
+    words = words.where("n > 1")
+    spare = totals["histories"] + 1 - found["claimed"]
+    floor = spare / (found["words"] + 1)
+    unknown = {name: math.log(floor / (found[name] + spare)) for name in CLASSES}
+    words = words.withColumn(
+        "continuation", _by_class(lambda name: F.log1p(F.col("continued")[name] / floor))
+    )
+    bigrams = pin(_named_bigrams(counts, words, usual, totals["tokens"] * _COMMON_SHARE))
+    words = pin(_with_backoff(words, bigrams))
+
+    def gain(name: str) -> Column:
+        novel = F.col("unclaimed") * F.exp(F.col("continuation")[name] + unknown[name])
+        return F.log1p(F.col("discounted")[name] / novel)
+
+    bigrams = bigrams.join(words.selectExpr("word AS history", "unclaimed"), "history")
+    bigrams = bigrams.select("bigram", "n", _by_class(gain).alias("gain"))
+    return ClassModels(words.drop("unclaimed"), bigrams, unknown, found["singles"] + 1)
+
+
+def _totals(**amounts: str) -> dict[str, str]:
+    return {name: f"coalesce(sum({amount}), 0)" for name, amount in amounts.items()}
+
+
+def _by_class(value: Callable[[str], Column]) -> Column:
+    return F.struct(*(value(name).alias(name) for name in CLASSES))
+
+
+def _last_word() -> Column:
+    return F.col("bigram").bitwiseAND(_WORD_MASK).alias("word")
+
+
+def _bigram_counts(labelled: DataFrame) -> DataFrame:
+    """Per ``bigram``, the ``n`` distinct passages that hold it and how many are ``positive``.
+
+    A passage counts once, for the class of most of its copies, so that a text with thousands of
+    copies does not make its harmless words toxic. A word continues each of its ``histories`` once,
+    and ``continued`` is the toxic part of that. Its rarest bigrams are summed under any history.
+    """
+    cut = map_batches(labelled, _cut_passages, _PASSAGES)
+    passages = cut.groupBy("context", "history", "tokens").agg((F.sum("vote") > 0).alias("toxic"))
+    partial = map_batches(passages.drop("context"), _count, "bigram long, n int, positive int")
+    sums = [F.sum(name).alias(name) for name in ("n", "positive")]
+    pooled = F.expr(f"if(n > 2, bigram, bigram | {ANY_HISTORY}) AS bigram")
+    return (
+        partial.groupBy("bigram")
+        .agg(*sums)
+        .groupBy(pooled)
+        .agg(*sums, F.count("*").alias("histories"), F.expr("sum(positive / n) AS continued"))
+    )
+
+
+def _cut_passages(batches: Batches) -> Batches:
+    """Cut where a bigram's hash says so, which cuts a copy alike wherever it stands."""
+    for batch in arrays.text_batches(batches):
+        tokens, offsets = tokens_of(batch["text"])
+        begins = arrays.mix(bigrams_of(tokens).view(np.uint64)) % _PASSAGE_WORDS == 0
+        begins[offsets[:-1]] = True
+        starts, histories = np.flatnonzero(begins), np.roll(tokens, 1)
+        contexts = arrays.window_hashes(histories.view(np.uint64), offsets, _CONTEXT_WORDS)
+        content = arrays.binary_column(tokens.astype(np.uint32), np.append(starts, len(tokens)))
+        yield pa.record_batch(
+            {
+                "context": contexts[starts].astype(np.int16),
+                "history": histories[starts],
+                "tokens": content,
+                "vote": batch["label"].to_numpy()[arrays.owners(offsets)[starts]] * 2 - 1,
+            }
         )
-        words = most_frequent(words.where("n > 1"), "n", max_entries)
-        bigrams = most_frequent(bigrams.where("n > 2"), "n", max_entries)
-        tables = words.toArrow().sort_by("word"), bigrams.toArrow().sort_by("bigram")
-    return _smooth(*(table.to_pandas() for table in tables), totals)
-
-
-def _count_bigrams(batches: Batches) -> Batches:
-    for batch in arrays.text_batches(batches, _COUNTING_BYTES):
-        parts = []
-        for rows in arrays.text_batches([batch]):
-            tokens, offsets = tokens_of(rows["text"])
-            passages = arrays.window_hashes(tokens.view(np.uint64), offsets, _PASSAGE_WORDS)
-            labels = np.repeat(rows["label"].to_numpy() == 1, np.diff(offsets))
-            parts.append((passages, np.roll(tokens, 1) << 32 | tokens, labels))
-        passages, bigrams, labels = map(np.concatenate, zip(*parts))
-        fresh = ~pd.Index(passages).duplicated()
+
+
+def _count(batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        content, offsets = arrays.flat_bytes(batch["tokens"])
+        tokens, offsets = content.view(np.uint32).astype(np.int64), offsets // 4
+        bigrams, passage = bigrams_of(tokens), arrays.owners(offsets)
+        bigrams[offsets[:-1]] = batch["history"].to_numpy() << 32 | tokens[offsets[:-1]]
+        in_passage = bigrams.view(np.uint64) ^ arrays.mix(passage.view(np.uint64))
+        fresh = ~pd.Index(in_passage).duplicated()
         codes, bigrams = pd.factorize(bigrams[fresh])
-        n, positive = np.bincount(codes), np.bincount(codes, labels[fresh])
-        counts = {"n": n.astype(np.int32), "positive": positive.astype(np.int32)}
+        positive = np.bincount(codes, np.asarray(batch["toxic"])[passage[fresh]])
+        counts = {"n": np.bincount(codes).astype(np.int32), "positive": positive.astype(np.int32)}
         yield pa.record_batch({"bigram": bigrams, **counts}).sort_by("bigram")
 
 
-def _class_shares(
-    positive: np.ndarray, n: np.ndarray, expected: np.ndarray | float, evidence: float
-) -> np.ndarray:
-    """The share of class 1: as observed where that is far likelier, else as expected."""
+def _toxic_share(positive: Column, n: Column, expected: Column | float, evidence: float) -> Column:
+    """The toxic share of ``n`` uses: as observed where that is far likelier, else as expected."""
     observed = (positive + expected) / (n + 1)
-    gain = positive * np.log(observed / expected)
-    gain += (n - positive) * np.log((1 - observed) / (1 - expected))
-    shares = expected + sigmoid(gain - evidence - np.log(n) / 2) * (observed - expected)
-    return shares.clip(1e-9, 1 - 1e-9)
-
-
-def _smooth(words: pd.DataFrame, bigrams: pd.DataFrame, totals: dict) -> ClassModels:
-    usual = (totals["positive"] + 0.5) / (totals["histories"] + 1)
-
-    def by_class(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """Discounted counts, as they would be if the whole corpus were of one class."""
-        rates = np.column_stack([(1 - shares) / (1 - usual), shares / usual])
-        return np.vstack([(counts - DISCOUNT)[:, None] * rates, [0, 0]])
-
-    vocabulary, histories = pd.Index(words["word"]), words["histories"].to_numpy()
-    word_shares = _class_shares(words["positive"].to_numpy(), histories, usual, _WORD_EVIDENCE)
-    continued = by_class(histories, word_shares)
-    spare = totals["histories"] + 1 - (histories - DISCOUNT).sum()
-    continuation = (continued + spare / (totals["words"] + 1)) / (continued.sum(axis=0) + spare)
-
-    keys = bigrams["bigram"].to_numpy()
-    ends = np.stack([vocabulary.get_indexer(keys >> shift & _WORD_MASK) for shift in (32, 0)])
-    named = (ends >= 0).all(axis=0)
-    keys, n, positive = (bigrams[name].to_numpy()[named] for name in ("bigram", "n", "positive"))
-    history, expected = ends[0, named], word_shares[ends[1, named]]
-    # A history that belongs to one class says nothing about what follows it in the other.
-    both_use = np.abs(word_shares[history] - usual) < usual * (1 - usual) / 2
-    shares = np.where(both_use, _class_shares(positive, n, expected, _BIGRAM_EVIDENCE), expected)
-    discounted = by_class(n, shares)
-
-    def per_history(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(history, amounts, len(vocabulary) + 1)
-
-    unclaimed = np.append(words["n"], 1) - per_history(n - DISCOUNT)
-    backoff = np.maximum(unclaimed, per_history(np.full(len(n), DISCOUNT)))[:, None]
-    total = backoff + np.column_stack([per_history(counts) for counts in discounted[:-1].T])
-    tables = (table.astype(np.float32) for table in (continuation, discounted, backoff, total))
-    return ClassModels(vocabulary, pd.Index(keys), *tables)
+    gain = positive * F.log(observed / expected)
+    gain += (n - positive) * F.log((n - positive + 1 - expected) / (n + 1) / (1 - expected))
+    belief = 0.5 + 0.5 * F.tanh((gain - evidence - F.log(n) / 2) / 2)
+    share = belief * (observed - expected) + expected
+    return F.least(F.greatest(share, F.lit(1e-9)), F.lit(1 - 1e-9))
+
+
+def _discounted(count: str, usual: float) -> Column:
+    """A discounted count, as by its ``share`` it would be if the whole corpus were of one class."""
+    rates = {"ordinary": (1 - F.col("share")) / (1 - usual), "toxic": F.col("share") / usual}
+    return _by_class(lambda name: (F.col(count) - DISCOUNT) * rates[name])
+
+
+def _word_counts(counts: DataFrame, usual: float) -> DataFrame:
+    share = _toxic_share(F.col("continued"), F.col("histories"), usual, _WORD_EVIDENCE)
+    return (
+        counts.groupBy(_last_word())
+        .agg(*(F.sum(name).alias(name) for name in ("n", "histories", "continued")))
+        .withColumn("share", share)
+        .withColumn("continued", _discounted("histories", usual))
+    )
+
+
+def _named_bigrams(counts: DataFrame, words: DataFrame, usual: float, common: float) -> DataFrame:
+    def both_use(share: str) -> Column:
+        return F.abs(F.col(share) - usual) < usual * (1 - usual) / 2
+
+    own = _toxic_share(F.col("positive"), F.col("n"), F.col("expected"), _BIGRAM_EVIDENCE)
+    history = F.shiftrightunsigned("bigram", 32).alias("history")
+    return (
+        counts.select("bigram", "n", "positive", history, _last_word())
+        .join(words.selectExpr("word", "share AS expected", "continuation"), "word")
+        .join(words.selectExpr("word AS history", "share AS history_share"), "history")
+        # A history that belongs to one class says nothing about what follows it in the other.
+        .withColumn("share", F.when(both_use("history_share"), own).otherwise(F.col("expected")))
+        .where((F.col("n") >= common) | ~both_use("share") | ~both_use("expected"))
+        .withColumn("discounted", _discounted("n", usual))
+        .select("bigram", "history", "n", "continuation", "discounted")
+    )
+
+
+def _with_backoff(words: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Give each word the count that its named bigrams leave ``unclaimed``, and its ``backoff``."""
+    followers = bigrams.groupBy(F.col("history").alias("word")).agg(
+        F.sum(F.col("n") - DISCOUNT).alias("claimed"),
+        (F.count("*") * DISCOUNT).alias("discounts"),
+        *(F.sum(F.col("discounted")[name]).alias(name) for name in CLASSES),
+    )
+    backoff = _by_class(lambda name: -F.log1p(F.col(name) / F.col("unclaimed")))
+    return (
+        words.join(followers, "word", "left")
+        .fillna(0.0, ["claimed", "discounts", *CLASSES])
+        .withColumn("unclaimed", F.expr("greatest(n - claimed, discounts)"))
+        .select("word", "n", "unclaimed", "continuation", backoff.alias("backoff"))
+    )

@@ -55,10 +55,10 @@ def narrowed(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFr
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows with the highest ``count``. Equal counts stay or go together.
+def count_cutoff(rows: DataFrame, count: str, limit: int) -> int:
+    """The least value, from 0 up, that the ``count`` of at most ``limit`` rows exceeds.
 
-    The cut comes from a histogram. Counts that add up to n take fewer than sqrt(2n) values, whereas
+    It comes from a histogram. Counts that add up to n take fewer than sqrt(2n) values, whereas
     sorting with a limit would send ``limit`` rows of every partition to one place.
     """
     histogram = rows.groupBy(count).agg(F.count("*")).collect()
@@ -66,5 +66,10 @@ def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
     for value, size in sorted(histogram, reverse=True):
         taken += size
         if taken > limit:
-            return rows.where(F.col(count) > value)
-    return rows
+            return value
+    return 0
+
+
+def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``. Equal counts stay or go together."""
+    return rows.where(F.col(count) > count_cutoff(rows, count, limit))

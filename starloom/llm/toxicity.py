@@ -4,19 +4,16 @@ A text's margin is its log-likelihood per token under the toxic model less that
 one. A logistic curve, fitted on the training documents, turns the margin into a score.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm import arrays
-from starloom.llm.corpus import doc_id, texts, whole_text
-from starloom.llm.kneser_ney import ClassModels, fit_class_models
+from starloom.llm.corpus import doc_id, document_key, texts
+from starloom.llm.kneser_ney import fit_class_models
+from starloom.llm.likelihoods import BROADCAST_ENTRIES, Likelihoods, prepare_likelihoods
 from starloom.llm.tables import broadcast_if_few, pin_counted
-from starloom.llm.tasks import prepare_session
 
 # For calibration, margins are counted in steps of this width, and beyond this reach as equal.
 _MARGIN_STEP, _MARGIN_REACH = 0.001, 5.0
@@ -26,32 +23,33 @@ _MARGIN_STEP, _MARGIN_REACH = 0.001, 5.0
 class ToxicityModel:
     """``threshold`` is the margin that scores 0.5, or None if a class had no example."""
 
-    likelihoods: Callable[[Column], Column]
+    likelihoods: Likelihoods
     threshold: float | None
     slope: float
 
-    def score(self, likelihoods: Column) -> Column:
-        if self.threshold is None:
-            return F.lit(0.0)
-        excess = _margin(likelihoods) - self.threshold
-        curve = 0.5 + 0.5 * F.tanh(excess * (self.slope / 2))
-        return F.when(likelihoods["n_words"] > 0, curve).otherwise(0.0)
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by its likelihoods and its ``score``."""
+        score = F.lit(0.0)
+        if self.threshold is not None:
+            curve = 0.5 + 0.5 * F.tanh((_margin() - self.threshold) * (self.slope / 2))
+            score = F.when(F.col("n_words") > 0, curve).otherwise(0.0)
+        return self.likelihoods.of(rows).withColumn("score", score)
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_entries: int = 400_000
+    docs: DataFrame, labels: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES
 ) -> ToxicityModel:
     """Learn from the whole text of every document for which ``labels`` has ``toxic``, 0 or 1.
 
     Null labels and labels without an id are ignored, and a document with both labels is toxic.
-    ``max_entries`` bounds the words and the bigrams that the fitted models keep by name.
+    ``broadcast_entries`` bounds the part of the models that every task holds; the rest is joined.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     label = F.max(F.col("toxic").cast("boolean")).cast("int").alias("label")
     known = broadcast_if_few(*pin_counted(known.groupBy(doc_id()).agg(label)))
     labelled = texts(docs).join(known, "doc_id").select("text", "label")
-    likelihoods = _likelihoods(docs.sparkSession, fit_class_models(labelled, max_entries))
-    return ToxicityModel(likelihoods, *_calibrate(labelled, likelihoods))
+    likelihoods = prepare_likelihoods(fit_class_models(labelled), broadcast_entries)
+    return ToxicityModel(likelihoods, *_calibrate(likelihoods.of(labelled)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -61,46 +59,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     toxic. A text that is null or has no word scores 0, as does every text if the model saw only one
     class. An empty table gives no rows.
     """
-    measured = docs.select(doc_id(), model.likelihoods(whole_text()).alias("found"))
-    score = model.score(F.col("found"))
-    return measured.select(
-        "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "found.*"
+    return model.scored(texts(docs)).selectExpr(
+        "doc_id", "score", "int(score >= 0.5) AS predicted", "n_words", "log_ordinary", "log_toxic"
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """The rows that score below ``limit``, with all their columns."""
-    return docs.where(model.score(model.likelihoods(whole_text())) < limit)
+    scores = model.scored(texts(docs, document_key()).drop("doc_id"))
+    toxic = broadcast_if_few(*pin_counted(scores.where(F.col("score") >= limit).select("key")))
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return rows.join(toxic, "key", "left_anti").select("row.*")
 
 
-def _margin(likelihoods: Column) -> Column:
-    return likelihoods["log_toxic"] - likelihoods["log_ordinary"]
+def _margin() -> Column:
+    return F.col("log_toxic") - F.col("log_ordinary")
 
 
-def _likelihoods(spark: SparkSession, models: ClassModels) -> Callable[[Column], Column]:
-    shared = spark.sparkContext.broadcast(models)
-    prepare_session(spark)
-
-    @F.arrow_udf("n_words long, log_ordinary double, log_toxic double")
-    def likelihoods(column: pa.Array) -> pa.Array:
-        words, logs = np.zeros(len(column), np.int64), np.zeros((len(column), 2))
-        for rows in arrays.chunks(column):
-            words[rows], logs[rows] = shared.value.log_likelihoods(column[rows])
-        names = ["n_words", "log_ordinary", "log_toxic"]
-        return pa.StructArray.from_arrays([words, *logs.T], names)
-
-    return likelihoods
-
-
-def _calibrate(
-    labelled: DataFrame, likelihoods: Callable[[Column], Column]
-) -> tuple[float | None, float]:
+def _calibrate(measured: DataFrame) -> tuple[float | None, float]:
     """The threshold with the best F1 on the training documents, and the likeliest slope there."""
-    margin = _margin(F.col("found"))
-    clipped = F.least(F.greatest(margin, F.lit(-_MARGIN_REACH)), F.lit(_MARGIN_REACH))
+    clipped = F.least(F.greatest(_margin(), F.lit(-_MARGIN_REACH)), F.lit(_MARGIN_REACH))
     histogram = (
-        labelled.select("label", likelihoods(F.col("text")).alias("found"))
-        .groupBy(F.round(clipped / _MARGIN_STEP) * _MARGIN_STEP)
+        measured.groupBy(F.round(clipped / _MARGIN_STEP) * _MARGIN_STEP)
         .agg(F.sum("label"), F.sum(1 - F.col("label")))
         .collect()
     )

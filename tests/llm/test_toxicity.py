@@ -1,16 +1,19 @@
 """The insults here are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.llm import queries
-from starloom.llm.corpus import fold, read_documents, read_table
-from starloom.llm.kneser_ney import fit_class_models
+from starloom.llm.corpus import fold, read_documents, read_table, texts
+from starloom.llm.kneser_ney import CLASSES, fit_class_models, tokens_of
+from starloom.llm.likelihoods import prepare_likelihoods
 from starloom.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.samples import ODD_ROWS, documents, prose
+from tests.llm.samples import ODD_ROWS, WORDS, documents, prose
 from tests.support import in_order, rows_of
 
 LABELS = "doc_id long, toxic int"
+UNSEEN = 1
 
 
 def sample(number: int) -> str:
@@ -31,21 +34,74 @@ def model(spark, training_docs):
     return fit_toxicity_model(training_docs, spark.createDataFrame(labels, LABELS))
 
 
+def with_labels(docs):
+    return docs.selectExpr("text", "int(doc_id % 5 = 0) AS label")
+
+
+@pytest.fixture(scope="module")
+def models(training_docs):
+    return fit_class_models(with_labels(training_docs))
+
+
+@pytest.fixture(scope="module")
+def log_probability(models):
+    """log P(word | history) in both classes, put together term by term from the tables."""
+    words = models.words.collect()
+    continuation = {row.word: row.continuation for row in words}
+    backoff = {row.word: row.backoff for row in words}
+    gain = {divmod(row.bigram % 2**64, 2**32): row.gain for row in models.bigrams.collect()}
+    unknown = [models.unknown[name] for name in CLASSES]
+
+    def of(history: int, word: int) -> np.ndarray:
+        terms = continuation.get(word), backoff.get(history), gain.get((history, word))
+        return np.sum([unknown, *(tuple(term) for term in terms if term)], axis=0)
+
+    return of
+
+
 def test_toxic_words_and_word_pairs_are_found_in_new_texts(spark, model):
     scores = score_toxicity(documents(spark, [(n, sample(n)) for n in range(600, 800)]), model)
     assert rows_of(scores, "doc_id", "predicted") == [(n, int(n % 5 == 0)) for n in range(600, 800)]
     assert all(0 < score < 1 for (score,) in rows_of(scores, "score"))
 
 
-def test_each_model_is_a_distribution_after_every_history(training_docs):
-    labelled = training_docs.selectExpr("text", "int(doc_id % 5 = 0) AS label")
-    models = fit_class_models(labelled, max_entries=300)
-    assert 0 < len(models.words) <= 300
-    words = np.append(models.words, -1)
-    others = (1 - models.continuation[:-1].sum(axis=0)) / models.continuation[-1]
-    for history in words[::7]:
-        found = models.probabilities(np.full(len(words), history), words)
-        assert np.allclose(found[:-1].sum(axis=0) + others.round() * found[-1], 1, atol=1e-3)
+def test_each_model_is_a_distribution_after_every_history(models, log_probability):
+    words = [word for (word,) in rows_of(models.words, "word")]
+    assert len(words) > len(WORDS)
+    for history in [*words[::50], UNSEEN]:
+        named = np.exp([log_probability(history, word) for word in words]).sum(axis=0)
+        others = models.unknown_words * np.exp(log_probability(history, UNSEEN))
+        assert np.allclose(named + others, 1, atol=1e-9)
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 300, 10**6])
+def test_likelihoods_are_those_of_the_whole_models_however_little_is_broadcast(
+    spark, models, log_probability, scattered, broadcast_entries
+):
+    rows = list(enumerate([sample(5), sample(10), sample(901), *(text for _, text in ODD_ROWS)]))
+    likelihoods = prepare_likelihoods(models, broadcast_entries)
+    assert len(likelihoods.excerpt.value.entries) <= broadcast_entries
+    found = likelihoods.of(texts(documents(spark, rows))).orderBy("doc_id").collect()
+    for (_, text), row in zip(rows, found, strict=True):
+        tokens = tokens_of(pa.array([text or ""]))[0].tolist()
+        expected = np.mean(list(map(log_probability, [0, *tokens], tokens)), axis=0)
+        assert np.allclose([row.log_ordinary, row.log_toxic], expected, rtol=0, atol=1e-5)
+
+
+def test_copies_and_partitioning_do_not_change_the_models(spark, models, scattered):
+    rows = [(n, sample(n)) for n in [*range(600), *[5] * 300]]
+    again = fit_class_models(with_labels(documents(spark, rows, parts=7)))
+    for table, columns in {
+        "words": ("word", "n", "round(continuation.toxic + backoff.toxic, 6)"),
+        "bigrams": ("bigram", "n", "round(gain.toxic, 6)"),
+    }.items():
+        assert rows_of(getattr(again, table), *columns) == rows_of(getattr(models, table), *columns)
+
+
+def test_toxic_rows_are_dropped_even_without_an_id_of_their_own(spark, model):
+    clean = [(1, sample(901)), (1, sample(901)), (None, sample(902))]
+    docs = documents(spark, [*clean, (1, sample(905)), (None, sample(910)), (None, sample(910))])
+    assert rows_of(drop_toxic(docs, model), "doc_id", "text") == in_order(clean)
 
 
 def test_odd_rows(spark, odd_docs, no_docs, model):
