@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.model import ENTITIES, Entity
+from starloom.model import CAMPAIGN, ENTITIES, Table
 from starloom.operators.changes import changed_rows, row_changes
+from starloom.operators.frames import union_all
 from starloom.operators.star import star
 from starloom.operators.upsert import KeyedRows, files_holding, keyed, matching
 from starloom.session import in_parallel
@@ -19,8 +20,8 @@ STAR_CHANGES = "star_changes"
 def refresh_star(warehouse: Warehouse) -> Snapshot:
     """Bring the table ``star_rows`` up to date, building it on the first call.
 
-    Later calls join only the rows whose item, sale, customer or product changed since the call
-    before, and publish the differences with it as ``star_changes``.
+    Later calls join only the rows whose item, sale, customer, product or campaign changed since the
+    call before, and publish the differences with it as ``star_changes``.
     """
     draft = warehouse.begin()
     if "star_version" not in draft.notes:
@@ -34,23 +35,26 @@ def refresh_star(warehouse: Warehouse) -> Snapshot:
 def _affected_items(before: Snapshot, after: Snapshot) -> KeyedRows:
     """Follow changed keys down to their items, by semi-joins on scans narrowed to their ranges.
 
-    Lookups need no look: they only gain members, which no older row refers to.
+    A deleted item has a key but no row. Of the lookups only campaigns matter, which may move to
+    another channel: no member is renamed, and none is removed while an unchanged row refers to it.
     """
 
-    def changed(entity: Entity) -> KeyedRows:
-        rows = changed_rows(before, after, entity.table.name, entity.key)
-        return keyed(rows.select(entity.key), [entity.key])
+    def changed(table: Table) -> KeyedRows:
+        rows = changed_rows(before, after, table.name, table.key)
+        return keyed(rows.select(table.key, "change"), [table.key])
 
     def children(table: str, parents: KeyedRows) -> DataFrame:
         return matching(after[table], parents).select(after[table].columns)
 
-    customers, products, sales, items = in_parallel(
-        after.spark, [partial(changed, entity) for entity in ENTITIES]
+    customers, products, sales, items, campaigns = in_parallel(
+        after.spark, [partial(changed, kind.table) for kind in (*ENTITIES, CAMPAIGN)]
     )
-    of_customers = children("fact_sale", customers).select("sale_id")
-    sales = keyed(sales.keys.union(of_customers).distinct(), ["sale_id"])
-    first, second, third = (children("fact_sale_item", keys) for keys in (items, sales, products))
-    return keyed(first.union(second).union(third).distinct(), ["item_id"])
+    reached = (children("fact_sale", keys).select("sale_id") for keys in (customers, campaigns))
+    sales = keyed(union_all([sales.keys, *reached]).distinct(), ["sale_id"])
+    present = union_all(children("fact_sale_item", keys) for keys in (items, sales, products))
+    deleted = items.rows.where("change = 'delete'")
+    affected = keyed(present.distinct().unionByName(deleted, allowMissingColumns=True), ["item_id"])
+    return affected.with_rows(affected.rows.where("change IS NULL").drop("change"))
 
 
 def _rebuild(draft: Draft, items: KeyedRows) -> None:

@@ -4,10 +4,12 @@ from datetime import date
 
 from starloom.cli import main
 from starloom.model import CELL_NAMES, TABLES
+from starloom.operators.star import star
 from starloom.plans import intake
 from starloom.plans.enforcement import enforce_constraints, rejects_of
 from starloom.plans.mending import MENDED_CELLS, load_mended
 from starloom.plans.spellings import MERGED_MEMBERS
+from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse
 from tests.support import STORED, line, rows_of, write_csv, write_shop
@@ -93,6 +95,28 @@ def test_rejection_passes_to_children_only_and_a_second_run_finds_nothing(spark,
         assert (tables["fact_sale"].count(), tables["fact_sale_item"].count()) == (1, 0)
 
 
+def test_the_written_star_loses_a_rejected_item(spark, tmp_path):
+    items = [(1, 1, 1, 1, "0"), (2, 1, 1, 0, "0")]
+    warehouse = Warehouse(spark, write_shop(tmp_path, fact_sale_item=items))
+    assert rows_of(refresh_star(warehouse)[STAR_TABLE], "item_id") == [(1,), (2,)]
+    enforce_constraints(warehouse)
+    tables = refresh_star(warehouse)
+    assert rows_of(tables[STAR_CHANGES], "item_id", "change") == [(2, "delete")]
+    assert rows_of(tables[STAR_TABLE]) == rows_of(star(tables))
+
+
+def test_the_written_star_follows_a_campaign_to_its_merged_channel(spark, tmp_path):
+    folder = write_shop(
+        tmp_path, dim_channel=[(4, "Web"), (5, "WEB")], dim_campaign=[(9, 5, "Fall")]
+    )
+    refresh_star(Warehouse(spark, folder))
+    source = write_csv(tmp_path / "export.csv", [line(1, 1)])
+    assert main(["merge-spellings", "--source", source, "--target", folder]) == 0
+    tables = refresh_star(Warehouse(spark, folder))
+    assert rows_of(tables[STAR_CHANGES], "item_id", "change") == [(1, "update")]
+    assert rows_of(tables[STAR_TABLE]) == rows_of(star(tables))
+
+
 def test_further_date_formats_are_read_strictly(spark):
     readable = {"03/07/2025": date(2025, 7, 3), " 20250703\t": date(2025, 7, 3)}
     unreadable = "2025-6-1 30/02/2025 3/7/2025 0000/01/01 +02025/07/03 -2025/07/03".split()
