@@ -11,6 +11,7 @@ Counting and smoothing are Spark jobs, and the models are tables that grow with
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from starloom.llm import arrays
 from starloom.llm.tables import pin, pin_measured
 from starloom.llm.tasks import Batches, map_batches
+from starloom.operators.frames import union_all
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -35,6 +37,8 @@ _COMMON_SHARE = 1e-6
 # The mean length of a passage, and the number of words before it that also identify it.
 _PASSAGE_WORDS, _CONTEXT_WORDS = 12, 4
 _PASSAGES = "context short, history long, tokens binary, vote int"
+# The counts of bigrams are about as large as the corpus. Words take turns to share the disk.
+_TURNS = 2
 
 
 def tokens_of(column: pa.Array) -> arrays.Ragged:
@@ -72,9 +76,11 @@ def fit_class_models(labelled: DataFrame) -> ClassModels:
     The models name every word that occurs twice, and every bigram that occurs three times and is
     either common or tells the classes apart. The counts of all others go into the backoff mass.
     """
-    counts, totals = pin_measured(
-        _bigram_counts(labelled), **_totals(tokens="n", histories="histories", toxic="continued")
-    )
+    passages = pin(_distinct_passages(labelled))
+    measures = _totals(tokens="n", histories="histories", toxic="continued")
+    parts = [pin_measured(_bigram_counts(passages, turn), **measures) for turn in range(_TURNS)]
+    counts = union_all(table for table, _ in parts)
+    totals = {name: sum(sums[name] for _, sums in parts) for name in measures}
     usual = (totals["toxic"] + 0.5) / (totals["histories"] + 1)
     words, found = pin_measured(
         _word_counts(counts, usual),
@@ -116,20 +122,30 @@ def _last_word() -> Column:
     return F.col("bigram").bitwiseAND(_WORD_MASK).alias("word")
 
 
-def _bigram_counts(labelled: DataFrame) -> DataFrame:
-    """Per ``bigram``, the ``n`` distinct passages that hold it and how many are ``positive``.
+def _distinct_passages(labelled: DataFrame) -> DataFrame:
+    """Each passage once, in the class of most of its copies.
+
+    Otherwise a toxic text with thousands of copies would make its harmless words toxic.
+    """
+    return (
+        map_batches(labelled, _cut_passages, _PASSAGES)
+        .groupBy("context", "history", "tokens")
+        .agg((F.sum("vote") > 0).alias("toxic"))
+        .drop("context")
+    )
+
+
+def _bigram_counts(passages: DataFrame, turn: int) -> DataFrame:
+    """Per ``bigram`` of one turn, the ``n`` passages that hold it and how many are ``positive``.
 
-    A passage counts once, for the class of most of its copies, so that a text with thousands of
-    copies does not make its harmless words toxic. A word continues each of its ``histories`` once,
-    and ``continued`` is the toxic part of that. Its rarest bigrams are summed under any history.
+    A word continues each of its ``histories`` once, and ``continued`` is the toxic part of that.
+    Its rarest bigrams are summed under any history.
     """
-    cut = map_batches(labelled, _cut_passages, _PASSAGES)
-    passages = cut.groupBy("context", "history", "tokens").agg((F.sum("vote") > 0).alias("toxic"))
-    partial = map_batches(passages.drop("context"), _count, "bigram long, n int, positive int")
+    counted = map_batches(passages, partial(_count, turn), "bigram long, n int, positive int")
     sums = [F.sum(name).alias(name) for name in ("n", "positive")]
     pooled = F.expr(f"if(n > 2, bigram, bigram | {ANY_HISTORY}) AS bigram")
     return (
-        partial.groupBy("bigram")
+        counted.groupBy("bigram")
         .agg(*sums)
         .groupBy(pooled)
         .agg(*sums, F.count("*").alias("histories"), F.expr("sum(positive / n) AS continued"))
@@ -155,12 +171,14 @@ def _cut_passages(batches: Batches) -> Batches:
         )
 
 
-def _count(batches: Batches) -> Batches:
+def _count(turn: int, batches: Batches) -> Batches:
     for batch in filter(len, batches):
         content, offsets = arrays.flat_bytes(batch["tokens"])
         tokens, offsets = content.view(np.uint32).astype(np.int64), offsets // 4
         bigrams, passage = bigrams_of(tokens), arrays.owners(offsets)
         bigrams[offsets[:-1]] = batch["history"].to_numpy() << 32 | tokens[offsets[:-1]]
+        due = (bigrams & _WORD_MASK) % _TURNS == turn
+        bigrams, passage = bigrams[due], passage[due]
         in_passage = bigrams.view(np.uint64) ^ arrays.mix(passage.view(np.uint64))
         fresh = ~pd.Index(in_passage).duplicated()
         codes, bigrams = pd.factorize(bigrams[fresh])
