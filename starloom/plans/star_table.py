@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from starloom.model import CAMPAIGN, ENTITIES, Table
 from starloom.operators.changes import changed_rows, row_changes
 from starloom.operators.frames import union_all
+from starloom.operators.positions import split_by_keys
 from starloom.operators.star import star
-from starloom.operators.upsert import KeyedRows, files_holding, keyed, matching
+from starloom.operators.upsert import KeyedRows, keyed, matching
 from starloom.session import in_parallel
-from starloom.sources.scratch import scratch_scope
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 STAR_TABLE = "star_rows"
@@ -23,7 +24,7 @@ def refresh_star(warehouse: Warehouse) -> Snapshot:
     Later calls join only the rows whose item, sale, customer, product or campaign changed since the
     call before, and publish the differences with it as ``star_changes``.
     """
-    draft = warehouse.begin()
+    draft = warehouse.begin(compression="zstd")
     if "star_version" not in draft.notes:
         draft.replace(STAR_TABLE, star(draft))
         return draft.publish("built the star table", star_version=draft.version)
@@ -60,26 +61,27 @@ def _affected_items(before: Snapshot, after: Snapshot) -> KeyedRows:
 def _rebuild(draft: Draft, items: KeyedRows) -> None:
     """Copy the star files that hold one of the items without them, and add the items' new rows.
 
-    The wide rows that stay are neither joined to their parents again nor sorted. As the new rows
-    get files of their own, a product whose price changes daily soon touches only those.
+    The wide rows that stay are not joined to their parents again, shuffled or sorted. As the new
+    rows get files of their own, a product whose price changes daily soon touches only those.
     """
     old = draft[STAR_TABLE]
 
-    def without_items() -> None:
-        touched = files_holding(old, items)
-        staying = draft.scan(STAR_TABLE, touched).join(items.keys, items.key, "left_anti")
-        draft.swap(STAR_TABLE, touched, staying.select(old.columns))
+    def taken_out() -> DataFrame:
+        turns, leaving = split_by_keys(draft, STAR_TABLE, items), [old.limit(0)]
+        for files, matched, others in turns:
+            draft.swap(STAR_TABLE, files, others)
+            # Written, they keep the broadcasts of several turns from being needed at once.
+            leaving.append(materialize(matched) if len(turns) > 1 else matched)
+        return union_all(leaving)
 
     def joined_again() -> str:
         sales = keyed(items.rows.select("sale_id").distinct(), ["sale_id"])
         rows = star(draft, items.rows, matching(draft["fact_sale"], sales))
-        folder = draft.warehouse.write_rows(STAR_TABLE, rows)
-        fresh = draft.scan(STAR_TABLE, [folder])
-        draft.replace(STAR_CHANGES, row_changes(matching(old, items), fresh, "item_id"))
-        return folder
+        return draft.warehouse.write_rows(STAR_TABLE, rows, draft.compression)
 
     if items.count:
-        _, folder = in_parallel(draft.spark, [without_items, joined_again])
+        stale, folder = in_parallel(draft.spark, [taken_out, joined_again])
+        draft.replace(STAR_CHANGES, row_changes(stale, draft.scan(STAR_TABLE, [folder]), "item_id"))
         draft.add_folder(STAR_TABLE, folder)
     else:
         draft.replace(STAR_CHANGES, row_changes(old.limit(0), old.limit(0), "item_id"))
