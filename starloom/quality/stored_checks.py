@@ -15,7 +15,7 @@ from starloom.operators.star import SALE_PARENTS, channel_sales
 from starloom.session import in_parallel
 from starloom.sources.feed import open_feed, sound_lines
 from starloom.sources.scratch import materialize, save_result
-from starloom.sources.warehouse import Snapshot, open_tables
+from starloom.sources.warehouse import Snapshot, open_in_bounded_tasks, open_tables
 
 OUTLIER_SPREADS = 3
 
@@ -68,7 +68,7 @@ def _mark_parents(rows: DataFrame, tables: Snapshot, *parents: Entity | Lookup)
 
 def star_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and sales that the star's inner joins drop, why, and the net lost with them."""
-    tables = open_tables(spark, data_dir)
+    tables = open_in_bounded_tasks(spark, data_dir)
     sales = _mark_parents(tables["fact_sale"], tables, *SALE_PARENTS)
     items = _mark_parents(tables["fact_sale_item"], tables, PRODUCT, *PRODUCT.lookups)
     lacks_lookup = " OR ".join(f"{lookup.table.name} IS NULL" for lookup in PRODUCT.lookups)

@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for, and a way to run independent jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -9,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from starloom.sources.files import Files
+
 STARTUP_SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
@@ -23,6 +26,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Compressed bytes. Sorted or grouped in memory, the same rows take many times more.
+SCAN_BYTES_PER_TASK = 8 * 2**20
+SHUFFLE_BYTES_PER_TASK = 16 * 2**20
+INPUT_BYTES_PER_PARTITION = 4 * 2**20
 
 
 def build_session(
@@ -51,6 +58,30 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return session
 
 
+def with_bounded_tasks(spark: SparkSession, paths: Iterable[str]) -> SparkSession:
+    """A session for sorting or grouping all rows of these files: more input, more tasks.
+
+    Spark's own number of shuffle partitions is fixed, so its tasks grow with the input instead.
+    Settings that already cut the work finer are kept.
+    """
+    limits = {
+        "spark.sql.files.maxPartitionBytes": SCAN_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES_PER_TASK,
+    }
+    settings = {key: min(size_setting(spark, key), limit) for key, limit in limits.items()}
+    needed = sum(map(Files(spark).size, paths)) // INPUT_BYTES_PER_PARTITION
+    for key in ("shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"):
+        if chosen := spark.conf.get(f"spark.sql.{key}"):
+            settings[f"spark.sql.{key}"] = max(int(chosen), needed)
+    return with_settings(spark, {key: str(value) for key, value in settings.items()})
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes that a setting such as ``64MB`` stands for."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable]) -> list:
     """Submit independent Spark jobs together and return their results in order.
 

@@ -15,6 +15,7 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import RULES, TABLES
+from starloom.session import with_bounded_tasks
 from starloom.sources.catalog import DEFAULT_SCHEMA, replace_views, require_schema_name
 from starloom.sources.files import Files, across_cores, literal_path, scanned_path
 from starloom.sources.scratch import scratch_folder
@@ -65,6 +66,12 @@ class Snapshot:
         """Whether all eleven tables exist."""
         return all(table.name in self for table in TABLES)
 
+    @property
+    def paths(self) -> list[str]:
+        """Where the rows of the eleven tables are."""
+        present = (self.tables[table.name] for table in TABLES if table.name in self)
+        return [path for table in present for path in table.paths]
+
     def scan(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The rows in some files of a table. Scans are kept, so that files are listed once."""
         schema, paths = self.tables[name].schema, sorted(map(literal_path, paths))
@@ -263,3 +270,9 @@ class Warehouse:
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """The current tables of a warehouse or of a folder of plain Parquet files."""
     return Warehouse(spark, data_dir).current()
+
+
+def open_in_bounded_tasks(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The same tables for a job that joins or groups all their rows; see ``with_bounded_tasks``."""
+    now = open_tables(spark, data_dir)
+    return Snapshot(with_bounded_tasks(spark, now.paths), now.version, now.tables, now.notes)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 from starloom.operators.star import star
 from starloom.plans.ingest import load_day
 from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
+from starloom.quality.stored_checks import star_excluded_rows
 from starloom.sources.feed import feed_path
+from starloom.sources.scratch import materialize
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse
 from tests.support import line, rows_of, write_shop
@@ -56,3 +58,27 @@ def test_a_refresh_does_not_shuffle_the_rows_that_stay(
     assert not any("item_total" in moved for moved in shuffles(*plans))
     [change_set] = [plan for plan in plans if {"item_id", "before"} in shuffles(plan)]
     assert "LeftSemi" not in change_set
+
+
+@pytest.fixture
+def assert_tasks_multiply(spark, tmp_path, monkeypatch, plans):
+    """Check that a job shuffles a larger shop into more partitions, in a session of its own."""
+    monkeypatch.setattr("starloom.session.INPUT_BYTES_PER_PARTITION", 4_000, raising=False)
+
+    def partitions(job, size: int) -> int:
+        feed = [line(n, 1, sale_date="2025-06-02") for n in range(size)]
+        items = [(n, n, 1, 1, "0") for n in range(size)]
+        plans.clear()
+        materialize(job(spark, write_shop(tmp_path / str(size), feed, fact_sale_item=items)))
+        return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", "".join(plans))))
+
+    def check(job) -> None:
+        before = spark.conf.getAll
+        assert partitions(job, 8_000) >= 2 * partitions(job, 2)
+        assert spark.conf.getAll == before
+
+    return check
+
+
+def test_excluded_rows_are_sought_in_more_tasks_as_the_tables_grow(assert_tasks_multiply):
+    assert_tasks_multiply(star_excluded_rows)
