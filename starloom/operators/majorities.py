@@ -1,21 +1,23 @@
 """Exact counts of the lines that agree with their group's most frequent value, for many columns.
 
 One ``groupBy`` would shuffle every line once per grouping and column. Here texts first become
-numbers, and a line alone in its group, which agrees on everything, is only counted. The lines of a
-small group are shuffled once, whole, and taken apart afterwards. Those of a large group are taken
-apart first, so that partial aggregation shrinks them and their values spread them over the tasks.
+numbers. The lines of a small group are shuffled once, whole, and counted group by group. Those of a
+large group are taken apart first, so that partial aggregation shrinks them and their values spread
+them over the tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType
 
-from starloom.operators.frames import stacked, text_array
+from starloom.operators.frames import stacked, text_array, union_all
 from starloom.sources.scratch import materialize, materialize_apart
 
 LARGE_GROUP_LINES = 20_000
+MANY_TEXTS = 50_000
+_GROUP = ["grouping_no", "label"]
 
 
 def majority_lines(lines: DataFrame, groupings: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -26,26 +28,15 @@ def majority_lines(lines: DataFrame, groupings: Sequence[str], columns: Sequence
     """
     coded = _as_numbers(lines.select(list(dict.fromkeys([*groupings, *columns]))))
     labels = (f"struct({n} AS grouping_no, {name} AS label)" for n, name in enumerate(groupings))
+    cells = [f"cell_{n}" for n in range(len(columns))]
     members = coded.selectExpr(
-        f"inline(array({', '.join(labels)}))", f"array({', '.join(columns)}) AS cells"
+        f"inline(array({', '.join(labels)}))", *map(" AS ".join, zip(columns, cells))
     ).where("label IS NOT NULL")
-    group = ["grouping_no", "label"]
-    kind = f"if(count = 1, 'single', if(count > {LARGE_GROUP_LINES}, 'large', 'small')) AS kind"
-    sized = members.groupBy(group).count().selectExpr(*group, kind)
-    groups = materialize_apart(sized, "kind", ("single", "small", "large"))
-
-    def majorities(rows: DataFrame) -> DataFrame:
-        values = rows.selectExpr(*group, "posexplode(cells) AS (column_no, value)")
-        counts = values.groupBy(*group, "column_no", "value").count()
-        return counts.groupBy(*group, "column_no").agg(F.max("count").alias("count")).drop("label")
-
-    small = members.join(groups["large"], group, "left_anti").join(groups["small"], group, "semi")
-    every_column = f"explode(sequence(0, {len(columns) - 1})) AS column_no"
-    singles = groups["single"].groupBy("grouping_no").count().selectExpr("*", every_column)
+    sizes = members.groupBy(_GROUP).count()
+    large = materialize(sizes.where(f"count > {LARGE_GROUP_LINES}").drop("count"))
     return (
-        majorities(small.repartition(*group))
-        .unionByName(majorities(members.join(groups["large"], group, "semi")))
-        .unionByName(singles)
+        _of_small_groups(members.join(large, _GROUP, "left_anti"), cells)
+        .unionByName(_of_large_groups(members.join(large, _GROUP, "semi"), cells))
         .groupBy(
             F.expr(f"{text_array(groupings)}[grouping_no] AS grouping"),
             F.expr(f"{text_array(columns)}[column_no] AS column_name"),
@@ -54,19 +45,77 @@ def majority_lines(lines: DataFrame, groupings: Sequence[str], columns: Sequence
     )
 
 
+def _of_small_groups(members: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Sort the values of one group at a time, so that no task keeps a count for each value."""
+    lists = (F.sort_array(F.collect_list(cell)).alias(cell) for cell in cells)
+    # The lists leave out nulls.
+    sums = (f"sum(greatest(lines - size({cell}), {_longest_run(cell)}))" for cell in cells)
+    return (
+        members.repartition(*_GROUP)
+        .groupBy(*_GROUP)
+        .agg(F.count("*").alias("lines"), *lists)
+        .groupBy("grouping_no")
+        .agg(F.expr(f"array({', '.join(sums)}) AS counts"))
+        .selectExpr("grouping_no", "posexplode(counts) AS (column_no, count)")
+    )
+
+
+def _longest_run(values: str) -> str:
+    """SQL for how often the commonest value of a sorted array occurs."""
+    step = f"(best, at) -> if({values}[at] = {values}[at - best], best + 1, best)"
+    return f"""CASE
+        WHEN get({values}, 0) <=> get({values}, size({values}) - 1) THEN size({values})
+        ELSE aggregate(sequence(1, size({values}) - 1), 1, {step})
+    END"""
+
+
+def _of_large_groups(members: DataFrame, cells: Sequence[str]) -> DataFrame:
+    return (
+        members.selectExpr(*_GROUP, f"posexplode(array({', '.join(cells)})) AS (column_no, value)")
+        .groupBy(*_GROUP, "column_no", "value")
+        .count()
+        .groupBy(*_GROUP, "column_no")
+        .agg(F.max("count").alias("count"))
+        .drop("label")
+    )
+
+
 def _as_numbers(rows: DataFrame) -> DataFrame:
-    """Replace every value by a bigint that equals another exactly if the values do."""
+    """Replace every value by a bigint that equals another exactly if the values do.
+
+    Short codes shuffle best, but joining a long list of them would shuffle the rows. A column of
+    many texts therefore takes their hashes, provided that no two of its texts share one.
+    """
     rows = materialize(rows)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     numbers = [f"{_number(field.name, field.dataType)} AS {field.name}" for field in rows.schema]
     if texts:
         values = rows.selectExpr(stacked(dict(zip(texts, texts)), "name", "text")).distinct()
         codes = values.withColumn("code", F.monotonically_increasing_id())
-        for name, own in materialize_apart(codes, "name", texts).items():
-            rows = rows.join(own.toDF(name, f"{name}_code"), name, "left")
+        lists = materialize_apart(codes, "name", texts)
+        hashed = _told_apart_by_hashes(lists)
+        for name, own in lists.items():
+            if name in hashed:
+                rows = rows.withColumn(f"{name}_code", _hash(name))
+            else:
+                rows = rows.join(own.toDF(name, f"{name}_code"), name, "left")
     return materialize(rows.selectExpr(numbers))
 
 
+def _told_apart_by_hashes(lists: Mapping[str, DataFrame]) -> set[str]:
+    """The columns that have many distinct texts, and just as many distinct hashes."""
+    counts = (
+        union_all(own.withColumn("name", F.lit(name)) for name, own in lists.items())
+        .groupBy("name")
+        .agg(F.count("text").alias("texts"), F.count_distinct(_hash("text")).alias("hashes"))
+    )
+    return {row.name for row in counts.where(f"texts > {MANY_TEXTS} AND hashes = texts").collect()}
+
+
+def _hash(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+
 def _number(name: str, kind: DataType) -> str:
     if isinstance(kind, DecimalType):
         return f"bigint({name} * {10**kind.scale})"

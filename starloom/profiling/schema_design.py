@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from starloom.model import CELL_NAMES
 from starloom.profiling.dependencies import DETERMINANTS, NEAR_PERCENT, dependency_strengths
-from starloom.sources.feed import sound_lines, spread_feed
+from starloom.sources.feed import feed_in_bounded_tasks, sound_lines
 
 LINE_KEY = "line_no"
 TOLERANCE_PERCENT = float(NEAR_PERCENT)
@@ -32,7 +32,7 @@ def propose_normalised_schema(
     A dependency holds if at most ``tolerance_percent`` of the sound lines break it.
     ``exception_share`` is the share that a column's place in its table would override.
     """
-    lines = sound_lines(spread_feed(spark, data_dir))
+    lines = sound_lines(feed_in_bounded_tasks(spark, data_dir))
     # One row per pair of columns, however large the feed is.
     strengths = dependency_strengths(lines, DETERMINANTS, CELL_NAMES).collect()
     return spark.createDataFrame(

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from starloom.functions import cells
 from starloom.model import CELL, CELL_NAMES, CELLS, FEED_SCHEMA, PROVENANCE, REQUIRED_CELLS, Cell
 from starloom.operators.frames import keep_rows, union_all
+from starloom.session import with_bounded_tasks
 from starloom.sources.files import Files, across_cores, literal_path, scanned_path
 
 MISSING_COLUMN, UNCLOSED_QUOTE = "missing_column", "unclosed_quote"
@@ -89,6 +90,12 @@ def spread_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(open_feed(spark, data_dir), [feed_path(data_dir)], "line_no")
 
 
+def feed_in_bounded_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread feed for a job that groups all its lines; see ``with_bounded_tasks``."""
+    require_feed(spark, feed_path(data_dir))
+    return spread_feed(with_bounded_tasks(spark, [feed_path(data_dir)]), data_dir)
+
+
 def value_of(name: str) -> str:
     """SQL for the typed value of a raw cell."""
     reader = CELL[name].reader

@@ -4,7 +4,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from starloom.operators import majorities
 from starloom.operators.star import star
 from starloom.plans.ingest import load_day
 from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
@@ -82,3 +84,24 @@ def assert_tasks_multiply(spark, tmp_path, monkeypatch, plans):
 
 def test_excluded_rows_are_sought_in_more_tasks_as_the_tables_grow(assert_tasks_multiply):
     assert_tasks_multiply(star_excluded_rows)
+
+
+@pytest.fixture
+def texts_by_group(spark, monkeypatch):
+    monkeypatch.setattr(majorities, "MANY_TEXTS", 1, raising=False)
+    rows = [(1, "a"), (1, "b"), (1, "a"), (2, None), (2, None), (2, ""), (3, "c"), (None, "c")]
+    return spark.createDataFrame(rows, "id int, note string")
+
+
+def test_majorities_shuffle_no_texts_and_count_small_groups_whole(texts_by_group, plans):
+    found = materialize(majorities.majority_lines(texts_by_group, ["id"], ["note"]))
+    assert rows_of(found) == [("id", "note", 5)]
+    assert not any({"id", "note"} <= moved for moved in shuffles(*plans))
+    counts_by_value = re.findall(r"Keys .*value#.*\nFunctions .*partial_count", plans[-1])
+    assert len(counts_by_value) == 1
+
+
+def test_majorities_stay_exact_when_texts_share_a_hash(texts_by_group, monkeypatch):
+    monkeypatch.setattr(majorities, "_hash", lambda name: F.length(name).cast("bigint"))
+    found = majorities.majority_lines(texts_by_group, ["id"], ["note"])
+    assert rows_of(found) == [("id", "note", 5)]
