@@ -10,7 +10,7 @@ from starloom.model import CELL_NAMES, ENTITIES, ID_CELLS
 from starloom.operators.frames import join_summary, under_headings
 from starloom.operators.majorities import majority_lines
 from starloom.operators.versions import column_names_of, versions_of
-from starloom.sources.feed import sound_lines, spread_feed
+from starloom.sources.feed import feed_in_bounded_tasks, sound_lines, spread_feed
 from starloom.sources.scratch import materialize
 
 DETERMINANTS = (*ID_CELLS, "email", "product_name", "brand", "channel_campaigns")
@@ -71,7 +71,7 @@ def dependency_strengths(
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns determine which others exactly, nearly (up to 5% exceptions) or not at all."""
-    lines = sound_lines(spread_feed(spark, data_dir))
+    lines = sound_lines(feed_in_bounded_tasks(spark, data_dir))
     verdict = f"""CASE
         WHEN exceptions = 0 THEN 'exact'
         WHEN exceptions * 100 <= lines * {NEAR_PERCENT} THEN 'near'

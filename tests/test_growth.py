@@ -10,6 +10,7 @@ from starloom.operators import majorities
 from starloom.operators.star import star
 from starloom.plans.ingest import load_day
 from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
+from starloom.profiling.dependencies import discover_dependencies
 from starloom.quality.stored_checks import star_excluded_rows
 from starloom.sources.feed import feed_path
 from starloom.sources.scratch import materialize
@@ -105,3 +106,7 @@ def test_majorities_stay_exact_when_texts_share_a_hash(texts_by_group, monkeypat
     monkeypatch.setattr(majorities, "_hash", lambda name: F.length(name).cast("bigint"))
     found = majorities.majority_lines(texts_by_group, ["id"], ["note"])
     assert rows_of(found) == [("id", "note", 5)]
+
+
+def test_dependencies_are_counted_in_more_tasks_as_the_feed_grows(assert_tasks_multiply):
+    assert_tasks_multiply(discover_dependencies)
