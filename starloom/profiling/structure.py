@@ -1,5 +1,6 @@
 """Evidence for the normalised model: redundancy, keys, references and what splitting loses."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
@@ -8,12 +9,29 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio
 from starloom.functions.compare import differing_columns
-from starloom.model import CELL_NAMES, ENTITIES, ID_CELLS, REFERENCES, TABLES, Entity
-from starloom.operators.frames import under_headings, union_all
+from starloom.model import (
+    CELL_NAMES,
+    CUSTOMER,
+    ENTITIES,
+    ID_CELLS,
+    ITEM,
+    PRODUCT,
+    REFERENCES,
+    SALE,
+    TABLES,
+    Entity,
+)
+from starloom.operators.frames import join_summary, under_headings, union_all
 from starloom.operators.versions import versions_of
 from starloom.operators.winners import having_ids, latest_winners
 from starloom.session import in_parallel
-from starloom.sources.feed import open_feed, sound_lines, spread_feed, typed_lines
+from starloom.sources.feed import (
+    feed_in_bounded_tasks,
+    open_feed,
+    sound_lines,
+    spread_feed,
+    typed_lines,
+)
 from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import open_tables
 
@@ -132,8 +150,11 @@ def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, the lines that splitting into entities and joining again does not give back."""
-    lines = having_ids(sound_lines(spread_feed(spark, data_dir)), *ID_CELLS)
+    """Per column, the lines that splitting into entities and joining again does not give back.
+
+    Each join moves only the cells that are compared after it, never whole lines.
+    """
+    lines = having_ids(sound_lines(feed_in_bounded_tasks(spark, data_dir)), *ID_CELLS)
     lines, measured = materialize_measured(lines.select("line_no", *CELL_NAMES), count="count(*)")
     columns = CELL_NAMES[1:]
 
@@ -141,15 +162,24 @@ def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(latest_winners(lines, entity, entity.cells))
 
     customers, products, sales, items = in_parallel(spark, [partial(kept, e) for e in ENTITIES])
+    fact_cells = (*ITEM.cells, *SALE.cells)
+    facts = lines.select("item_id", F.struct(*fact_cells).alias("own"))
+    facts = facts.join(items, "item_id").join(sales, "sale_id")
+    of_facts = materialize(_lost_cells(facts, fact_cells, CUSTOMER.key, PRODUCT.key))
+
+    def of_dimension(entity: Entity, rebuilt: DataFrame) -> DataFrame:
+        """A line leads back to its own customer or product, unless it has lost that very id."""
+        lost_ids = of_facts.where(F.col("column_name") == entity.key)
+        moves = lost_ids.selectExpr("item_id", f"{entity.key} AS moved_to").distinct()
+        own = lines.select("item_id", entity.key, F.struct(*entity.cells).alias("own"))
+        led = join_summary(own, moves, "item_id", "left")
+        led = led.withColumn(entity.key, F.coalesce("moved_to", entity.key))
+        return _lost_cells(led.join(rebuilt, entity.key), entity.cells)
+
     differences = (
-        lines.select("item_id", F.struct(*columns).alias("own"))
-        .join(items, "item_id")
-        .join(sales, "sale_id")
-        .join(customers, "customer_id")
-        .join(products, "product_id")
-        .withColumn("rebuilt", F.struct(*columns))
-        .withColumn("differing", F.expr(differing_columns("own", "rebuilt", columns)))
-        .selectExpr("item_id", "explode(split(nullif(differing, ''), ',')) AS column_name")
+        of_facts.select("item_id", "column_name")
+        .union(of_dimension(CUSTOMER, customers))
+        .union(of_dimension(PRODUCT, products))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("differing_lines"),
@@ -159,3 +189,14 @@ def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = differences.columns[1:]
     report = under_headings(differences, ["column_name"], zip(columns), counts)
     return report.selectExpr("column_name", f"{measured['count']}L AS lines", *counts)
+
+
+def _lost_cells(rows: DataFrame, cells: Sequence[str], *carried: str) -> DataFrame:
+    """One row per line and ``column_name`` whose rebuilt cell differs from that in ``own``."""
+    return (
+        rows.withColumn("rebuilt", F.struct(*cells))
+        .withColumn("differing", F.expr(differing_columns("own", "rebuilt", cells)))
+        .selectExpr(
+            "item_id", *carried, "explode(split(nullif(differing, ''), ',')) AS column_name"
+        )
+    )

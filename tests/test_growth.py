@@ -11,6 +11,7 @@ from starloom.operators.star import star
 from starloom.plans.ingest import load_day
 from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
 from starloom.profiling.dependencies import discover_dependencies
+from starloom.profiling.structure import normalisation_loss
 from starloom.quality.stored_checks import star_excluded_rows
 from starloom.sources.feed import feed_path
 from starloom.sources.scratch import materialize
@@ -110,3 +111,11 @@ def test_majorities_stay_exact_when_texts_share_a_hash(texts_by_group, monkeypat
 
 def test_dependencies_are_counted_in_more_tasks_as_the_feed_grows(assert_tasks_multiply):
     assert_tasks_multiply(discover_dependencies)
+
+
+def test_lines_are_compared_without_shuffling_them_whole(spark, tmp_path, plans):
+    feed = [line(1, 1), line(2, 1, customer_id=2), line(1, 1, product_id=2, color="Blue")]
+    report = materialize(normalisation_loss(spark, write_shop(tmp_path, feed)))
+    lost = [(name, 3, 1, 1) for name in ("color", "customer_id", "email", "product_id")]
+    assert rows_of(report.where("differing_lines > 0")) == lost
+    assert not any({"own", "email"} <= moved for moved in shuffles(*plans))
