@@ -8,6 +8,7 @@ same name, then brings just the lines that it did not hold before.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import union_all
 from starloom.sources.feed import FeedError
 from starloom.sources.scratch import materialize, materialize_measured
 
@@ -20,25 +21,29 @@ def unseen(rows: DataFrame, kept: DataFrame) -> DataFrame:
     content = ", ".join(name for name in rows.columns if name not in _SHIFTING)
     if "source_file" in rows.columns:
         content += ", if(source_file IS NULL, line_no, NULL) AS line_no"
-        files = rows.selectExpr("source_file AS wanted").distinct()
+        # Written, the names have a known size and are broadcast instead of shuffling ``kept``.
+        files = materialize(rows.selectExpr("source_file AS wanted").distinct())
         kept = kept.join(files, F.expr("source_file <=> wanted"), "left_semi")
     identity = f"unhex(md5(to_json(struct({content})))) AS identity"
     identified = materialize(rows.selectExpr("*", identity))
     offers = identified.selectExpr("identity", "true AS new")
-    tallies = offers.union(kept.selectExpr(identity, "false"))
-    known = materialize(
-        tallies.groupBy("identity")
+    tallies = (
+        offers.union(kept.selectExpr(identity, "false"))
+        .groupBy("identity")
         .agg(F.expr("count_if(new) AS offered"), F.expr("count_if(NOT new) AS held"))
-        .where("held > 0")
     )
-    copy_no = F.row_number().over(Window.partitionBy("identity").orderBy("line_no"))
-    further_copies = (
-        identified.join(known.where("offered > held"), "identity")
-        .withColumn("copy_no", copy_no)
-        .where("copy_no > held")
+    known, found = materialize_measured(
+        tallies.where("held > 0"), offered="sum(offered)", repeated="count_if(offered > held)"
     )
-    novel = identified.join(known, "identity", "left_anti")
-    return novel.select(rows.columns).union(further_copies.select(rows.columns))
+    # Either join moves all the rows, so it is made only if the tallies show that it finds some.
+    parts = [identified.limit(0)]
+    if found["offered"] != identified.count():
+        parts.append(identified.join(known, "identity", "left_anti"))
+    if found["repeated"]:
+        copy_no = F.row_number().over(Window.partitionBy("identity").orderBy("line_no"))
+        copies = identified.join(known.where("offered > held"), "identity")
+        parts.append(copies.withColumn("copy_no", copy_no).where("copy_no > held"))
+    return union_all(part.select(rows.columns) for part in parts)
 
 
 def continuation(lines: DataFrame, kept: DataFrame) -> DataFrame:

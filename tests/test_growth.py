@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators import majorities
 from starloom.operators.star import star
 from starloom.plans.ingest import load_day
+from starloom.plans.intake import DELIVERED_LINES, take_in
 from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
 from starloom.profiling.dependencies import discover_dependencies
 from starloom.profiling.structure import normalisation_loss
@@ -17,7 +18,7 @@ from starloom.sources.feed import feed_path
 from starloom.sources.scratch import materialize
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse
-from tests.support import line, rows_of, write_shop
+from tests.support import line, rows_of, write_csv, write_shop
 
 
 @pytest.fixture
@@ -119,3 +120,15 @@ def test_lines_are_compared_without_shuffling_them_whole(spark, tmp_path, plans)
     lost = [(name, 3, 1, 1) for name in ("color", "customer_id", "email", "product_id")]
     assert rows_of(report.where("differing_lines > 0")) == lost
     assert not any({"own", "email"} <= moved for moved in shuffles(*plans))
+
+
+def test_an_export_that_comes_again_is_recognised_without_shuffling_its_lines(
+    spark, tmp_path, plans
+):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    path = write_csv(tmp_path / "export.csv", [line(1, 1), line(1, 1), line(2, 1)])
+    assert [take_in(warehouse, "daily", path) for _ in range(2)] == ["landed", "already_landed"]
+    assert not any({"identity", "email"} <= moved for moved in shuffles(*plans))
+    write_csv(tmp_path / "export.csv", [*[line(1, 1)] * 3, line(2, 1), line(3, 1)])
+    assert take_in(warehouse, "daily", path) == "landed"
+    assert rows_of(warehouse.current()[DELIVERED_LINES], "item_id") == list(zip([1, 1, 1, 2, 3]))
