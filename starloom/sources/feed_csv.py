@@ -1,5 +1,6 @@
 """The shop's export: headed UTF-8 CSV files whose columns may come in any order."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from starloom.sources.feed import UNCLOSED_QUOTE, FeedError
 from starloom.sources.files import Files, literal_path, scanned_path
 from starloom.sources.scratch import materialize_measured
 
+LINES_PER_FILE = 250_000
 HUGE_FILE_BYTES = 512 * 2**20
 # RFC 4180: a quote is escaped by doubling it; backslashes and padding are data.
 _DIALECT = {
@@ -92,7 +94,11 @@ def read_feed_csv(
 def write_feed_csv(
     feed: DataFrame, path: str, files: int, columns: Sequence[str] = CELL_NAMES
 ) -> None:
-    """Export a raw feed to a new folder of files whose names and rows follow ``line_no``."""
+    """Export a raw feed to a new folder of files whose names and rows follow ``line_no``.
+
+    One task sorts, writes and later reads each file, so a long feed gets more than ``files``.
+    """
+    files = max(files, math.ceil(feed.count() / LINES_PER_FILE))
     ordered = feed.repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
     ordered.select(*columns).write.options(**_DIALECT).csv(path)
 

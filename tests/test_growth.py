@@ -14,7 +14,8 @@ from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
 from starloom.profiling.dependencies import discover_dependencies
 from starloom.profiling.structure import normalisation_loss
 from starloom.quality.stored_checks import star_excluded_rows
-from starloom.sources.feed import feed_path
+from starloom.sources import feed_csv
+from starloom.sources.feed import feed_path, open_feed
 from starloom.sources.scratch import materialize
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse
@@ -132,3 +133,12 @@ def test_an_export_that_comes_again_is_recognised_without_shuffling_its_lines(
     write_csv(tmp_path / "export.csv", [*[line(1, 1)] * 3, line(2, 1), line(3, 1)])
     assert take_in(warehouse, "daily", path) == "landed"
     assert rows_of(warehouse.current()[DELIVERED_LINES], "item_id") == list(zip([1, 1, 1, 2, 3]))
+
+
+def test_a_long_feed_is_exported_to_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_csv, "LINES_PER_FILE", 50, raising=False)
+    feed = open_feed(spark, write_shop(tmp_path, [line(n, 1) for n in range(1, 601)]))
+    feed_csv.write_feed_csv(feed, f"{tmp_path}/export", files=2)
+    assert max(file.read_text().count("\n") for file in tmp_path.glob("export/*.csv")) < 100
+    back = feed_csv.read_feed_csv(spark, f"{tmp_path}/export")
+    assert rows_of(back, "line_no", "item_id") == [(n, n) for n in range(1, 601)]
