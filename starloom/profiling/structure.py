@@ -44,8 +44,10 @@ def profile_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the feed repeats each entity and whole lines, and how often repeats disagree."""
     subjects = {entity.name: (entity.key, entity.cells) for entity in ENTITIES}
     subjects["line"] = ("item_id", CELL_NAMES[1:])
+    # A scan cannot cut a row group, however large, so the lines are dealt out before they multiply.
+    feed = feed_in_bounded_tasks(spark, data_dir).repartition(F.expr("line_no DIV 256"))
     profile = (
-        versions_of(typed_lines(spread_feed(spark, data_dir)), subjects)
+        versions_of(typed_lines(feed), subjects)
         .groupBy("entity", "entity_id")
         .agg(F.sum("lines").alias("id_lines"), F.count("*").alias("id_versions"))
         .groupBy("entity")

@@ -12,7 +12,7 @@ from starloom.plans.ingest import load_day
 from starloom.plans.intake import DELIVERED_LINES, take_in
 from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
 from starloom.profiling.dependencies import discover_dependencies
-from starloom.profiling.structure import normalisation_loss
+from starloom.profiling.structure import normalisation_loss, profile_redundancy
 from starloom.quality.stored_checks import star_excluded_rows
 from starloom.sources import feed_csv
 from starloom.sources.feed import feed_path, open_feed
@@ -142,3 +142,7 @@ def test_a_long_feed_is_exported_to_more_files(spark, tmp_path, monkeypatch):
     assert max(file.read_text().count("\n") for file in tmp_path.glob("export/*.csv")) < 100
     back = feed_csv.read_feed_csv(spark, f"{tmp_path}/export")
     assert rows_of(back, "line_no", "item_id") == [(n, n) for n in range(1, 601)]
+
+
+def test_redundancy_is_profiled_in_more_tasks_as_the_feed_grows(assert_tasks_multiply):
+    assert_tasks_multiply(profile_redundancy)
