@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import TOTAL_CENTS, ratio, sum_cents, sum_exact
 from starloom.model import CHANNEL
 from starloom.operators.star import channel_sales, join_parents, star_by_sale
-from starloom.sources.warehouse import Snapshot, open_tables
+from starloom.sources.warehouse import Snapshot, open_in_bounded_tasks, open_tables
 
 
 def daily_channel_summary(tables: Snapshot) -> DataFrame:
@@ -34,7 +34,7 @@ def rollup_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and channel, per day and overall, counting each sale's total once."""
     level = "CASE grouping_id() WHEN 0 THEN 'channel' WHEN 1 THEN 'day' ELSE 'all' END AS level"
     totals = (
-        star_by_sale(open_tables(spark, data_dir))
+        star_by_sale(open_in_bounded_tasks(spark, data_dir))
         .rollup("sale_date", "channel_name")
         .agg(
             F.sum("items").alias("items"),

@@ -14,6 +14,7 @@ from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
 from starloom.profiling.dependencies import discover_dependencies
 from starloom.profiling.structure import normalisation_loss, profile_redundancy
 from starloom.quality.stored_checks import star_excluded_rows
+from starloom.reports.revenue import rollup_daily_channel
 from starloom.sources import feed_csv
 from starloom.sources.feed import feed_path, open_feed
 from starloom.sources.scratch import materialize
@@ -146,3 +147,7 @@ def test_a_long_feed_is_exported_to_more_files(spark, tmp_path, monkeypatch):
 
 def test_redundancy_is_profiled_in_more_tasks_as_the_feed_grows(assert_tasks_multiply):
     assert_tasks_multiply(profile_redundancy)
+
+
+def test_revenue_is_rolled_up_in_more_tasks_as_the_tables_grow(assert_tasks_multiply):
+    assert_tasks_multiply(rollup_daily_channel)
