@@ -21,7 +21,7 @@ from starloom.plans import ingest
 from starloom.plans.load import ErrorMode, load_lines
 from starloom.plans.star_table import STAR_CHANGES, refresh_star
 from starloom.reports.revenue import daily_channel_summary, with_daily_sales
-from starloom.session import with_settings
+from starloom.session import with_bounded_tasks
 from starloom.sources.catalog import DEFAULT_SCHEMA
 from starloom.sources.feed import feed_path, open_feed, value_of
 from starloom.sources.scratch import materialize, scratch_folder
@@ -237,7 +237,8 @@ def serve_star_schema(
     """
     if spark.catalog.databaseExists(schema):
         schema = f"{schema}_{uuid.uuid4().hex[:8]}"
-    fork, analyst = Warehouse(spark, data_dir).fork(), with_settings(spark, {})
+    fork = Warehouse(spark, data_dir).fork()
+    analyst = with_bounded_tasks(spark, fork.current().paths)
     fork.share(schema)
 
     def seen(stage: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What jobs shuffle, and how they cut their work, once no table is small enough to broadcast."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +11,7 @@ from starloom.operators import majorities
 from starloom.operators.star import star
 from starloom.plans.ingest import load_day
 from starloom.plans.intake import DELIVERED_LINES, take_in
+from starloom.plans.rehearsals import serve_star_schema
 from starloom.plans.star_table import STAR_CHANGES, STAR_TABLE, refresh_star
 from starloom.profiling.dependencies import discover_dependencies
 from starloom.profiling.structure import normalisation_loss, profile_redundancy
@@ -151,3 +153,7 @@ def test_redundancy_is_profiled_in_more_tasks_as_the_feed_grows(assert_tasks_mul
 
 def test_revenue_is_rolled_up_in_more_tasks_as_the_tables_grow(assert_tasks_multiply):
     assert_tasks_multiply(rollup_daily_channel)
+
+
+def test_the_served_star_is_read_in_more_tasks_as_the_tables_grow(assert_tasks_multiply):
+    assert_tasks_multiply(partial(serve_star_schema, schema="growing"))
