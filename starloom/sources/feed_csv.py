@@ -18,6 +18,7 @@ from starloom.sources.files import Files, literal_path, scanned_path
 from starloom.sources.scratch import materialize_measured
 
 LINES_PER_FILE = 250_000
+LARGE_FILE_BYTES = 256 * 2**20
 HUGE_FILE_BYTES = 512 * 2**20
 # RFC 4180: a quote is escaped by doubling it; backslashes and padding are data.
 _DIALECT = {
@@ -116,8 +117,9 @@ def _files_by_layout(spark: SparkSession, path: str, multiline: bool) -> dict[_L
 
 
 def _bytes_for_one_task(spark: SparkSession, export_bytes: int) -> float:
-    """A file is only worth splitting if it is over twice one core's share of the export."""
-    return max(HUGE_FILE_BYTES, 2 * export_bytes / spark.sparkContext.defaultParallelism)
+    """A huge file is always split, a large one if it is over twice one core's share of all."""
+    share = export_bytes / spark.sparkContext.defaultParallelism
+    return min(max(LARGE_FILE_BYTES, 2 * share), HUGE_FILE_BYTES)
 
 
 def _scan(spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:

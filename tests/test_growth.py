@@ -157,3 +157,13 @@ def test_revenue_is_rolled_up_in_more_tasks_as_the_tables_grow(assert_tasks_mult
 
 def test_the_served_star_is_read_in_more_tasks_as_the_tables_grow(assert_tasks_multiply):
     assert_tasks_multiply(partial(serve_star_schema, schema="growing"))
+
+
+def test_huge_files_are_split_however_many_there_are(spark, tmp_path, monkeypatch, plans):
+    monkeypatch.setattr(feed_csv, "HUGE_FILE_BYTES", 100)
+    files = spark.sparkContext.defaultParallelism
+    for n in range(1, files + 1):
+        write_csv(tmp_path / f"{n:04}.csv", [line(n, 1, email="two\nlines")])
+    found = rows_of(feed_csv.read_feed_csv(spark, str(tmp_path)), "line_no", "item_id", "email")
+    assert found == [(n, n, "two\nlines") for n in range(1, files + 1)]
+    assert not any("Scan csv" in plan for plan in plans)
