@@ -1,8 +1,8 @@
 """The star: every item joined to its ten parents, with the measures that are not stored.
 
-Each join has a stored table on its right, so Spark knows that side's size and broadcasts it only
-while it is small. Beyond that it shuffles, and adaptive execution splits the partition of a hot
-product, customer or sale.
+Parents are joined as stored tables, so Spark knows their size and broadcasts them only while they
+are small. Beyond that it shuffles, and adaptive execution splits the partition of a hot product,
+customer or sale.
 """
 
 from datetime import date
@@ -23,6 +23,8 @@ from starloom.model import (
     Lookup,
 )
 from starloom.operators.upsert import keyed, nearby
+from starloom.session import size_setting
+from starloom.sources.files import Files, scanned_path
 from starloom.sources.warehouse import Snapshot, open_tables
 
 SALE_PARENTS = (CUSTOMER, COUNTRY, CAMPAIGN, CHANNEL)
@@ -63,10 +65,21 @@ def star(
     """
     items = tables["fact_sale_item"] if items is None else items
     sales = tables.spread("fact_sale") if sales is None else sales
-    sales = join_parents(sales, tables, *SALE_PARENTS)
-    # Products come last, so that a filter on the sale date has thinned out the items by then.
-    joined = with_products(items.join(sales, "sale_id"), tables)
-    return joined.selectExpr(*STAR_EXPRESSIONS)
+    sales = join_parents(sales, tables, CUSTOMER)
+    if _is_broadcast(tables, PRODUCT):
+        joined = join_parents(items.join(sales, "sale_id"), tables, PRODUCT)
+    else:
+        # Joined later, products would have every item shuffled with its customer's details.
+        joined = join_parents(items, tables, PRODUCT).join(sales, "sale_id")
+    # Names come last, so that shuffles carry their ids instead.
+    named = join_parents(joined, tables, COUNTRY, CAMPAIGN, CHANNEL, *PRODUCT.lookups)
+    return named.selectExpr(*STAR_EXPRESSIONS)
+
+
+def _is_broadcast(tables: Snapshot, parent: Entity) -> bool:
+    limit = size_setting(tables.spark, "spark.sql.autoBroadcastJoinThreshold")
+    files = map(scanned_path, tables[parent.table.name].inputFiles())
+    return not Files(tables.spark).exceeds(files, limit)
 
 
 def star_of_day(tables: Snapshot, day: date) -> DataFrame:

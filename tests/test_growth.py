@@ -21,7 +21,7 @@ from starloom.sources import feed_csv
 from starloom.sources.feed import feed_path, open_feed
 from starloom.sources.scratch import materialize
 from starloom.sources.source import FeedSource
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, open_tables
 from tests.support import line, rows_of, write_csv, write_shop
 
 
@@ -167,3 +167,10 @@ def test_huge_files_are_split_however_many_there_are(spark, tmp_path, monkeypatc
     found = rows_of(feed_csv.read_feed_csv(spark, str(tmp_path)), "line_no", "item_id", "email")
     assert found == [(n, n, "two\nlines") for n in range(1, files + 1)]
     assert not any("Scan csv" in plan for plan in plans)
+
+
+def test_the_star_shuffles_no_customer_details_by_product(spark, tmp_path, plans):
+    rows = materialize(star(open_tables(spark, write_shop(tmp_path))))
+    assert rows_of(rows, "item_id", "email", "brand_name") == [(1, "1@shop.example", "Norra")]
+    by_product = re.findall(r"Input .*\nArguments: hashpartitioning\(product_id", plans[0])
+    assert len(by_product) == 2 and "email" not in "".join(by_product)
