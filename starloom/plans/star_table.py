@@ -24,7 +24,7 @@ def refresh_star(warehouse: Warehouse) -> Snapshot:
     Later calls join only the rows whose item, sale, customer, product or campaign changed since the
     call before, and publish the differences with it as ``star_changes``.
     """
-    draft = warehouse.begin(compression="zstd")
+    draft = warehouse.begin()
     if "star_version" not in draft.notes:
         draft.replace(STAR_TABLE, star(draft))
         return draft.publish("built the star table", star_version=draft.version)
@@ -77,7 +77,7 @@ def _rebuild(draft: Draft, items: KeyedRows) -> None:
     def joined_again() -> str:
         sales = keyed(items.rows.select("sale_id").distinct(), ["sale_id"])
         rows = star(draft, items.rows, matching(draft["fact_sale"], sales))
-        return draft.warehouse.write_rows(STAR_TABLE, rows, draft.compression)
+        return draft.warehouse.write_rows(STAR_TABLE, rows)
 
     if items.count:
         stale, folder = in_parallel(draft.spark, [taken_out, joined_again])

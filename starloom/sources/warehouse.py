@@ -22,6 +22,8 @@ from starloom.sources.scratch import scratch_folder
 
 ROWS_PER_FILE = 20_000_000
 SHARED_AS = "catalog_schema"
+# The widest tables are worth a stronger codec than the session's.
+CODECS = {"star_rows": "zstd", "star_changes": "zstd"}
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -113,10 +115,9 @@ class Draft(Snapshot):
     Different tables may be changed from different threads.
     """
 
-    def __init__(self, warehouse: "Warehouse", base: Snapshot, compression: str | None = None):
+    def __init__(self, warehouse: "Warehouse", base: Snapshot):
         super().__init__(base.spark, base.version + 1, dict(base.tables), dict(base.notes))
         self.warehouse = warehouse
-        self.compression = compression
 
     def create(self, name: str, schema: str, constraints: Iterable[str] = ()) -> None:
         """Add an empty table unless it exists."""
@@ -160,7 +161,7 @@ class Draft(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, beside: list[str]) -> None:
         self.create_like(name, rows)
-        paths = [*beside, self.warehouse.write_rows(name, rows, self.compression)]
+        paths = [*beside, self.warehouse.write_rows(name, rows)]
         self.tables[name] = replace(self.tables[name], paths=paths)
 
 
@@ -191,9 +192,8 @@ class Warehouse:
     def current(self) -> Snapshot:
         return self.at(self.latest_version())
 
-    def begin(self, compression: str | None = None) -> Draft:
-        """Start the next version. ``compression`` replaces the session's codec for its files."""
-        return Draft(self, self.current(), compression)
+    def begin(self) -> Draft:
+        return Draft(self, self.current())
 
     def create_tables(self) -> Snapshot:
         """Publish those of the eleven tables that do not exist yet, empty."""
@@ -230,11 +230,11 @@ class Warehouse:
         copy.record(1, tables, {}, f"forked version {base.version} of {self.root}")
         return copy
 
-    def write_rows(self, name: str, rows: DataFrame, compression: str | None = None) -> str:
+    def write_rows(self, name: str, rows: DataFrame) -> str:
         """Write rows of a table to a new folder, which no version lists yet."""
         folder = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(
-            folder, compression=compression
+            folder, compression=CODECS.get(name)
         )
         return folder
 

@@ -65,7 +65,7 @@ def test_a_refresh_does_not_shuffle_the_rows_that_stay(
     assert rows_of(tables[STAR_CHANGES], "item_id", "change") == [(n, "update") for n in changed]
     assert rows_of(tables[STAR_TABLE]) == rows_of(star(tables))
     assert not any("item_total" in moved for moved in shuffles(*plans))
-    [change_set] = [plan for plan in plans if {"item_id", "before"} in shuffles(plan)]
+    [change_set] = [plan for plan in plans if "FullOuter" in plan and "item_total" in plan]
     assert "LeftSemi" not in change_set
 
 
