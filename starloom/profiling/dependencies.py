@@ -77,6 +77,7 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN exceptions * 100 <= lines * {NEAR_PERCENT} THEN 'near'
         ELSE 'none'
     END"""
-    return dependency_strengths(lines, DETERMINANTS, CELL_NAMES).selectExpr(
+    report = dependency_strengths(lines, DETERMINANTS, CELL_NAMES).selectExpr(
         "determinant", "dependent", "lines", "exceptions", f"{verdict} AS verdict"
     )
+    return materialize(report, spark)

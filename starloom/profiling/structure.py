@@ -60,7 +60,8 @@ def profile_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("id_lines").alias("max_lines"),
         )
     )
-    return under_headings(profile, ["entity"], zip(subjects), profile.columns[1:])
+    report = under_headings(profile, ["entity"], zip(subjects), profile.columns[1:])
+    return materialize(report, spark)
 
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ def normalisation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = differences.columns[1:]
     report = under_headings(differences, ["column_name"], zip(columns), counts)
-    return report.selectExpr("column_name", f"{measured['count']}L AS lines", *counts)
+    report = report.selectExpr("column_name", f"{measured['count']}L AS lines", *counts)
+    return materialize(report, spark)
 
 
 def _lost_cells(rows: DataFrame, cells: Sequence[str], *carried: str) -> DataFrame:

@@ -91,7 +91,7 @@ def star_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(tables["fact_sale_item"].select("sale_id").distinct(), "sale_id", "left_anti")
         .selectExpr("sale_id", "'no_items' AS reason")
     )
-    return dropped_items.unionByName(empty_sales, allowMissingColumns=True)
+    return materialize(dropped_items.unionByName(empty_sales, allowMissingColumns=True), spark)
 
 
 def sale_total_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

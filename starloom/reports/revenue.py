@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import TOTAL_CENTS, ratio, sum_cents, sum_exact
 from starloom.model import CHANNEL
 from starloom.operators.star import channel_sales, join_parents, star_by_sale
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Snapshot, open_in_bounded_tasks, open_tables
 
 
@@ -47,7 +48,7 @@ def rollup_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(level),
         )
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return materialize(totals.selectExpr("level", "* EXCEPT (level)"), spark)
 
 
 def cube_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

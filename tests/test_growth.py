@@ -114,8 +114,9 @@ def test_majorities_stay_exact_when_texts_share_a_hash(texts_by_group, monkeypat
     assert rows_of(found) == [("id", "note", 5)]
 
 
-def test_dependencies_are_counted_in_more_tasks_as_the_feed_grows(assert_tasks_multiply):
+def test_dependencies_are_counted_in_more_tasks_as_the_feed_grows(assert_tasks_multiply, plans):
     assert_tasks_multiply(discover_dependencies)
+    assert not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
 def test_lines_are_compared_without_shuffling_them_whole(spark, tmp_path, plans):
