@@ -25,7 +25,6 @@ _MARKS = {
 _IS_MARKED = {name: f"{name} = {mark}" for name, mark in _MARKS.items()}
 _IS_SHORT = " OR ".join(_IS_MARKED.values())
 _ABSENT = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _IS_MARKED.items())
-_SHORTFALL = f"concat(_metadata.file_path, ' lacks the columns ', concat_ws(', ', {_ABSENT}), '.')"
 
 
 class FeedError(ValueError):
@@ -52,9 +51,16 @@ def marked_schema() -> StructType:
     return marked
 
 
+def _shortfall(absent: str) -> str:
+    return f"concat(_metadata.file_path, ' lacks the columns ', concat_ws(', ', {absent}), '.')"
+
+
 def with_all_columns(marked: DataFrame) -> DataFrame:
     """Let a scan or stream under ``marked_schema`` fail at the first file that lacks a column."""
-    checked = marked.where(f"if({_IS_SHORT}, raise_error({_SHORTFALL}), true)")
+    # Spark compiles a filter with array_compact on its own. In one method with the cell readers
+    # that follow, this check would exceed the size that the JVM optimises.
+    message = _shortfall(f"array_compact(array({_ABSENT}))")
+    checked = marked.where(f"if({_IS_SHORT}, raise_error({message}), true)")
     return checked.select([F.col(name).alias(name, metadata={}) for name in _MARKS])
 
 
@@ -65,7 +71,7 @@ def require_columns(spark: SparkSession, path: str) -> None:
     # Parquet cannot filter on a local time, and would then not filter on anything.
     arrival = _IS_MARKED["received_at"]
     others = " OR ".join(test for test in _IS_MARKED.values() if test != arrival)
-    scans = (marked.where(test).selectExpr(_SHORTFALL) for test in (others, arrival))
+    scans = (marked.where(test).selectExpr(_shortfall(_ABSENT)) for test in (others, arrival))
     for (shortfall,) in union_all(scans).take(1):
         raise FeedError(scanned_path(shortfall), MISSING_COLUMN)
 

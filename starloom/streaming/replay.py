@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.session import in_parallel
-from starloom.sources.feed import open_feed
+from starloom.session import in_parallel, with_bounded_tasks
+from starloom.sources.feed import feed_path, open_feed, require_feed
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.feed_stream import FeedStream
 
 DELIVERIES = 3
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    # A row group is parsed by one task, so large ones would leave most cores idle.
+    "parquet.block.size": 4 * 2**20,
+}
 
 
 def replay(
@@ -29,9 +34,11 @@ def replay(
     after each one and resumes from its checkpoint for the next.
     """
     inbox, fork = scratch_folder(spark, "inbox"), Warehouse(spark, data_dir).fork()
-    parts = _in_line_order(open_feed(spark, data_dir), deliveries)
-    named = {f"delivery-{number}": part for number, part in enumerate(parts, start=1)}
-    in_parallel(spark, [partial(part.write.parquet, f"{inbox}/_{n}") for n, part in named.items()])
+    require_feed(spark, feed_path(data_dir))
+    feed = open_feed(with_bounded_tasks(spark, [feed_path(data_dir)]), data_dir)
+    writers = (part.write.options(**_WRITE_OPTIONS) for part in _in_line_order(feed, deliveries))
+    named = {f"delivery-{number}": writer for number, writer in enumerate(writers, start=1)}
+    in_parallel(spark, [partial(writer.parquet, f"{inbox}/_{n}") for n, writer in named.items()])
     for name in named:
         fork.storage.rename(f"{inbox}/_{name}", f"{inbox}/{name}")
         start_job(FeedStream(inbox, fork)).awaitTermination()

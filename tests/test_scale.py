@@ -20,10 +20,19 @@ from starloom.plans import ingest
 from starloom.plans.load import load_lines
 from starloom.profiling.columns import profile_correlations
 from starloom.profiling.dependencies import discover_dependencies
-from starloom.sources.feed import feed_path, open_feed, sound_lines, typed_lines, without_sound_raw
+from starloom.sources.feed import (
+    feed_path,
+    marked_schema,
+    open_feed,
+    sound_lines,
+    typed_lines,
+    with_all_columns,
+    without_sound_raw,
+)
 from starloom.sources.scratch import materialize
 from starloom.sources.source import FeedSource
 from starloom.sources.warehouse import Warehouse, open_tables
+from starloom.streaming.replay import replay
 from tests.support import line, rows_of, write_shop
 
 LARGEST_OPTIMISED_METHOD = 8_000
@@ -124,6 +133,32 @@ def test_cells_are_parsed_by_methods_that_the_jvm_optimises(spark, shop, plan_of
         assert max(map(int, sizes)) < LARGEST_OPTIMISED_METHOD
 
 
+def test_the_column_check_of_streams_leaves_parsing_optimised(spark, tmp_path, plan_of):
+    path = feed_path(write_shop(tmp_path, [line(2, 2)]))
+    feed = with_all_columns(spark.read.schema(marked_schema()).parquet(path))
+    for lines in (without_sound_raw(typed_lines(feed)), sound_lines(feed).select("line_no")):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(lines, "codegen"))
+        assert max(map(int, sizes)) < LARGEST_OPTIMISED_METHOD
+        assert rows_of(lines, "line_no") == [(1,)]
+
+
+def test_a_feed_of_one_row_group_is_streamed_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    one_line = open_feed(spark, write_shop(tmp_path / "small", [line(2, 2)])).drop("line_no")
+    # The product names are made up for this test, to be long and not to compress.
+    name = F.concat(*(F.sha2(F.expr(f"string(line_no * 4 + {n})"), 512) for n in range(4)))
+    feed = spark.range(40_000).toDF("line_no").crossJoin(one_line).withColumn("product_name", name)
+    feed.coalesce(1).write.parquet(feed_path(f"{tmp_path}/large"))
+
+    def note_tasks(stream):
+        lines = stream.raw().select("line_no", F.spark_partition_id().alias("task"))
+        return stream.start("tasks", lines, lambda draft, batch: draft.append("tasks", batch))
+
+    seen = replay(spark, f"{tmp_path}/large", note_tasks, deliveries=1).current()["tasks"]
+    assert rows_of(seen, "count(*)", "count(DISTINCT line_no)") == [(40_000, 40_000)]
+    assert seen.groupBy("task").count().agg(F.max("count")).first()[0] < 20_000
+
+
 def test_winners_read_only_their_cells_and_are_reduced_before_the_shuffle(spark, shop, plan_of):
     plan = plan_of(latest_winners(sound_lines(open_feed(spark, shop)), PRODUCT))
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan and "email" not in plan
